@@ -15,12 +15,18 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 ISO_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def epoch_seconds(time: Time) -> int:
-    """A caller's time (epoch seconds, ISO text or a datetime) as whole epoch seconds. No zone means UTC."""
+def epoch_seconds(time: Time, *, exact: bool = False) -> int:
+    """A caller's time (epoch seconds, ISO text or a datetime) as whole epoch seconds. No zone means UTC.
+
+    A fraction of a second is dropped, or refused if ``exact`` is set.
+    """
     if isinstance(time, int):
         return time
     moment = datetime.fromisoformat(time) if isinstance(time, str) else time
-    return (moment.replace(tzinfo=moment.tzinfo or UTC) - EPOCH) // timedelta(seconds=1)
+    seconds, fraction = divmod(moment.replace(tzinfo=moment.tzinfo or UTC) - EPOCH, timedelta(seconds=1))
+    if exact and fraction:
+        raise ValueError(f"{time} is not a whole second")
+    return seconds
 
 
 def in_range(time: str, start: int, stop: int) -> str:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -140,24 +141,28 @@ class Network(NamedTuple):
         return squared_error, 2 * flat
 
 
+@dataclass
 class Adam:
-    """Adam (Kingma and Ba, 2015) on a flat vector of weights, which it updates in place."""
+    """Adam (Kingma and Ba, 2015). ``state`` has three rows: flattened weights and their first and second moments."""
 
     DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
-    def __init__(self, state: np.ndarray, steps: float = 0):
-        """``state`` has three rows: the weights and their first and second moments."""
-        self.state = state
-        self.weights, self._mean, self._square = state
-        self.steps = steps
+    state: np.ndarray
+    steps: float = 0
 
     @classmethod
     def starting_at(cls, weights: np.ndarray) -> Adam:
         return cls(np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]))
 
+    @property
+    def weights(self) -> np.ndarray:
+        return self.state[0]
+
     def step(self, gradient: np.ndarray, rate: float) -> None:
+        """Update the state in place."""
+        weights, mean, square = self.state
         self.steps += 1
-        self._mean += (1 - self.DECAY) * (gradient - self._mean)
-        self._square += (1 - self.SQUARE_DECAY) * (np.square(gradient, dtype=np.float64) - self._square)
-        scale = np.sqrt(self._square / (1 - self.SQUARE_DECAY**self.steps)) + self.EPSILON
-        self.weights -= rate / (1 - self.DECAY**self.steps) * self._mean / scale
+        mean += (1 - self.DECAY) * (gradient - mean)
+        square += (1 - self.SQUARE_DECAY) * (np.square(gradient, dtype=np.float64) - square)
+        scale = np.sqrt(square / (1 - self.SQUARE_DECAY**self.steps)) + self.EPSILON
+        weights -= rate / (1 - self.DECAY**self.steps) * mean / scale

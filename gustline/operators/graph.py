@@ -130,8 +130,11 @@ def estimate_sigma(sited: DataFrame, group_size: int = ESTIMATE_GROUP_SIZE) -> D
     sized = sited.join(farm_sizes(sited), "farm_id")
     group = f"pmod(xxhash64(turb_id), ceil(turbines / {group_size})) AS group_no"
     grouped = spread(sized.selectExpr("*", group), "farm_id", "group_no")
-    groups = aggregate(grouped, ["farm_id", "turbines", "group_no"], _SITES).selectExpr("*", "sites AS other_sites")
-    return aggregate(_measured(groups, "farm_id", "turbines"), ["farm_id", "turbines"], "stddev_pop(dist) AS sigma")
+    key = ["farm_id", "turbines", "group_no"]
+    groups = aggregate(grouped, key, _SITES, "count(*) AS members").selectExpr("*", "sites AS other_sites")
+    moments = aggregate(_measured(groups, *key, "members"), [*key, "members"], "avg(dist) AS mean", "var_pop(dist) AS var")
+    # Weighting groups by their turbines, not their pairs, gives an outlier the same say in a group of any size.
+    return aggregate(moments, ["farm_id", "turbines"], "sqrt(sum(members * var) / turbines + var_pop(mean)) AS sigma")
 
 
 def with_degrees(rows: DataFrame, graph: FarmGraph) -> DataFrame:

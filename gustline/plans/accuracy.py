@@ -11,6 +11,14 @@ from gustline.operators.sites import farm_sizes, sited_turbines
 from gustline.runtime import aggregate
 from gustline.sources.tables import read_table
 
+__all__ = [
+    "farm_power_outlook",
+    "forecast_revisions",
+    "forecast_error_by_step",
+    "worst_forecast_turbines",
+    "approx_forecast_error_bands",
+]
+
 #: A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 

@@ -14,6 +14,10 @@ from gustline.sources.exports import export_records
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace
 
+__all__ = ["check_forecast_requests", "answer_forecast_requests", "query_forecast_range", "export_forecasts_json"]
+
+RECORD_COLUMNS = ("time_text", "turb_id", "patv")
+
 
 def _client_view(log: DataFrame) -> DataFrame:
     return current_forecasts(log).selectExpr("turb_id", "ts", f"{iso_text('ts')} AS time_text", "patv")
@@ -36,7 +40,7 @@ def answer_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str |
         lambda: workspace.save("answers", match_requests(judged, forecasts, sited).drop("received_at")),
         lambda: workspace.save("refused_requests", refused_requests(judged)),
     )
-    export_records(answers, workspace.path("answers_json"))
+    export_records(answers, workspace.path("answers_json"), ["request_id", *RECORD_COLUMNS])
     return answers
 
 
@@ -47,8 +51,8 @@ def query_forecast_range(
     log = read_table(spark, data_dir, "forecast_log")
     if start is None:
         start = log.selectExpr("coalesce(unix_seconds(max(issued_at)), 0)").first()[0]
-    low = epoch_seconds(start)
-    high = low + WINDOWS.outputs * TURBINE.slot_seconds if stop is None else epoch_seconds(stop)
+    low = epoch_seconds(start, exact=True)
+    high = low + WINDOWS.outputs * TURBINE.slot_seconds if stop is None else epoch_seconds(stop, exact=True)
     if low >= high:
         raise ValueError("the start of the range must lie before its stop")
     return _client_view(log.where(in_range("ts", low, high)))
@@ -57,5 +61,5 @@ def query_forecast_range(
 def export_forecasts_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve overlapping runs and export the forecast store as JSON records, in folders by date."""
     forecasts = _client_view(read_table(spark, data_dir, "forecast_log"))
-    export_records(forecasts, Workspace(spark, out_dir).path("forecasts_json"), by_date=True)
+    export_records(forecasts, Workspace(spark, out_dir).path("forecasts_json"), RECORD_COLUMNS, by_date=True)
     return forecasts

@@ -11,6 +11,8 @@ from gustline.sources.checkpoints import Checkpoints, from_parameters, to_parame
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace
 
+__all__ = ["check_model_shapes", "export_model_params", "model_as_of"]
+
 
 def check_model_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every array of every saved model against the input, hidden and output sizes."""

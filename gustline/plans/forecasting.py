@@ -26,6 +26,15 @@ from gustline.sources.stores import quarantine_store
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace
 
+__all__ = [
+    "forecast_cycle",
+    "predict_from_store",
+    "forecast_latest_window",
+    "run_pending_cycles",
+    "replay_all_origins",
+    "serve_end_to_end",
+]
+
 
 def forecast_cycle(
     spark: SparkSession,
@@ -140,5 +149,5 @@ def serve_end_to_end(
     else:
         service.run_cycles(service.stored_points([origin]), [origin])
         answer = service.answer(origin, origin + config.windows.outputs * seconds)
-    export_records(answer, workspace.path("answers_json"))
+    export_records(answer, workspace.path("answers_json"), answer.columns)
     return answer

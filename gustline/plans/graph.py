@@ -19,6 +19,15 @@ from gustline.sources.csv_files import read_locations, write_locations
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace
 
+__all__ = [
+    "check_locations",
+    "build_turbine_graph",
+    "graph_components",
+    "approx_distance_sigma",
+    "neighbour_mean_power",
+    "forecast_input_coverage",
+]
+
 
 def _sited(spark: SparkSession, data_dir: str) -> DataFrame:
     return sited_turbines(read_table(spark, data_dir, "turbine_sites"))

@@ -27,6 +27,19 @@ from gustline.sources.saved_datasets import SavedDatasets
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace
 
+__all__ = [
+    "load_history_csv",
+    "check_history_series",
+    "check_dataset_graphs",
+    "prepare_history_datasets",
+    "collect_turbine_series",
+    "sliding_samples",
+    "window_at_offset",
+    "split_samples_random",
+    "split_samples_by_time",
+    "shuffle_epoch_batches",
+]
+
 #: The features that ``sliding_samples`` leaves out by default: all but wind speed and active power.
 MINOR_FEATURES = tuple(name for name in TURBINE.measures if name not in ("wspd", "patv"))
 

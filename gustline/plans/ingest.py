@@ -15,6 +15,8 @@ from gustline.sources.stores import Store, quarantine_store, raw_store, reading_
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace
 
+__all__ = ["ingest_readings", "quarantine_messages", "custom_record_ingest", "upsert_raw_store"]
+
 #: A meter that reports wind speed and both kinds of power, and whose power is forecast.
 POWER_METER = RecordType("meter_ts", measures=("wspd", "prtv", "patv"), targets=("prtv", "patv"))
 

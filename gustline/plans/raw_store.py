@@ -18,6 +18,17 @@ from gustline.sources.messages import message_body
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace
 
+__all__ = [
+    "compact_raw_store",
+    "export_readings_json",
+    "scan_raw_window",
+    "silent_turbines",
+    "reporting_gaps",
+    "raw_write_health",
+    "approx_measure_quantiles",
+    "approx_reporting_turbines",
+]
+
 SLOT = TURBINE.slot_seconds
 LOOK_BACK = WINDOWS.inputs * SLOT
 

@@ -25,6 +25,18 @@ from gustline.sources.stores import series_store
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace
 
+__all__ = [
+    "preprocess_window",
+    "upsert_series_store",
+    "custom_record_series",
+    "backfill_daily_series",
+    "fill_provenance",
+    "late_data_repair",
+    "scan_series_window",
+    "resample_series_hourly",
+    "latest_feature_window",
+]
+
 SERIES_COLUMNS = (*READING_KEY, *TURBINE.measures)
 
 #: A value counts as repaired if it moved by more than this.
@@ -51,7 +63,7 @@ def preprocess_window(
     slots: int = WINDOWS.inputs,
 ) -> DataFrame:
     """Store a gap-free series of every turbine for ``slots`` slots from ``start``, by default the latest look-back."""
-    asked = Grid(0 if start is None else epoch_seconds(start), slot_seconds, slots)
+    asked = Grid(0 if start is None else epoch_seconds(start, exact=True), slot_seconds, slots)
     origins = _latest_origins(spark, data_dir, slot_seconds) if start is None else [asked.stop]
     series = regularize(*_points_and_roster(spark, data_dir), origins, TURBINE.every(slot_seconds), slots)
     store = series_store(spark, Workspace(spark, out_dir).path("series"))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from gustline.functions.time import utc_date
 
 
-def export_records(rows: DataFrame, path: str, *, by_date: bool = False) -> None:
-    """Replace the export with one record per row, in which ``time_text`` goes by the key ``timestamp``."""
+def export_records(rows: DataFrame, path: str, columns: Sequence[str], *, by_date: bool = False) -> None:
+    """Replace the export with one record of ``columns`` per row, in which ``time_text`` has the key ``timestamp``."""
     folders = ["date"] if by_date else []
-    dated = rows.selectExpr("*", *[f"{utc_date('ts')} AS {name}" for name in folders])
-    records = dated.drop("ts").withColumnRenamed("time_text", "timestamp")
+    dated = rows.selectExpr(*columns, *[f"{utc_date('ts')} AS {name}" for name in folders])
+    records = dated.withColumnRenamed("time_text", "timestamp")
     records.write.partitionBy(*folders).option("partitionOverwriteMode", "static").json(path, mode="overwrite")
 
 

@@ -16,6 +16,8 @@ from gustline.sources.tables import SCHEMAS, read_table, stream_table
 from gustline.sources.workspace import Workspace
 from gustline.streaming.runner import batch_name, drain
 
+__all__ = ["stream_current_forecasts", "stream_answer_requests", "stream_forecast_errors"]
+
 _ANSWERS = "request_id bigint, received_at timestamp, turb_id string, ts timestamp, issued_at timestamp, patv double"
 _HOURLY_ERRORS = "farm_id bigint, hour_start timestamp, pairs bigint, mae double, mse double, batch_no bigint"
 # Forecasts and power points side by side. ``ts`` is the time at which the two are compared.

@@ -17,6 +17,8 @@ from gustline.sources.tables import read_table, stream_table, typed
 from gustline.sources.workspace import Workspace
 from gustline.streaming.runner import batch_name, drain
 
+__all__ = ["stream_ingest_readings", "stream_bucket_means", "stream_turbine_status"]
+
 MEASURES = TURBINE.measures
 
 _WIDE = f"turb_id string, ts timestamp, {typed(MEASURES)}"
