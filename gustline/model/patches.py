@@ -33,7 +33,10 @@ PATCH_WORK = 12_288
 MIN_PATCH_SAMPLES, MAX_PATCH_SAMPLES = 64, 1_024
 
 #: Patches differ in cost, so each core gets several tasks to even the load.
-TASKS_PER_CORE = 2
+TASKS_PER_CORE = 4
+
+#: The lines of history that make a task worth starting, and the most that it is given on average.
+MIN_TASK_LINES, MAX_TASK_LINES = 4_096, 500_000
 
 #: The partial sums of at most this many tasks are fetched as they are; Spark adds up those of more.
 MAX_FETCHED_PARTIALS = 32
@@ -177,10 +180,15 @@ class Patches:
 
 
 def cut_patches(
-    pieces: DataFrame, members: DataFrame, period: Sequence[str], record: RecordType, windows: Windows
+    pieces: DataFrame,
+    members: DataFrame,
+    period: Sequence[str],
+    record: RecordType,
+    windows: Windows,
+    tasks: int | None = None,
 ) -> Patches:
     """Gather ``pieces`` of turbines' series into one patch per tile of ``members`` and value of ``period``."""
-    tasks = task_count(pieces.sparkSession, TASKS_PER_CORE)
+    tasks = tasks or task_count(pieces.sparkSession, TASKS_PER_CORE)
     payload = [name for name in pieces.columns if name not in ("farm_id", *period)]
     key = ("farm_id", "tile", *period)
     placed = pieces.select(*period, *payload).join(members, "turb_id").repartition(tasks, *key)
@@ -189,13 +197,24 @@ def cut_patches(
 
 
 def sample_patches(
-    datasets: Datasets, graph: FarmGraph, windows: Windows = WINDOWS, run_length: int | None = None
+    datasets: Datasets,
+    graph: FarmGraph,
+    windows: Windows = WINDOWS,
+    *,
+    run_length: int | None = None,
+    lines: int | None = None,
 ) -> Patches:
-    """Patches that between them hold every sample and turbine of the datasets exactly once."""
+    """Patches that between them hold every sample and turbine of the datasets exactly once.
+
+    The number of tasks follows the number of ``lines``, by default that of all the datasets.
+    """
+    lines = lines or sum(datasets.lines_by_file.values())
+    enough_for_all_cores = TASKS_PER_CORE * datasets.strips.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(enough_for_all_cores, lines // MIN_TASK_LINES), lines // MAX_TASK_LINES + 1)
     even_work = f"{PATCH_WORK} div least(turbines, {graph.tile_size})"
     length = run_length or f"least(greatest({even_work}, {MIN_PATCH_SAMPLES}), {MAX_PATCH_SAMPLES})"
     runs = sample_runs(datasets, windows.span, length)
-    return cut_patches(runs, graph.members, SAMPLE_PERIOD, datasets.record, windows)
+    return cut_patches(runs, graph.members, SAMPLE_PERIOD, datasets.record, windows, tasks)
 
 
 def whole_farm_patches(datasets: Datasets, graph: FarmGraph, windows: Windows = WINDOWS) -> Patches:

@@ -21,7 +21,7 @@ from gustline.config import TURBINE, RecordType
 from gustline.functions.numbers import is_finite
 from gustline.operators.history import DATASET, valid_lines, with_numbers
 from gustline.operators.quality import DataQualityError, require_columns, require_none
-from gustline.operators.sites import MIN_TURBINES, farm_sizes, location_report
+from gustline.operators.sites import MIN_TURBINES, farm_sizes, for_each_turbine, location_report
 from gustline.runtime import aggregate, run_together
 from gustline.sources.tables import typed
 from gustline.sources.workspace import materialize
@@ -40,13 +40,15 @@ class Datasets:
     ``strips`` has ``farm_id``, ``file_no``, ``turb_id``, the dataset's numbers of ``turbines`` and
     ``positions``, the strip's ``first_pos``, and equally long arrays for ``slots`` and each measure.
     ``summary`` has one row per dataset, refused ones included, with ``turbines``, ``positions`` and the
-    ``refusal``, which is null for the datasets in ``strips``.
+    ``refusal``, which is null for the datasets in ``strips``. ``lines_by_file`` counts the lines behind
+    them per file number, so that later work can be given a fitting number of tasks.
     """
 
     strips: DataFrame
     summary: DataFrame
     sited: DataFrame
     record: RecordType
+    lines_by_file: dict[int, int]
 
     def where(self, condition: str) -> Datasets:
         """The datasets that meet a condition on ``farm_id``, ``file_no``, ``turbines`` and ``positions``."""
@@ -84,6 +86,7 @@ def _gather(lines: DataFrame, measures: Sequence[str], block_slots: int) -> Data
         lines.selectExpr("*", block).repartition(*_STRIP),
         _STRIP,
         f"collect_list(struct(slot, {', '.join(measures)})) AS lines",
+        "count(*) AS line_count",
         *[f"count({m}) AS {m}_known" for m in measures],
     )
 
@@ -171,9 +174,10 @@ def build_datasets(
     blocks = _calendar(gathered).join(_verdicts(gathered, sited, measures), list(DATASET))
     if not refuse:
         blocks = blocks.withColumn("refusal", F.expr("string(NULL)"))
-    frames = blocks.where("refusal IS NULL").join(sited.select("farm_id", "turb_id"), "farm_id")
-    unfilled = frames.join(stored.hint("shuffle_hash"), _STRIP, "left")
-    if stored.selectExpr("min(block) < max(block)").first()[0]:
+    frames = for_each_turbine(blocks.where("refusal IS NULL"), sited, "file_no", "block")
+    unfilled = frames.join(stored.hint("merge"), _STRIP, "left")
+    files = aggregate(stored, ["file_no"], "sum(line_count) AS lines", "min(block) < max(block) AS long").collect()
+    if any(file.long for file in files):
         unfilled = unfilled.join(_anchors(unfilled.where("size(slots) < positions"), measures), _STRIP, "left")
     else:
         unfilled = unfilled.selectExpr("*", "NULL AS anchors")
@@ -183,7 +187,7 @@ def build_datasets(
         f"slots array<bigint>, {typed(measures, 'array<double>')}",
     )
     summary = blocks.where("first_pos = 0").select(*DATASET, "turbines", "positions", "refusal")
-    return Datasets(strips, summary, sited, record)
+    return Datasets(strips, summary, sited, record, {file.file_no: file.lines for file in files})
 
 
 def history_datasets(

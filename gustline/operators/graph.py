@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 
 from gustline.config import EDGE_THRESHOLD
 from gustline.functions.geometry import above_threshold, distance, gaussian_weight, reach
-from gustline.operators.sites import MIN_TURBINES, farm_sizes
-from gustline.runtime import aggregate, spread, union_all
+from gustline.operators.sites import MIN_TURBINES, SITES, farm_sizes, for_each_turbine, turbine_groups
+from gustline.runtime import aggregate, salted_join, spread, union_all
 from gustline.sources.workspace import materialize
 
 TILE_SIZE = 256
@@ -26,8 +26,6 @@ TILE_SIZE = 256
 #: The estimate of sigma measures the pairs within random groups of about this many turbines.
 ESTIMATE_GROUP_SIZE = 1_024
 
-_SITES = "collect_list(struct(turb_id, x, y)) AS sites"
-
 
 def _measured(tile_pairs: DataFrame, *kept: str) -> DataFrame:
     """``src``, ``dst`` and ``dist`` from each turbine of ``other_sites`` to each different one of ``sites``."""
@@ -67,7 +65,7 @@ class FarmGraph:
         )
         y_rank = "row_number() OVER (PARTITION BY farm_id, column_no ORDER BY y, turb_id) - 1"
         placed = columns.selectExpr("*", f"column_no * tiles_per_column + ({y_rank}) div per_tile AS tile")
-        return aggregate(placed, ["farm_id", "tile", "turbines"], _SITES)
+        return aggregate(placed, ["farm_id", "tile", "turbines"], SITES)
 
     def _beside_other_tiles(self, tiles: DataFrame) -> DataFrame:
         others = self.tiles.selectExpr("farm_id", "tile AS other_tile", "sites AS other_sites")
@@ -127,11 +125,9 @@ def estimate_sigma(sited: DataFrame, group_size: int = ESTIMATE_GROUP_SIZE) -> D
     a farm that fits one group. In a larger farm every turbine, however remote, still meets hundreds of
     random partners, which keeps the error to a fraction of a percent.
     """
-    sized = sited.join(farm_sizes(sited), "farm_id")
-    group = f"pmod(xxhash64(turb_id), ceil(turbines / {group_size})) AS group_no"
-    grouped = spread(sized.selectExpr("*", group), "farm_id", "group_no")
     key = ["farm_id", "turbines", "group_no"]
-    groups = aggregate(grouped, key, _SITES, "count(*) AS members").selectExpr("*", "sites AS other_sites")
+    groups = spread(turbine_groups(sited, group_size), "farm_id", "group_no")
+    groups = groups.selectExpr("*", "size(sites) AS members", "sites AS other_sites")
     moments = aggregate(_measured(groups, *key, "members"), [*key, "members"], "avg(dist) AS mean", "var_pop(dist) AS var")
     # Weighting groups by their turbines, not their pairs, gives an outlier the same say in a group of any size.
     return aggregate(moments, ["farm_id", "turbines"], "sqrt(sum(members * var) / turbines + var_pop(mean)) AS sigma")
@@ -143,23 +139,15 @@ def with_degrees(rows: DataFrame, graph: FarmGraph) -> DataFrame:
     return rows.join(degrees, "turb_id", "left").fillna({"neighbours": 0})
 
 
-def for_each_turbine(farm_rows: DataFrame, graph: FarmGraph, *keys: str) -> DataFrame:
-    """Repeat rows that are unique per farm and ``keys`` for each of the farm's turbines, adding ``turbines``.
-
-    The rows meet whole tiles and are spread before they fan out, so a large farm is expanded by many tasks.
-    """
-    tiled = spread(farm_rows.join(graph.tiles, "farm_id"), "farm_id", "tile", *keys)
-    return tiled.selectExpr(*farm_rows.columns, "turbines", "explode(sites.turb_id) AS turb_id")
-
-
 def neighbour_mean(values: DataFrame, graph: FarmGraph, value: str) -> DataFrame:
     """The network's graph step on a table of ``turb_id``, ``ts`` and ``value``.
 
     Each turbine gets a row for every time at which its farm has one. ``own`` is its value there, and
     ``neighbours`` the weighted sum of the others' values over N - 1; a missing value counts as 0.
     """
-    placed = values.join(graph.tiles.selectExpr("farm_id", "explode(sites.turb_id) AS turb_id"), "turb_id")
-    grid = for_each_turbine(placed.select("farm_id", "ts").distinct(), graph, "ts").drop("turbines")
+    sited = graph.sited.join(farm_sizes(graph.sited).where(f"turbines >= {MIN_TURBINES}"), "farm_id", "left_semi")
+    placed = materialize(salted_join(values.select("turb_id", "ts", value), sited.drop("x", "y"), "turb_id", salt_by="ts"))
+    grid = for_each_turbine(placed.select("farm_id", "ts").distinct(), graph.sited, "ts")
     own = placed.selectExpr("turb_id", "ts", "farm_id", f"{value} AS own")
     # With the values of one farm and time side by side, their messages combine before the shuffle.
     senders = spread(own.where("own != 0"), "farm_id", "ts").selectExpr("turb_id AS src", "ts", "own")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gustline.config import DAY, HOUR
-from gustline.functions.time import bucket_of, parse_iso
+from gustline.functions.time import bucket_of, in_range, parse_iso
 from gustline.operators.sites import farm_sizes
 from gustline.runtime import aggregate, spread
 
@@ -31,6 +31,13 @@ def refused_requests(judged: DataFrame) -> DataFrame:
     return judged.where("status != 'ok'").drop("start_at", "stop_at").withColumnRenamed("status", "reason")
 
 
+def within_requests(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows between the earliest start and the latest stop of any valid request, by a filter that reaches the scan."""
+    bounds = ["unix_seconds(min(start_at))", "unix_seconds(max(stop_at))"]
+    start, stop = judged.where("status = 'ok'").selectExpr(*bounds).first()
+    return rows.where(in_range("ts", start or 0, stop or 0))
+
+
 def match_requests(
     judged: DataFrame,
     forecasts: DataFrame,

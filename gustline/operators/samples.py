@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from gustline.config import WINDOWS, RecordType, Windows
 from gustline.operators.datasets import SERIES, Datasets
-from gustline.operators.history import DATASET
+from gustline.operators.history import DATASET, SLOTS_PER_DAY
 from gustline.runtime import aggregate, spread
 
 #: Samples that are cut from one row of a turbine's series.
@@ -55,7 +55,7 @@ def sample_runs(datasets: Datasets, span: int, run_length: int | str) -> DataFra
 def _joined_up(pieces: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Lay the few pieces of each group end to end."""
     gathered = aggregate(pieces, keys, f"sort_array(collect_list(struct(first_pos, {', '.join(measures)}))) AS pieces")
-    return gathered.selectExpr(*keys, *[f"flatten(pieces.{m}) AS {m}" for m in measures])
+    return gathered.selectExpr(*keys, "pieces[0].first_pos AS first_pos", *[f"flatten(pieces.{m}) AS {m}" for m in measures])
 
 
 def turbine_runs(datasets: Datasets, span: int, run_length: int = SAMPLES_PER_RUN) -> DataFrame:
@@ -66,8 +66,8 @@ def turbine_runs(datasets: Datasets, span: int, run_length: int = SAMPLES_PER_RU
 
 def matrix(columns: Sequence[str]) -> str:
     """SQL that turns equally long array columns into a matrix with one inner array per position."""
-    first, *others = columns
-    return f"transform({first}, (cell, i) -> array({', '.join(['cell', *[f'{name}[i]' for name in others]])}))"
+    cells = ", ".join(f"line.{name}" for name in columns)
+    return f"transform(arrays_zip({', '.join(columns)}), line -> array({cells}))"
 
 
 def labels(record: RecordType) -> str:
@@ -96,19 +96,45 @@ def windows_at(datasets: Datasets, offset: int, windows: Windows = WINDOWS) -> D
         raise ValueError("the offset cannot be negative")
     record = datasets.record
     stop = offset + windows.span
-    low, high = f"greatest({offset} - first_pos, 0)", f"least({stop} - first_pos, size(slots))"
+    strips = datasets.strips.selectExpr(
+        "*",
+        f"int(least(greatest({offset} - first_pos, 0), size(slots))) AS skipped",
+        f"int(greatest(least({stop} - first_pos, size(slots)) - skipped, 0)) AS taken",
+    )
     # A turbine's first strip always stays, so that a series that is too short still gets its row.
-    strips = datasets.strips.where(f"first_pos = 0 OR {low} < {high}")
-    cuts = [f"if({low} < {high}, slice({m}, int({low}) + 1, int({high} - {low})), array()) AS {m}" for m in record.measures]
-    pieces = strips.selectExpr(*SERIES, "positions", "first_pos", *cuts)
+    pieces = strips.where("first_pos = 0 OR taken > 0").selectExpr(
+        *SERIES, "positions", "first_pos", *[f"slice({m}, skipped + 1, taken) AS {m}" for m in record.measures]
+    )
+    feat = f"slice({matrix(record.measures)}, 1, {windows.inputs})"
     return _joined_up(pieces, [*SERIES, "positions"], record.measures).selectExpr(
         *SERIES,
-        f"if(positions >= {offset + windows.inputs}, slice({matrix(record.measures)}, 1, {windows.inputs}), NULL) AS feat",
+        f"if(positions >= {offset + windows.inputs}, {feat}, NULL) AS feat",
         f"if(positions >= {stop}, slice({labels(record)}, {windows.inputs + 1}, {windows.outputs}), NULL) AS target",
         f"positions >= {stop} AS in_bounds",
     )
 
 
+def daily_matrices(datasets: Datasets) -> DataFrame:
+    """Per turbine and day: the ``slot`` at which the day starts, its ``first_pos``, and ``feat`` and ``target``."""
+    record = datasets.record
+    midnights = f"transform(slots, slot -> slot - pmod(slot, {SLOTS_PER_DAY})) AS midnights"
+    starts = "filter(sequence(0, size(slots)), i -> NOT get(midnights, i) <=> get(midnights, i - 1)) AS cuts"
+    days = (
+        datasets.strips.selectExpr("*", midnights)
+        .selectExpr("*", starts)
+        .selectExpr("*", "posexplode(slice(cuts, 2, size(cuts))) AS (day_no, stop)")
+    )
+    pieces = days.selectExpr(
+        *SERIES,
+        "midnights[stop - 1] AS slot",
+        "first_pos + cuts[day_no] AS first_pos",
+        *[f"slice({m}, cuts[day_no] + 1, stop - cuts[day_no]) AS {m}" for m in record.measures],
+    )
+    return _joined_up(pieces, [*SERIES, "slot"], record.measures).selectExpr(
+        *SERIES, "slot", "first_pos", f"{matrix(record.measures)} AS feat", f"{labels(record)} AS target"
+    )
+
+
 def _each_sample(counts: DataFrame, keys: Sequence[str], per_task: int) -> DataFrame:
     """One row per ``sample_id`` below ``samples``. The ids of a long dataset are generated by many tasks."""
     stretches = counts.selectExpr(*keys, "samples", f"explode(sequence(0L, samples - 1, {per_task}L)) AS low")

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gustline.config import DAY, TURBINE, WINDOWS, Grid, RecordType
 from gustline.functions.numbers import is_finite
-from gustline.functions.time import bucket_of, bucket_start, in_range
+from gustline.functions.time import boundary_at_or_after, bucket_of, bucket_start, in_range
 from gustline.functions.versions import newest
 from gustline.operators.fill import backward_fill, densify, fill_grid, forward_fill, zero_fill
 from gustline.operators.points import READING_KEY, current_readings, reading_versions, record_points
@@ -109,6 +110,18 @@ def regularize(
     return union_all(map(one_scan, batched(stops, PERIODS_PER_SCAN)))
 
 
+def late_look_backs(
+    points: DataFrame, origins: Sequence[int], record: RecordType = TURBINE, slots: int = WINDOWS.inputs
+) -> DataFrame:
+    """The pairs of ``origin`` and ``turb_id`` whose look-back has a point that was written after the origin."""
+    seconds = record.slot_seconds
+    first = f"{bucket_of('ts', seconds)} + 1"
+    last = f"least({boundary_at_or_after('written_at', seconds)}, {first} + {slots}) - 1"
+    late = record_points(points, record).selectExpr("turb_id", f"{first} AS low", f"{last} AS high").where("low <= high")
+    missed = late.distinct().selectExpr(f"explode(sequence(low * {seconds}, high * {seconds}, {seconds}L)) AS origin", "turb_id")
+    return missed.where(F.col("origin").isin(list(origins))).distinct()
+
+
 def fill_counts(
     points: DataFrame, roster: DataFrame, origin: int | None, record: RecordType = TURBINE, slots: int = WINDOWS.inputs
 ) -> DataFrame:

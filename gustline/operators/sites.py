@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gustline.functions.numbers import is_finite
-from gustline.runtime import aggregate
+from gustline.runtime import aggregate, spread
 
 #: A graph needs at least one edge.
 MIN_TURBINES = 2
 
+GROUP_SIZE = 256
+
+#: SQL that gathers a bounded group of sited turbines.
+SITES = "collect_list(struct(turb_id, x, y)) AS sites"
+
 _LOCATED = f"coalesce({is_finite('x')} AND {is_finite('y')}, false)"
 
 
@@ -39,6 +44,23 @@ def farm_sizes(sited: DataFrame) -> DataFrame:
     return aggregate(sited, ["farm_id"], "count(*) AS turbines")
 
 
+def turbine_groups(sited: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
+    """Each farm's ``sites`` hashed into groups of about ``group_size`` at most, with the farm's ``turbines``."""
+    sized = sited.join(farm_sizes(sited), "farm_id")
+    group = f"pmod(xxhash64(turb_id), ceil(turbines / {group_size})) AS group_no"
+    return aggregate(sized, ["farm_id", "turbines", group], SITES)
+
+
+def for_each_turbine(farm_rows: DataFrame, sited: DataFrame, *keys: str) -> DataFrame:
+    """Repeat rows that are unique per farm and ``keys`` for each of the farm's turbines.
+
+    The rows meet whole groups and are spread before they fan out, so a large farm is expanded by many tasks.
+    """
+    groups = turbine_groups(sited).selectExpr("farm_id", "group_no", "sites.turb_id AS turb_ids")
+    grouped = spread(farm_rows.join(groups, "farm_id"), "farm_id", "group_no", *keys)
+    return grouped.selectExpr(*farm_rows.columns, "explode(turb_ids) AS turb_id")
+
+
 def _judged_rows(sites: DataFrame) -> DataFrame:
     """The distinct location rows with their number of ``copies`` and the verdict on their id."""
     rows = aggregate(sites, ["turb_id", "farm_id", "x", "y"], "count(*) AS copies")

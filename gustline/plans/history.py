@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.config import EDGE_THRESHOLD, TRAINING_FILE, TURBINE, WINDOWS, Training, Windows
-from gustline.operators.datasets import SERIES, Datasets, history_datasets, pack_strips
+from gustline.operators.datasets import SERIES, Datasets, history_datasets
 from gustline.operators.graph import FarmGraph
 from gustline.operators.history import (
     SLOTS_PER_DAY,
@@ -19,7 +19,7 @@ from gustline.operators.history import (
     with_numbers,
 )
 from gustline.operators.quality import require_none
-from gustline.operators.samples import epoch_batches, labels, matrix, sliding_windows, split_samples, windows_at
+from gustline.operators.samples import daily_matrices, epoch_batches, sliding_windows, split_samples, windows_at
 from gustline.operators.sites import sited_turbines
 from gustline.runtime import run_together
 from gustline.sources.csv_files import read_history, write_history
@@ -110,11 +110,8 @@ def prepare_history_datasets(
 
 def collect_turbine_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's prepared history as time-ordered feature and target matrices, one pair per day."""
-    rows = from_first_day(read_datasets(spark, data_dir).rows(), read_table(spark, data_dir, "history_rows"))
-    days = pack_strips(rows, [*SERIES, f"slot div {SLOTS_PER_DAY} AS day_index"], TURBINE.measures)
-    return days.selectExpr(
-        *SERIES, "day_index", "first_pos", f"{matrix(TURBINE.measures)} AS feat", f"{labels(TURBINE)} AS target"
-    )
+    days = from_first_day(daily_matrices(read_datasets(spark, data_dir)), read_table(spark, data_dir, "history_rows"))
+    return days.selectExpr(*SERIES, f"slot div {SLOTS_PER_DAY} AS day_index", "first_pos", "feat", "target")
 
 
 def sliding_samples(

@@ -16,7 +16,7 @@ from gustline.runtime import aggregate, for_each, salted_join, union_all
 from gustline.sources.exports import export_bodies
 from gustline.sources.messages import message_body
 from gustline.sources.tables import read_table
-from gustline.sources.workspace import Workspace
+from gustline.sources.workspace import Workspace, materialize
 
 __all__ = [
     "compact_raw_store",
@@ -102,22 +102,28 @@ def raw_write_health(spark: SparkSession, data_dir: str) -> DataFrame:
     writes = record_points(read_table(spark, data_dir, "raw_points")).selectExpr(
         "*", "unix_seconds(written_at) - unix_seconds(ts) AS delay"
     )
-    point = [*READING_KEY, "field_no"]
-    day = ["turb_id", f"{utc_date('ts')} AS reading_date"]
-    values = aggregate(writes, [*point, "val"], "count(*) AS copies", "max(seq) AS seq")
-    points = aggregate(values, point, "sum(copies) AS copies", "max_by(copies, seq) AS agreeing")
-    rewrites = aggregate(
-        points, day, "sum(copies) AS writes", "sum(copies - 1) AS overwritten", "sum(copies - agreeing) AS corrected"
+    tallies = {
+        "writes": "count(*)",
+        "overwritten": "count(*) - bit_count(bit_or(shiftleft(1L, field_no)))",
+        "late": f"count_if(delay > {SLOT})",
+        "beyond_look_back": f"count_if(delay > {LOOK_BACK})",
+        "early": "count_if(delay < 0)",
+    }
+    readings = materialize(
+        aggregate(writes, READING_KEY, *[f"{sql} AS {name}" for name, sql in tallies.items()], "max(delay) AS delay")
     )
-    timing = aggregate(
-        writes,
-        day,
-        f"count_if(delay > {SLOT}) AS late",
-        f"count_if(delay > {LOOK_BACK}) AS beyond_look_back",
-        "count_if(delay < 0) AS early",
+    # Values need comparing only in the few readings of which some field was written twice.
+    rewritten = writes.join(materialize(readings.where("overwritten > 0").select(*READING_KEY)), list(READING_KEY))
+    point = [*READING_KEY, "field_no"]
+    values = aggregate(rewritten, [*point, "val"], "count(*) AS copies", "max(seq) AS seq")
+    corrections = aggregate(values, point, "sum(copies) - max_by(copies, seq) AS corrected")
+    counts = ["writes", "overwritten", "corrected", "late", "beyond_look_back", "early"]
+    return aggregate(
+        union_all([readings, corrections]),
+        ["turb_id", f"{utc_date('ts')} AS reading_date"],
+        *[f"coalesce(sum({name}), 0) AS {name}" for name in counts],
         "max(delay) AS max_delay_s",
     )
-    return rewrites.join(timing, ["turb_id", "reading_date"])
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

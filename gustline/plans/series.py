@@ -13,6 +13,7 @@ from gustline.operators.samples import matrix
 from gustline.operators.series import (
     current_series,
     fill_counts,
+    late_look_backs,
     means_of,
     newest_rows,
     regularize,
@@ -23,7 +24,7 @@ from gustline.operators.sites import roster
 from gustline.runtime import aggregate
 from gustline.sources.stores import series_store
 from gustline.sources.tables import read_table
-from gustline.sources.workspace import Workspace
+from gustline.sources.workspace import Workspace, materialize
 
 __all__ = [
     "preprocess_window",
@@ -114,10 +115,16 @@ def fill_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of each cycle's series that were changed by points which arrived after the cycle."""
-    inputs = (*_points_and_roster(spark, data_dir), due_origins(read_table(spark, data_dir, "cycle_ticks")))
+    points, turbines = _points_and_roster(spark, data_dir)
+    origins = due_origins(read_table(spark, data_dir, "cycle_ticks"))
+    # Spark moves this semi-join below the filling, so look-backs that nothing arrived late for are never filled.
+    disturbed = materialize(late_look_backs(points, origins))
+    then, now = (
+        regularize(points, turbines, origins, as_known=as_known).join(disturbed, disturbed.columns, "left_semi")
+        for as_known in (True, False)
+    )
     key = ["origin", *READING_KEY]
-    then = regularize(*inputs, as_known=True).selectExpr(*key, *[f"{m} AS {m}_then" for m in TURBINE.measures])
-    both = regularize(*inputs).join(then, key, "left")
+    both = now.join(then.selectExpr(*key, *[f"{m} AS {m}_then" for m in TURBINE.measures]), key, "left")
     pairs = ", ".join(f"'{m}', {m}_then, {m}" for m in TURBINE.measures)
     values = both.selectExpr(
         "timestamp_seconds(origin) AS issued_at",

@@ -16,7 +16,7 @@ from gustline.operators.graph import FarmGraph
 from gustline.operators.history import DATASET, from_first_day, invalid_lines
 from gustline.operators.quality import require_none
 from gustline.operators.sites import sited_turbines, unusable_sites
-from gustline.runtime import run_together
+from gustline.runtime import aggregate, run_together
 from gustline.sources.tables import typed
 from gustline.sources.workspace import Workspace, materialize
 
@@ -58,7 +58,8 @@ class SavedDatasets:
         rows = self._sized_series().selectExpr("*", "slot AS slots", f"pos div {BLOCK_SLOTS} AS block")
         strips = pack_strips(rows, [*SERIES, "turbines", "positions", "block"], ["slots", *self.record.measures])
         summary = self.metadata().selectExpr(*DATASET, "turbines", "positions", "string(NULL) AS refusal")
-        return Datasets(strips.drop("block"), summary, sited, self.record)
+        lines_by_file = dict(aggregate(summary, ["file_no"], "sum(turbines * positions)").collect())
+        return Datasets(strips.drop("block"), summary, sited, self.record, lines_by_file)
 
     def build_missing(self, history: DataFrame, sites: DataFrame) -> None:
         """Prepare and save the datasets of ``history`` that are not finished, and report what cannot be used."""

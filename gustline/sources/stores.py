@@ -25,6 +25,8 @@ from gustline.sources.workspace import read_if_present
 #: A look-up that touches more dates than this reads the whole store instead of listing them.
 MAX_LISTED_DATES = 1_000
 
+_APPENDED = "appended"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -44,8 +46,9 @@ class Store:
 
     def append_unseen(self, rows: DataFrame, identity: Iterable[str] = ()) -> None:
         """Add the rows whose ``identity``, by default their key, is not stored yet, so that no rerun doubles them."""
-        unseen = rows.join(self.on_dates_of(rows), list(identity or self.keys), "left_anti")
-        self._laid_out(unseen, "appended").write.parquet(self.path, mode="append", partitionBy=["date", "batch"])
+        seen = self.on_dates_of(rows).where(f"batch = '{_APPENDED}'")
+        unseen = rows.join(seen, list(identity or self.keys), "left_anti")
+        self._laid_out(unseen, _APPENDED).write.parquet(self.path, mode="append", partitionBy=["date", "batch"])
 
     def log(self) -> DataFrame:
         """Every stored version, with its ``date`` and ``batch``."""

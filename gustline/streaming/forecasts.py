@@ -8,9 +8,9 @@ from gustline.config import HOUR
 from gustline.functions.time import bucket_end, floor_time
 from gustline.operators.forecasts import current_forecasts, error_summary, forecast_history, usable_writes
 from gustline.operators.points import POWER, belongs_to
-from gustline.operators.requests import judge_requests, match_requests, refused_requests
+from gustline.operators.requests import judge_requests, match_requests, refused_requests, within_requests
 from gustline.operators.sites import sited_turbines
-from gustline.runtime import aggregate, run_together
+from gustline.runtime import aggregate, cached, run_together
 from gustline.sources.stores import Store, forecast_store
 from gustline.sources.tables import SCHEMAS, read_table, stream_table
 from gustline.sources.workspace import Workspace
@@ -53,10 +53,15 @@ def stream_answer_requests(
         earlier = handled.on_dates_of(requests).where(f"batch != '{batch}'")
         handled.write(requests.distinct().join(earlier, "request_id", "left_anti"), batch)
         judged = judge_requests(handled.batches([batch]))
-        history = forecast_history(read_table(spark, data_dir, "forecast_log"))
-        matched = match_requests(judged, history, sited_turbines(read_table(spark, data_dir, "turbine_sites")))
-        seen = matched.where("issued_at <= received_at AND (replaced_at IS NULL OR received_at < replaced_at)")
-        run_together(spark, lambda: answers.write(seen, batch), lambda: refused.write(refused_requests(judged), batch))
+        sited = sited_turbines(read_table(spark, data_dir, "turbine_sites"))
+        asked_for = within_requests(read_table(spark, data_dir, "forecast_log"), judged)
+        with cached(forecast_history(asked_for)) as history:
+            in_force = "issued_at <= received_at AND (replaced_at IS NULL OR received_at < replaced_at)"
+            run_together(
+                spark,
+                lambda: answers.write(match_requests(judged, history, sited).where(in_force), batch),
+                lambda: refused.write(refused_requests(judged), batch),
+            )
 
     drain(stream_table(spark, data_dir, "forecast_requests", files_per_batch), workspace, answer)
     return answers.log().select("request_id", "turb_id", "ts", "issued_at", "patv")
