@@ -70,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table, not to the screen")
+        command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
         for option, default in _options(_defaults(job)):
             kind = {"action": argparse.BooleanOptionalAction} if isinstance(default, bool) else {"type": _value}
             command.add_argument(f"--{option.replace('_', '-')}", default=default, help="default: %(default)s", **kind)

@@ -27,7 +27,7 @@ from gustline.config import RecordType, Windows
 _CHUNK_NUMBERS = 1 << 17
 
 
-def layer_shapes[T](record: RecordType, windows: Windows, hidden_dim: T, hidden_win: T) -> list[tuple[T | int, T | int]]:
+def layer_shapes(record: RecordType, windows: Windows, hidden_dim: int | str, hidden_win: int | str) -> list[tuple]:
     """Rows and columns of w1 to w4. Each bias has one number per row."""
     return [
         (hidden_dim, len(record.measures)),

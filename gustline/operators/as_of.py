@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gustline.config import DAY
 from gustline.functions.time import bucket_of
-from gustline.runtime import aggregate, union_all
+from gustline.runtime import aggregate, salted_join, union_all
 
 
 def with_model_in_force(rows: DataFrame, time: str, catalog: DataFrame) -> DataFrame:
@@ -21,5 +21,5 @@ def with_model_in_force(rows: DataFrame, time: str, catalog: DataFrame) -> DataF
     carried = "max(array_max(saved)) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     candidates = days.selectExpr("day", f"concat(saved, array({carried})) AS candidates")
     in_force = f"array_max(filter(candidates, c -> c.saved_at < {time})) AS in_force"
-    joined = rows.selectExpr("*", day).join(candidates, "day").selectExpr(*rows.columns, in_force)
-    return joined.select(*rows.columns, "in_force.model_id", "in_force.saved_at")
+    joined = salted_join(rows.selectExpr("*", day), candidates, "day", salt_by=", ".join(rows.columns))
+    return joined.selectExpr("*", in_force).select(*rows.columns, "in_force.model_id", "in_force.saved_at")

@@ -61,7 +61,8 @@ class Datasets:
     def rows(self) -> DataFrame:
         """One row per dataset, turbine and ``pos``, with its ``slot`` and measures."""
         rows = self.strips.selectExpr("*", "posexplode(slots) AS (i, slot)")
-        return rows.selectExpr(*SERIES, "first_pos + i AS pos", "slot", *[f"{m}[i] AS {m}" for m in self.record.measures])
+        cells = [f"{m}[i] AS {m}" for m in self.record.measures]
+        return rows.selectExpr(*SERIES, "first_pos + i AS pos", "slot", *cells)
 
     def sample_counts(self, span: int) -> DataFrame:
         """The accepted datasets that are long enough for a sample, with their number of ``samples``."""
@@ -227,11 +228,9 @@ def foreign_datasets(
     measures = tuple(name for name in series.columns if name not in (id_column, time_column))
     record = RecordType("foreign", measures, tuple(targets))
     turbine = F.col(id_column).cast("string").alias("turb_id")
-    sites = locations.select(
-        turbine,
-        (F.col(farm_column) if farm_column else F.lit(0)).cast("bigint").alias("farm_id"),
-        *[F.col(name).try_cast("double").alias(axis) for name, axis in zip(coordinates, "xy")],
-    )
+    farm = (F.col(farm_column) if farm_column else F.lit(0)).cast("bigint").alias("farm_id")
+    position = [F.col(name).try_cast("double").alias(axis) for name, axis in zip(coordinates, "xy")]
+    sites = materialize(locations.select(turbine, farm, *position))
     numbers = {m: f"try_cast({m} AS double)" for m in measures}
     lines = series.select(turbine, F.col(time_column).cast("bigint").alias("slot"), *measures).selectExpr(
         "turb_id", "slot", *[f"if({is_finite(number)}, {number}, NULL) AS {m}" for m, number in numbers.items()]

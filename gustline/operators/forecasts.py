@@ -44,19 +44,14 @@ def with_errors(forecasts: DataFrame, points: DataFrame) -> DataFrame:
     return forecasts.join(measured_power(points), list(READING_KEY)).selectExpr("*", "patv - measured AS error")
 
 
-def error_summary(errors: DataFrame, farms: DataFrame, key: str) -> DataFrame:
-    """``pairs``, ``bias``, ``mae`` and ``mse`` per farm and ``key``.
+def error_sums(errors: DataFrame, key: str) -> DataFrame:
+    """Add up errors per turbine and ``key``. Doing so before a join to the farms keeps a busy turbine out of it."""
+    sums = ["sum(error) AS signed", "sum(abs(error)) AS absolute", "sum(error * error) AS squared"]
+    return aggregate(errors, ["turb_id", key], "count(*) AS n", *sums)
 
-    Errors are summed per turbine before they look up their farm, so a busy turbine cannot skew the join.
-    """
-    sums = aggregate(
-        errors,
-        ["turb_id", key],
-        "count(*) AS n",
-        "sum(error) AS signed",
-        "sum(abs(error)) AS absolute",
-        "sum(error * error) AS squared",
-    )
+
+def farm_errors(sums: DataFrame, farms: DataFrame, key: str) -> DataFrame:
+    """Pool ``error_sums`` into ``pairs``, ``bias``, ``mae`` and ``mse`` per farm and ``key``."""
     return aggregate(
         sums.join(farms, "turb_id"),
         ["farm_id", key],

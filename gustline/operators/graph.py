@@ -125,10 +125,10 @@ def estimate_sigma(sited: DataFrame, group_size: int = ESTIMATE_GROUP_SIZE) -> D
     a farm that fits one group. In a larger farm every turbine, however remote, still meets hundreds of
     random partners, which keeps the error to a fraction of a percent.
     """
-    key = ["farm_id", "turbines", "group_no"]
+    key = ["farm_id", "turbines", "group_no", "members"]
     groups = spread(turbine_groups(sited, group_size), "farm_id", "group_no")
     groups = groups.selectExpr("*", "size(sites) AS members", "sites AS other_sites")
-    moments = aggregate(_measured(groups, *key, "members"), [*key, "members"], "avg(dist) AS mean", "var_pop(dist) AS var")
+    moments = aggregate(_measured(groups, *key), key, "avg(dist) AS mean", "var_pop(dist) AS var")
     # Weighting groups by their turbines, not their pairs, gives an outlier the same say in a group of any size.
     return aggregate(moments, ["farm_id", "turbines"], "sqrt(sum(members * var) / turbines + var_pop(mean)) AS sigma")
 
@@ -145,14 +145,15 @@ def neighbour_mean(values: DataFrame, graph: FarmGraph, value: str) -> DataFrame
     Each turbine gets a row for every time at which its farm has one. ``own`` is its value there, and
     ``neighbours`` the weighted sum of the others' values over N - 1; a missing value counts as 0.
     """
+    keys = ["turb_id", "ts", "farm_id"]
     sited = graph.sited.join(farm_sizes(graph.sited).where(f"turbines >= {MIN_TURBINES}"), "farm_id", "left_semi")
-    placed = materialize(salted_join(values.select("turb_id", "ts", value), sited.drop("x", "y"), "turb_id", salt_by="ts"))
+    placed = materialize(salted_join(values, sited, "turb_id", salt_by="ts").select(*keys, value))
     grid = for_each_turbine(placed.select("farm_id", "ts").distinct(), graph.sited, "ts")
-    own = placed.selectExpr("turb_id", "ts", "farm_id", f"{value} AS own")
+    own = placed.selectExpr(*keys, f"{value} AS own")
     # With the values of one farm and time side by side, their messages combine before the shuffle.
     senders = spread(own.where("own != 0"), "farm_id", "ts").selectExpr("turb_id AS src", "ts", "own")
     messages = senders.join(graph.links(), "src").selectExpr(
         "dst AS turb_id", "ts", "farm_id", "weight * own / (turbines - 1) AS share"
     )
-    keys = ["turb_id", "ts", "farm_id"]
-    return aggregate(union_all([grid, own, messages]), keys, "max(own) AS own", "coalesce(sum(share), 0D) AS neighbours")
+    everything = union_all([grid, own, messages])
+    return aggregate(everything, keys, "max(own) AS own", "coalesce(sum(share), 0D) AS neighbours")

@@ -32,7 +32,7 @@ def refused_requests(judged: DataFrame) -> DataFrame:
 
 
 def within_requests(rows: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows between the earliest start and the latest stop of any valid request, by a filter that reaches the scan."""
+    """The rows between the earliest start and the latest stop of the valid requests; the filter reaches the scan."""
     bounds = ["unix_seconds(min(start_at))", "unix_seconds(max(stop_at))"]
     start, stop = judged.where("status = 'ok'").selectExpr(*bounds).first()
     return rows.where(in_range("ts", start or 0, stop or 0))
@@ -59,7 +59,8 @@ def match_requests(
     )
     farm_of = sited.select("turb_id", "farm_id").join(salts, "farm_id")
 
-    turbine_days = aggregate(forecasts, ["turb_id", f"{bucket_of('ts', DAY)} AS day"], "min(ts) AS low", "max(ts) AS high")
+    day = f"{bucket_of('ts', DAY)} AS day"
+    turbine_days = aggregate(forecasts, ["turb_id", day], "min(ts) AS low", "max(ts) AS high")
     farm_days = aggregate(
         turbine_days.join(farm_of, "turb_id"),
         ["farm_id", "lanes", "group_count", "day"],

@@ -55,7 +55,8 @@ def sample_runs(datasets: Datasets, span: int, run_length: int | str) -> DataFra
 def _joined_up(pieces: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Lay the few pieces of each group end to end."""
     gathered = aggregate(pieces, keys, f"sort_array(collect_list(struct(first_pos, {', '.join(measures)}))) AS pieces")
-    return gathered.selectExpr(*keys, "pieces[0].first_pos AS first_pos", *[f"flatten(pieces.{m}) AS {m}" for m in measures])
+    arrays = [f"flatten(pieces.{m}) AS {m}" for m in measures]
+    return gathered.selectExpr(*keys, "pieces[0].first_pos AS first_pos", *arrays)
 
 
 def turbine_runs(datasets: Datasets, span: int, run_length: int = SAMPLES_PER_RUN) -> DataFrame:

@@ -21,8 +21,8 @@ from gustline.operators.points import READING_KEY, current_readings, reading_ver
 from gustline.runtime import aggregate, empty_frame, for_each, union_all
 from gustline.sources.tables import typed
 
-#: Origins or days that share one scan of the points. It bounds the copies made of a row.
-PERIODS_PER_SCAN = 32
+#: Origins that share one scan of the points. It bounds the copies made of a row.
+ORIGINS_PER_SCAN = 32
 
 
 def current_series(log: DataFrame, record: RecordType = TURBINE) -> DataFrame:
@@ -63,10 +63,10 @@ def _with_roster(means: DataFrame, roster: DataFrame | None, period: str, period
     return union_all([means, for_each(roster.selectExpr("turb_id", "-1 AS slot"), period, periods)])
 
 
-def look_back_means(
+def _look_back_means(
     points: DataFrame, origins: Sequence[int], record: RecordType, slots: int, *, as_known: bool
 ) -> DataFrame:
-    """Bucket means per ``origin`` and turbine. ``slot`` runs from 1 to ``slots``, as buckets carry end labels."""
+    """Bucket means per ``origin`` and turbine. ``slot`` counts the look-back's buckets from 0."""
     seconds = record.slot_seconds
     points = points.where(in_range("ts", min(origins) - slots * seconds, max(origins)))
     if as_known:
@@ -75,8 +75,8 @@ def look_back_means(
         means = bucket_means(for_each(versions, "origin", origins).where(seen), record, ["origin", "turb_id"])
     else:
         means = for_each(bucket_means(current_readings(points, record), record), "origin", origins)
-    slot = f"int(bucket + 1 - origin div {seconds} + {slots}) AS slot"
-    return means.selectExpr("origin", "turb_id", slot, *record.measures).where(f"slot BETWEEN 1 AND {slots}")
+    slot = f"int(bucket - origin div {seconds} + {slots}) AS slot"
+    return means.selectExpr("origin", "turb_id", slot, *record.measures).where(f"slot BETWEEN 0 AND {slots - 1}")
 
 
 def regularize(
@@ -87,27 +87,29 @@ def regularize(
     slots: int = WINDOWS.inputs,
     *,
     as_known: bool = False,
+    end_labels: bool = True,
 ) -> DataFrame:
     """The gap-free look-back before each origin, for every turbine that is in the roster or reported in it.
 
-    Buckets are labelled by their end. The label of the origin itself is not returned; it only anchors the
-    interpolation. Each origin is filled on its own, so later data never leaks into an earlier look-back.
-    With ``as_known``, an origin sees only the points that had been written by then.
+    With ``end_labels`` a bucket is labelled by its end, and the last one, whose label is the origin itself,
+    only anchors the interpolation. Each origin is filled on its own, so later data never leaks into an
+    earlier look-back. With ``as_known``, an origin sees only the points that had been written by then.
 
     Columns: ``origin`` (epoch seconds), ``turb_id``, ``ts`` and the measures.
     """
 
     def one_scan(some: Sequence[int]) -> DataFrame:
-        means = _with_roster(look_back_means(points, some, record, slots, as_known=as_known), roster, "origin", some)
+        means = _look_back_means(points, some, record, slots, as_known=as_known)
+        labelled = _with_roster(means.withColumn("slot", F.expr(f"slot + {int(end_labels)}")), roster, "origin", some)
         ts = f"timestamp_seconds(origin + bigint(pos - {slots}) * {record.slot_seconds}) AS ts"
-        filled = fill_grid(means, ["origin", "turb_id"], record.measures, slots)
+        filled = fill_grid(labelled, ["origin", "turb_id"], record.measures, slots)
         return filled.selectExpr("origin", "turb_id", ts, *record.measures)
 
     if not origins:
         schema = f"origin bigint, turb_id string, ts timestamp, {typed(record.measures)}"
         return empty_frame(points.sparkSession, schema)
     stops = sorted({Grid.before(origin, record.slot_seconds, slots).stop for origin in origins})
-    return union_all(map(one_scan, batched(stops, PERIODS_PER_SCAN)))
+    return union_all(map(one_scan, batched(stops, ORIGINS_PER_SCAN)))
 
 
 def late_look_backs(
@@ -117,8 +119,9 @@ def late_look_backs(
     seconds = record.slot_seconds
     first = f"{bucket_of('ts', seconds)} + 1"
     last = f"least({boundary_at_or_after('written_at', seconds)}, {first} + {slots}) - 1"
-    late = record_points(points, record).selectExpr("turb_id", f"{first} AS low", f"{last} AS high").where("low <= high")
-    missed = late.distinct().selectExpr(f"explode(sequence(low * {seconds}, high * {seconds}, {seconds}L)) AS origin", "turb_id")
+    spans = record_points(points, record).selectExpr("turb_id", f"{first} AS low", f"{last} AS high")
+    each_origin = f"explode(sequence(low * {seconds}, high * {seconds}, {seconds}L)) AS origin"
+    missed = spans.where("low <= high").distinct().selectExpr(each_origin, "turb_id")
     return missed.where(F.col("origin").isin(list(origins))).distinct()
 
 
@@ -138,7 +141,8 @@ def fill_counts(
 
     def extent(index: int, measure: str) -> str:
         known = f"if(getbit(fields, {index}) = 1, label, NULL)"
-        return f"struct('{measure}' AS measure, int(count({known})) AS known, min({known}) AS low, max({known}) AS high)"
+        return f"""struct('{measure}' AS measure, int(count({known})) AS known,
+                          min({known}) AS low, max({known}) AS high)"""
 
     extents = ", ".join(extent(index, measure) for index, measure in enumerate(record.measures))
     turbines = aggregate(union_all([labels, roster]), ["turb_id"], f"array({extents}) AS extents")

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.functions.numbers import ranking_key
-from gustline.operators.forecasts import current_forecasts, error_summary, revisions, served_forecasts, with_errors
+from gustline.operators.forecasts import (
+    current_forecasts,
+    error_sums,
+    farm_errors,
+    revisions,
+    served_forecasts,
+    with_errors,
+)
 from gustline.operators.points import READING_KEY, measured_power
 from gustline.operators.sites import farm_sizes, sited_turbines
 from gustline.runtime import aggregate
@@ -52,7 +59,7 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_error_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias, mean absolute error and mean squared error of every run's forecasts, per farm and lead time."""
     log, points, farms = _inputs(spark, data_dir)
-    return error_summary(with_errors(served_forecasts(log), points), farms, "step")
+    return farm_errors(error_sums(with_errors(served_forecasts(log), points), "step"), farms, "step")
 
 
 def worst_forecast_turbines(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:

@@ -13,14 +13,16 @@ _MATRICES = " UNION ALL ".join(
 
 SHAPE_REPORT = f"""
 SELECT model_id, tensor, shape_ok, entries, bad_entries,
-       bool_and(hidden_dim > 0 AND hidden_win > 0 AND shape_ok AND bad_entries = 0) OVER (PARTITION BY model_id) AS sound
-FROM (SELECT *, (len(matrix) = height AND len([1 FOR line IN matrix IF len(line) = width]) = height) IS TRUE AS shape_ok,
+       least(hidden_dim, hidden_win) > 0
+       AND bool_and(shape_ok AND bad_entries = 0) OVER (PARTITION BY model_id) AS sound
+FROM (SELECT *, len([1 FOR line IN matrix IF len(line) = width]) AS full_lines,
+             (len(matrix) = height AND full_lines = height) IS TRUE AS shape_ok,
              coalesce(len(flatten(matrix)), 0) AS entries,
              entries - coalesce(len([1 FOR entry IN flatten(matrix) IF isfinite(entry)]), 0) AS bad_entries
       FROM ({_MATRICES}))
 """
 
-SOUND_CHECKPOINTS = f"SELECT * FROM model_checkpoints WHERE model_id IN (SELECT model_id FROM ({SHAPE_REPORT}) WHERE sound)"
+SOUND_CHECKPOINTS = f"FROM model_checkpoints WHERE model_id IN (SELECT model_id FROM ({SHAPE_REPORT}) WHERE sound)"
 
 PARAMETERS = f"""
 SELECT model_id, layer, kind, CAST(i AS INT) AS row_no, CAST(j AS INT) AS col_no, matrix[i + 1][j + 1] AS val, saved_at

@@ -75,7 +75,8 @@ FROM ({PREPARED_SERIES}) GROUP BY farm_id, file_no, turb_id
 """
 
 SPLIT_BY_TIME = f"""
-SELECT farm_id, file_no, sample_id, if(sample_id < train_samples, 'train', 'validation') AS subset, samples, train_samples
+SELECT farm_id, file_no, sample_id, if(sample_id < train_samples, 'train', 'validation') AS subset,
+       samples, train_samples
 FROM (SELECT *, unnest(range(samples)) AS sample_id, samples * 4 // 5 AS train_samples
       FROM (SELECT farm_id, file_no, max(pos) - 154 AS samples FROM ({PREPARED_SERIES}) GROUP BY ALL))
 """

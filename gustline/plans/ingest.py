@@ -56,7 +56,8 @@ def ingest_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def quarantine_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every message that ingestion refuses, with its body and the first reason that applies."""
     quarantine = quarantine_store(spark, Workspace(spark, out_dir).path("quarantine"))
-    quarantine.append_unseen(rejected(parse_messages(read_table(spark, data_dir, "reading_messages"))))
+    with cached(rejected(parse_messages(read_table(spark, data_dir, "reading_messages")))) as refused:
+        quarantine.append_unseen(refused)
     return quarantine.log().drop("date", "batch")
 
 

@@ -10,7 +10,7 @@ from gustline.config import DAY, HOUR, TURBINE, WINDOWS, Grid
 from gustline.functions.time import bucket_of, bucket_start, floor_time, utc_date
 from gustline.operators.origins import due_origins, latest_origin
 from gustline.operators.points import READING_KEY, current_readings, record_points, to_points
-from gustline.operators.series import PERIODS_PER_SCAN, scan_grid
+from gustline.operators.series import ORIGINS_PER_SCAN, scan_grid
 from gustline.operators.sites import roster, sited_turbines
 from gustline.runtime import aggregate, for_each, salted_join, union_all
 from gustline.sources.exports import export_bodies
@@ -78,7 +78,7 @@ def silent_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
         cycles = for_each(expected, "origin", some)
         return cycles.join(seen.selectExpr("turb_id", "inline(sightings)"), ["turb_id", "origin"], "left")
 
-    cycles = union_all(map(one_scan, batched(origins, PERIODS_PER_SCAN))) if origins else one_scan((0,)).limit(0)
+    cycles = union_all(map(one_scan, batched(origins, ORIGINS_PER_SCAN))) if origins else one_scan((0,)).limit(0)
     silent = cycles.where(f"last_seen IS NULL OR last_seen < timestamp_seconds(origin - {LOOK_BACK})")
     return silent.selectExpr("timestamp_seconds(origin) AS issued_at", "turb_id", "last_seen")
 

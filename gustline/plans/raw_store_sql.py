@@ -1,6 +1,14 @@
 """The results of the jobs in ``raw_store``, in plain DuckDB SQL."""
 
-from gustline.plans.terms_sql import FIELD_MEANS, LATEST_ORIGIN, ORIGINS, ROSTER, TURBINE_POINTS, TURBINE_WRITES, floored
+from gustline.plans.terms_sql import (
+    FIELD_MEANS,
+    LATEST_ORIGIN,
+    ORIGINS,
+    ROSTER,
+    TURBINE_POINTS,
+    TURBINE_WRITES,
+    floored,
+)
 
 COMPACTED_READINGS = f"SELECT turb_id, ts, {FIELD_MEANS}, max(seq) AS last_seq FROM {TURBINE_POINTS} GROUP BY ALL"
 

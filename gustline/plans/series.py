@@ -22,7 +22,7 @@ from gustline.operators.series import (
 )
 from gustline.operators.sites import roster
 from gustline.runtime import aggregate
-from gustline.sources.stores import series_store
+from gustline.sources.stores import look_back_batch, series_store
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace, materialize
 
@@ -62,13 +62,15 @@ def preprocess_window(
     start: Time | None = None,
     slot_seconds: int = TURBINE.slot_seconds,
     slots: int = WINDOWS.inputs,
+    end_labels: bool = True,
 ) -> DataFrame:
     """Store a gap-free series of every turbine for ``slots`` slots from ``start``, by default the latest look-back."""
     asked = Grid(0 if start is None else epoch_seconds(start, exact=True), slot_seconds, slots)
     origins = _latest_origins(spark, data_dir, slot_seconds) if start is None else [asked.stop]
-    series = regularize(*_points_and_roster(spark, data_dir), origins, TURBINE.every(slot_seconds), slots)
+    points, turbines = _points_and_roster(spark, data_dir)
+    series = regularize(points, turbines, origins, TURBINE.every(slot_seconds), slots, end_labels=end_labels)
     store = series_store(spark, Workspace(spark, out_dir).path("series"))
-    batches = [f"{origin}-{slots}x{slot_seconds}" for origin in origins]
+    batches = [look_back_batch(origin, slots, slot_seconds) for origin in origins]
     for batch in batches:
         store.write(series, batch)
     return store.batches(batches).select(*SERIES_COLUMNS)

@@ -17,6 +17,7 @@ from gustline.plans.terms_sql import (
     interpolated,
     later,
     look_backs,
+    writes_of,
 )
 
 LATEST_LOOK_BACK = f"SELECT * EXCLUDE (origin) FROM {look_backs(LATEST_ORIGIN)}"
@@ -30,7 +31,7 @@ UNION ALL SELECT *, 'inserted' FROM cycle ANTI JOIN stored USING (turb_id, ts)
 
 MAST_LOOK_BACK = "SELECT * EXCLUDE (origin) FROM " + look_backs(
     f"(SELECT {floored('latest.origin', 1800)} AS origin FROM {LATEST_ORIGIN} latest)",
-    writes=f"(FROM raw_points WHERE measurement = 'mast_ts' AND field_name IN {WEATHER_MAST.measures} AND isfinite(val))",
+    writes=writes_of(WEATHER_MAST),
     roster=f"(FROM {ROSTER} LIMIT 0)",
     measures=WEATHER_MAST.measures,
     seconds=1800,
@@ -41,7 +42,8 @@ WITH means AS (
     SELECT turb_id, {floored("ts", 86400)} AS midnight, 6 * hour(ts) + minute(ts) // 10 AS pos, {FIELD_MEANS}
     FROM {TURBINE_POINTS} GROUP BY 1, 2, 3),
 grid AS (
-    SELECT * FROM (SELECT turb_id, midnight FROM means UNION SELECT * FROM {ROSTER}, (SELECT DISTINCT midnight FROM means)),
+    SELECT * FROM (SELECT turb_id, midnight FROM means
+                   UNION SELECT * FROM {ROSTER}, (SELECT DISTINCT midnight FROM means)),
                   range(144) buckets(pos))
 SELECT turb_id, midnight + to_minutes(10 * grid.pos) AS ts,
        {each("coalesce(" + interpolated("means.{m}", "turb_id, midnight") + ", 0) AS {m}")}
@@ -87,7 +89,8 @@ WITH stored AS (
 grid AS (
     SELECT turb_id, origin - to_minutes(10 * i) AS bucket_end
     FROM (SELECT DISTINCT turb_id, origin FROM stored), range(144) buckets(i))
-SELECT turb_id, bucket_end, {each("avg({m}) AS {m}")} FROM grid LEFT JOIN stored USING (turb_id, bucket_end) GROUP BY ALL
+SELECT turb_id, bucket_end, {each("avg({m}) AS {m}")}
+FROM grid LEFT JOIN stored USING (turb_id, bucket_end) GROUP BY ALL
 """
 
 HOURLY_SERIES = f"""
@@ -97,7 +100,8 @@ FROM {CURRENT_SERIES} GROUP BY ALL
 
 LATEST_FEATURES = f"""
 WITH newest AS (
-    SELECT *, -row_number() OVER (PARTITION BY turb_id ORDER BY ts DESC) AS pos FROM {CURRENT_SERIES} QUALIFY pos >= -144)
+    SELECT *, -row_number() OVER (PARTITION BY turb_id ORDER BY ts DESC) AS pos
+    FROM {CURRENT_SERIES} QUALIFY pos >= -144)
 SELECT turb_id, min(ts) AS first_ts, max(ts) AS last_ts, list(line ORDER BY ts) AS feat
 FROM (SELECT turb_id, ts, [{each(carried("{m}", "turb_id"))}] AS line FROM newest)
 GROUP BY turb_id HAVING count(*) = 144

@@ -18,11 +18,11 @@ from gustline.functions.time import iso_text
 from gustline.model.scoring import forecast_look_backs, forecast_rows
 from gustline.operators.datasets import pack_strips
 from gustline.operators.graph import FarmGraph
-from gustline.operators.series import PERIODS_PER_SCAN, regularize
+from gustline.operators.series import ORIGINS_PER_SCAN, regularize
 from gustline.operators.sites import roster, sited_turbines, undersized_farms
 from gustline.runtime import run_together, small_frame, with_retries
 from gustline.sources.checkpoints import Checkpoint, Checkpoints
-from gustline.sources.stores import forecast_store, raw_store, series_store
+from gustline.sources.stores import forecast_store, look_back_batch, raw_store, series_store
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace
 
@@ -68,10 +68,14 @@ class ForecastService:
         """The points of the raw store that the look-backs of ``origins`` cover."""
         return self.raw.between(min(origins) - self.windows.inputs * self.record.slot_seconds, max(origins))
 
+    def _series_batch(self, origin: int) -> str:
+        return look_back_batch(origin, self.windows.inputs, self.record.slot_seconds)
+
     def preprocess(self, points: DataFrame, origins: Sequence[int], *, as_known: bool = False) -> None:
         """Write the look-back of each origin to the series store."""
         series = regularize(points, roster(self.sites), origins, self.record, self.windows.inputs, as_known=as_known)
-        with_retries("preprocessing", lambda: self.series.write(series, F.expr("string(origin)")))
+        names = ", ".join(f"{origin}L, '{self._series_batch(origin)}'" for origin in set(origins))
+        with_retries("preprocessing", lambda: self.series.write(series, F.expr(f"map({names})[origin]")))
 
     def predict(self, look_backs: DataFrame, models: Mapping[int, Checkpoint]) -> None:
         """Write forecasts to the forecast store, from gap-free rows per ``origin``, turbine and ``pos``."""
@@ -90,7 +94,7 @@ class ForecastService:
             self.graph.built,
         )
         pos = f"(unix_seconds(ts) - origin) div {self.record.slot_seconds} + {self.windows.inputs} AS pos"
-        self.predict(self.series.batches(map(str, models)).selectExpr("*", pos), models)
+        self.predict(self.series.batches(map(self._series_batch, models)).selectExpr("*", pos), models)
 
     def issued(self, origins: Sequence[int]) -> DataFrame:
         """The stored forecasts of the given origins, whether or not later runs have replaced them."""
@@ -108,6 +112,6 @@ def run_unfinished(workspace: Workspace, origins: Sequence[int], work: Callable[
         return
     table, schema = "finished_origins", "origin bigint"
     finished = {origin for (origin,) in workspace.load(table, schema).where(f"origin >= {min(origins)}").collect()}
-    for some in batched(sorted(set(origins) - finished), PERIODS_PER_SCAN):
+    for some in batched(sorted(set(origins) - finished), ORIGINS_PER_SCAN):
         work(some)
         workspace.append(table, small_frame(workspace.spark, [{"origin": origin} for origin in some], schema))

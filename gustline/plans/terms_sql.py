@@ -5,7 +5,7 @@ These statements aim to be obviously right, not fast. They assume a session in U
 
 from collections.abc import Sequence
 
-from gustline.config import TURBINE
+from gustline.config import TURBINE, RecordType
 
 MEASURES = TURBINE.measures
 COLUMNS = ", ".join(MEASURES)
@@ -47,7 +47,8 @@ def between_known(value: str, series: str) -> str:
     """``value``, with gaps between two known values filled linearly by ``pos``."""
     known = f"if({value} IS NULL, NULL, pos)"
     share = f"(pos - {earlier(known, series)}) / ({later(known, series)} - {earlier(known, series)})"
-    return f"coalesce({value}, {earlier(value, series)} + ({later(value, series)} - {earlier(value, series)}) * {share})"
+    left, right = earlier(value, series), later(value, series)
+    return f"coalesce({value}, {left} + ({right} - {left}) * {share})"
 
 
 def interpolated(value: str, series: str) -> str:
@@ -60,6 +61,13 @@ def carried(value: str, series: str) -> str:
     return f"coalesce({earlier(value, series)}, {later(value, series)}, 0)"
 
 
+def writes_of(record: RecordType) -> str:
+    """The finite points of a record type, overwritten ones included."""
+    return f"""(
+    SELECT * FROM raw_points
+    WHERE measurement = '{record.measurement}' AND field_name IN {list(record.measures)} AND isfinite(val))"""
+
+
 def edges_of(sited: str, threshold: float = 0.8) -> str:
     return f"""
     SELECT *, if(sigma > 0 AND exp(-pow(dist / sigma, 2)) > {threshold}, exp(-pow(dist / sigma, 2)), 0) AS weight
@@ -78,7 +86,7 @@ EDGES = f"({edges_of(SITED)})"
 ORIGINS = f"(SELECT DISTINCT {floored('target_at')} AS origin FROM cycle_ticks)"
 LATEST_ORIGIN = f"(SELECT origin FROM {ORIGINS} ORDER BY origin DESC LIMIT 1)"
 
-TURBINE_WRITES = f"(SELECT * FROM raw_points WHERE measurement = 'turb_ts' AND field_name IN {MEASURES} AND isfinite(val))"
+TURBINE_WRITES = writes_of(TURBINE)
 TURBINE_POINTS = f"(SELECT * FROM {TURBINE_WRITES} QUALIFY seq = max(seq) OVER (PARTITION BY turb_id, ts, field_name))"
 FIELD_MEANS = each("avg(val) FILTER (field_name = '{m}') AS {m}")
 MEASURED_POWER = f"""(
@@ -88,7 +96,8 @@ MEASURED_POWER = f"""(
 CURRENT_SERIES = f"""(
     SELECT turb_id, ts, {each("arg_max({m}, seq) FILTER (isfinite({m})) AS {m}")} FROM series_log GROUP BY ALL)"""
 
-CURRENT_FORECASTS = "(SELECT * FROM forecast_log WHERE isfinite(patv) QUALIFY seq = max(seq) OVER (PARTITION BY turb_id, ts))"
+CURRENT_FORECASTS = """(
+    SELECT * FROM forecast_log WHERE isfinite(patv) QUALIFY seq = max(seq) OVER (PARTITION BY turb_id, ts))"""
 REQUESTS = f"""(
     SELECT DISTINCT *, {iso_time("time_start")} AS start_at, {iso_time("time_stop")} AS stop_at
     FROM forecast_requests)"""

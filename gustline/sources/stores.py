@@ -7,8 +7,9 @@ whatever the size of the store, and one that stopped half-way is repaired by wri
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.config import DAY, TURBINE, RecordType
-from gustline.functions.time import in_range, utc_date
+from gustline.functions.time import EPOCH, bucket_of, in_range, utc_date
 from gustline.functions.versions import newest
-from gustline.runtime import aggregate, empty_frame
+from gustline.runtime import aggregate
 from gustline.sources.tables import SCHEMAS, typed
 from gustline.sources.workspace import read_if_present
 
@@ -45,52 +46,54 @@ class Store:
         writer.parquet(self.path, mode="overwrite", partitionBy=["date", "batch"])
 
     def append_unseen(self, rows: DataFrame, identity: Iterable[str] = ()) -> None:
-        """Add the rows whose ``identity``, by default their key, is not stored yet, so that no rerun doubles them."""
-        seen = self.on_dates_of(rows).where(f"batch = '{_APPENDED}'")
-        unseen = rows.join(seen, list(identity or self.keys), "left_anti")
+        """Add the rows whose ``identity``, by default their key, is not stored yet, so that no rerun doubles them.
+
+        ``rows`` are read twice.
+        """
+        unseen = rows.join(self.on_dates_of(rows, _APPENDED), list(identity or self.keys), "left_anti")
         self._laid_out(unseen, _APPENDED).write.parquet(self.path, mode="append", partitionBy=["date", "batch"])
 
     def log(self) -> DataFrame:
         """Every stored version, with its ``date`` and ``batch``."""
-        stored = self._stored()
-        return empty_frame(self.spark, self._file_schema) if stored is None else stored
+        return self._read()
 
     def between(self, start: int, stop: int) -> DataFrame:
-        """The versions with ``start <= time < stop``. Only the folders of those dates are read."""
-        dates = f"date BETWEEN date_from_unix_date({start // DAY}) AND date_from_unix_date({(stop - 1) // DAY})"
-        return self.log().where(f"{dates} AND {in_range(self.time, start, stop)}")
+        """The versions with ``start <= time < stop``."""
+        return self._read(range(start // DAY, (stop - 1) // DAY + 1)).where(in_range(self.time, start, stop))
 
     def batches(self, names: Iterable[str]) -> DataFrame:
         """The rows that the named batches wrote."""
-        return self.log().where(F.col("batch").isin(list(names))).drop("date", "batch")
+        return self._read(batches=names).drop("date", "batch")
 
-    def on_dates_of(self, rows: DataFrame) -> DataFrame:
-        """At least the versions that share a date with one of ``rows``."""
-        stored = self._stored()
-        if stored is None:
-            return empty_frame(self.spark, self._file_schema)
-        dates = rows.selectExpr(utc_date(self.time)).distinct().limit(MAX_LISTED_DATES + 1).collect()
-        return stored if len(dates) > MAX_LISTED_DATES else stored.where(F.col("date").isin([d for (d,) in dates]))
+    def on_dates_of(self, rows: DataFrame, batch: str = "*") -> DataFrame:
+        """At least the versions, of one batch or of all, that share a date with one of ``rows``."""
+        days = rows.selectExpr(bucket_of(self.time, DAY)).distinct().take(MAX_LISTED_DATES + 1)
+        return self._read([day for (day,) in days], [batch])
 
     def current(self, versions: DataFrame | None = None, also: Iterable[str] = ()) -> DataFrame:
         """The winning row of every key, among ``versions`` or in the whole store; ``also`` adds aggregates."""
         winners = [f"{newest(name, self.precedence)} AS {name}" for name in self._types if name not in self.keys]
         return aggregate(self.log() if versions is None else versions, self.keys, *winners, *also)
 
+    def compact_into(self, path: str) -> Store:
+        """A copy at a new ``path`` that holds only the winning versions, and so reads faster and merges alike."""
+        compacted = replace(self, path=path)
+        compacted.write(self.current(), "compacted")
+        return compacted
+
     @cached_property
     def _types(self) -> dict[str, str]:
         return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
 
-    @property
-    def _file_schema(self) -> str:
-        return f"{self.schema}, date date, batch string"
-
-    def _stored(self) -> DataFrame | None:
-        return read_if_present(self.spark, self.path, self._file_schema)
+    def _read(self, days: Sequence[int] | None = None, batches: Iterable[str] = ("*",)) -> DataFrame:
+        every_date = days is None or len(days) > MAX_LISTED_DATES
+        dates = ["*"] if every_date else [str(EPOCH.date() + timedelta(day)) for day in days]
+        folders = f"date={{{','.join(dates)}}}/batch={{{','.join(batches)}}}"
+        return read_if_present(self.spark, self.path, f"{self.schema}, date date, batch string", folders)
 
     def _laid_out(self, rows: DataFrame, batch: str | Column) -> DataFrame:
-        given = set(rows.columns)
-        columns = [f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in self._types.items()]
+        given = {name: name for name in rows.columns}
+        columns = [f"CAST({given.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in self._types.items()]
         return rows.withColumn("batch", F.lit(batch)).selectExpr(*columns, f"{utc_date(self.time)} AS date", "batch")
 
 
@@ -118,6 +121,11 @@ def series_store(spark: SparkSession, path: str, record: RecordType = TURBINE) -
     return Store(spark, path, schema, ("turb_id", "ts"), ("origin", "seq"))
 
 
+def look_back_batch(origin: int, slots: int, slot_seconds: int) -> str:
+    """The batch under which a look-back is written to the series store, by whichever job."""
+    return f"{origin}-{slots}x{slot_seconds}"
+
+
 def forecast_store(spark: SparkSession, path: str, record: RecordType = TURBINE) -> Store:
     """Forecasts. The cycle with the latest ``origin`` wins, and any cycle beats rows from a write log."""
     schema = (

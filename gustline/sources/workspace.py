@@ -40,15 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing was written there yet."""
+def read_if_present(spark: SparkSession, path: str, schema: str, folders: str = "[!_.]*") -> DataFrame:
+    """What the glob ``folders`` matches of the Parquet table at ``path``; no rows if that is nothing.
+
+    Naming the folders saves listing the rest of a large table.
+    """
     try:
-        # As a glob, a missing folder is reported by the exception alone and not by a stack trace in the log.
-        parent, _, name = path.rstrip("/").rpartition("/")
-        return spark.read.schema(schema).parquet(f"{parent}/{{{name}}}" if parent else path)
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{folders}")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return empty_frame(spark, schema)
         raise
 
 
@@ -69,8 +70,7 @@ class Workspace:
 
     def load(self, name: str, schema: str) -> DataFrame:
         """A table of this workspace; empty if it was never written."""
-        rows = read_if_present(self.spark, self.path(name), schema)
-        return empty_frame(self.spark, schema) if rows is None else rows
+        return read_if_present(self.spark, self.path(name), schema)
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` as the whole table and return them as read back from it."""

@@ -4,6 +4,6 @@ No row may be dropped for being late, so no watermark could ever release state.
 their long-lived state in stores laid out by date, and each micro-batch revises only the keys it touches.
 A micro-batch writes under its own number, so replaying it after a failure replaces its earlier attempt.
 
-A job takes all files that are waiting and then returns its result. Called again with the same ``out_dir``,
-it resumes from its checkpoint with the files that have arrived since.
+By default a job takes all files that are waiting and then returns its result; see ``Pace``. Called again with
+the same ``out_dir``, it resumes from its checkpoint with the files that have arrived since.
 """

@@ -6,37 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.config import HOUR
 from gustline.functions.time import bucket_end, floor_time
-from gustline.operators.forecasts import current_forecasts, error_summary, forecast_history, usable_writes
+from gustline.operators.forecasts import current_forecasts, error_sums, farm_errors, forecast_history, usable_writes
 from gustline.operators.points import POWER, belongs_to
 from gustline.operators.requests import judge_requests, match_requests, refused_requests, within_requests
 from gustline.operators.sites import sited_turbines
 from gustline.runtime import aggregate, cached, run_together
 from gustline.sources.stores import Store, forecast_store
-from gustline.sources.tables import SCHEMAS, read_table, stream_table
+from gustline.sources.tables import SCHEMAS, read_table
 from gustline.sources.workspace import Workspace
-from gustline.streaming.runner import batch_name, drain
+from gustline.streaming.runner import CATCH_UP, Pace, batch_name
 
 __all__ = ["stream_current_forecasts", "stream_answer_requests", "stream_forecast_errors"]
 
 _ANSWERS = "request_id bigint, received_at timestamp, turb_id string, ts timestamp, issued_at timestamp, patv double"
-_HOURLY_ERRORS = "farm_id bigint, hour_start timestamp, pairs bigint, mae double, mse double, batch_no bigint"
+_ERROR_SUMS = (
+    "turb_id string, hour_start timestamp, n bigint, signed double, absolute double, squared double, batch_no bigint"
+)
 # Forecasts and power points side by side. ``ts`` is the time at which the two are compared.
 _POWER = "is_forecast boolean, turb_id string, stamped_at timestamp, ts timestamp, seq bigint, kw double"
 
 
 def stream_current_forecasts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the newest forecast per turbine and time as runs are published, in whatever order they arrive."""
     workspace = Workspace(spark, out_dir)
     store = forecast_store(spark, workspace.path("forecasts"))
-    log = stream_table(spark, data_dir, "forecast_log", files_per_batch)
-    drain(log, workspace, lambda writes, batch_no: store.write(current_forecasts(writes), batch_name(batch_no)))
+    log = pace.read(spark, data_dir, "forecast_log")
+    pace.run(log, workspace, lambda writes, batch_no: store.write(current_forecasts(writes), batch_name(batch_no)))
     return store.current().select("turb_id", "ts", "seq", "issued_at", "patv")
 
 
 def stream_answer_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Answer each arriving request once, with the forecasts that had been issued when it was received."""
     workspace = Workspace(spark, out_dir)
@@ -63,20 +65,18 @@ def stream_answer_requests(
                 lambda: refused.write(refused_requests(judged), batch),
             )
 
-    drain(stream_table(spark, data_dir, "forecast_requests", files_per_batch), workspace, answer)
+    pace.run(pace.read(spark, data_dir, "forecast_requests"), workspace, answer)
     return answers.log().select("request_id", "turb_id", "ts", "issued_at", "patv")
 
 
 def stream_forecast_errors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Track each farm's hourly forecast error. An arrival on either side revises the hour it belongs to."""
+    """Track each farm's hourly forecast error. An arrival on either side revises that turbine's hour."""
     workspace = Workspace(spark, out_dir)
     power = Store(spark, workspace.path("power"), _POWER, ("is_forecast", "turb_id", "stamped_at"), ("seq",))
-    errors = Store(
-        spark, workspace.path("hourly_errors"), _HOURLY_ERRORS, ("farm_id", "hour_start"), ("batch_no",), "hour_start"
-    )
-    farms = sited_turbines(read_table(spark, data_dir, "turbine_sites")).select("turb_id", "farm_id")
+    turbine_hour = ("turb_id", "hour_start")
+    errors = Store(spark, workspace.path("hourly_errors"), _ERROR_SUMS, turbine_hour, ("batch_no",), "hour_start")
     hour = f"{floor_time('ts', HOUR)} AS hour_start"
 
     def revise(writes: DataFrame, batch_no: int) -> None:
@@ -84,17 +84,19 @@ def stream_forecast_errors(
         power.write(power.current(writes), batch)
         arrived = power.batches([batch])
         stored = power.on_dates_of(arrived).selectExpr("*", hour)
-        hours = arrived.selectExpr(hour).intersect(stored.where("is_forecast").select("hour_start").distinct())
+        with_forecasts = stored.where("is_forecast").select(*turbine_hour).distinct()
+        touched = arrived.selectExpr("turb_id", hour).distinct().join(with_forecasts, list(turbine_hour))
+        affected = power.current(stored.join(touched, list(turbine_hour), "left_semi"))
         error = "max(if(is_forecast, kw, NULL)) - avg(if(is_forecast, NULL, kw)) AS error"
-        pairs = aggregate(power.current(stored.join(hours, "hour_start")), ["turb_id", "ts"], error)
-        revised = error_summary(pairs.where("error IS NOT NULL").selectExpr("*", hour), farms, "hour_start")
-        errors.write(revised.selectExpr("*", f"{batch_no} AS batch_no"), batch)
+        pairs = aggregate(affected, ["turb_id", "ts"], error).where("error IS NOT NULL")
+        errors.write(error_sums(pairs, hour).selectExpr("*", f"{batch_no} AS batch_no"), batch)
 
-    forecasts = usable_writes(stream_table(spark, data_dir, "forecast_log", files_per_batch)).selectExpr(
+    forecasts = usable_writes(pace.read(spark, data_dir, "forecast_log")).selectExpr(
         "true AS is_forecast", "turb_id", "ts AS stamped_at", "ts", "seq", "patv AS kw"
     )
-    points = stream_table(spark, data_dir, "raw_points", files_per_batch).where(belongs_to(POWER))
+    points = pace.read(spark, data_dir, "raw_points").where(belongs_to(POWER))
     compared_at = f"{bucket_end('ts', POWER.slot_seconds)} AS ts"
     measured = points.selectExpr("false AS is_forecast", "turb_id", "ts AS stamped_at", compared_at, "seq", "val AS kw")
-    drain(forecasts.unionByName(measured), workspace, revise)
-    return errors.current().drop("batch_no")
+    pace.run(forecasts.unionByName(measured), workspace, revise)
+    sited = sited_turbines(read_table(spark, data_dir, "turbine_sites"))
+    return farm_errors(errors.current(), sited, "hour_start").drop("bias")

@@ -13,9 +13,9 @@ from gustline.operators.sites import roster
 from gustline.plans.ingest import take_in
 from gustline.runtime import aggregate
 from gustline.sources.stores import Store, quarantine_store, reading_store
-from gustline.sources.tables import read_table, stream_table, typed
+from gustline.sources.tables import read_table, typed
 from gustline.sources.workspace import Workspace
-from gustline.streaming.runner import batch_name, drain
+from gustline.streaming.runner import CATCH_UP, Pace, batch_name
 
 __all__ = ["stream_ingest_readings", "stream_bucket_means", "stream_turbine_status"]
 
@@ -28,14 +28,14 @@ _BOARD = "turb_id string, last_ts timestamp, last_patv double, heard_at timestam
 
 
 def stream_ingest_readings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Validate messages as they arrive and keep a store of readings, in which a later NaN erases nothing."""
     workspace = Workspace(spark, out_dir)
     readings = reading_store(spark, workspace.path("readings"))
     quarantine = quarantine_store(spark, workspace.path("quarantine"))
-    messages = stream_table(spark, data_dir, "reading_messages", files_per_batch)
-    drain(messages, workspace, lambda batch, _: take_in(batch, TURBINE, readings.append_unseen, quarantine))
+    messages = pace.read(spark, data_dir, "reading_messages")
+    pace.run(messages, workspace, lambda batch, _: take_in(batch, TURBINE, readings.append_unseen, quarantine))
 
     winners = [f"{newest(m, ['message_id'], f'{m} IS NOT NULL')} AS {m}" for m in MEASURES]
     merged = aggregate(readings.log(), READING_KEY, *winners, "count(*) AS messages")
@@ -43,7 +43,7 @@ def stream_ingest_readings(
 
 
 def stream_bucket_means(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ten-minute means per turbine current. A correction replaces the value it overwrites."""
     workspace = Workspace(spark, out_dir)
@@ -62,7 +62,7 @@ def stream_bucket_means(
         revised = aggregate(current, ["turb_id", "bucket AS ts"], count, *means_of(TURBINE))
         means.write(revised.selectExpr("*", f"{batch_no} AS batch_no"), batch)
 
-    drain(stream_table(spark, data_dir, "raw_points", files_per_batch), workspace, revise)
+    pace.run(pace.read(spark, data_dir, "raw_points"), workspace, revise)
     end = f"{bucket_end('ts', TURBINE.slot_seconds)} AS bucket_end"
     return means.current().selectExpr("turb_id", end, "points", *MEASURES)
 
@@ -73,7 +73,7 @@ def stream_turbine_status(
     out_dir: str | None = None,
     *,
     silent_after_seconds: int = DAY,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep a board of each turbine's last reading and of whether it has fallen silent.
 
@@ -84,7 +84,7 @@ def stream_turbine_status(
     # Time and sequence number as one number, which unlike a struct can be aggregated without sorting.
     recency = f"CAST(unix_micros(ts) AS decimal(18)) * {2**64}BD + seq"
     latest = aggregate(
-        stream_table(spark, data_dir, "raw_points", files_per_batch),
+        pace.read(spark, data_dir, "raw_points"),
         ["turb_id"],
         f"max(if({belongs_to(TURBINE)}, ts, NULL)) AS last_ts",
         f"max_by(val, {recency}) FILTER (WHERE {belongs_to(POWER)}) AS last_patv",
@@ -94,7 +94,7 @@ def stream_turbine_status(
     def post(changed: DataFrame, batch_no: int) -> None:
         board.write(changed.selectExpr("*", f"{batch_no} AS batch_no"), batch_name(batch_no))
 
-    drain(latest, workspace, post, output_mode="update")
+    pace.run(latest, workspace, post, mode="update")
 
     now = board.log().selectExpr("coalesce(unix_micros(max(heard_at)), 0)").first()[0]
     expected = roster(read_table(spark, data_dir, "turbine_sites")).selectExpr("turb_id", "true AS expected")

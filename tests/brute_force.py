@@ -80,7 +80,10 @@ def read_message(body: str | None, measures: list[str] = MEASURES) -> dict | str
         return "missing_key"
     time, turbine = fields["timestamp"], fields["turb_id"]
     try:
-        ts = datetime.fromtimestamp(time, UTC) if type(time) is int else datetime.strptime(time + "Z", "%Y-%m-%dT%H:%M:%S%z")
+        if type(time) is int:
+            ts = datetime.fromtimestamp(time, UTC)
+        else:
+            ts = datetime.strptime(time + "Z", "%Y-%m-%dT%H:%M:%S%z")
     except (TypeError, ValueError, OverflowError):
         return "bad_timestamp"
     if ts.year < 1970:
@@ -151,7 +154,8 @@ class Folder:
             used = model or self.in_force(origin)
             for farm_id, farm in self.farms.items():
                 if used and set(farm.index) <= set(windows):
-                    (values,) = forecast(used, np.array([[windows[name] for name in farm.index]]), self.weights(farm_id))
+                    inputs = np.array([[windows[name] for name in farm.index]])
+                    (values,) = forecast(used, inputs, self.weights(farm_id))
                     rows += [
                         {
                             "turb_id": farm.index[turbine],

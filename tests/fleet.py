@@ -105,7 +105,8 @@ def _raw_points(rng: random.Random) -> list[tuple]:
                     if rng.random() < 0.9 and (turbine, field) != ("01", "etmp"):
                         write(turbine, minutes, field, value := _value(rng, field, minutes), delay)
                         while rng.random() < 0.06:
-                            write(turbine, minutes, field, rng.choice([value, value + 50, NAN, INF]), rng.uniform(0, 400))
+                            resent = rng.choice([value, value + 50, NAN, INF])
+                            write(turbine, minutes, field, resent, rng.uniform(0, 400))
     for minutes in range(3, 2_200, 47):
         for field in (*WEATHER_MAST.measures, "patv"):
             write("1", minutes, field, rng.uniform(0, 99), measurement="mast_ts")
@@ -125,7 +126,8 @@ def _messages(rng: random.Random) -> list[tuple]:
         minutes = rng.randrange(150, 226) * 10
         values = {name: rng.choice([*[str(_value(rng, name, minutes))] * 8, "NaN", '" 2.5"']) for name in MEASURES}
         values |= {"timestamp": str(seconds(minutes)), "turb_id": json.dumps(rng.choice(TURBINES))}
-        fault = rng.choice([*[{}] * 12, dict.fromkeys(MEASURES, "NaN"), {"itmp": None}, {"wdir": "true"}, {"patv": '""'}])
+        faults = [dict.fromkeys(MEASURES, "NaN"), {"itmp": None}, {"wdir": "true"}, {"patv": '""'}]
+        fault = rng.choice([*[{}] * 12, *faults])
         body = rng.choice([*[message(**values | fault)] * 20, None, "{", "[]"])
         rows += [(message_id, at(2_200 + message_id / 7), body)] * rng.choice([1, 1, 1, 3])
     return rng.sample(rows, len(rows))
@@ -147,7 +149,8 @@ def _forecast_log(rng: random.Random) -> list[tuple]:
     for origin in (1_380, 1_390, 1_420, 1_400, 1_440, 1_390, 1_450):
         for turbine in [*TURBINES, "moved"]:
             values = [rng.choice([*[rng.uniform(-50, 900)] * 12, NAN, -INF]) for _ in range(12)]
-            rows += [(at(origin), turbine, at(origin + 10 * i), kw) for i, kw in enumerate(values) if rng.random() < 0.9]
+            steps = [(at(origin), turbine, at(origin + 10 * step), kw) for step, kw in enumerate(values)]
+            rows += [row for row in steps if rng.random() < 0.9]
     return [(seq * 9_000, *row) for seq, row in enumerate(rows)]
 
 
@@ -180,7 +183,7 @@ def _history(rng: random.Random) -> list[tuple]:
             for slot in slots + [17] * (turbine == "stranger"):
                 for _ in range(rng.choice([0, *[1] * 14, 2])):
                     cells = [str(_value(rng, name, slot * 10)) for name in MEASURES]
-                    cells = [rng.choice([*[cell] * 12, f" +{cell}e0 ", "5.", ".5", rng.choice(JUNK_CELLS)]) for cell in cells]
+                    cells = [rng.choice([*[c] * 12, f" +{c}e0 ", "5.", ".5", rng.choice(JUNK_CELLS)]) for c in cells]
                     if turbine == "01" and 100 < slot < 170 or turbine == "10" and slot < 150:
                         cells[2] = None
                     label = f"{slot % 144 // 6:02}:{slot % 6}0"

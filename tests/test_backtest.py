@@ -73,7 +73,8 @@ def test_errors_by_step_against_persistence(spark, data_dir, expected):
         for step, errors in enumerate(np.moveaxis(expected.errors(expected.models[-1], farm_id, 2), 2, 0)):
             mse, persistence = np.mean(errors**2), np.mean((inputs[:, :, -1, -1] - labels[:, :, step]) ** 2)
             scores = {"mse": mse, "mae": np.abs(errors).mean(), "persistence_mse": persistence}
-            rows.append({"farm_id": farm_id, "step": step, "pairs": errors.size, **scores, "skill": 1 - mse / persistence})
+            scores["skill"] = 1 - mse / persistence
+            rows.append({"farm_id": farm_id, "step": step, "pairs": errors.size, **scores})
     assert_same(backtest.backtest_error_by_step(spark, data_dir), rows)
 
 
@@ -136,7 +137,8 @@ def test_results_do_not_depend_on_how_a_farm_is_cut(spark, monkeypatch):
     record, windows = RecordType("meter", ("wind", "kw"), ("kw",)), Windows(inputs=9, outputs=3)
     places, series = rng.uniform(0, 1_000, (40, 2)), rng.normal(1, 1, (40, 150, 2))
     sited = spark.createDataFrame(
-        [(f"{v:02}", 1, *place) for v, place in enumerate(places.tolist())], "turb_id string, farm_id long, x double, y double"
+        [(f"{v:02}", 1, *place) for v, place in enumerate(places.tolist())],
+        "turb_id string, farm_id long, x double, y double",
     )
     lines = spark.createDataFrame(
         [(1, 1, f"{v:02}", slot, *series[v, slot].tolist()) for v, slot in np.ndindex(series.shape[:2])],
@@ -150,7 +152,8 @@ def test_results_do_not_depend_on_how_a_farm_is_cut(spark, monkeypatch):
     inputs, labels, weights = cut[:, :, :9], cut[:, :, 9:, 1], brute_force.edge_weights(places, 0.6)
     model = variant.network._asdict()
     with patches.cached() as patches:
-        assert rows_of(patches.rows, "count(DISTINCT tile)", "max(size(array_distinct(pieces.turb_id))) < 30") == [(7, True)]
+        tiles, members = patches.rows.selectExpr("max(tile) + 1", "max(size(array_distinct(pieces.turb_id)))").first()
+        assert tiles == 7 and members < 30
         scored = rows_of(predictions(patches, {0: variant}), "sample_id", "turb_id", "forecast")
         gradient = losses_by_file(patches, variant, differentiate=True)[1].gradient
         strided = rows_of(sample_errors(patches, {0: variant}, lambda samples: 12).where("tile = 0"), "sample_id")

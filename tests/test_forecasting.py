@@ -3,7 +3,6 @@
 import json
 from collections import defaultdict
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -61,7 +60,7 @@ def worked_case(tmp_path):
     data_dir = fleet.write_tables(
         tmp_path / "in",
         turbine_sites=[(name, 1, *place) for name, place in places.items()] + [("9", 2, 0.0, 0.0)],
-        raw_points=[(seq, at(0), "meter", name, at(minute), "kw", kw) for seq, (name, minute, kw) in enumerate(readings)],
+        raw_points=[(i, at(0), "meter", name, at(minute), "kw", kw) for i, (name, minute, kw) in enumerate(readings)],
         model_checkpoints=[(1, at(0), 1, 1, *weights)],
     )
     record = RecordType("meter", ("kw", "kvar"), ("kw", "kvar"), slot_seconds=300)
@@ -110,7 +109,8 @@ def test_forecasts_from_the_newest_rows(spark, data_dir):
 
 def _store_after_all_cycles(data_dir: str) -> list[dict]:
     expected = brute_force.folder(data_dir)
-    writes = expected.rows(f"SELECT *, NULL AS model_id FROM {CURRENT_FORECASTS}") + expected.forecasts(look_backs(ORIGINS))
+    writes = expected.rows(f"SELECT *, NULL AS model_id FROM {CURRENT_FORECASTS}")
+    writes += expected.forecasts(look_backs(ORIGINS))
     store = {(row["turb_id"], row["ts"].timestamp()): row for row in writes}
     return brute_force.pick(list(store.values()), "turb_id", "ts", "patv", "issued_at", "model_id")
 
@@ -128,7 +128,7 @@ def test_catching_up_resumes_with_the_unfinished_origins(spark, made_up_dir, tmp
             raise InterruptedError
         run_cycles(self, points, origins)
 
-    monkeypatch.setattr(service, "PERIODS_PER_SCAN", 2)
+    monkeypatch.setattr(service, "ORIGINS_PER_SCAN", 2)
     monkeypatch.setattr(service.ForecastService, "run_cycles", stop_once)
     with pytest.raises(InterruptedError):
         forecasting.run_pending_cycles(spark, made_up_dir, tmp_path)
@@ -141,7 +141,8 @@ def test_the_replay_sees_only_what_had_arrived(spark, data_dir):
     origins = f"""(SELECT DISTINCT {floored("written_at")} + INTERVAL 10 MINUTE AS origin FROM raw_points
                    WHERE origin > '{expected.models[0]["saved_at"]}')"""
     forecasts = expected.forecasts(look_backs(origins, as_known=True))
-    assert_same(forecasting.replay_all_origins(spark, data_dir), _as_arrays(forecasts, "turb_id", "issued_at", "model_id"))
+    replayed = forecasting.replay_all_origins(spark, data_dir)
+    assert_same(replayed, _as_arrays(forecasts, "turb_id", "issued_at", "model_id"))
 
 
 def test_the_whole_service_gives_the_same_answer_after_a_restart(spark, data_dir, tmp_path, monkeypatch):

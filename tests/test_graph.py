@@ -15,7 +15,7 @@ from tests.compare import assert_same, rows_of, run_sql
 
 
 def _sited(spark, *farms: np.ndarray):
-    rows = [(f"{farm}-{i:05}", farm, x, y) for farm, places in enumerate(farms) for i, (x, y) in enumerate(places.tolist())]
+    rows = [(f"{farm}-{i:05}", farm, *xy) for farm, places in enumerate(farms) for i, xy in enumerate(places.tolist())]
     return spark.createDataFrame(fleet.arrow_table("turbine_sites", rows))
 
 
@@ -27,7 +27,8 @@ def test_tiles_find_every_link_however_the_farm_is_placed(spark, threshold):
     tiled = FarmGraph(_sited(spark, places, turned), threshold, tile_size=16)
     assert rows_of(tiled.tiles, "max(size(sites))", "count(*)") == [(15, 16)]
     found = np.zeros((2, 120, 120))
-    for farm, src, dst, weight in rows_of(tiled.links(), "farm_id", "int(right(src, 5))", "int(right(dst, 5))", "weight"):
+    links = rows_of(tiled.links(), "farm_id", "int(right(src, 5))", "int(right(dst, 5))", "weight")
+    for farm, src, dst, weight in links:
         found[farm, src, dst] += weight
     np.testing.assert_allclose(found, [brute_force.edge_weights(places, threshold)] * 2, atol=1e-9)
 

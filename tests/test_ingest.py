@@ -78,7 +78,7 @@ def test_every_message_is_stored_or_quarantined_once_however_often_it_runs(spark
     assert_same(ingest.ingest_readings(spark, data_dir, tmp_path), readings)
     assert_same(ingest.quarantine_messages(spark, data_dir, tmp_path), refusals)
     assert_same(ingest.quarantine_messages(spark, data_dir), refusals)
-    assert {path.name for path in (tmp_path / "readings").glob("date=*")} == {f"date={r['ts'].date()}" for r in readings}
+    assert {path.name for path in tmp_path.glob("readings/date=*")} == {f"date={r['ts'].date()}" for r in readings}
 
 
 def test_a_declared_record_needs_only_its_own_measures(spark, data_dir):
@@ -108,7 +108,8 @@ def test_a_merge_in_parts_and_out_of_order_gives_the_same_store(spark, made_up_d
 
 def test_exported_readings_can_be_ingested_again(spark, data_dir, tmp_path):
     exported = raw_store.export_readings_json(spark, data_dir, tmp_path).toArrow().to_pylist()
-    stored = {(row["turb_id"], row["ts"]): row for row in brute_force.folder(data_dir).rows(raw_store_sql.COMPACTED_READINGS)}
+    readings = brute_force.folder(data_dir).rows(raw_store_sql.COMPACTED_READINGS)
+    stored = {(row["turb_id"], row["ts"]): row for row in readings}
     assert len(exported) == len(stored)
     for row in exported:
         fields = json.loads(row["body"], parse_constant={"NaN": None}.__getitem__)
@@ -121,7 +122,9 @@ def test_exported_readings_can_be_ingested_again(spark, data_dir, tmp_path):
     assert sorted(lines) == sorted(row["body"] for row in exported)
 
 
-@pytest.mark.parametrize("measures, targets", [((), ()), (("a", "A"), ()), (("a b",), ()), (("ts",), ()), (("a",), ("b",))])
+@pytest.mark.parametrize(
+    "measures, targets", [((), ()), (("a", "A"), ()), (("a b",), ()), (("ts",), ()), (("a",), ("b",))]
+)
 def test_a_faulty_declaration_is_refused(measures, targets):
     with pytest.raises(ValueError):
         ingest.RecordType("custom", measures, targets)

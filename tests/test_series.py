@@ -45,6 +45,8 @@ def test_start_labels_lose_no_bucket(spark, one_hour):
     day = _power(series.backfill_daily_series(spark, one_hour))
     assert day["1"] == [15, 25, 35, 45, 55, 65] + [999] * 138
     assert (day["3"], day["4"]) == ([0] * 144, [8] * 144)
+    hour = _power(series.preprocess_window(spark, one_hour, start=at(0), slots=6, end_labels=False))
+    assert hour == {turbine: values[:6] for turbine, values in day.items()}
 
 
 @pytest.mark.parametrize("settings", [{"start": at(5)}, {"start": at(0.01)}, {"slots": 0}, {"slot_seconds": 0}])
@@ -66,7 +68,8 @@ def test_redoing_one_day_leaves_the_others_untouched(spark, tmp_path):
     before, after = (_folder(tmp_path / str(kw), [("1", 1, kw), ("1", 1_441, kw)], roster="") for kw in (1.0, 2.0))
     series.backfill_daily_series(spark, before, tmp_path)
     first_day = set(tmp_path.glob("daily_series/date=2025-03-09/*/*"))
-    assert _power(series.backfill_daily_series(spark, after, tmp_path, day="2025-03-10")) == {"1": [1] * 144 + [2] * 144}
+    redone = series.backfill_daily_series(spark, after, tmp_path, day="2025-03-10")
+    assert _power(redone) == {"1": [1] * 144 + [2] * 144}
     assert first_day and first_day == set(tmp_path.glob("daily_series/date=2025-03-09/*/*"))
 
 
@@ -81,7 +84,8 @@ def test_every_pattern_of_gaps_is_filled_like_pandas_does(spark):
     """All ways for each of seven labels to be known, null or without a row."""
     states = np.array(list(np.ndindex(*[3] * 7)))[1:]
     labels = np.where(states == 2, np.arange(1, 8) ** 2, np.nan)
-    rows = [(int(key), int(slot), (slot + 1.0).item() ** 2 if states[key, slot] == 2 else None) for key, slot in np.argwhere(states)]
+    cells = np.where(states == 2, labels, None)
+    rows = [(key, slot, cells[key, slot]) for key, slot in np.argwhere(states).tolist()]
     frame = spark.createDataFrame(rows, "key int, slot int, kw double")
 
     def as_matrix(result):

@@ -123,7 +123,8 @@ def test_a_farm_too_large_for_one_task_is_trained_by_many(spark, made_up_dir):
     expected = brute_force.folder(made_up_dir)
     datasets, graph = read_graph_datasets(spark, made_up_dir)
     settings = Training(hidden_dim=4, hidden_win=6, epochs=4, batch_size=4, rate=0.01)
-    trained = train_per_farm(datasets, replace(graph, tile_size=3), settings, single_task_rows=400).toArrow().to_pylist()
+    tiled = replace(graph, tile_size=3)
+    trained = train_per_farm(datasets, tiled, settings, single_task_rows=400).toArrow().to_pylist()
     assert sorted(model["farm_id"] for model in trained) == sorted(expected.files(1))
     for model in trained:
         _check_log(model["log"], settings)
