@@ -17,9 +17,12 @@ TRAINING_FILE = 1
 HELD_OUT_FILE = 2
 
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+# The key and working columns that the jobs put beside the measures.
 _RESERVED_NAMES = frozenset(
-    "batch block body bucket date farm_id file_no issued_at message_id origin pos reason seq slot timestamp ts "
-    "turb_id x y".split()
+    """age batch block bucket cuts date day_no farm_id field_name file_no first_pos first_sample high i issued_at
+    known_from known_until last_seq line_id low measurement message_id midnights model_id origin own pos positions
+    received_at run run_length samples seq sigma skipped slot slots step stop stop_pos taken tile timestamp ts turb_id
+    turbines val x y""".split()
 )
 
 
@@ -44,7 +47,7 @@ class RecordType:
         if not folded or len(folded) != len(self.measures):
             raise ValueError("a record type needs at least one measure, and no measure twice")
         if taken := folded & _RESERVED_NAMES:
-            raise ValueError(f"these names belong to key columns: {sorted(taken)}")
+            raise ValueError(f"these names are reserved: {sorted(taken)}")
         if unknown := set(self.targets) - set(self.measures):
             raise ValueError(f"targets must be measures: {sorted(unknown)}")
         if self.slot_seconds < 1:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -72,8 +73,8 @@ class Network(NamedTuple):
 
     def viewing(self, vector: np.ndarray) -> Network:
         """A network of these shapes whose tensors are views of ``vector``."""
-        parts = np.split(vector, np.cumsum([tensor.size for tensor in self])[:-1])
-        return Network(*(part.reshape(tensor.shape) for part, tensor in zip(parts, self)))
+        stops = accumulate(tensor.size for tensor in self)
+        return Network(*(vector[stop - tensor.size : stop].reshape(tensor.shape) for tensor, stop in zip(self, stops)))
 
     def _needed(self, series: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The samples' windows laid end to end if that is shorter than the series, else the arguments."""

@@ -19,23 +19,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.config import WINDOWS, RecordType, Windows
 from gustline.operators.datasets import Datasets, pack_strips
 from gustline.operators.graph import FarmGraph
 from gustline.operators.samples import sample_runs
-from gustline.runtime import aggregate, arrow_schema, cached, task_count
+from gustline.runtime import aggregate, arrow_schema
 
-#: A patch is cut to about this many turbines times samples, within the following bounds on its samples.
-PATCH_WORK = 12_288
-MIN_PATCH_SAMPLES, MAX_PATCH_SAMPLES = 64, 1_024
+#: Bounds on a patch's turbines times samples. Small patches share out better; large ones overlap less.
+MIN_PATCH_WORK, MAX_PATCH_WORK = 2_048, 65_536
+MIN_PATCH_SAMPLES, MAX_PATCH_SAMPLES = 24, 1_024
+PATCHES_PER_TASK = 6
 
 #: Patches differ in cost, so each core gets several tasks to even the load.
 TASKS_PER_CORE = 4
 
-#: The lines of history that make a task worth starting, and the most that it is given on average.
+#: The lines (positions of one turbine) that make a task worth starting, and the most that it is given on average.
 MIN_TASK_LINES, MAX_TASK_LINES = 4_096, 500_000
 
 #: The partial sums of at most this many tasks are fetched as they are; Spark adds up those of more.
@@ -80,6 +81,8 @@ class Patch:
         lengths = self.pieces.field(self.record.measures[0]).value_lengths().to_numpy()
         shifts = self.pieces.field("first_pos").to_numpy() - (np.cumsum(lengths) - lengths)
         pos = np.repeat(shifts, lengths) + np.arange(lengths.sum())
+        if len(pos) != (pos.max() + 1) * self.member_count:
+            raise ValueError(f"the turbines of farm {self['farm_id']} have series of different lengths")
         series = np.zeros((pos.max() + 1, self.member_count, len(self.record.measures)))
         columns = [self.pieces.field(name).flatten().to_numpy() for name in self.record.measures]
         series[pos, np.repeat(self.turbine_of_piece, lengths)] = np.column_stack(columns)
@@ -141,7 +144,7 @@ def _task_totals(work: Callable, patches: Iterator[Patch]) -> Iterator[dict]:
 
 @dataclass(frozen=True)
 class Patches:
-    """A DataFrame with one row per patch, hashed by its ``key`` columns into ``tasks`` partitions."""
+    """A DataFrame with one row per patch, which its ``key`` columns name, in ``tasks`` partitions."""
 
     rows: DataFrame
     key: tuple[str, ...]
@@ -158,9 +161,12 @@ class Patches:
 
     @contextmanager
     def cached(self) -> Iterator[Patches]:
-        """Keep the patches for several passes, each task's in a fixed but mixed order."""
-        with cached(self.rows.sortWithinPartitions(F.xxhash64(*self.key))) as rows:
+        """Keep the patches for several passes, in a fixed but mixed order. Lost blocks are rebuilt from lineage."""
+        rows = self.rows.sortWithinPartitions(F.xxhash64(*self.key)).persist()
+        try:
             yield replace(self, rows=rows)
+        finally:
+            rows.unpersist()
 
     def map(self, work: Callable[[Iterator[Patch]], Iterable[dict]], schema: str) -> DataFrame:
         """Give ``work`` the patches of each task. It yields columns of equal length, or constants, by name."""
@@ -179,16 +185,19 @@ class Patches:
         return dict(totals)
 
 
+def _task_count(spark: SparkSession, lines: int) -> int:
+    enough_for_all_cores = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(min(enough_for_all_cores, lines // MIN_TASK_LINES), lines // MAX_TASK_LINES + 1)
+
+
 def cut_patches(
-    pieces: DataFrame,
-    members: DataFrame,
-    period: Sequence[str],
-    record: RecordType,
-    windows: Windows,
-    tasks: int | None = None,
+    pieces: DataFrame, members: DataFrame, period: Sequence[str], record: RecordType, windows: Windows, lines: int
 ) -> Patches:
-    """Gather ``pieces`` of turbines' series into one patch per tile of ``members`` and value of ``period``."""
-    tasks = tasks or task_count(pieces.sparkSession, TASKS_PER_CORE)
+    """Gather ``pieces`` of turbines' series into one patch per tile of ``members`` and value of ``period``.
+
+    ``lines`` is about how many positions all pieces hold together. It decides the number of tasks.
+    """
+    tasks = _task_count(pieces.sparkSession, lines)
     payload = [name for name in pieces.columns if name not in ("farm_id", *period)]
     key = ("farm_id", "tile", *period)
     placed = pieces.select(*period, *payload).join(members, "turb_id").repartition(tasks, *key)
@@ -206,19 +215,24 @@ def sample_patches(
 ) -> Patches:
     """Patches that between them hold every sample and turbine of the datasets exactly once.
 
-    The number of tasks follows the number of ``lines``, by default that of all the datasets.
+    Tasks and patches are sized for the given number of ``lines``, by default that of all the datasets.
     """
     lines = lines or sum(datasets.lines_by_file.values())
-    enough_for_all_cores = TASKS_PER_CORE * datasets.strips.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(enough_for_all_cores, lines // MIN_TASK_LINES), lines // MAX_TASK_LINES + 1)
-    even_work = f"{PATCH_WORK} div least(turbines, {graph.tile_size})"
+    patches = _task_count(datasets.strips.sparkSession, lines) * PATCHES_PER_TASK
+    even_work = f"{min(max(lines // patches, MIN_PATCH_WORK), MAX_PATCH_WORK)} div least(turbines, {graph.tile_size})"
     length = run_length or f"least(greatest({even_work}, {MIN_PATCH_SAMPLES}), {MAX_PATCH_SAMPLES})"
     runs = sample_runs(datasets, windows.span, length)
-    return cut_patches(runs, graph.members, SAMPLE_PERIOD, datasets.record, windows, tasks)
+    return cut_patches(runs, graph.members, SAMPLE_PERIOD, datasets.record, windows, lines)
+
 
+def whole_farm_patches(datasets: Datasets, graph: FarmGraph, windows: Windows, count: int) -> Patches:
+    """Each of ``count`` datasets as a single patch. The caller must have checked that they are small.
 
-def whole_farm_patches(datasets: Datasets, graph: FarmGraph, windows: Windows = WINDOWS) -> Patches:
-    """Each dataset as a single patch. The caller must have checked that the datasets are small."""
+    They come largest first and, if there are few, one to a task, so that no long job starts last.
+    """
     untiled = graph.members.where("own").withColumn("tile", F.lit(0))
     runs = sample_runs(datasets, windows.span, "positions")
-    return cut_patches(runs, untiled, SAMPLE_PERIOD, datasets.record, windows)
+    whole = cut_patches(runs, untiled, SAMPLE_PERIOD, datasets.record, windows, sum(datasets.lines_by_file.values()))
+    tasks = min(max(count, 1), whole.tasks * PATCHES_PER_TASK)
+    queued = whole.rows.repartitionByRange(tasks, F.expr("turbines * positions").desc(), "farm_id")
+    return replace(whole, rows=queued, tasks=tasks)

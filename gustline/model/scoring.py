@@ -13,7 +13,7 @@ from gustline.config import EDGE_THRESHOLD, HELD_OUT_FILE, TRAINING_FILE, Record
 from gustline.model.network import Network
 from gustline.model.patches import Patch, Patches, cut_patches
 from gustline.operators.graph import FarmGraph
-from gustline.runtime import aggregate, task_count
+from gustline.runtime import aggregate
 from gustline.sources.checkpoints import Checkpoint, to_network
 
 #: SQL that pools rows of ``sample_errors``, every forecast value counting equally.
@@ -53,8 +53,8 @@ def forecast_look_backs(
             senders, mixing = patch.wiring(threshold)
             yield forecast_columns(patch, patch["origin"], models[patch["origin"]], patch.series[:, senders], mixing)
 
-    patches = cut_patches(look_backs, graph.members, ["origin"], record, windows, task_count(look_backs.sparkSession))
-    return patches.map(work, forecast_schema(record))
+    lines = graph.member_count * len(models) * windows.inputs
+    return cut_patches(look_backs, graph.members, ["origin"], record, windows, lines).map(work, forecast_schema(record))
 
 
 def forecast_rows(forecasts: DataFrame, record: RecordType) -> DataFrame:

@@ -74,7 +74,9 @@ class FarmGraph:
     @cached_property
     def _tile_pairs(self) -> DataFrame:
         """Every tile beside every tile of its farm, itself included, with the farm's ``sigma``."""
-        distances = _measured(self._beside_other_tiles(self.tiles), "farm_id")
+        # Both directions of an edge are equally long, so one is enough.
+        one_way = self._beside_other_tiles(self.tiles).where("other_tile <= tile")
+        distances = _measured(one_way, "farm_id", "tile", "other_tile").where("other_tile < tile OR src < dst")
         sigmas = aggregate(distances, ["farm_id"], "stddev_pop(dist) AS sigma")
         return self._beside_other_tiles(self.tiles.join(sigmas.hint("merge"), "farm_id"))
 
@@ -112,10 +114,13 @@ class FarmGraph:
         columns = ["farm_id", "turbines", "sigma", "tile", "tile = other_tile AS own", "inline(other_sites)"]
         return materialize(self._within_reach.selectExpr(*columns))
 
-    def built(self) -> FarmGraph:
-        """This graph with its members computed, for a job to run beside other work."""
-        _ = self.members
-        return self
+    @cached_property
+    def member_count(self) -> int:
+        return self.members.count()
+
+    def build(self) -> int:
+        """Compute the members now, for example beside other work, and return their number."""
+        return self.member_count
 
 
 def estimate_sigma(sited: DataFrame, group_size: int = ESTIMATE_GROUP_SIZE) -> DataFrame:

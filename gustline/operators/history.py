@@ -47,9 +47,13 @@ def from_first_day(rows: DataFrame, history: DataFrame) -> DataFrame:
     return rows.join(first_days, list(DATASET)).selectExpr(*columns)
 
 
+def require_history_columns(history: DataFrame, record: RecordType = TURBINE) -> None:
+    """Raise unless there are columns for the id, the time, the targets and at least one more measure."""
+    require_columns(history, ["line_id", *DATASET, "turb_id", "day_no", "tmstamp", *record.targets], and_more=True)
+
+
 def cell_report(history: DataFrame, record: RecordType = TURBINE) -> DataFrame:
     """Per dataset and measure: empty and junk cells, turbines without any known cell, and the extremes."""
-    require_columns(history, ["line_id", *DATASET, "turb_id", "day_no", "tmstamp", *record.targets], and_more=True)
     measures = record.measures
     cells = history.where(_VALID).selectExpr(
         *DATASET, "turb_id", *measures, *[f"{parse_number(m)} AS {m}_number" for m in measures]

@@ -16,13 +16,12 @@ from gustline.operators.forecasts import current_forecasts
 from gustline.operators.graph import FarmGraph
 from gustline.operators.origins import align, due_origins, latest_origin, origin_after
 from gustline.operators.series import current_series, grid_means, newest_rows
-from gustline.operators.sites import sited_turbines, undersized_farms
+from gustline.operators.sites import sited_turbines
 from gustline.plans.ingest import merge_messages, start_raw_store
 from gustline.plans.service import DEFAULT_SERVICE, ForecastService, ServiceConfig, run_unfinished
 from gustline.runtime import empty_frame, run_together, union_all
 from gustline.sources.checkpoints import MODELS_PER_PASS, Checkpoints
 from gustline.sources.exports import export_records
-from gustline.sources.stores import quarantine_store
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace
 
@@ -65,7 +64,7 @@ def predict_from_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Forecast from the newest look-back of the stored series, and report the farms that must be skipped."""
     log = read_table(spark, data_dir, "series_log")
     service = ForecastService.open(spark, data_dir, out_dir)
-    origin = origin_after(log)
+    origin, _ = run_together(spark, lambda: origin_after(log), service.graph.build)
     models = service.checkpoints.in_force([] if origin is None else [origin])
     if not models:
         return service.issued([])
@@ -78,7 +77,7 @@ def predict_from_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     run_together(
         spark,
         lambda: service.predict(look_backs.selectExpr("*", f"{origin}L AS origin"), models),
-        lambda: service.workspace.save("skipped_farms", union_all([undersized_farms(service.sites), incomplete])),
+        lambda: service.report_skipped(incomplete),
     )
     return service.issued([origin])
 
@@ -143,7 +142,7 @@ def serve_end_to_end(
         lambda: latest_origin(messages.selectExpr("received_at AS target_at"), seconds),
         lambda: start_raw_store(service.raw, read_table(spark, data_dir, "raw_points")),
     )
-    merge_messages(messages, config.record, service.raw, quarantine_store(spark, workspace.path("quarantine")))
+    merge_messages(workspace, messages, config.record, service.raw)
     if origin is None:
         answer = service.answer(0, 0)
     else:

@@ -15,6 +15,7 @@ from gustline.operators.history import (
     coverage_report,
     from_first_day,
     invalid_lines,
+    require_history_columns,
     valid_lines,
     with_numbers,
 )
@@ -24,7 +25,7 @@ from gustline.operators.sites import sited_turbines
 from gustline.runtime import run_together
 from gustline.sources.csv_files import read_history, write_history
 from gustline.sources.saved_datasets import SavedDatasets
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_as_stored, read_table
 from gustline.sources.workspace import Workspace
 
 __all__ = [
@@ -57,7 +58,7 @@ def read_graph_datasets(
 ) -> tuple[Datasets, FarmGraph]:
     """The prepared datasets together with the farms' graphs, which is all that the network runs on."""
     graph = FarmGraph(sited_turbines(read_table(spark, data_dir, "turbine_sites")), threshold)
-    datasets, _ = run_together(spark, lambda: read_datasets(spark, data_dir, *files), graph.built)
+    datasets, _ = run_together(spark, lambda: read_datasets(spark, data_dir, *files), graph.build)
     return datasets, graph
 
 
@@ -82,6 +83,7 @@ def load_history_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def check_history_series(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Count empty cells, junk and dead sensors per file and measure. With ``strict``, any of them fails the job."""
+    require_history_columns(read_as_stored(spark, data_dir, "history_rows"))
     report = cell_report(read_table(spark, data_dir, "history_rows"))
     if strict:
         require_none(report.where("empty_cells + junk_cells + dead_turbines > 0"), "history has unusable cells")

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.config import TURBINE, RecordType
 from gustline.functions.numbers import is_finite
 from gustline.operators.points import to_points
-from gustline.runtime import cached, run_together
+from gustline.runtime import run_together
 from gustline.sources.messages import accepted, parse_messages, rejected
 from gustline.sources.stores import Store, quarantine_store, raw_store, reading_store
 from gustline.sources.tables import read_table
-from gustline.sources.workspace import Workspace
+from gustline.sources.workspace import Workspace, materialize
 
 __all__ = ["ingest_readings", "quarantine_messages", "custom_record_ingest", "upsert_raw_store"]
 
@@ -21,22 +22,29 @@ __all__ = ["ingest_readings", "quarantine_messages", "custom_record_ingest", "up
 POWER_METER = RecordType("meter_ts", measures=("wspd", "prtv", "patv"), targets=("prtv", "patv"))
 
 
-def take_in(messages: DataFrame, record: RecordType, keep: Callable[[DataFrame], None], quarantine: Store) -> None:
+def open_quarantine(workspace: Workspace, record: RecordType = TURBINE) -> Store:
+    """Where the messages go that fail a record type."""
+    return quarantine_store(workspace.spark, workspace.path(f"quarantine/{record.measurement}"))
+
+
+def take_in(workspace: Workspace, messages: DataFrame, record: RecordType, keep: Callable[[DataFrame], None]) -> None:
     """Parse ``messages`` once, hand the accepted readings to ``keep`` and quarantine the others once each."""
-    with cached(parse_messages(messages, record)) as parsed:
-        run_together(
-            quarantine.spark, lambda: keep(accepted(parsed, record)), lambda: quarantine.append_unseen(rejected(parsed))
-        )
+    parsed = workspace.save("parsed_messages", parse_messages(messages, record))
+    run_together(
+        workspace.spark,
+        lambda: keep(accepted(parsed, record)),
+        lambda: open_quarantine(workspace, record).append_unseen(rejected(parsed)),
+    )
 
 
-def merge_messages(messages: DataFrame, record: RecordType, raw: Store, quarantine: Store) -> None:
+def merge_messages(workspace: Workspace, messages: DataFrame, record: RecordType, raw: Store) -> None:
     """Merge the points of ``messages`` into the raw store. Repeating or reordering merges changes nothing."""
 
     def keep(readings: DataFrame) -> None:
         points = to_points(readings.withColumnRenamed("received_at", "written_at"), record)
         raw.append_unseen(points, ["measurement", "message_id", "field_name"])
 
-    take_in(messages, record, keep, quarantine)
+    take_in(workspace, messages, record, keep)
 
 
 def start_raw_store(raw: Store, log: DataFrame) -> None:
@@ -48,16 +56,14 @@ def ingest_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Store each accepted message once as a typed reading, and quarantine the others with the reason."""
     workspace = Workspace(spark, out_dir)
     readings = reading_store(spark, workspace.path("readings"))
-    quarantine = quarantine_store(spark, workspace.path("quarantine"))
-    take_in(read_table(spark, data_dir, "reading_messages"), TURBINE, readings.append_unseen, quarantine)
+    take_in(workspace, read_table(spark, data_dir, "reading_messages"), TURBINE, readings.append_unseen)
     return readings.log().drop("date", "batch")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every message that ingestion refuses, with its body and the first reason that applies."""
-    quarantine = quarantine_store(spark, Workspace(spark, out_dir).path("quarantine"))
-    with cached(rejected(parse_messages(read_table(spark, data_dir, "reading_messages")))) as refused:
-        quarantine.append_unseen(refused)
+    quarantine = open_quarantine(Workspace(spark, out_dir))
+    quarantine.append_unseen(materialize(rejected(parse_messages(read_table(spark, data_dir, "reading_messages")))))
     return quarantine.log().drop("date", "batch")
 
 
@@ -67,11 +73,10 @@ def custom_record_ingest(
     """Ingest the messages under a declared record type, as points of its own measurement."""
     workspace = Workspace(spark, out_dir)
     raw = raw_store(spark, workspace.path("raw"))
-    quarantine = quarantine_store(spark, workspace.path(f"quarantine_{record.measurement}"))
-    merge_messages(read_table(spark, data_dir, "reading_messages"), record, raw, quarantine)
-    is_target = " OR ".join(f"field_name = '{name}'" for name in record.targets) or "false"
+    merge_messages(workspace, read_table(spark, data_dir, "reading_messages"), record, raw)
     points = raw.log().where(f"measurement = '{record.measurement}' AND message_id IS NOT NULL")
-    return points.selectExpr("message_id", "field_name", "turb_id", "ts", "val", f"{is_target} AS is_target")
+    is_target = F.col("field_name").isin(list(record.targets)).alias("is_target")
+    return points.select("message_id", "field_name", "turb_id", "ts", "val", is_target)
 
 
 def upsert_raw_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,6 +84,5 @@ def upsert_raw_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     workspace = Workspace(spark, out_dir)
     raw = raw_store(spark, workspace.path("raw"))
     start_raw_store(raw, read_table(spark, data_dir, "raw_points"))
-    quarantine = quarantine_store(spark, workspace.path("quarantine"))
-    merge_messages(read_table(spark, data_dir, "reading_messages"), TURBINE, raw, quarantine)
+    merge_messages(workspace, read_table(spark, data_dir, "reading_messages"), TURBINE, raw)
     return raw.current().select(*raw.keys, "val", "message_id")

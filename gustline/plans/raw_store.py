@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gustline.config import DAY, HOUR, TURBINE, WINDOWS, Grid
 from gustline.functions.time import bucket_of, bucket_start, floor_time, utc_date
 from gustline.operators.origins import due_origins, latest_origin
-from gustline.operators.points import READING_KEY, current_readings, record_points, to_points
+from gustline.operators.points import READING_KEY, current_readings, record_points
 from gustline.operators.series import ORIGINS_PER_SCAN, scan_grid
 from gustline.operators.sites import roster, sited_turbines
 from gustline.runtime import aggregate, for_each, salted_join, union_all
@@ -130,13 +130,15 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1st, 50th and 99th percentile of every measure per farm, to spot faulty sensors."""
     readings = current_readings(read_table(spark, data_dir, "raw_points"))
     farms = sited_turbines(read_table(spark, data_dir, "turbine_sites")).select("turb_id", "farm_id")
-    profiles = aggregate(
-        to_points(salted_join(readings, farms, "turb_id", salt_by="ts")),
-        ["farm_id", "field_name AS measure"],
-        "count(*) AS points",
-        f"percentile_approx(val, array(0.01, 0.5, 0.99), {QUANTILE_ACCURACY}) AS q",
+    profiles = ", ".join(
+        f"""struct('{m}' AS measure, count({m}) AS points,
+                   percentile_approx({m}, array(0.01, 0.5, 0.99), {QUANTILE_ACCURACY}) AS q)"""
+        for m in TURBINE.measures
     )
-    return profiles.selectExpr("farm_id", "measure", "points", "q[0] AS p01", "q[1] AS p50", "q[2] AS p99")
+    located = salted_join(readings, farms, "turb_id", salt_by="ts")
+    measures = aggregate(located, ["farm_id"], f"array({profiles}) AS profiles").selectExpr("*", "inline(profiles)")
+    reported = measures.where("points > 0")
+    return reported.selectExpr("farm_id", "measure", "points", "q[0] AS p01", "q[1] AS p50", "q[2] AS p99")
 
 
 def approx_reporting_turbines(spark: SparkSession, data_dir: str) -> DataFrame:

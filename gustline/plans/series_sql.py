@@ -35,6 +35,7 @@ MAST_LOOK_BACK = "SELECT * EXCLUDE (origin) FROM " + look_backs(
     roster=f"(FROM {ROSTER} LIMIT 0)",
     measures=WEATHER_MAST.measures,
     seconds=1800,
+    slots=48,
 )
 
 DAILY_SERIES = f"""

@@ -20,7 +20,7 @@ from gustline.operators.datasets import pack_strips
 from gustline.operators.graph import FarmGraph
 from gustline.operators.series import ORIGINS_PER_SCAN, regularize
 from gustline.operators.sites import roster, sited_turbines, undersized_farms
-from gustline.runtime import run_together, small_frame, with_retries
+from gustline.runtime import run_together, small_frame, union_all, with_retries
 from gustline.sources.checkpoints import Checkpoint, Checkpoints
 from gustline.sources.stores import forecast_store, look_back_batch, raw_store, series_store
 from gustline.sources.tables import read_table
@@ -83,6 +83,11 @@ class ForecastService:
         rows = forecast_rows(forecast_look_backs(strips, self.graph, models, self.record, self.windows), self.record)
         with_retries("forecasting", lambda: self.forecasts.write(rows, F.expr("string(origin)")))
 
+    def report_skipped(self, *others: DataFrame) -> None:
+        """Write the farms that get no forecast, with the ``reason``: those too small for a graph, and ``others``."""
+        skipped = union_all([undersized_farms(self.sites), *others])
+        with_retries("reporting", lambda: self.workspace.save("skipped_farms", skipped))
+
     def run_cycles(self, points: DataFrame, origins: Sequence[int], *, as_known: bool = False) -> None:
         """Preprocess and forecast a few origins together. An origin with no checkpoint in force writes nothing."""
         if not (models := self.checkpoints.in_force(origins)):
@@ -90,8 +95,8 @@ class ForecastService:
         run_together(
             self.workspace.spark,
             lambda: self.preprocess(points, list(models), as_known=as_known),
-            lambda: self.workspace.save("skipped_farms", undersized_farms(self.sites)),
-            self.graph.built,
+            self.report_skipped,
+            lambda: with_retries("building the graph", self.graph.build),
         )
         pos = f"(unix_seconds(ts) - origin) div {self.record.slot_seconds} + {self.windows.inputs} AS pos"
         self.predict(self.series.batches(map(self._series_batch, models)).selectExpr("*", pos), models)

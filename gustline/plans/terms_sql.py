@@ -111,12 +111,13 @@ def look_backs(
     roster: str = ROSTER,
     measures: Sequence[str] = MEASURES,
     seconds: int = 600,
+    slots: int = 144,
 ) -> str:
-    """The regular series of the 24 hours before each ``origin``."""
-    slots, series = 86_400 // seconds, "origin, turb_id"
+    """The regular series of the ``slots`` slots before each ``origin``."""
+    series = "origin, turb_id"
     return f"""(
     WITH points AS (
-        SELECT * FROM {origins} JOIN {writes} ON ts >= origin - INTERVAL 24 HOUR AND ts < origin
+        SELECT * FROM {origins} JOIN {writes} ON ts >= origin - to_seconds({slots * seconds}) AND ts < origin
         WHERE {"written_at <= origin" if as_known else "true"}
         QUALIFY seq = max(seq) OVER (PARTITION BY origin, turb_id, ts, field_name)),
     means AS (

@@ -1,11 +1,10 @@
-"""Small helpers for running Spark work: parallelism, caching, retries and concurrent actions."""
+"""Small helpers for running Spark work: small frames, parallelism, retries and concurrent actions."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -53,17 +52,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def task_count(spark: SparkSession, per_core: int = 1) -> int:
-    """The session's shuffle width, but at least ``per_core`` tasks for every core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), per_core * spark.sparkContext.defaultParallelism)
-
-
-def spread(rows: DataFrame, *keys: str, per_core: int = 1) -> DataFrame:
-    """Hash-partition rows that are small now but fan out or cost much to process.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows that are small now but fan out, over the shuffle width or all cores if they are more.
 
     Adaptive execution sizes partitions by their bytes and would fold such rows into a few tasks.
     """
-    return rows.repartition(task_count(rows.sparkSession, per_core), *keys)
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, *, salt_by: str, salts: int = SALTS) -> DataFrame:
@@ -73,16 +69,6 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, *, salt_by: str, s
     return salted.join(copies, [key, "salt"]).drop("salt")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block. Lineage stays, so lost blocks are rebuilt."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that small ones use the cores a large one leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

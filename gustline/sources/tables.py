@@ -41,4 +41,10 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table under its declared schema. A declared column that the files lack is null."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns that its files really have."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -56,8 +56,8 @@ def read_if_present(spark: SparkSession, path: str, schema: str, folders: str =
 class Workspace:
     """Named tables beneath one folder.
 
-    Give a job the same folder again and it resumes or replaces its own output. Without a folder the job
-    works in a new one beneath the cluster's shared folder.
+    Each job needs a folder of its own. Given the same one again, it resumes or replaces its output. Without
+    a folder it works in a new one beneath the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):

@@ -10,7 +10,7 @@ from gustline.operators.forecasts import current_forecasts, error_sums, farm_err
 from gustline.operators.points import POWER, belongs_to
 from gustline.operators.requests import judge_requests, match_requests, refused_requests, within_requests
 from gustline.operators.sites import sited_turbines
-from gustline.runtime import aggregate, cached, run_together
+from gustline.runtime import aggregate, run_together
 from gustline.sources.stores import Store, forecast_store
 from gustline.sources.tables import SCHEMAS, read_table
 from gustline.sources.workspace import Workspace
@@ -57,13 +57,9 @@ def stream_answer_requests(
         judged = judge_requests(handled.batches([batch]))
         sited = sited_turbines(read_table(spark, data_dir, "turbine_sites"))
         asked_for = within_requests(read_table(spark, data_dir, "forecast_log"), judged)
-        with cached(forecast_history(asked_for)) as history:
-            in_force = "issued_at <= received_at AND (replaced_at IS NULL OR received_at < replaced_at)"
-            run_together(
-                spark,
-                lambda: answers.write(match_requests(judged, history, sited).where(in_force), batch),
-                lambda: refused.write(refused_requests(judged), batch),
-            )
+        matched = match_requests(judged, workspace.save("forecasts_asked_for", forecast_history(asked_for)), sited)
+        seen = matched.where("issued_at <= received_at AND (replaced_at IS NULL OR received_at < replaced_at)")
+        run_together(spark, lambda: answers.write(seen, batch), lambda: refused.write(refused_requests(judged), batch))
 
     pace.run(pace.read(spark, data_dir, "forecast_requests"), workspace, answer)
     return answers.log().select("request_id", "turb_id", "ts", "issued_at", "patv")

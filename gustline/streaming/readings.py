@@ -12,7 +12,7 @@ from gustline.operators.series import means_of
 from gustline.operators.sites import roster
 from gustline.plans.ingest import take_in
 from gustline.runtime import aggregate
-from gustline.sources.stores import Store, quarantine_store, reading_store
+from gustline.sources.stores import Store, reading_store
 from gustline.sources.tables import read_table, typed
 from gustline.sources.workspace import Workspace
 from gustline.streaming.runner import CATCH_UP, Pace, batch_name
@@ -33,9 +33,8 @@ def stream_ingest_readings(
     """Validate messages as they arrive and keep a store of readings, in which a later NaN erases nothing."""
     workspace = Workspace(spark, out_dir)
     readings = reading_store(spark, workspace.path("readings"))
-    quarantine = quarantine_store(spark, workspace.path("quarantine"))
     messages = pace.read(spark, data_dir, "reading_messages")
-    pace.run(messages, workspace, lambda batch, _: take_in(batch, TURBINE, readings.append_unseen, quarantine))
+    pace.run(messages, workspace, lambda batch, _: take_in(workspace, batch, TURBINE, readings.append_unseen))
 
     winners = [f"{newest(m, ['message_id'], f'{m} IS NOT NULL')} AS {m}" for m in MEASURES]
     merged = aggregate(readings.log(), READING_KEY, *winners, "count(*) AS messages")

@@ -119,12 +119,13 @@ def test_dead_sensor_impact(spark, data_dir, expected):
     assert_same(backtest.dead_sensor_impact(spark, data_dir), rows)
 
 
-def test_the_estimate_scores_at_most_half_of_a_long_dataset_and_stays_close(spark, given_tables):
-    folder = str(given_tables / "sf0.01")
+@pytest.mark.parametrize("long_files", [False, True])
+def test_the_estimate_scores_at_most_half_of_a_long_dataset_and_stays_close(spark, data_dir, given_tables, long_files):
+    folder = str(given_tables / "sf0.01") if long_files else data_dir
     expected = brute_force.folder(folder)
     rows = rows_of(backtest.approx_backtest_mse(spark, folder))
     assert [row[:3] for row in rows] == [(*key, len(labels)) for key, (_, labels) in expected.samples.items()]
-    assert any(samples > 200 for _, _, samples, *_ in rows)
+    assert not long_files or any(samples > 200 for _, _, samples, *_ in rows)
     for farm_id, file_no, samples, scored, mse in rows:
         assert 1 <= scored <= (samples if samples <= 200 else samples / 2)
         assert mse == pytest.approx(expected.mse(expected.models[-1], file_no, farm_id), rel=0.02)

@@ -5,11 +5,12 @@ from datetime import UTC, datetime
 
 import pytest
 
-from gustline.config import TURBINE
+from gustline.config import TURBINE, RecordType
 from gustline.plans import ingest, raw_store, raw_store_sql
 from gustline.sources import stores
 from gustline.sources.messages import accepted, parse_messages, rejected
 from gustline.sources.tables import read_table
+from gustline.sources.workspace import Workspace
 from tests import brute_force
 from tests.compare import assert_same, rows_of
 from tests.fleet import MEASURES, arrow_table, at, message
@@ -99,11 +100,11 @@ def test_messages_beat_stored_points_field_by_field(spark, data_dir):
 
 def test_a_merge_in_parts_and_out_of_order_gives_the_same_store(spark, made_up_dir, tmp_path):
     newer = read_table(spark, made_up_dir, "reading_messages").where("message_id >= 150")
-    quarantine = stores.quarantine_store(spark, f"{tmp_path}/quarantine")
-    ingest.merge_messages(newer, TURBINE, stores.raw_store(spark, f"{tmp_path}/raw"), quarantine)
+    workspace = Workspace(spark, tmp_path)
+    ingest.merge_messages(workspace, newer, TURBINE, stores.raw_store(spark, workspace.path("raw")))
     expected = brute_force.folder(made_up_dir)
     assert_same(ingest.upsert_raw_store(spark, made_up_dir, tmp_path), expected.merged_points)
-    assert quarantine.log().count() == len(expected.messages()[1])
+    assert ingest.open_quarantine(workspace).log().count() == len(expected.messages()[1])
 
 
 def test_exported_readings_can_be_ingested_again(spark, data_dir, tmp_path):
@@ -127,4 +128,4 @@ def test_exported_readings_can_be_ingested_again(spark, data_dir, tmp_path):
 )
 def test_a_faulty_declaration_is_refused(measures, targets):
     with pytest.raises(ValueError):
-        ingest.RecordType("custom", measures, targets)
+        RecordType("custom", measures, targets)
