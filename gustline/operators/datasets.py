@@ -21,7 +21,7 @@ from gustline.config import TURBINE, RecordType
 from gustline.functions.numbers import is_finite
 from gustline.operators.history import DATASET, valid_lines, with_numbers
 from gustline.operators.quality import DataQualityError, require_columns, require_none
-from gustline.operators.sites import MIN_TURBINES, farm_sizes, for_each_turbine, location_report
+from gustline.operators.sites import MIN_TURBINES, for_each_turbine, location_report, turbine_groups, ungrouped
 from gustline.runtime import aggregate, run_together
 from gustline.sources.tables import typed
 from gustline.sources.workspace import materialize
@@ -107,14 +107,15 @@ def _calendar(gathered: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(gathered: DataFrame, sited: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _verdicts(gathered: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per dataset: the farm's number of ``turbines``, and the ``refusal`` if there is a reason for one."""
-    working = aggregate(gathered, SERIES, f"{' AND '.join(f'sum({m}_known) > 0' for m in measures)} AS working")
-    counts = aggregate(working, DATASET, "count(*) AS reporting", "count_if(working) AS working")
+    every_sensor = " AND ".join(f"sum({m}_known) > 0" for m in measures)
+    working = aggregate(gathered, [*SERIES, "turbines"], f"{every_sensor} AS working")
+    counts = aggregate(working, [*DATASET, "turbines"], "count(*) AS reporting", "count_if(working) AS working")
     refusal = f"""CASE WHEN turbines < {MIN_TURBINES} THEN 'too_few_turbines'
                        WHEN reporting < turbines THEN 'turbine_without_series'
                        WHEN working < turbines THEN 'dead_sensor' END AS refusal"""
-    return counts.join(farm_sizes(sited), "farm_id").selectExpr(*DATASET, "turbines", refusal)
+    return counts.selectExpr(*DATASET, "turbines", refusal)
 
 
 def _anchors(unfilled: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -170,12 +171,16 @@ def build_datasets(
     The lines are read at once, and only once; the rest of the plan is lazy.
     """
     measures = record.measures
-    stored = materialize(_gather(lines, measures, block_slots))
-    gathered = stored.join(sited, ["farm_id", "turb_id"], "left_semi")
-    blocks = _calendar(gathered).join(_verdicts(gathered, sited, measures), list(DATASET))
+    stored, groups = run_together(
+        lines.sparkSession,
+        lambda: materialize(_gather(lines, measures, block_slots)),
+        lambda: materialize(turbine_groups(sited)),
+    )
+    gathered = stored.join(ungrouped(groups), ["farm_id", "turb_id"])
+    blocks = _calendar(gathered).join(_verdicts(gathered, measures), list(DATASET))
     if not refuse:
         blocks = blocks.withColumn("refusal", F.expr("string(NULL)"))
-    frames = for_each_turbine(blocks.where("refusal IS NULL"), sited, "file_no", "block")
+    frames = for_each_turbine(blocks.where("refusal IS NULL"), groups, "file_no", "block")
     unfilled = frames.join(stored.hint("merge"), _STRIP, "left")
     files = aggregate(stored, ["file_no"], "sum(line_count) AS lines", "min(block) < max(block) AS long").collect()
     if any(file.long for file in files):

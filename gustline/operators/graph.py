@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from gustline.config import EDGE_THRESHOLD
 from gustline.functions.geometry import above_threshold, distance, gaussian_weight, reach
-from gustline.operators.sites import MIN_TURBINES, SITES, farm_sizes, for_each_turbine, turbine_groups
+from gustline.operators.sites import MIN_TURBINES, SITES, for_each_turbine, turbine_groups, ungrouped
 from gustline.runtime import aggregate, salted_join, spread, union_all
 from gustline.sources.workspace import materialize
 
@@ -50,7 +50,8 @@ class FarmGraph:
     def tiles(self) -> DataFrame:
         """One row per farm and ``tile``, with its ``sites`` and the farm's number of ``turbines``.
 
-        Sort-tile-recursive packing (Leutenegger et al., 1997): columns by x, each cut into tiles by y.
+        Sort-tile-recursive packing (Leutenegger et al., 1997): columns by x, each cut into tiles by y. One task
+        sorts a farm's coordinates, which costs next to nothing beside measuring the pairs.
         """
         ranked = self.sited.selectExpr(
             "*",
@@ -151,9 +152,9 @@ def neighbour_mean(values: DataFrame, graph: FarmGraph, value: str) -> DataFrame
     ``neighbours`` the weighted sum of the others' values over N - 1; a missing value counts as 0.
     """
     keys = ["turb_id", "ts", "farm_id"]
-    sited = graph.sited.join(farm_sizes(graph.sited).where(f"turbines >= {MIN_TURBINES}"), "farm_id", "left_semi")
-    placed = materialize(salted_join(values, sited, "turb_id", salt_by="ts").select(*keys, value))
-    grid = for_each_turbine(placed.select("farm_id", "ts").distinct(), graph.sited, "ts")
+    groups = materialize(turbine_groups(graph.sited).where(f"turbines >= {MIN_TURBINES}"))
+    placed = materialize(salted_join(values, ungrouped(groups), "turb_id", salt_by="ts").select(*keys, value))
+    grid = for_each_turbine(placed.select("farm_id", "ts").distinct(), groups, "ts")
     own = placed.selectExpr(*keys, f"{value} AS own")
     # With the values of one farm and time side by side, their messages combine before the shuffle.
     senders = spread(own.where("own != 0"), "farm_id", "ts").selectExpr("turb_id AS src", "ts", "own")

@@ -51,16 +51,21 @@ def turbine_groups(sited: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
     return aggregate(sized, ["farm_id", "turbines", group], SITES)
 
 
-def for_each_turbine(farm_rows: DataFrame, sited: DataFrame, *keys: str) -> DataFrame:
-    """Repeat rows that are unique per farm and ``keys`` for each of the farm's turbines.
+def for_each_turbine(farm_rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+    """Repeat rows that are unique per farm and ``keys`` for each turbine of the farm's ``turbine_groups``.
 
     The rows meet whole groups and are spread before they fan out, so a large farm is expanded by many tasks.
     """
-    groups = turbine_groups(sited).selectExpr("farm_id", "group_no", "sites.turb_id AS turb_ids")
-    grouped = spread(farm_rows.join(groups, "farm_id"), "farm_id", "group_no", *keys)
+    ids = groups.selectExpr("farm_id", "group_no", "sites.turb_id AS turb_ids")
+    grouped = spread(farm_rows.join(ids, "farm_id"), "farm_id", "group_no", *keys)
     return grouped.selectExpr(*farm_rows.columns, "explode(turb_ids) AS turb_id")
 
 
+def ungrouped(groups: DataFrame) -> DataFrame:
+    """One row per turbine of ``turbine_groups``, with its farm and the farm's number of ``turbines``."""
+    return groups.selectExpr("farm_id", "turbines", "explode(sites.turb_id) AS turb_id")
+
+
 def _judged_rows(sites: DataFrame) -> DataFrame:
     """The distinct location rows with their number of ``copies`` and the verdict on their id."""
     rows = aggregate(sites, ["turb_id", "farm_id", "x", "y"], "count(*) AS copies")

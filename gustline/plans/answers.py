@@ -40,7 +40,7 @@ def answer_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str |
         lambda: workspace.save("answers", match_requests(judged, forecasts, sited).drop("received_at")),
         lambda: workspace.save("refused_requests", refused_requests(judged)),
     )
-    export_records(answers, workspace.path("answers_json"), ["request_id", *RECORD_COLUMNS])
+    export_records(workspace, "answers_json", answers, ["request_id", *RECORD_COLUMNS])
     return answers
 
 
@@ -61,5 +61,5 @@ def query_forecast_range(
 def export_forecasts_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve overlapping runs and export the forecast store as JSON records, in folders by date."""
     forecasts = _client_view(read_table(spark, data_dir, "forecast_log"))
-    export_records(forecasts, Workspace(spark, out_dir).path("forecasts_json"), RECORD_COLUMNS, by_date=True)
+    export_records(Workspace(spark, out_dir), "forecasts_json", forecasts, RECORD_COLUMNS, by_date=True)
     return forecasts

@@ -148,5 +148,5 @@ def serve_end_to_end(
     else:
         service.run_cycles(service.stored_points([origin]), [origin])
         answer = service.answer(origin, origin + config.windows.outputs * seconds)
-    export_records(answer, workspace.path("answers_json"), answer.columns)
+    export_records(workspace, "answers_json", answer, answer.columns)
     return answer

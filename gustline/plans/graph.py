@@ -37,8 +37,7 @@ def check_locations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Write each farm's location file and validate it. With ``strict``, any violation fails the job."""
-    folder = Workspace(spark, out_dir).path("location_files")
-    write_locations(read_table(spark, data_dir, "turbine_sites"), folder)
+    folder = write_locations(Workspace(spark, out_dir), read_table(spark, data_dir, "turbine_sites"))
     report = location_report(read_locations(spark, folder))
     if strict:
         require_none(report.where("NOT passes"), "location files fail their checks")

@@ -64,8 +64,8 @@ def read_graph_datasets(
 
 def load_history_files(workspace: Workspace, folder: str, *, numbered: bool = True) -> DataFrame:
     """Load a folder of history files into the table ``history_lines``, and quarantine the invalid lines."""
-    # CSV is slow to parse, so the readers below share one columnar copy, which other jobs can read too.
-    history = workspace.save("history_rows.parquet", read_history(workspace.spark, folder, numbered=numbered))
+    # CSV is slow to parse, so the readers below share one columnar copy.
+    history = workspace.save("history_cells", read_history(workspace.spark, folder, numbered=numbered))
     lines, _ = run_together(
         workspace.spark,
         lambda: workspace.save("history_lines", from_first_day(with_numbers(valid_lines(history)), history)),
@@ -74,11 +74,18 @@ def load_history_files(workspace: Workspace, folder: str, *, numbered: bool = Tr
     return lines
 
 
-def load_history_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the history out as CSV files, and load these into a table of typed lines with a slot number."""
+def load_history_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, csv_dir: str | None = None
+) -> DataFrame:
+    """Load history files into a table of typed lines with a slot number.
+
+    The files are those that the farms delivered to ``csv_dir``. Without it, the stored history is exported
+    as such files first.
+    """
     workspace = Workspace(spark, out_dir)
-    write_history(read_table(spark, data_dir, "history_rows"), workspace.path("history_files"))
-    return load_history_files(workspace, workspace.path("history_files"))
+    if csv_dir:
+        return load_history_files(workspace, csv_dir, numbered=False)
+    return load_history_files(workspace, write_history(workspace, read_table(spark, data_dir, "history_rows")))
 
 
 def check_history_series(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:

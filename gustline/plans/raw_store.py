@@ -53,7 +53,7 @@ def export_readings_json(spark: SparkSession, data_dir: str, out_dir: str | None
     messages = readings.selectExpr(
         *READING_KEY, "unix_seconds(ts) AS epoch_seconds", f"{missing} AS missing_measures", f"{message_body()} AS body"
     )
-    export_bodies(messages, workspace.path("readings_json"))
+    export_bodies(workspace, "readings_json", messages)
     return messages
 
 

@@ -7,17 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gustline.functions.time import utc_date
+from gustline.sources.workspace import Workspace
 
 
-def export_records(rows: DataFrame, path: str, columns: Sequence[str], *, by_date: bool = False) -> None:
-    """Replace the export with one record of ``columns`` per row, in which ``time_text`` has the key ``timestamp``."""
+def export_records(
+    workspace: Workspace, name: str, rows: DataFrame, columns: Sequence[str], *, by_date: bool = False
+) -> None:
+    """Export one record of ``columns`` per row, in which ``time_text`` has the key ``timestamp``."""
     folders = ["date"] if by_date else []
-    dated = rows.selectExpr(*columns, *[f"{utc_date('ts')} AS {name}" for name in folders])
-    records = dated.withColumnRenamed("time_text", "timestamp")
-    records.write.partitionBy(*folders).option("partitionOverwriteMode", "static").json(path, mode="overwrite")
+    dated = rows.selectExpr(*columns, *[f"{utc_date('ts')} AS {folder}" for folder in folders])
+    workspace.write(name, dated.withColumnRenamed("time_text", "timestamp").write.format("json").partitionBy(*folders))
 
 
-def export_bodies(rows: DataFrame, path: str) -> None:
-    """Replace the export with each row's ``body`` as a line, in one folder per UTC date of ``ts``."""
-    lines = rows.selectExpr("body", f"{utc_date('ts')} AS date")
-    lines.write.partitionBy("date").option("partitionOverwriteMode", "static").mode("overwrite").text(path)
+def export_bodies(workspace: Workspace, name: str, rows: DataFrame) -> None:
+    """Export each row's ``body`` as a line, in one folder per UTC date of ``ts``."""
+    workspace.write(name, rows.selectExpr("body", f"{utc_date('ts')} AS date").write.format("text").partitionBy("date"))

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from gustline.functions.time import utc_date
 from gustline.runtime import empty_frame
@@ -72,11 +72,15 @@ class Workspace:
         """A table of this workspace; empty if it was never written."""
         return read_if_present(self.spark, self.path(name), schema)
 
+    def write(self, name: str, writer: DataFrameWriter) -> str:
+        """Have ``writer`` replace the output of this name, and return its path."""
+        writer.option("partitionOverwriteMode", "static").save(self.path(name), mode="overwrite")
+        return self.path(name)
+
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` as the whole table and return them as read back from it."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
+        path = self.write(name, rows.write.format("parquet").partitionBy(*partition_by))
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def save_by_date(self, name: str, rows: DataFrame, time: str = "ts") -> DataFrame:
         """Like ``save``, with one folder for each UTC date of the column ``time``."""

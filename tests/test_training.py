@@ -130,6 +130,18 @@ def test_a_farm_too_large_for_one_task_is_trained_by_many(spark, made_up_dir):
         _check_log(model["log"], settings)
         if expected.weights(model["farm_id"]).any():
             assert expected.mse(model, 1, model["farm_id"]) < 0.8 * model["log"][0]["train_mse"]
+    # This farm's 60 samples make only full batches, so its losses follow from the pooled errors.
+    (log,) = [model["log"] for model in trained if len(expected.samples[model["farm_id"], 1][1]) == 60]
+    for entry in log:
+        assert [entry["train_loss"], entry["val_loss"]] == pytest.approx([entry["train_mse"] / 4, entry["val_mse"] / 4])
+
+
+def test_an_absurdly_large_cell_does_not_overflow_training(spark, tmp_path):
+    history = [row for row in fleet.odd_fleet()["history_rows"] if row[1:3] == (-5, 1)]
+    history.append((10**9, -5, 1, "t1", 40, "12:00", *["1e30"] * 10))
+    folder = fleet.write_tables(tmp_path, turbine_sites=fleet.SITES, history_rows=history)
+    (model,) = training.train_farm_models(spark, folder, settings=Training(epochs=2)).collect()
+    assert all(np.isfinite(model[name]).all() for name in ("fit_mse", *TENSORS))
 
 
 def test_the_fleet_model_learns_and_can_be_loaded(spark, data_dir, expected, tmp_path):
