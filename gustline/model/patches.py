@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.config import WINDOWS, RecordType, Windows
-from gustline.operators.datasets import Datasets, pack_strips
+from gustline.operators.datasets import Datasets
 from gustline.operators.graph import FarmGraph
 from gustline.operators.samples import sample_runs
+from gustline.operators.strips import pack_strips
 from gustline.runtime import aggregate, arrow_schema
 
 #: Bounds on a patch's turbines times samples. Small patches share out better; large ones overlap less.

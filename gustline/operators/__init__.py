@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about folders or jobs."""
+"""Transformations from DataFrames to DataFrames.
+
+They know nothing about jobs or their folders. Most are lazy; the few whose plan would read its input
+several times first compute that input into the cluster's shared folder.
+"""

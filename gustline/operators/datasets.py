@@ -18,16 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.config import TURBINE, RecordType
-from gustline.functions.numbers import is_finite
 from gustline.operators.history import DATASET, valid_lines, with_numbers
-from gustline.operators.quality import DataQualityError, require_columns, require_none
-from gustline.operators.sites import MIN_TURBINES, for_each_turbine, location_report, turbine_groups, ungrouped
+from gustline.operators.sites import MIN_TURBINES, for_each_turbine, turbine_groups, ungrouped
 from gustline.runtime import aggregate, run_together
 from gustline.sources.tables import typed
 from gustline.sources.workspace import materialize
 
-#: Slots in a block, which bounds the length of a strip. At ten minutes each, about fifteen months.
-BLOCK_SLOTS = 65_536
+#: Slots in a block, which bounds the length of a strip. At ten minutes each, over seven months.
+BLOCK_SLOTS = 32_768
 
 SERIES = (*DATASET, "turb_id")
 _STRIP = [*SERIES, "block"]
@@ -70,16 +68,6 @@ class Datasets:
         return usable.selectExpr(*DATASET, "turbines", f"positions - {span} + 1 AS samples")
 
 
-def pack_strips(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Pack rows at consecutive values of ``pos`` into one row per ``keys``: ``first_pos`` and an array per column.
-
-    ``keys`` must bound the number of rows, for example by naming a day or a look-back.
-    """
-    packed = aggregate(rows, keys, f"sort_array(collect_list(struct(pos, {', '.join(columns)}))) AS packed")
-    arrays = [f"packed.{name} AS {name}" for name in columns]
-    return packed.selectExpr("* EXCEPT (packed)", "bigint(packed[0].pos) AS first_pos", *arrays)
-
-
 def _gather(lines: DataFrame, measures: Sequence[str], block_slots: int) -> DataFrame:
     """The lines as unfilled strips, in any order, with a count of the known cells of each measure."""
     block = f"(slot - pmod(slot, {block_slots})) div {block_slots} AS block"
@@ -136,27 +124,30 @@ def _anchors(unfilled: DataFrame, measures: Sequence[str]) -> DataFrame:
     return aggregate(handed_on, _STRIP, "filter(flatten(collect_list(around)), a -> a IS NOT NULL) AS anchors")
 
 
-def _interpolate(measures: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fill each strip linearly between known cells and level beyond them; a measure with none is 0."""
+def _fill_strip(strip: pa.RecordBatch, measures: Sequence[str]) -> Iterator[np.ndarray]:
+    """Each measure of one strip: linear between known cells, level beyond them, and 0 without any."""
+    slots = strip["slots"].flatten().to_numpy()
+    lines = strip["lines"].flatten().sort(by="slot")
+    anchors = strip["anchors"][0].as_py() or []
+    wanted = strip["first_pos"][0].as_py() + np.arange(len(slots))
+    line_pos = wanted[np.searchsorted(slots, lines.field("slot").to_numpy())]
+    for index, name in enumerate(measures):
+        cells = lines.field(name).to_numpy(zero_copy_only=False)
+        known = ~np.isnan(cells)
+        pos, values = line_pos[known], cells[known]
+        for anchor in anchors:
+            if anchor["measure"] == index:
+                place = np.searchsorted(pos, anchor["pos"])
+                pos, values = np.insert(pos, place, anchor["pos"]), np.insert(values, place, anchor["val"])
+        yield np.interp(wanted, pos, values) if len(pos) else np.zeros(len(wanted))
+
+
+def _fill_strips(measures: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        offsets = np.cumsum([0, *batch["slots"].value_lengths().to_numpy()], dtype=np.int32)
-        filled = np.zeros((len(measures), offsets[-1]))
-        for row, (first_pos, anchors) in enumerate(zip(batch["first_pos"].to_pylist(), batch["anchors"].to_pylist())):
-            slots = batch["slots"].slice(row, 1).flatten().to_numpy()
-            lines = batch["lines"].slice(row, 1).flatten().sort(by="slot")
-            wanted = first_pos + np.arange(len(slots))
-            line_pos = wanted[np.searchsorted(slots, lines.field("slot").to_numpy())]
-            for index, name in enumerate(measures):
-                cells = lines.field(name).to_numpy(zero_copy_only=False)
-                outside = [anchor for anchor in anchors or () if anchor["measure"] == index]
-                pos = np.append(line_pos[~np.isnan(cells)], [anchor["pos"] for anchor in outside])
-                values = np.append(cells[~np.isnan(cells)], [anchor["val"] for anchor in outside])
-                if len(pos):
-                    order = np.argsort(pos, kind="stable")
-                    filled[index, offsets[row] : offsets[row + 1]] = np.interp(wanted, pos[order], values[order])
+        filled = [_fill_strip(batch.slice(row, 1), measures) for row in range(len(batch))]
         strips = batch.drop_columns(["lines", "anchors"])
-        for name, values in zip(measures, filled):
-            strips = strips.append_column(name, pa.ListArray.from_arrays(offsets, values))
+        for name, arrays in zip(measures, zip(*filled)):
+            strips = strips.append_column(name, pa.array(arrays, pa.list_(pa.float64())))
         yield strips
 
 
@@ -183,12 +174,13 @@ def build_datasets(
     frames = for_each_turbine(blocks.where("refusal IS NULL"), groups, "file_no", "block")
     unfilled = frames.join(stored.hint("merge"), _STRIP, "left")
     files = aggregate(stored, ["file_no"], "sum(line_count) AS lines", "min(block) < max(block) AS long").collect()
+    # Only a series that spans several blocks has anchors to hand on.
     if any(file.long for file in files):
         unfilled = unfilled.join(_anchors(unfilled.where("size(slots) < positions"), measures), _STRIP, "left")
     else:
         unfilled = unfilled.selectExpr("*", "NULL AS anchors")
     strips = unfilled.select(*SERIES, "turbines", "positions", "first_pos", "slots", "lines", "anchors").mapInArrow(
-        partial(_interpolate, measures),
+        partial(_fill_strips, measures),
         "farm_id bigint, file_no int, turb_id string, turbines bigint, positions bigint, first_pos bigint, "
         f"slots array<bigint>, {typed(measures, 'array<double>')}",
     )
@@ -205,54 +197,6 @@ def history_datasets(
     return build_datasets(with_numbers(kept, record), sited, record, block_slots=block_slots)
 
 
-def foreign_datasets(
-    series: DataFrame,
-    locations: DataFrame,
-    *,
-    id_column: str,
-    time_column: str,
-    targets: Sequence[str],
-    farm_column: str | None = None,
-    refuse: bool = True,
-) -> Datasets:
-    """Validate and prepare any pair of series and location tables, one dataset per farm.
-
-    ``locations`` holds the id, exactly two coordinates and, if there are several farms, ``farm_column``.
-    ``series`` holds the id, a whole-numbered time, the targets and at least one more measure. Its values
-    may be missing, but its keys may be neither null nor repeated.
-    """
-    labels = [id_column, *filter(None, [farm_column])]
-    require_columns(locations, labels)
-    require_columns(series, [id_column, time_column, *targets], and_more=True)
-    coordinates = [name for name in locations.columns if name not in labels]
-    if len(coordinates) != 2:
-        raise DataQualityError(f"locations need exactly two coordinates, not {coordinates}")
-    if dict(series.dtypes)[time_column] not in ("tinyint", "smallint", "int", "bigint"):
-        raise DataQualityError(f"{time_column} must number the periods with integers")
-
-    measures = tuple(name for name in series.columns if name not in (id_column, time_column))
-    record = RecordType("foreign", measures, tuple(targets))
-    turbine = F.col(id_column).cast("string").alias("turb_id")
-    farm = (F.col(farm_column) if farm_column else F.lit(0)).cast("bigint").alias("farm_id")
-    position = [F.col(name).try_cast("double").alias(axis) for name, axis in zip(coordinates, "xy")]
-    sites = materialize(locations.select(turbine, farm, *position))
-    numbers = {m: f"try_cast({m} AS double)" for m in measures}
-    lines = series.select(turbine, F.col(time_column).cast("bigint").alias("slot"), *measures).selectExpr(
-        "turb_id", "slot", *[f"if({is_finite(number)}, {number}, NULL) AS {m}" for m, number in numbers.items()]
-    )
-
-    bad_farms = location_report(sites).where("farm_id IS NULL OR null_ids + repeated_ids + bad_coordinates > 0")
-    key_counts = aggregate(lines, ["turb_id", "slot"], "count(*) AS copies")
-    bad_keys = key_counts.where("turb_id IS NULL OR slot IS NULL OR copies > 1")
-    run_together(
-        series.sparkSession,
-        lambda: require_none(bad_farms, "locations have null or repeated ids or unusable coordinates"),
-        lambda: require_none(bad_keys, "the series has null or repeated keys"),
-    )
-    located = lines.join(sites.selectExpr("turb_id", "farm_id", "1 AS file_no"), "turb_id")
-    return build_datasets(located, sites, record, refuse=refuse)
-
-
 def refused_datasets(history: DataFrame, summary: DataFrame, span: int = 1) -> DataFrame:
     """The datasets of ``history`` that were refused or have fewer than ``span`` positions, with the ``reason``."""
     reason = f"""CASE WHEN positions IS NULL THEN 'no_usable_lines'

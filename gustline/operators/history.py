@@ -10,6 +10,7 @@ from gustline.functions.numbers import matches, parse_number
 from gustline.operators.quality import require_columns
 from gustline.operators.sites import MIN_TURBINES, farm_sizes
 from gustline.runtime import aggregate
+from gustline.sources.workspace import materialize
 
 #: A dataset is one history file of one farm.
 DATASET = ("farm_id", "file_no")
@@ -42,7 +43,8 @@ def with_numbers(lines: DataFrame, record: RecordType = TURBINE) -> DataFrame:
 
 def from_first_day(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Count the ``slot`` of ``rows`` from the least day that any line of their dataset names."""
-    first_days = aggregate(history, DATASET, f"bigint(min(day_no)) * {SLOTS_PER_DAY} AS first_slot")
+    # Once written, the table has a known size, so Spark can choose a join that leaves ``rows`` where they are.
+    first_days = materialize(aggregate(history, DATASET, f"bigint(min(day_no)) * {SLOTS_PER_DAY} AS first_slot"))
     columns = ["slot - first_slot AS slot" if name == "slot" else name for name in rows.columns]
     return rows.join(first_days, list(DATASET)).selectExpr(*columns)
 

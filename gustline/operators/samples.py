@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gustline.config import WINDOWS, RecordType, Windows
+from gustline.config import WINDOWS, Windows
 from gustline.operators.datasets import SERIES, Datasets
 from gustline.operators.history import DATASET, SLOTS_PER_DAY
+from gustline.operators.strips import labels, matrix
 from gustline.runtime import aggregate, spread
 
 #: Samples that are cut from one row of a turbine's series.
@@ -65,17 +66,6 @@ def turbine_runs(datasets: Datasets, span: int, run_length: int = SAMPLES_PER_RU
     return _joined_up(spread(sample_runs(datasets, span, run_length), *keys), keys, datasets.record.measures)
 
 
-def matrix(columns: Sequence[str]) -> str:
-    """SQL that turns equally long array columns into a matrix with one inner array per position."""
-    cells = ", ".join(f"line.{name}" for name in columns)
-    return f"transform(arrays_zip({', '.join(columns)}), line -> array({cells}))"
-
-
-def labels(record: RecordType) -> str:
-    """SQL for the target values: a plain array for one target, and a matrix for several."""
-    return record.targets[0] if len(record.targets) == 1 else matrix(record.targets)
-
-
 def sliding_windows(datasets: Datasets, windows: Windows = WINDOWS, run_length: int = SAMPLES_PER_RUN) -> DataFrame:
     """One row per sample and turbine, with the input matrix ``feat`` and the labels ``target``."""
     record = datasets.record

@@ -56,6 +56,10 @@ def scan_grid(readings: DataFrame, record: RecordType, grid: Grid | None) -> Dat
     return dense.selectExpr("turb_id", f"{end} AS bucket_end", *record.measures)
 
 
+def _no_series(points: DataFrame, record: RecordType) -> DataFrame:
+    return empty_frame(points.sparkSession, f"origin bigint, turb_id string, ts timestamp, {typed(record.measures)}")
+
+
 def _with_roster(means: DataFrame, roster: DataFrame | None, period: str, periods: Sequence[int]) -> DataFrame:
     """Add an empty series for every roster turbine, so that a silent one comes out as zeros."""
     if roster is None:
@@ -106,8 +110,7 @@ def regularize(
         return filled.selectExpr("origin", "turb_id", ts, *record.measures)
 
     if not origins:
-        schema = f"origin bigint, turb_id string, ts timestamp, {typed(record.measures)}"
-        return empty_frame(points.sparkSession, schema)
+        return _no_series(points, record)
     stops = sorted({Grid.before(origin, record.slot_seconds, slots).stop for origin in origins})
     return union_all(map(one_scan, batched(stops, ORIGINS_PER_SCAN)))
 
@@ -160,11 +163,14 @@ def fill_counts(
 def regularize_days(
     points: DataFrame, roster: DataFrame | None, days: Sequence[int], record: RecordType = TURBINE
 ) -> DataFrame:
-    """A gap-free series for each of the UTC ``days`` (counted from the epoch), labelled by bucket starts."""
+    """A gap-free series for each of the UTC ``days`` (counted from the epoch), labelled by bucket starts.
+
+    The columns are those of ``regularize``, and a day's ``origin`` is its end.
+    """
     if DAY % record.slot_seconds:
         raise ValueError("the slot length must divide a day")
     if not days:
-        return empty_frame(points.sparkSession, f"turb_id string, ts timestamp, {typed(record.measures)}")
+        return _no_series(points, record)
     slots = DAY // record.slot_seconds
     wanted = f"{bucket_of('ts', DAY)} IN ({', '.join(map(str, days))})"
     points = points.where(f"{in_range('ts', min(days) * DAY, (max(days) + 1) * DAY)} AND {wanted}")
@@ -173,7 +179,7 @@ def regularize_days(
     )
     filled = fill_grid(_with_roster(means, roster, "day_no", days), ["day_no", "turb_id"], record.measures, slots)
     ts = bucket_start(f"day_no * {slots} + pos", record.slot_seconds)
-    return filled.selectExpr("turb_id", f"{ts} AS ts", *record.measures)
+    return filled.selectExpr(f"(day_no + 1) * {DAY} AS origin", "turb_id", f"{ts} AS ts", *record.measures)
 
 
 def newest_rows(series: DataFrame, record: RecordType, count: int) -> DataFrame:

@@ -10,13 +10,13 @@ from gustline.config import TURBINE, WINDOWS, Grid
 from gustline.functions.time import Time, bucket_end, in_range
 from gustline.model.replay import replay_forecasts
 from gustline.model.scoring import forecast_look_backs, forecast_schema
-from gustline.operators.datasets import pack_strips
 from gustline.operators.fill import fill_grid
 from gustline.operators.forecasts import current_forecasts
 from gustline.operators.graph import FarmGraph
 from gustline.operators.origins import align, due_origins, latest_origin, origin_after
 from gustline.operators.series import current_series, grid_means, newest_rows
 from gustline.operators.sites import sited_turbines
+from gustline.operators.strips import pack_strips
 from gustline.plans.ingest import merge_messages, start_raw_store
 from gustline.plans.service import DEFAULT_SERVICE, ForecastService, ServiceConfig, run_unfinished
 from gustline.runtime import empty_frame, run_together, union_all

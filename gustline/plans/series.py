@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.config import DAY, HOUR, TURBINE, WEATHER_MAST, WINDOWS, Grid, RecordType
 from gustline.functions.time import Time, bucket_of, epoch_seconds, floor_time, in_range
-from gustline.operators.datasets import pack_strips
 from gustline.operators.origins import align, due_origins, latest_origin, origin_after
 from gustline.operators.points import READING_KEY, record_points
-from gustline.operators.samples import matrix
 from gustline.operators.series import (
     current_series,
     fill_counts,
@@ -21,6 +19,7 @@ from gustline.operators.series import (
     scan_grid,
 )
 from gustline.operators.sites import roster
+from gustline.operators.strips import matrix, pack_strips
 from gustline.runtime import aggregate
 from gustline.sources.stores import look_back_batch, series_store
 from gustline.sources.tables import read_table

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from gustline.config import EDGE_THRESHOLD, TURBINE, WINDOWS, RecordType, Windows
 from gustline.functions.time import iso_text
 from gustline.model.scoring import forecast_look_backs, forecast_rows
-from gustline.operators.datasets import pack_strips
 from gustline.operators.graph import FarmGraph
 from gustline.operators.series import ORIGINS_PER_SCAN, regularize
 from gustline.operators.sites import roster, sited_turbines, undersized_farms
+from gustline.operators.strips import pack_strips
 from gustline.runtime import run_together, small_frame, union_all, with_retries
 from gustline.sources.checkpoints import Checkpoint, Checkpoints
 from gustline.sources.stores import forecast_store, look_back_batch, raw_store, series_store

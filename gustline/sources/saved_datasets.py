@@ -11,11 +11,12 @@ import uuid
 from pyspark.sql import DataFrame
 
 from gustline.config import EDGE_THRESHOLD, TURBINE, RecordType
-from gustline.operators.datasets import BLOCK_SLOTS, SERIES, Datasets, history_datasets, pack_strips, refused_datasets
+from gustline.operators.datasets import BLOCK_SLOTS, SERIES, Datasets, history_datasets, refused_datasets
 from gustline.operators.graph import FarmGraph
 from gustline.operators.history import DATASET, from_first_day, invalid_lines
 from gustline.operators.quality import require_none
 from gustline.operators.sites import sited_turbines, unusable_sites
+from gustline.operators.strips import pack_strips
 from gustline.runtime import aggregate, run_together
 from gustline.sources.tables import typed
 from gustline.sources.workspace import Workspace, materialize

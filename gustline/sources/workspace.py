@@ -15,6 +15,9 @@ from gustline.runtime import empty_frame
 
 log = logging.getLogger(__name__)
 
+# Stage tables are short-lived and their rows may be long, so skip dictionaries and check sizes from the first row.
+_STAGE_OPTIONS = {"parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -36,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike with ``checkpoint()``, each later reader scans only the columns it needs.
     """
     path = f"{shared_folder(rows.sparkSession)}/stage-{uuid.uuid4().hex}"
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.options(**_STAGE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from gustline.config import RecordType, Windows
-from gustline.model import patches as patching
 from gustline.model.network import Network, layer_shapes
 from gustline.model.patches import sample_patches
 from gustline.model.scoring import Variant, losses_by_file, predictions, sample_errors
@@ -133,7 +132,7 @@ def test_the_estimate_scores_at_most_half_of_a_long_dataset_and_stays_close(spar
 
 def test_results_do_not_depend_on_how_a_farm_is_cut(spark, monkeypatch):
     """One farm, cut into many tiles, blocks and runs, with the partial gradients added up by Spark."""
-    monkeypatch.setattr(patching, "MAX_FETCHED_PARTIALS", 1)
+    monkeypatch.setattr("gustline.model.patches.MAX_FETCHED_PARTIALS", 1)
     rng = np.random.default_rng(1)
     record, windows = RecordType("meter", ("wind", "kw"), ("kw",)), Windows(inputs=9, outputs=3)
     places, series = rng.uniform(0, 1_000, (40, 2)), rng.normal(1, 1, (40, 150, 2))
