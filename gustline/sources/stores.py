@@ -29,6 +29,10 @@ MAX_LISTED_DATES = 1_000
 _APPENDED = "appended"
 
 
+def _any_of(names: Iterable[str]) -> str:
+    return "{" + ",".join(names) + "}"
+
+
 @dataclass(frozen=True)
 class Store:
     """One store: its columns, its key, the version columns (see ``newest``) and the time it is laid out by."""
@@ -50,7 +54,7 @@ class Store:
 
         ``rows`` are read twice.
         """
-        unseen = rows.join(self.on_dates_of(rows, _APPENDED), list(identity or self.keys), "left_anti")
+        unseen = rows.join(self.on_dates_of(rows, [_APPENDED]), list(identity or self.keys), "left_anti")
         self._laid_out(unseen, _APPENDED).write.parquet(self.path, mode="append", partitionBy=["date", "batch"])
 
     def log(self) -> DataFrame:
@@ -65,10 +69,10 @@ class Store:
         """The rows that the named batches wrote."""
         return self._read(batches=names).drop("date", "batch")
 
-    def on_dates_of(self, rows: DataFrame, batch: str = "*") -> DataFrame:
-        """At least the versions, of one batch or of all, that share a date with one of ``rows``."""
+    def on_dates_of(self, rows: DataFrame, batches: Iterable[str] | None = None) -> DataFrame:
+        """At least the versions, of the named batches or of all, that share a date with one of ``rows``."""
         days = rows.selectExpr(bucket_of(self.time, DAY)).distinct().take(MAX_LISTED_DATES + 1)
-        return self._read([day for (day,) in days], [batch])
+        return self._read([day for (day,) in days], batches)
 
     def current(self, versions: DataFrame | None = None, also: Iterable[str] = ()) -> DataFrame:
         """The winning row of every key, among ``versions`` or in the whole store; ``also`` adds aggregates."""
@@ -85,10 +89,11 @@ class Store:
     def _types(self) -> dict[str, str]:
         return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
 
-    def _read(self, days: Sequence[int] | None = None, batches: Iterable[str] = ("*",)) -> DataFrame:
+    def _read(self, days: Sequence[int] | None = None, batches: Iterable[str] | None = None) -> DataFrame:
         every_date = days is None or len(days) > MAX_LISTED_DATES
-        dates = ["*"] if every_date else [str(EPOCH.date() + timedelta(day)) for day in days]
-        folders = f"date={{{','.join(dates)}}}/batch={{{','.join(batches)}}}"
+        folders = "date=*" if every_date else f"date={_any_of(str(EPOCH.date() + timedelta(day)) for day in days)}"
+        if batches is not None:
+            folders += f"/batch={_any_of(batches)}"
         return read_if_present(self.spark, self.path, f"{self.schema}, date date, batch string", folders)
 
     def _laid_out(self, rows: DataFrame, batch: str | Column) -> DataFrame:

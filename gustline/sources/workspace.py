@@ -7,7 +7,6 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from gustline.functions.time import utc_date
@@ -43,17 +42,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str, folders: str = "[!_.]*") -> DataFrame:
-    """What the glob ``folders`` matches of the Parquet table at ``path``; no rows if that is nothing.
+def _matches(spark: SparkSession, glob: str) -> list[str]:
+    """The existing paths that match. Spark's reader would treat none as an error, and log a stack trace for a glob."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(glob)
+    found = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
+    return [status.getPath().toString() for status in found or []]
 
-    Naming the folders saves listing the rest of a large table.
+
+def read_if_present(spark: SparkSession, path: str, schema: str, folders: str = "") -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written there.
+
+    A glob in ``folders`` picks some of its partitions, which saves listing the rest of a large table.
     """
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{folders}")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return empty_frame(spark, schema)
-        raise
+    if paths := _matches(spark, f"{path}/{folders}"):
+        return spark.read.schema(schema).option("basePath", path).parquet(*paths)
+    return empty_frame(spark, schema)
 
 
 class Workspace:

@@ -39,12 +39,13 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # A zone with an odd offset and daylight saving, to show that no result depends on it.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 

@@ -39,14 +39,16 @@ def test_options_reach_the_job_as_its_settings(spark, monkeypatch):
     assert seen == {"out_dir": "out", "strict": True, "settings": Training(rate=0.5, patience=None)}
 
 
-def test_working_files_go_to_the_folder_that_the_cluster_names(spark):
-    folder = spark.conf.get("spark.checkpoint.dir")
-    assert Workspace(spark).folder.startswith(folder)
+def test_working_files_go_to_the_shared_folder(spark):
+    folder = shared_folder(spark).removeprefix("file:")
+    assert folder in Workspace(spark).folder
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
