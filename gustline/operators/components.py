@@ -1,6 +1,6 @@
-"""Connected components of the turbine graph.
+"""Connected components of a graph that is given as a table of links.
 
-Tasks first merge the turbines that the links in their own partition connect, which settles most farms at
+Tasks first merge the nodes that the links in their own partition connect, which settles most components at
 once. What spans partitions is finished by alternating large-star and small-star steps (Kiveris et al.,
 "Connected Components in MapReduce and Beyond", 2014), whose number grows only slowly with a chain's length.
 """
@@ -22,7 +22,7 @@ LINKS_PER_MERGE = 1_000_000
 
 
 def _merge(links: pa.Table) -> pa.RecordBatch:
-    """Point every turbine of ``links`` at the least turbine that these links connect it to."""
+    """Point every node of ``links`` at the least node that these links connect it to."""
     names = pc.unique(pa.chunked_array(links["node"].chunks + links["root"].chunks)).sort()
     a, b = (pc.index_in(links[end], names).to_numpy() for end in ("node", "root"))
     root = np.arange(len(names))
@@ -47,7 +47,8 @@ def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Connect each node's greater neighbours to the least node of its neighbourhood."""
     both_ways = pointers.unionByName(pointers.selectExpr("root AS node", "node AS root"))
-    least = aggregate(both_ways, ["node"], "least(node, min(root)) AS least_node")
+    # Joined as a table of its own, so that Spark can share the links of a hub between tasks.
+    least = materialize(aggregate(both_ways, ["node"], "least(node, min(root)) AS least_node"))
     return both_ways.where("root > node").join(least, "node").selectExpr("root AS node", "least_node AS root")
 
 
@@ -64,11 +65,21 @@ def _settled(pointers: DataFrame) -> bool:
     return aggregate(roles, ["id"], "bool_or(points) AND count(*) > 1 AS open").where("open").isEmpty()
 
 
+def least_connected(links: DataFrame) -> DataFrame:
+    """For ``links`` between ``src`` and ``dst``: each ``node`` with the ``root``, the least node, of its component.
+
+    Roots have no row of their own. Nodes may be numbers, text or bytes.
+    """
+    pointers = links.selectExpr("src AS node", "dst AS root")
+    while True:
+        pointers = materialize(pointers.mapInArrow(_merge_partition, pointers.schema).distinct())
+        if _settled(pointers):
+            return pointers
+        pointers = materialize(_small_star(_large_star(pointers)))
+
+
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` with ``component``: the least ``turb_id`` that a chain of the symmetric ``links`` leads to."""
-    downhill = links.where("src > dst").selectExpr("src AS node", "dst AS root")
-    pointers = materialize(downhill.mapInArrow(_merge_partition, "node string, root string").distinct())
-    while not _settled(pointers):
-        pointers = materialize(_small_star(_large_star(pointers)))
+    pointers = least_connected(links.where("src > dst"))
     roots = nodes.join(pointers.withColumnRenamed("node", "turb_id"), "turb_id", "left")
     return roots.selectExpr(*nodes.columns, "coalesce(root, turb_id) AS component")
