@@ -33,7 +33,7 @@ class Architecture:
 
     context: int = 16
     stride: int = 12
-    width: int = 16
+    width: int = 8
     classes: int = 32
     embeddings: int = 4_096
 

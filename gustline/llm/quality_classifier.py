@@ -1,7 +1,7 @@
 """A quality classifier by nearest-neighbour voting in a latent semantic space (Deerwester et al., 1990).
 
-A text is a tf-idf vector of hashed terms: its words, their shapes, whether they lie in a repeated phrase, and
-its length. A truncated SVD of a bounded sample of labelled texts gives the latent space. That sample is
+A text is a tf-idf vector of terms. Each word gives five: its hash, how it begins, how it ends, its length and
+whether it repeats. A truncated SVD of a bounded sample of labelled texts gives the latent space. That sample is
 broadcast, every document is compared with all of it by blocked matrix products, and its nearest neighbours vote
 with their cosine similarity as weight. The documents are never shuffled.
 """
@@ -18,25 +18,27 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.arrays import as_binaries, from_binaries, scramble
+from gustline.llm.arrays import as_binaries, changes, from_binaries
 from gustline.llm.frames import boxed, map_batches, unboxed
 from gustline.llm.text_statistics import in_repeated_window
 from gustline.llm.words import Words
 from gustline.runtime import aggregate
 
-#: The number of terms for words, for word shapes, for fresh and repeated phrases, and for text lengths.
-WORD_TERMS, SHAPE_TERMS, PHRASE_TERMS, LENGTH_TERMS = 256, 480, 2, 30
-TERMS = WORD_TERMS + SHAPE_TERMS + PHRASE_TERMS + LENGTH_TERMS
+#: The number of terms for a word's hash, its first and its last character, its length, and its ways of repeating.
+FAMILY_SIZES = (256, 128, 128, 8, 4)
+TERMS = sum(FAMILY_SIZES)
+
+#: A word repeats if it equals the one before it, or lies in a phrase of this many words that its text has twice.
 PHRASE_WORDS = 4
 
 #: Similarities that a task holds at a time.
 BLOCK_PRODUCTS = 1 << 20
 
-# In a shape, lower case and all beyond ASCII is "a", upper case is "A", digits are "0", and the rest is itself.
-_SHAPES = np.arange(256, dtype=np.uint64)
-_SHAPES[[*string.ascii_lowercase.encode(), *range(0x80, 0x100)]] = ord("a")
-_SHAPES[list(string.ascii_uppercase.encode())] = ord("A")
-_SHAPES[list(string.digits.encode())] = ord("0")
+# As a term, lower case and all beyond ASCII is "a", upper case is "A", digits are "0", and the rest is itself.
+_KINDS = np.arange(256)
+_KINDS[[*string.ascii_lowercase.encode(), *range(0x80, 0x100)]] = ord("a")
+_KINDS[list(string.ascii_uppercase.encode())] = ord("A")
+_KINDS[list(string.digits.encode())] = ord("0")
 
 
 class QualityModel(NamedTuple):
@@ -51,26 +53,19 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
 
 
-def _octave(counts: np.ndarray) -> np.ndarray:
-    return np.frexp(counts)[1]
-
-
 def term_weights(texts: pa.Array) -> np.ndarray:
     """Per text and term, the root of the share of the text's words that have the term. All 0 without words."""
     words = Words(texts)
-    lengths = words.stops - words.starts
-    shapes = _octave(lengths).astype(np.uint64)
-    for place in (words.starts, words.starts + lengths // 2, words.stops - 1):
-        shapes = shapes << 8 | _SHAPES.take(words.data.take(place))
     families = (
-        (WORD_TERMS, (words.hashes % WORD_TERMS).view(np.int64)),
-        (SHAPE_TERMS, (scramble(shapes) % SHAPE_TERMS).view(np.int64)),
-        (PHRASE_TERMS, in_repeated_window(words, PHRASE_WORDS)),
-        (LENGTH_TERMS, np.minimum(_octave(words.counts), LENGTH_TERMS - 1)[words.text_of]),
+        words.hashes.astype(np.uint8),
+        _KINDS.take(words.data.take(words.starts)),
+        _KINDS.take(words.data.take(words.stops - 1)),
+        np.frexp(np.minimum(words.stops - words.starts, 64))[1],
+        2 * in_repeated_window(words, PHRASE_WORDS) + ~(changes(words.hashes) | changes(words.text_of)),
     )
     counts = [
         np.bincount(words.text_of * size + terms, minlength=len(texts) * size).reshape(-1, size)
-        for size, terms in families
+        for size, terms in zip(FAMILY_SIZES, families)
     ]
     return np.sqrt(np.hstack(counts) / np.maximum(words.counts, 1)[:, None]).astype(np.float32)
 
@@ -81,7 +76,7 @@ def _packed_terms(batch: pa.RecordBatch) -> dict:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, sample_size: int = 12_000, dimensions: int = 64
+    docs: DataFrame, labels: DataFrame, sample_size: int = 12_000, dimensions: int = 48
 ) -> QualityModel:
     """Learn from at most ``sample_size`` of the ``docs`` whose ``doc_id`` has a ``quality`` in ``labels``.
 
@@ -121,7 +116,7 @@ def _vote(model: Broadcast, neighbours: int, batch: pa.RecordBatch) -> dict:
     return {"score": scores}
 
 
-def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 9) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 7) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1: the mean label of their ``neighbours``, weighted by similarity.
 
     Examples that tie with the last neighbour vote too. A null text or one without words scores 0. A text that

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 from functools import cached_property
-from itertools import batched
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,9 +19,9 @@ from gustline.llm.arrays import as_binaries, bounds_of, from_binaries
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-#: A task remembers the ids of this many chunks, each of at most so many bytes.
-REMEMBERED_CHUNKS, REMEMBERED_BYTES = 600_000, 40
-_CHUNKS_PER_CALL = 256
+#: A task remembers the ids of the first chunks that it meets, up to this many bytes of them.
+REMEMBERED_BYTES = 6 << 20
+_CHUNKS_PER_TEXT = 256
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -55,7 +55,7 @@ class Subwords:
         self.byte_lengths = np.array([len(t.encode() if t in self.special_ids else t) for t in tokens], np.int16)
         self.opens_word = np.array([token.startswith("Ġ") for token in tokens])
         self.dtype = np.dtype("<u2" if len(tokens) <= 1 << 16 else "<u4")
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_chunks = self._known_ids = pa.array([], pa.large_binary())
 
     @property
     def size(self) -> int:
@@ -68,26 +68,24 @@ class Subwords:
         tokenizer.encode_special_tokens = not self.match_special
         return tokenizer
 
-    def _tokenize(self, chunks: list[bytes]) -> list[bytes]:
-        """The packed ids of each chunk."""
-        calls = [[chunk.decode() for chunk in some] for some in batched(chunks, _CHUNKS_PER_CALL)]
-        encodings = self._tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
-        ids = np.concatenate([np.array(encoding.ids, self.dtype) for encoding in encodings])
-        bounds = np.searchsorted(bounds_of(self.byte_lengths[ids]), bounds_of([len(chunk) for chunk in chunks]))
-        return as_binaries(ids, bounds).to_numpy(zero_copy_only=False).tolist()
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each chunk. Neighbours go to the library as one text wherever it cannot join them."""
+        data, bounds = from_binaries(chunks)
+        apart = ~np.isin(bounds, _safe_cuts(data))
+        apart[::_CHUNKS_PER_TEXT] = True
+        texts = as_binaries(data, bounds[apart]).cast(pa.large_string()).to_pylist()
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.dtype)
+        return as_binaries(ids, np.searchsorted(bounds_of(self.byte_lengths[ids]), bounds))
 
     def encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-empty binary ``chunks``, each tokenized on its own, and the bounds between the chunks."""
-        coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._remembered.get, distinct))
-        if unknown := [place for place, ids in enumerate(packed) if ids is None]:
-            has_room = len(self._remembered) + len(unknown) <= REMEMBERED_CHUNKS
-            for place, ids in zip(unknown, self._tokenize([distinct[place] for place in unknown])):
-                packed[place] = ids
-                if has_room and len(distinct[place]) <= REMEMBERED_BYTES:
-                    self._remembered[distinct[place]] = ids
-        return from_binaries(pa.array(packed, pa.large_binary()).take(coded.indices), self.dtype)
+        known = len(self._known_chunks)
+        coded = pa.concat_arrays([self._known_chunks, chunks]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._tokenize(coded.dictionary[known:])])
+        kept = np.searchsorted(from_binaries(coded.dictionary)[1][1:], REMEMBERED_BYTES)
+        self._known_chunks, self._known_ids = coded.dictionary[:kept], ids[:kept]
+        return from_binaries(ids.take(coded.indices[known:]), self.dtype)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` and the bounds between the texts. A null text has none."""
