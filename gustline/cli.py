@@ -11,7 +11,7 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,17 +24,19 @@ from gustline.plans import (
     graph,
     history,
     ingest,
+    operation,
     raw_store,
     series,
     training,
 )
 from gustline.streaming import cycles, forecasts, model_updates, readings
 
-_BATCH = (ingest, raw_store, series, graph, history, checkpoints, forecasting, answers, accuracy, backtest, training)
+_SERVING = (ingest, raw_store, series, graph, forecasting, answers, accuracy, operation)
+_MODELLING = (history, checkpoints, backtest, training)
 _STREAMING = (readings, forecasts, cycles, model_updates)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in (*_BATCH, *_STREAMING) for name in module.__all__
+    name: getattr(module, name) for module in (*_SERVING, *_MODELLING, *_STREAMING) for name in module.__all__
 }
 
 
@@ -64,22 +66,22 @@ def _arguments(defaults: dict[str, object], given: dict[str, object]) -> dict[st
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("gustline", description="Wind-farm telemetry and power forecasting on Spark.")
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("gustline", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
-        for option, default in _options(_defaults(job)):
+        for option, default in dict(_options(_defaults(job))).items():
             kind = {"action": argparse.BooleanOptionalAction} if isinstance(default, bool) else {"type": _value}
             command.add_argument(f"--{option.replace('_', '-')}", default=default, help="default: %(default)s", **kind)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    job = JOBS[args.job]
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    args = build_parser(jobs).parse_args(argv)
+    job = jobs[args.job]
     settings = _arguments(_defaults(job), vars(args))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gustline").setLevel(logging.INFO)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 HOUR = 3_600
@@ -19,10 +19,10 @@ HELD_OUT_FILE = 2
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 # The key and working columns that the jobs put beside the measures.
 _RESERVED_NAMES = frozenset(
-    """age batch block bucket cuts date day_no farm_id field_name file_no first_pos first_sample high i issued_at
-    known_from known_until last_seq line_id low measurement message_id midnights model_id origin own pos positions
-    received_at run run_length samples seq sigma skipped slot slots step stop stop_pos taken tile timestamp ts turb_id
-    turbines val x y""".split()
+    """age batch block bucket cuts date day_no farm_id field_name file_no first_pos first_sample high hour i issued_at
+    known_from known_until last_seq line_id low measurement message_id midnights model_id origin other_tile pos
+    positions received_at run run_length samples seq sigma skipped slot slots step stop stop_pos taken tile timestamp
+    ts turb_id turbines val x y""".split()
 )
 
 
@@ -31,13 +31,15 @@ class RecordType:
     """What one kind of device reports.
 
     The order of ``measures`` is the order of the model's features. ``targets`` are the measures that
-    are forecast, and ``slot_seconds`` is the spacing of the regular series.
+    are forecast, and ``slot_seconds`` is the spacing of the regular series. Measures are column names and
+    must be plain; ``titles`` are what they are called outside, if that differs.
     """
 
     measurement: str
     measures: tuple[str, ...]
     targets: tuple[str, ...] = ()
     slot_seconds: int = 600
+    titles: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         for name in (self.measurement, *self.measures):
@@ -52,17 +54,32 @@ class RecordType:
             raise ValueError(f"targets must be measures: {sorted(unknown)}")
         if self.slot_seconds < 1:
             raise ValueError("a slot must last at least one second")
+        if self.titles and not len(set(self.titles)) == len(self.titles) == len(self.measures):
+            raise ValueError("every measure needs a title of its own, or none")
+
+    @classmethod
+    def titled(cls, measurement: str, titles: Sequence[str], targets: Sequence[str]) -> RecordType:
+        """A record type for measures with any names at all, which become its titles."""
+        if unknown := set(targets) - set(titles):
+            raise ValueError(f"targets must be measures: {sorted(unknown)}")
+        measures = tuple(f"measure_{number}" for number in range(len(titles)))
+        return cls(measurement, measures, tuple(measures[titles.index(t)] for t in targets), titles=tuple(titles))
+
+    @property
+    def title_of(self) -> dict[str, str]:
+        return dict(zip(self.measures, self.titles or self.measures))
 
     def every(self, slot_seconds: int) -> RecordType:
         """The same record type on another slot length."""
         return replace(self, slot_seconds=slot_seconds)
 
     def without(self, discarded: Iterable[str]) -> RecordType:
-        """The same record type with some features left out. Targets cannot be discarded."""
+        """The same record type without the features of these titles. Targets cannot be discarded."""
         discarded = set(discarded)
-        if unknown := discarded - set(self.measures):
+        if unknown := discarded - set(self.title_of.values()):
             raise ValueError(f"cannot discard unknown measures: {sorted(unknown)}")
-        return replace(self, measures=tuple(name for name in self.measures if name not in discarded))
+        measures = tuple(name for name, title in self.title_of.items() if title not in discarded)
+        return replace(self, measures=measures, titles=tuple(title for title in self.titles if title not in discarded))
 
 
 #: Wind speed, wind angle to the nacelle, outside and nacelle temperature, yaw, the pitch of the three
@@ -124,22 +141,37 @@ WINDOWS = Windows()
 
 @dataclass(frozen=True)
 class Training:
-    """Sizes of a new network and the schedule that trains it. ``patience=None`` never stops early."""
+    """Sizes of a new network and the schedule that trains it.
+
+    A farm's own network takes batches of ``batch_size`` samples. One that farms share takes ``steps_per_epoch``
+    batches, each with an equal part of every farm. Training stops after ``patience`` epochs that did not lower the
+    validation loss by more than the share ``min_gain``; ``None`` never stops early. A run that learns nothing
+    starts afresh, up to ``restarts`` times. ``output_rates`` replace ``rate`` for the last layer's weights and bias,
+    which have to grow to the size of the unscaled labels. ``precision`` is the NumPy type of the matrix products.
+    """
 
     hidden_dim: int = 16
     hidden_win: int = 78
     threshold: float = EDGE_THRESHOLD
     epochs: int = 50
     patience: int | None = 5
+    min_gain: float = 0.0
     batch_size: int = 32
+    steps_per_epoch: int = 4
     rate: float = 0.001
+    output_rates: tuple[float, float] | None = None
     validation_pct: int = 20
+    restarts: int = 3
+    precision: str = "float64"
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.hidden_dim, self.hidden_win, self.epochs, self.batch_size) < 1 or self.rate <= 0:
-            raise ValueError("sizes, epochs, batch size and rate must be positive")
+        counts = (self.hidden_dim, self.hidden_win, self.epochs, self.batch_size, self.steps_per_epoch)
+        if min(counts) < 1 or self.rate <= 0:
+            raise ValueError("sizes, epochs, batches and rate must be positive")
         if self.patience is not None and self.patience < 1:
             raise ValueError("patience must be positive, or None to run every epoch")
-        if not 0 < self.validation_pct < 100:
-            raise ValueError("the validation share must lie between 0 and 100 percent")
+        if not 0 <= self.validation_pct < 100:
+            raise ValueError("the validation share must be at least 0 and below 100 percent")
+        if self.precision not in ("float32", "float64"):
+            raise ValueError("the precision must be float32 or float64")

@@ -9,13 +9,14 @@ For turbine v with the input window X[v] (slots by measures, unscaled):
     forecast[v] = C[v] w4' + b4                       one column per target
 
 A turbine's own readings thus never enter its own forecast. The graph step is linear, so w3 is applied
-before it, which makes the messages between turbines several times smaller.
+before it, which makes the messages between turbines several times smaller. For the same reason the senders
+can be taken in parts: what the other parts add to w3 M is the *inflow*.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -89,8 +90,8 @@ class Network(NamedTuple):
         embedded = (series.reshape(-1, measures) @ self.w1.T).reshape(positions, senders * len(self.b1))
         return _relu(embedded, np.tile(self.b1, senders))
 
-    def _passes(self, a: np.ndarray, starts: np.ndarray, mixing: np.ndarray) -> Iterator[tuple]:
-        """For one chunk of samples after another: its slice of ``starts``, B, C and the forecasts."""
+    def _send(self, a: np.ndarray, starts: np.ndarray, mixing: np.ndarray) -> Iterator[tuple]:
+        """For one chunk of samples after another: its slice of ``starts``, B, and these senders' part of w3 M."""
         (hidden_win, inputs), steps, hidden_dim = self.w2.shape, len(self.b3), len(self.b1)
         per_chunk = max(1, _CHUNK_NUMBERS // (hidden_win * hidden_dim * max(mixing.shape)))
         buffer = np.empty((min(per_chunk, len(starts)), hidden_win, a.shape[1]), a.dtype)
@@ -100,35 +101,38 @@ class Network(NamedTuple):
             for row, start in zip(b, starts[chunk]):
                 np.matmul(self.w2, a[start : start + inputs], out=row)
             messages = self.w3 @ _relu(b, self.b2[:, None])
-            c = _relu(mixing @ messages.reshape(len(b), steps, mixing.shape[1], hidden_dim), self.b3[:, None, None])
-            forecasts = (c.reshape(-1, hidden_dim) @ self.w4.T + self.b4).reshape(*c.shape[:3], -1)
-            yield chunk, b, c, forecasts
+            yield chunk, b, mixing @ messages.reshape(len(b), steps, mixing.shape[1], hidden_dim)
 
-    def forecast(self, series: np.ndarray, starts: np.ndarray, mixing: np.ndarray) -> np.ndarray:
+    def _read_out(self, chunk: slice, received: np.ndarray, inflow: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """C and the forecasts of one chunk."""
+        c = _relu(received if inflow is None else received + inflow[chunk], self.b3[:, None, None])
+        return c, (c.reshape(-1, len(self.b1)) @ self.w4.T + self.b4).reshape(*c.shape[:3], -1)
+
+    def inflow(self, series: np.ndarray, starts: np.ndarray, mixing: np.ndarray) -> np.ndarray:
+        """What these senders add, as (samples, steps, receivers, hidden_dim)."""
+        series, starts = self._needed(series, starts)
+        return np.concatenate([received for *_, received in self._send(self._embed(series), starts, mixing)])
+
+    def forecast(
+        self, series: np.ndarray, starts: np.ndarray, mixing: np.ndarray, inflow: np.ndarray | None = None
+    ) -> np.ndarray:
         """Forecasts of shape (samples, steps, receivers, targets)."""
         series, starts = self._needed(series, starts)
-        return np.concatenate([forecasts for *_, forecasts in self._passes(self._embed(series), starts, mixing)])
+        chunks = self._send(self._embed(series), starts, mixing)
+        return np.concatenate([self._read_out(chunk, received, inflow)[1] for chunk, _, received in chunks])
 
-    def error_gradient(
-        self, series: np.ndarray, starts: np.ndarray, mixing: np.ndarray, labels: np.ndarray
-    ) -> tuple[float, np.ndarray]:
-        """The sum of squared errors against ``labels``, and its flattened gradient. relu has slope 0 at 0."""
+    def sender_gradient(
+        self, series: np.ndarray, starts: np.ndarray, mixing: np.ndarray, slope: Callable[..., np.ndarray]
+    ) -> np.ndarray:
+        """The flattened gradient through these senders, if ``slope(chunk, received)`` is that of what they send."""
         inputs, steps, hidden_dim = self.w2.shape[1], len(self.b3), len(self.b1)
         series, starts = self._needed(series, starts)
         a = self._embed(series)
         d_a = np.zeros_like(a)
         flat = np.zeros(sum(tensor.size for tensor in self), a.dtype)
-        w1, b1, w2, b2, w3, b3, w4, b4 = self.viewing(flat)
-        squared_error = 0.0
-        for chunk, b, c, forecasts in self._passes(a, starts, mixing):
-            errors = (forecasts - labels[chunk]).reshape(-1, len(self.b4))
-            squared_error += float(np.square(errors, dtype=np.float64).sum())
-            w4 += errors.T @ c.reshape(-1, hidden_dim)
-            b4 += errors.sum(axis=0)
-            d_c = np.dot(errors, self.w4).reshape(c.shape)
-            d_c *= c > 0
-            b3 += d_c.reshape(len(c), steps, -1).sum(axis=(0, 2))
-            d_messages = (mixing.T @ d_c).reshape(len(b), steps, a.shape[1])
+        w1, b1, w2, b2, w3, *_ = self.viewing(flat)
+        for chunk, b, received in self._send(a, starts, mixing):
+            d_messages = (mixing.T @ slope(chunk, received)).reshape(len(b), steps, a.shape[1])
             w3 += (d_messages @ b.transpose(0, 2, 1)).sum(axis=0)
             d_b = self.w3.T @ d_messages
             d_b *= b > 0
@@ -139,7 +143,39 @@ class Network(NamedTuple):
         d_a *= a > 0
         w1 += d_a.reshape(-1, hidden_dim).T @ series.reshape(-1, series.shape[2])
         b1 += d_a.sum(axis=0).reshape(-1, hidden_dim).sum(axis=0)
-        return squared_error, 2 * flat
+        return flat
+
+    def error_gradient(
+        self,
+        series: np.ndarray,
+        starts: np.ndarray,
+        mixing: np.ndarray,
+        labels: np.ndarray,
+        inflow: np.ndarray | None = None,
+    ) -> tuple[float, np.ndarray]:
+        """The sum of squared errors against ``labels``, and its flattened gradient. relu has slope 0 at 0.
+
+        An ``inflow`` counts as constant, and is overwritten with the slope that its senders need.
+        """
+        flat = np.zeros(sum(tensor.size for tensor in self))
+        last_layers, squared_errors = self.viewing(flat), []
+
+        def slope(chunk: slice, received: np.ndarray) -> np.ndarray:
+            c, forecasts = self._read_out(chunk, received, inflow)
+            errors = (forecasts - labels[chunk]).reshape(-1, len(self.b4))
+            squared_errors.append(np.square(errors).sum())
+            d_forecasts = (2 * errors).astype(c.dtype)
+            d_c = np.dot(d_forecasts, self.w4).reshape(c.shape)
+            d_c *= c > 0
+            last_layers.w4[:] += d_forecasts.T @ c.reshape(-1, len(self.b1))
+            last_layers.b4[:] += d_forecasts.sum(axis=0)
+            last_layers.b3[:] += d_c.reshape(len(c), len(self.b3), -1).sum(axis=(0, 2))
+            if inflow is not None:
+                inflow[chunk] = d_c
+            return d_c
+
+        through_senders = self.sender_gradient(series, starts, mixing, slope)
+        return float(sum(squared_errors)), flat + through_senders
 
 
 @dataclass
@@ -159,7 +195,7 @@ class Adam:
     def weights(self) -> np.ndarray:
         return self.state[0]
 
-    def step(self, gradient: np.ndarray, rate: float) -> None:
+    def step(self, gradient: np.ndarray, rate: float | np.ndarray) -> None:
         """Update the state in place."""
         weights, mean, square = self.state
         self.steps += 1

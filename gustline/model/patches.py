@@ -1,9 +1,10 @@
 """How the network's work is shared out.
 
-A *patch* is one tile of a farm over one stretch of time: the series of the tile's own turbines and of the
-neighbours that send them messages. The network looks one step along the graph, so a patch holds all that
-its turbines' forecasts and gradients depend on, and patches never talk to each other. A long history is
-split by time, a large farm by tile, and the copies of overlapping windows exist only as NumPy views.
+A *patch* is one tile of a farm over one stretch of time. The network looks one step along the graph, so the
+tile's forecasts and gradients depend only on its own turbines and on the neighbours that send them messages, and
+patches never talk to each other. A patch reaches its task as a run of rows, one *part* for each tile that it
+hears from. The task keeps the own part, and adds up the messages of the others one by one. So neither a row nor
+a task's memory grows with the farm or with its history, and overlapping windows exist only as NumPy views.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -23,19 +25,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.config import WINDOWS, RecordType, Windows
+from gustline.model.network import Network
 from gustline.operators.datasets import Datasets
-from gustline.operators.graph import FarmGraph
+from gustline.operators.graph import TILE_SIZE, FarmGraph
 from gustline.operators.samples import sample_runs
+from gustline.operators.sites import turbine_groups
 from gustline.operators.strips import pack_strips
 from gustline.runtime import aggregate, arrow_schema
+from gustline.sources.workspace import materialize
 
 #: Bounds on a patch's turbines times samples. Small patches share out better; large ones overlap less.
-MIN_PATCH_WORK, MAX_PATCH_WORK = 2_048, 65_536
+MIN_PATCH_WORK, MAX_PATCH_WORK = 2_048, 16_384
 MIN_PATCH_SAMPLES, MAX_PATCH_SAMPLES = 24, 1_024
-PATCHES_PER_TASK = 6
+PATCHES_PER_TASK = 4
 
 #: Patches differ in cost, so each core gets several tasks to even the load.
-TASKS_PER_CORE = 4
+TASKS_PER_CORE = 2
 
 #: The lines (positions of one turbine) that make a task worth starting, and the most that it is given on average.
 MIN_TASK_LINES, MAX_TASK_LINES = 4_096, 500_000
@@ -47,52 +52,74 @@ MAX_FETCHED_PARTIALS = 32
 SAMPLE_PERIOD = ("file_no", "positions", "first_sample", "samples")
 
 
-class Examples(NamedTuple):
-    """A patch as the network takes it. ``labels`` is (samples, steps, receivers, targets)."""
+class Request(NamedTuple):
+    """A network and edge threshold to apply to the samples that begin at the positions ``starts`` of a patch."""
 
-    series: np.ndarray
-    mixing: np.ndarray
-    labels: np.ndarray
+    network: Network
+    threshold: float
+    starts: np.ndarray
 
 
-class Patch:
-    """One patch inside a task. ``patch[name]`` reads a column of its row."""
-
-    def __init__(self, row: pa.RecordBatch, record: RecordType, windows: Windows):
-        self.row, self.record, self.windows = row, record, windows
-        self.pieces = row["pieces"].flatten()
-        # Turbines are put in the order of their ids, so that sums do not depend on the shuffle.
-        ids = self.pieces.field("turb_id")
-        names = pc.unique(ids).sort()
-        self.turbine_of_piece = pc.index_in(ids, names).to_numpy()
-        self._first_pieces = np.unique(self.turbine_of_piece, return_index=True)[1]
-        self.member_count = len(names)
-        self.own = np.flatnonzero(self._per_turbine("own"))
-        self.turbine_ids = names.take(self.own)
+class Part:
+    """The ``pieces`` of some turbines' series. Turbines are in the order of their ids, whatever the shuffle did."""
 
-    def __getitem__(self, name: str):
-        return self.row[name][0].as_py()
+    def __init__(self, pieces: pa.StructArray, measures: Sequence[str]):
+        self.pieces, self.measures = pieces, measures
+        self.turbine_ids = pc.unique(pieces.field("turb_id")).sort()
+        self.turbine_of_piece = pc.index_in(pieces.field("turb_id"), self.turbine_ids).to_numpy()
+        first_pieces = np.unique(self.turbine_of_piece, return_index=True)[1]
+        self.x, self.y = (pieces.field(axis).to_numpy()[first_pieces] for axis in "xy")
+        self.wired: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
 
-    def _per_turbine(self, name: str) -> np.ndarray:
-        return self.pieces.field(name).to_numpy(zero_copy_only=False)[self._first_pieces]
+    def __len__(self) -> int:
+        return len(self.turbine_ids)
 
     @cached_property
     def series(self) -> np.ndarray:
-        """The measures of all members as (positions, members, measures)."""
-        lengths = self.pieces.field(self.record.measures[0]).value_lengths().to_numpy()
+        """The measures as (positions, turbines, measures)."""
+        lengths = self.pieces.field(self.measures[0]).value_lengths().to_numpy()
         shifts = self.pieces.field("first_pos").to_numpy() - (np.cumsum(lengths) - lengths)
         pos = np.repeat(shifts, lengths) + np.arange(lengths.sum())
-        if len(pos) != (pos.max() + 1) * self.member_count:
-            raise ValueError(f"the turbines of farm {self['farm_id']} have series of different lengths")
-        series = np.zeros((pos.max() + 1, self.member_count, len(self.record.measures)))
-        columns = [self.pieces.field(name).flatten().to_numpy() for name in self.record.measures]
-        series[pos, np.repeat(self.turbine_of_piece, lengths)] = np.column_stack(columns)
-        return series
+        if len(pos) != (pos.max() + 1) * len(self):
+            raise ValueError(f"turbine {self.turbine_ids[0]} and its neighbours have series of different lengths")
+        lines = pos * len(self) + np.repeat(self.turbine_of_piece, lengths)
+        series = np.zeros((len(lines), len(self.measures)))
+        for column, name in zip(series.T, self.measures):
+            column[lines] = self.pieces.field(name).flatten().to_numpy()
+        return series.reshape(-1, len(self), len(self.measures))
+
+
+class Patch:
+    """One patch inside a task. ``patch[name]`` reads a column of its rows.
+
+    The other parts stream by, so a patch that has any answers only one call of ``forecasts`` or ``gradients``.
+    """
+
+    def __init__(self, rows: Iterator[pa.RecordBatch], record: RecordType, windows: Windows):
+        self.row, self.record, self.windows = next(rows), record, windows
+        self.own = Part(self.row["pieces"].flatten(), record.measures)
+        self._visits, self._has_neighbours = groupby(rows, lambda row: row["visit"][0].as_py()), False
+
+    def __getitem__(self, name: str):
+        return self.row[name][0].as_py()
+
+    def neighbours(self) -> Iterator[Part]:
+        """The parts of other tiles, on the next of the visits that ``Patches.map`` was asked for."""
+        visit, rows = next(self._visits, (None, ()))
+        if visit is None and self._has_neighbours:
+            raise RuntimeError("the other parts of this patch have already gone by")
+        self._has_neighbours = visit is not None
+        return (Part(row["pieces"].flatten(), self.record.measures) for row in rows)
+
+    def unite(self) -> None:
+        """Make the turbines of all parts the patch's own. The caller must have checked that they fit."""
+        pieces = pa.concat_arrays([part.pieces for part in (self.own, *self.neighbours())])
+        self.own, self._has_neighbours = Part(pieces, self.record.measures), False
 
     @cached_property
     def targets(self) -> np.ndarray:
         """The targets of the own turbines as (positions, receivers, targets)."""
-        return self.series[:, :, [self.record.measures.index(name) for name in self.record.targets]][:, self.own]
+        return self.own.series[:, :, [self.record.measures.index(name) for name in self.record.targets]]
 
     @property
     def labels(self) -> np.ndarray:
@@ -100,23 +127,53 @@ class Patch:
         later = self.targets[self.windows.inputs :]
         return np.moveaxis(sliding_window_view(later, self.windows.outputs, axis=0), -1, 1)
 
-    def wiring(self, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The members with a link into the tile, and their edge weights over N - 1 as (receivers, senders).
+    def wiring(self, part: Part, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """The turbines of ``part`` with a link into the tile, and their weights over N - 1 as (receivers, senders).
 
         Deriving the weights from coordinates saves shipping an edge list with every stretch of time.
         """
-        x, y = self._per_turbine("x"), self._per_turbine("y")
-        distances = np.hypot(x[self.own, None] - x, y[self.own, None] - y)
+        distances = np.hypot(self.own.x[:, None] - part.x, self.own.y[:, None] - part.y)
         weights = np.exp(-np.square(distances / self["sigma"])) if self["sigma"] > 0 else np.zeros_like(distances)
         weights[weights <= threshold] = 0
-        weights[np.arange(len(self.own)), self.own] = 0
-        senders = np.flatnonzero(weights.any(axis=0)) if weights.any() else self.own[:1]
+        if part is self.own:
+            np.fill_diagonal(weights, 0)
+        senders = np.flatnonzero(weights.any(axis=0)) if weights.any() else np.zeros(1, int)
         return senders, np.ascontiguousarray(weights[:, senders]) / (self["turbines"] - 1)
 
-    def examples(self, threshold: float, dtype: type = np.float64) -> Examples:
-        senders, mixing = self.wiring(threshold)
-        arrays = (self.series.take(senders, axis=1), mixing, self.labels)
-        return Examples(*(array.astype(dtype, copy=False) for array in arrays))
+    def _inputs(self, part: Part, request: Request) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The series, starts and mixing of ``part``, in the precision of the request's network."""
+        key = threshold, dtype = request.threshold, request.network.w1.dtype
+        if key not in part.wired:
+            senders, mixing = self.wiring(part, threshold)
+            series = part.series if len(senders) == len(part) else part.series.take(senders, axis=1)
+            part.wired[key] = series.astype(dtype, copy=False), mixing.astype(dtype, copy=False)
+        series, mixing = part.wired[key]
+        return series, request.starts, mixing
+
+    def _inflows(self, requests: Sequence[Request]) -> list[np.ndarray | None]:
+        inflows = [None] * len(requests)
+        for part in self.neighbours():
+            for index, request in enumerate(requests):
+                sent = request.network.inflow(*self._inputs(part, request))
+                inflows[index] = sent if inflows[index] is None else inflows[index] + sent
+        return inflows
+
+    def forecasts(self, requests: Sequence[Request]) -> Iterator[np.ndarray]:
+        """For each request, the own turbines' forecasts as (samples, steps, receivers, targets)."""
+        for request, inflow in zip(requests, self._inflows(requests)):
+            yield request.network.forecast(*self._inputs(self.own, request), inflow)
+
+    def gradients(self, requests: Sequence[Request]) -> list[tuple[float, np.ndarray]]:
+        """For each request, the own turbines' squared error and its flattened gradient. It takes two visits."""
+        flows = self._inflows(requests)
+        results = [
+            request.network.error_gradient(*self._inputs(self.own, request), self.labels[request.starts], flow)
+            for request, flow in zip(requests, flows)
+        ]
+        for part in self.neighbours():
+            for request, slope, (_, gradient) in zip(requests, flows, results):
+                gradient += request.network.sender_gradient(*self._inputs(part, request), lambda at, _: slope[at])
+        return results
 
 
 def _column(value: object, length: int, kind: pa.DataType) -> pa.Array:
@@ -128,9 +185,11 @@ def _column(value: object, length: int, kind: pa.DataType) -> pa.Array:
 
 
 def _run(
-    work: Callable, record: RecordType, windows: Windows, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    work: Callable, open_patch: Callable, key: Sequence[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for columns in work(Patch(batch.slice(i, 1), record, windows) for batch in batches for i in range(len(batch))):
+    rows = (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
+    patches = groupby(rows, lambda row: [row[name][0].as_py() for name in key])
+    for columns in work(open_patch(parts) for _, parts in patches):
         length = max(len(value) for value in columns.values() if isinstance(value, list | np.ndarray | pa.Array))
         yield pa.record_batch([_column(columns[field.name], length, field.type) for field in schema], schema=schema)
 
@@ -143,9 +202,15 @@ def _task_totals(work: Callable, patches: Iterator[Patch]) -> Iterator[dict]:
         yield {"key": key, "vector": total[None]}
 
 
+def add_vectors(rows: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the sum of the equally long arrays ``vector``, with map-side combining."""
+    numbers = rows.selectExpr(key, "posexplode(vector) AS (pos, number)")
+    return pack_strips(aggregate(numbers, [key, "pos"], "sum(number) AS vector"), [key], ["vector"])
+
+
 @dataclass(frozen=True)
 class Patches:
-    """A DataFrame with one row per patch, which its ``key`` columns name, in ``tasks`` partitions."""
+    """A DataFrame with one row per part of a patch, partitioned into ``tasks`` by the patch's ``key`` columns."""
 
     rows: DataFrame
     key: tuple[str, ...]
@@ -156,30 +221,43 @@ class Patches:
     def where(self, condition: str) -> Patches:
         return replace(self, rows=self.rows.where(condition))
 
-    def with_columns_of(self, extras: DataFrame, key: str) -> Patches:
-        """The patches that match a row of ``extras``, with that row's other columns."""
-        return replace(self, rows=self.rows.join(extras.hint("merge"), key).repartition(self.tasks, *self.key))
+    def with_columns_of(self, extras: DataFrame, *keys: str) -> Patches:
+        """The patches that match a row of ``extras``, with that row's other columns.
+
+        Without ``keys`` they are matched by their whole key, and stay where they are.
+        """
+        if keys:
+            return replace(
+                self, rows=self.rows.join(extras.hint("merge"), list(keys)).repartition(self.tasks, *self.key)
+            )
+        beside = extras.repartition(self.tasks, *self.key).hint("shuffle_hash")
+        return replace(self, rows=self.rows.join(beside, list(self.key)))
 
     @contextmanager
     def cached(self) -> Iterator[Patches]:
-        """Keep the patches for several passes, in a fixed but mixed order. Lost blocks are rebuilt from lineage."""
-        rows = self.rows.sortWithinPartitions(F.xxhash64(*self.key)).persist()
+        """Keep the patches for several passes. Lost blocks are rebuilt from lineage."""
+        rows = self.rows.persist()
         try:
             yield replace(self, rows=rows)
         finally:
             rows.unpersist()
 
-    def map(self, work: Callable[[Iterator[Patch]], Iterable[dict]], schema: str) -> DataFrame:
-        """Give ``work`` the patches of each task. It yields columns of equal length, or constants, by name."""
-        return self.rows.mapInArrow(partial(_run, work, self.record, self.windows, arrow_schema(schema)), schema)
+    def map(self, work: Callable[[Iterator[Patch]], Iterable[dict]], schema: str, visits: int = 1) -> DataFrame:
+        """Give ``work`` the patches of each task. It yields columns of equal length, or constants, by name.
 
-    def sum(self, work: Callable[[Iterator[Patch]], Iterable[tuple[int, np.ndarray]]]) -> dict[int, np.ndarray]:
+        The parts of other tiles come by ``visits`` times.
+        """
+        each_visit = f"explode(if(tile = other_tile, array(0), sequence(1, {visits}))) AS visit"
+        parts = self.rows.selectExpr("*", each_visit).sortWithinPartitions(*self.key, "visit", "other_tile")
+        open_patch = partial(Patch, record=self.record, windows=self.windows)
+        return parts.mapInArrow(partial(_run, work, open_patch, self.key, arrow_schema(schema)), schema)
+
+    def sum(
+        self, work: Callable[[Iterator[Patch]], Iterable[tuple[int, np.ndarray]]], visits: int = 1
+    ) -> dict[int, np.ndarray]:
         """Add up, for each of a few keys, the model-sized vectors that ``work`` yields."""
-        partials = self.map(partial(_task_totals, work), "key bigint, vector array<double>")
-        if self.tasks > MAX_FETCHED_PARTIALS:
-            numbers = partials.selectExpr("key", "posexplode(vector) AS (pos, number)")
-            partials = pack_strips(aggregate(numbers, ["key", "pos"], "sum(number) AS vector"), ["key"], ["vector"])
-        table = partials.toArrow()
+        partials = self.map(partial(_task_totals, work), "key bigint, vector array<double>", visits)
+        table = (add_vectors(partials, "key") if self.tasks > MAX_FETCHED_PARTIALS else partials).toArrow()
         totals = defaultdict(float)
         for key, vector in zip(table["key"].to_pylist(), table["vector"]):
             totals[key] += vector.values.to_numpy()
@@ -202,38 +280,44 @@ def cut_patches(
     payload = [name for name in pieces.columns if name not in ("farm_id", *period)]
     key = ("farm_id", "tile", *period)
     placed = pieces.select(*period, *payload).join(members, "turb_id").repartition(tasks, *key)
-    gathered = f"collect_list(struct(x, y, own, {', '.join(payload)})) AS pieces"
-    return Patches(aggregate(placed, [*key, "turbines", "sigma"], gathered), key, tasks, record, windows)
+    gathered = f"collect_list(struct(x, y, {', '.join(payload)})) AS pieces"
+    return Patches(aggregate(placed, [*key, "other_tile", "turbines", "sigma"], gathered), key, tasks, record, windows)
 
 
 def sample_patches(
-    datasets: Datasets,
-    graph: FarmGraph,
-    windows: Windows = WINDOWS,
-    *,
-    run_length: int | None = None,
-    lines: int | None = None,
+    datasets: Datasets, graph: FarmGraph | None, windows: Windows = WINDOWS, *, run_length: int | None = None
 ) -> Patches:
     """Patches that between them hold every sample and turbine of the datasets exactly once.
 
-    Tasks and patches are sized for the given number of ``lines``, by default that of all the datasets.
+    Without a ``graph``, tiles are arbitrary groups of turbines and have no neighbours.
     """
-    lines = lines or sum(datasets.lines_by_file.values())
+    if graph:
+        members, tile_size = graph.members, graph.tile_size
+    else:
+        alone = ["group_no AS tile", "group_no AS other_tile", "0D AS sigma", "inline(sites)"]
+        members, tile_size = turbine_groups(datasets.sited, TILE_SIZE).selectExpr(
+            "farm_id", "turbines", *alone
+        ), TILE_SIZE
+    lines = sum(datasets.lines_by_file.values())
     patches = _task_count(datasets.strips.sparkSession, lines) * PATCHES_PER_TASK
-    even_work = f"{min(max(lines // patches, MIN_PATCH_WORK), MAX_PATCH_WORK)} div least(turbines, {graph.tile_size})"
+    even_work = f"{min(max(lines // patches, MIN_PATCH_WORK), MAX_PATCH_WORK)} div least(turbines, {tile_size})"
     length = run_length or f"least(greatest({even_work}, {MIN_PATCH_SAMPLES}), {MAX_PATCH_SAMPLES})"
     runs = sample_runs(datasets, windows.span, length)
-    return cut_patches(runs, graph.members, SAMPLE_PERIOD, datasets.record, windows, lines)
+    return cut_patches(runs, members, SAMPLE_PERIOD, datasets.record, windows, lines)
 
 
 def whole_farm_patches(datasets: Datasets, graph: FarmGraph, windows: Windows, count: int) -> Patches:
-    """Each of ``count`` datasets as a single patch. The caller must have checked that they are small.
+    """Each of ``count`` datasets as a single patch with a part per turbine, for ``Patch.unite``.
 
     They come largest first and, if there are few, one to a task, so that no long job starts last.
     """
-    untiled = graph.members.where("own").withColumn("tile", F.lit(0))
+    untiled = graph.members.where("tile = other_tile").selectExpr(
+        "* EXCEPT (tile, other_tile)", "0 AS tile", "xxhash64(turb_id) | 1 AS other_tile"
+    )
     runs = sample_runs(datasets, windows.span, "positions")
     whole = cut_patches(runs, untiled, SAMPLE_PERIOD, datasets.record, windows, sum(datasets.lines_by_file.values()))
     tasks = min(max(count, 1), whole.tasks * PATCHES_PER_TASK)
-    queued = whole.rows.repartitionByRange(tasks, F.expr("turbines * positions").desc(), "farm_id")
-    return replace(whole, rows=queued, tasks=tasks)
+    largest_first = [F.expr("turbines * samples").desc(), "farm_id"]
+    places = datasets.sample_counts(windows.span).repartitionByRange(tasks, *largest_first)
+    places = materialize(places.selectExpr("farm_id", "spark_partition_id() AS place"))
+    return replace(whole, rows=whole.rows.join(places, "farm_id").repartitionById(tasks, "place"), tasks=tasks)

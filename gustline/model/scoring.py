@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from gustline.config import EDGE_THRESHOLD, HELD_OUT_FILE, TRAINING_FILE, RecordType, Windows
 from gustline.model.network import Network
-from gustline.model.patches import Patch, Patches, cut_patches
+from gustline.model.patches import Patch, Patches, Request, cut_patches
 from gustline.operators.graph import FarmGraph
 from gustline.runtime import aggregate
 from gustline.sources.checkpoints import Checkpoint, to_network
@@ -32,11 +32,10 @@ def forecast_schema(record: RecordType) -> str:
     return f"origin bigint, farm_id bigint, turb_id string, model_id bigint, {targets}"
 
 
-def forecast_columns(patch: Patch, origin: int, model: Checkpoint, window: np.ndarray, mixing: np.ndarray) -> dict:
-    """The forecasts of a patch's own turbines from one input window, as columns of ``forecast_schema``."""
-    (forecasts,) = model.network.forecast(window, np.zeros(1, int), mixing)
-    keys = {"origin": origin, "farm_id": patch["farm_id"], "turb_id": patch.turbine_ids, "model_id": model.model_id}
-    return keys | dict(zip(patch.record.targets, forecasts.T))
+def forecast_columns(patch: Patch, origin: int, model: Checkpoint, forecasts: np.ndarray) -> dict:
+    """The ``forecasts`` of a patch's own turbines for one sample, as columns of ``forecast_schema``."""
+    keys = {"origin": origin, "farm_id": patch["farm_id"], "turb_id": patch.own.turbine_ids, "model_id": model.model_id}
+    return keys | dict(zip(patch.record.targets, forecasts[0].T))
 
 
 def forecast_look_backs(
@@ -50,8 +49,9 @@ def forecast_look_backs(
 
     def work(some: Iterator[Patch]) -> Iterator[dict]:
         for patch in some:
-            senders, mixing = patch.wiring(threshold)
-            yield forecast_columns(patch, patch["origin"], models[patch["origin"]], patch.series[:, senders], mixing)
+            model = models[patch["origin"]]
+            (forecasts,) = patch.forecasts([Request(model.network, threshold, np.zeros(1, int))])
+            yield forecast_columns(patch, patch["origin"], model, forecasts)
 
     lines = graph.member_count * len(models) * windows.inputs
     return cut_patches(look_backs, graph.members, ["origin"], record, windows, lines).map(work, forecast_schema(record))
@@ -72,6 +72,10 @@ def forecast_rows(forecasts: DataFrame, record: RecordType) -> DataFrame:
     )
 
 
+def _forecasts(patch: Patch, variants: Mapping[int, Variant], starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    return zip(variants, patch.forecasts([Request(*variant, starts) for variant in variants.values()]))
+
+
 def predictions(patches: Patches, variants: Mapping[int, Variant]) -> DataFrame:
     """Per ``variant``, sample and turbine: the ``forecast``, its labels ``target``, and the targets' ``last_input``."""
 
@@ -79,16 +83,15 @@ def predictions(patches: Patches, variants: Mapping[int, Variant]) -> DataFrame:
         for patch in some:
             starts = np.arange(patch["samples"])
             rows = len(starts) * len(patch.own)
-            for name, (network, threshold) in variants.items():
-                series, mixing, labels = patch.examples(threshold)
+            for name, forecasts in _forecasts(patch, variants, starts):
                 yield {
                     "farm_id": patch["farm_id"],
                     "file_no": patch["file_no"],
                     "variant": name,
                     "sample_id": np.repeat(patch["first_sample"] + starts, len(patch.own)),
-                    "turb_id": pa.concat_arrays([patch.turbine_ids] * len(starts)),
-                    "forecast": network.forecast(series, starts, mixing).swapaxes(1, 2).reshape(rows, -1),
-                    "target": labels.swapaxes(1, 2).reshape(rows, -1),
+                    "turb_id": pa.concat_arrays([patch.own.turbine_ids] * len(starts)),
+                    "forecast": forecasts.swapaxes(1, 2).reshape(rows, -1),
+                    "target": patch.labels.swapaxes(1, 2).reshape(rows, -1),
                     "last_input": patch.targets[starts + patch.windows.inputs - 1].reshape(rows, -1),
                 }
 
@@ -118,9 +121,8 @@ def sample_errors(
             if not len(starts):
                 continue
             keys = {name: patch[name] for name in ("farm_id", "file_no", "turbines", "tile")}
-            for name, (network, threshold) in (variants(patch) if callable(variants) else variants).items():
-                series, mixing, labels = patch.examples(threshold)
-                errors = (network.forecast(series, starts, mixing) - labels[starts]).reshape(len(starts), -1)
+            for name, forecasts in _forecasts(patch, variants(patch) if callable(variants) else variants, starts):
+                errors = (forecasts - patch.labels[starts]).reshape(len(starts), -1)
                 yield keys | {
                     "samples": samples,
                     "variant": name,
@@ -183,12 +185,12 @@ def losses_by_file(patches: Patches, variant: Variant, *, differentiate: bool) -
 
     def work(some: Iterator[Patch]) -> Iterator[tuple[int, np.ndarray]]:
         for patch in some:
-            series, mixing, labels = patch.examples(variant.threshold)
-            starts = np.arange(len(labels))
+            requests = [Request(*variant, np.arange(patch["samples"]))]
             if differentiate and patch["file_no"] == TRAINING_FILE:
-                error, gradient = variant.network.error_gradient(series, starts, mixing, labels)
+                ((error, gradient),) = patch.gradients(requests)
             else:
-                error, gradient = np.square(variant.network.forecast(series, starts, mixing) - labels).sum(), []
-            yield patch["file_no"], np.concatenate([[labels.size, error], gradient])
+                error, gradient = np.square(next(patch.forecasts(requests)) - patch.labels).sum(), []
+            yield patch["file_no"], np.concatenate([[patch.labels.size, error], gradient])
 
-    return {key: Loss(float(sums[1] / sums[0]), sums[2:] / sums[0]) for key, sums in patches.sum(work).items()}
+    totals = patches.sum(work, visits=1 + differentiate)
+    return {key: Loss(float(sums[1] / sums[0]), sums[2:] / sums[0]) for key, sums in totals.items()}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gustline.config import TURBINE, RecordType
 from gustline.operators.history import DATASET, valid_lines, with_numbers
 from gustline.operators.sites import MIN_TURBINES, for_each_turbine, turbine_groups, ungrouped
-from gustline.runtime import aggregate, run_together
+from gustline.runtime import aggregate, quoted, run_together
 from gustline.sources.tables import typed
 from gustline.sources.workspace import materialize
 
@@ -39,7 +39,8 @@ class Datasets:
     ``positions``, the strip's ``first_pos``, and equally long arrays for ``slots`` and each measure.
     ``summary`` has one row per dataset, refused ones included, with ``turbines``, ``positions`` and the
     ``refusal``, which is null for the datasets in ``strips``. ``lines_by_file`` counts the lines behind
-    them per file number, so that later work can be given a fitting number of tasks.
+    them per file number, so that later work can be given a fitting number of tasks. If the source has a time
+    column of its own, ``times`` has the ``time`` that each ``slot`` stands for.
     """
 
     strips: DataFrame
@@ -47,6 +48,7 @@ class Datasets:
     sited: DataFrame
     record: RecordType
     lines_by_file: dict[int, int]
+    times: DataFrame | None = None
 
     def where(self, condition: str) -> Datasets:
         """The datasets that meet a condition on ``farm_id``, ``file_no``, ``turbines`` and ``positions``."""
@@ -54,12 +56,13 @@ class Datasets:
 
     def without(self, discarded: Sequence[str]) -> Datasets:
         """The same datasets with some features left out."""
-        return replace(self, strips=self.strips.drop(*discarded), record=self.record.without(discarded))
+        record = self.record.without(discarded)
+        return replace(self, strips=self.strips.drop(*set(self.record.measures) - set(record.measures)), record=record)
 
     def rows(self) -> DataFrame:
-        """One row per dataset, turbine and ``pos``, with its ``slot`` and measures."""
+        """One row per dataset, turbine and ``pos``, with its ``slot`` and the measures under their titles."""
         rows = self.strips.selectExpr("*", "posexplode(slots) AS (i, slot)")
-        cells = [f"{m}[i] AS {m}" for m in self.record.measures]
+        cells = [f"{m}[i] AS {quoted(title)}" for m, title in self.record.title_of.items()]
         return rows.selectExpr(*SERIES, "first_pos + i AS pos", "slot", *cells)
 
     def sample_counts(self, span: int) -> DataFrame:
@@ -68,6 +71,13 @@ class Datasets:
         return usable.selectExpr(*DATASET, "turbines", f"positions - {span} + 1 AS samples")
 
 
+def strip_schema(record: RecordType) -> str:
+    return (
+        "farm_id bigint, file_no int, turb_id string, turbines bigint, positions bigint, first_pos bigint, "
+        f"slots array<bigint>, {typed(record.measures, 'array<double>')}"
+    )
+
+
 def _gather(lines: DataFrame, measures: Sequence[str], block_slots: int) -> DataFrame:
     """The lines as unfilled strips, in any order, with a count of the known cells of each measure."""
     block = f"(slot - pmod(slot, {block_slots})) div {block_slots} AS block"
@@ -180,9 +190,7 @@ def build_datasets(
     else:
         unfilled = unfilled.selectExpr("*", "NULL AS anchors")
     strips = unfilled.select(*SERIES, "turbines", "positions", "first_pos", "slots", "lines", "anchors").mapInArrow(
-        partial(_fill_strips, measures),
-        "farm_id bigint, file_no int, turb_id string, turbines bigint, positions bigint, first_pos bigint, "
-        f"slots array<bigint>, {typed(measures, 'array<double>')}",
+        partial(_fill_strips, measures), strip_schema(record)
     )
     summary = blocks.where("first_pos = 0").select(*DATASET, "turbines", "positions", "refusal")
     return Datasets(strips, summary, sited, record, {file.file_no: file.lines for file in files})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gustline.config import TURBINE
+from gustline.config import TURBINE, RecordType
 from gustline.functions.numbers import is_finite
 from gustline.operators.points import READING_KEY, measured_power
 from gustline.runtime import aggregate
@@ -13,14 +13,14 @@ from gustline.runtime import aggregate
 SEQ_STRETCH = 1 << 20
 
 
-def usable_writes(log: DataFrame) -> DataFrame:
-    return log.where(is_finite("patv"))
+def usable_writes(log: DataFrame, record: RecordType = TURBINE) -> DataFrame:
+    return log.where(" AND ".join(map(is_finite, record.targets)))
 
 
-def current_forecasts(log: DataFrame) -> DataFrame:
-    """Per turbine and time, the last finite write, even if it belongs to an older run."""
-    winners = ["max(seq) AS seq", "max_by(issued_at, seq) AS issued_at", "max_by(patv, seq) AS patv"]
-    return aggregate(usable_writes(log), READING_KEY, *winners)
+def current_forecasts(log: DataFrame, record: RecordType = TURBINE) -> DataFrame:
+    """Per turbine and time, the last write that is finite in all targets, even if it belongs to an older run."""
+    winners = [f"max_by({name}, seq) AS {name}" for name in log.columns if name not in READING_KEY]
+    return aggregate(usable_writes(log, record), READING_KEY, *winners)
 
 
 def served_forecasts(log: DataFrame) -> DataFrame:

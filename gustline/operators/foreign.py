@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from gustline.config import TRAINING_FILE, RecordType
 from gustline.functions.numbers import is_finite
 from gustline.operators.datasets import Datasets, build_datasets
+from gustline.operators.prefix_sums import with_sum_before
 from gustline.operators.quality import DataQualityError, require_columns, require_none
 from gustline.operators.sites import location_report
-from gustline.runtime import aggregate, run_together
+from gustline.runtime import aggregate, quoted, run_together
 from gustline.sources.workspace import materialize
 
 
@@ -22,25 +24,31 @@ def _checked_sites(locations: DataFrame, id_column: str, farm_column: str | None
     coordinates = [name for name in locations.columns if name not in labels]
     if len(coordinates) != 2:
         raise DataQualityError(f"locations need exactly two coordinates, not {coordinates}")
-    farm = F.col(farm_column) if farm_column else F.lit(0)
-    position = [F.col(name).try_cast("double") for name in coordinates]
-    renamed = locations.select(F.col(id_column).cast("string"), farm.cast("bigint"), *position)
+    farm = F.col(quoted(farm_column)) if farm_column else F.lit(0)
+    position = [F.col(quoted(name)).try_cast("double") for name in coordinates]
+    renamed = locations.select(F.col(quoted(id_column)).cast("string"), farm.cast("bigint"), *position)
     sites = materialize(renamed.toDF("turb_id", "farm_id", "x", "y"))
     faulty = location_report(sites).where("farm_id IS NULL OR null_ids + repeated_ids + bad_coordinates > 0")
     require_none(faulty, "locations have null or repeated ids or unusable coordinates")
     return sites
 
 
-def _checked_lines(series: DataFrame, id_column: str, time_column: str, measures: Sequence[str]) -> DataFrame:
-    if dict(series.dtypes)[time_column] not in ("tinyint", "smallint", "int", "bigint"):
-        raise DataQualityError(f"{time_column} must number the periods with integers")
-    cells = [F.col(name).try_cast("double") for name in measures]
-    renamed = series.select(F.col(id_column).cast("string"), F.col(time_column).cast("bigint"), *cells)
-    finite = [f"if({is_finite(m)}, {m}, NULL) AS {m}" for m in measures]
-    lines = renamed.toDF("turb_id", "slot", *measures).selectExpr("turb_id", "slot", *finite)
-    keys = aggregate(lines, ["turb_id", "slot"], "count(*) AS copies")
-    require_none(keys.where("turb_id IS NULL OR slot IS NULL OR copies > 1"), "the series has null or repeated keys")
-    return lines
+def _checked_lines(series: DataFrame, id_column: str, time_column: str, record: RecordType) -> tuple[DataFrame, ...]:
+    """The series under the library's names, and its distinct times, numbered in order as ``slot``."""
+    numbers = {m: f"try_cast({quoted(title)} AS double)" for m, title in record.title_of.items()}
+    finite = [f"if({is_finite(number)}, {number}, NULL) AS {m}" for m, number in numbers.items()]
+    lines = materialize(
+        series.selectExpr(f"string({quoted(id_column)}) AS turb_id", f"{quoted(time_column)} AS time", *finite)
+    )
+    faulty = aggregate(lines, ["turb_id", "time"], "count(*) AS copies").where(
+        "turb_id IS NULL OR time IS NULL OR copies > 1"
+    )
+    times, _ = run_together(
+        series.sparkSession,
+        lambda: with_sum_before(lines.select("time").distinct(), ["time"], "1", "slot"),
+        lambda: require_none(faulty, "the series has null or repeated keys"),
+    )
+    return lines, times
 
 
 def foreign_datasets(
@@ -57,16 +65,16 @@ def foreign_datasets(
     """Validate both tables and prepare one dataset per farm, as its file ``file_no``.
 
     ``locations`` holds the id, exactly two coordinates and, if there are several farms, ``farm_column``.
-    ``series`` holds the id, a whole-numbered time, the targets and at least one more measure. Its values
-    may be missing, but its keys may be neither null nor repeated.
+    ``series`` holds the id, a time of any type that can be ordered, the targets and at least one more
+    measure, all under any names. Its values may be missing, but its keys may be neither null nor repeated.
     """
     require_columns(series, [id_column, time_column, *targets], and_more=True)
     measures = tuple(name for name in series.columns if name not in (id_column, time_column))
-    record = RecordType("foreign", measures, tuple(targets))
-    sites, lines = run_together(
+    record = RecordType.titled("foreign", measures, targets)
+    sites, (lines, times) = run_together(
         series.sparkSession,
         lambda: _checked_sites(locations, id_column, farm_column),
-        lambda: _checked_lines(series, id_column, time_column, measures),
+        lambda: _checked_lines(series, id_column, time_column, record),
     )
     located = lines.join(sites.selectExpr("turb_id", "farm_id", f"{file_no} AS file_no"), "turb_id")
-    return build_datasets(located, sites, record, refuse=refuse)
+    return replace(build_datasets(located.join(times, "time"), sites, record, refuse=refuse), times=times)

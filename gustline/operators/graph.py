@@ -10,6 +10,7 @@ distance is computed, but it is summed where it is computed and no pair is shuff
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,13 +20,18 @@ from gustline.config import EDGE_THRESHOLD
 from gustline.functions.geometry import above_threshold, distance, gaussian_weight, reach
 from gustline.operators.sites import MIN_TURBINES, SITES, for_each_turbine, turbine_groups, ungrouped
 from gustline.runtime import aggregate, salted_join, spread, union_all
-from gustline.sources.workspace import materialize
+from gustline.sources.files import Folder
+from gustline.sources.workspace import Workspace, materialize
 
 TILE_SIZE = 256
 
 #: The estimate of sigma measures the pairs within random groups of about this many turbines.
 ESTIMATE_GROUP_SIZE = 1_024
 
+_MEMBERS = (
+    "farm_id bigint, turbines bigint, sigma double, tile bigint, other_tile bigint, turb_id string, x double, y double"
+)
+
 
 def _measured(tile_pairs: DataFrame, *kept: str) -> DataFrame:
     """``src``, ``dst`` and ``dist`` from each turbine of ``other_sites`` to each different one of ``sites``."""
@@ -36,11 +42,16 @@ def _measured(tile_pairs: DataFrame, *kept: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FarmGraph:
-    """The graphs of all farms that have at least two of the ``sited`` turbines."""
+    """The graphs of all farms that have at least two of the ``sited`` turbines.
+
+    With a ``folder``, sigma and the tiles are kept there for each version of the locations, and later graphs of the
+    same turbines read them instead of measuring all pairs again.
+    """
 
     sited: DataFrame
     threshold: float = EDGE_THRESHOLD
     tile_size: int = TILE_SIZE
+    folder: str | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.threshold <= 1:
@@ -66,20 +77,23 @@ class FarmGraph:
         )
         y_rank = "row_number() OVER (PARTITION BY farm_id, column_no ORDER BY y, turb_id) - 1"
         placed = columns.selectExpr("*", f"column_no * tiles_per_column + ({y_rank}) div per_tile AS tile")
-        return aggregate(placed, ["farm_id", "tile", "turbines"], SITES)
+        return aggregate(placed, ["farm_id", "tile", "turbines", "ceil(turbines / per_tile) - 1 AS last_tile"], SITES)
 
-    def _beside_other_tiles(self, tiles: DataFrame) -> DataFrame:
+    def _beside_tiles(self, tiles: DataFrame, up_to: str) -> DataFrame:
+        """Each of ``tiles`` beside its farm's tiles ``up_to`` a number. The join is by tile, never by farm alone."""
+        pairs = spread(tiles, "farm_id", "tile").selectExpr("*", f"explode(sequence(0L, {up_to})) AS other_tile")
         others = self.tiles.selectExpr("farm_id", "tile AS other_tile", "sites AS other_sites")
-        return spread(tiles.join(others.hint("merge"), "farm_id"), "farm_id", "tile", "other_tile")
+        return spread(pairs, "farm_id", "other_tile").join(others.hint("merge"), ["farm_id", "other_tile"])
 
     @cached_property
     def _tile_pairs(self) -> DataFrame:
         """Every tile beside every tile of its farm, itself included, with the farm's ``sigma``."""
         # Both directions of an edge are equally long, so one is enough.
-        one_way = self._beside_other_tiles(self.tiles).where("other_tile <= tile")
-        distances = _measured(one_way, "farm_id", "tile", "other_tile").where("other_tile < tile OR src < dst")
-        sigmas = aggregate(distances, ["farm_id"], "stddev_pop(dist) AS sigma")
-        return self._beside_other_tiles(self.tiles.join(sigmas.hint("merge"), "farm_id"))
+        one_way = _measured(self._beside_tiles(self.tiles, "tile"), "farm_id", "last_tile", "tile", "other_tile")
+        distances = one_way.where("other_tile < tile OR src < dst")
+        sigmas = aggregate(distances, ["farm_id", "last_tile"], "stddev_pop(dist) AS sigma")
+        per_tile = sigmas.selectExpr("farm_id", "sigma", "explode(sequence(0L, last_tile)) AS tile")
+        return self._beside_tiles(self.tiles.join(per_tile.hint("merge"), ["farm_id", "tile"]), "last_tile")
 
     @cached_property
     def _within_reach(self) -> DataFrame:
@@ -108,12 +122,24 @@ class FarmGraph:
 
     @cached_property
     def members(self) -> DataFrame:
-        """Per farm and ``tile``: its ``own`` turbines, and those of other tiles that may have a link into it.
+        """Per farm and ``tile``: the turbines that may have a link into it, by the ``other_tile`` that they are in.
 
         They are computed on first use, so that every later pass over the data joins one small table.
         """
-        columns = ["farm_id", "turbines", "sigma", "tile", "tile = other_tile AS own", "inline(other_sites)"]
-        return materialize(self._within_reach.selectExpr(*columns))
+        if self.folder is None:
+            return materialize(self._members)
+        spark = self.sited.sparkSession
+        count, digest = self.sited.selectExpr("count(*)", "hex(bit_xor(xxhash64(turb_id, farm_id, x, y)))").first()
+        version = f"{self.folder}/{count}-{digest}-{self.threshold}-{self.tile_size}"
+        if finished := Folder(spark, version).matching("*/_SUCCESS"):
+            return Workspace(spark, version).load(finished[0].partition("/")[0], _MEMBERS)
+        return Workspace(spark, version).save(uuid.uuid4().hex, self._members)
+
+    @property
+    def _members(self) -> DataFrame:
+        return self._within_reach.selectExpr(
+            "farm_id", "turbines", "sigma", "tile", "other_tile", "inline(other_sites)"
+        )
 
     @cached_property
     def member_count(self) -> int:

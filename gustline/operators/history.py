@@ -41,12 +41,16 @@ def with_numbers(lines: DataFrame, record: RecordType = TURBINE) -> DataFrame:
     return lines.withColumns({m: F.expr(parse_number(m)) for m in record.measures})
 
 
+def first_slots(history: DataFrame) -> DataFrame:
+    """Each dataset with its ``first_slot``: the start of the least day that any of its lines names."""
+    # Once written, the table has a known size, so Spark can choose joins that leave the other side where it is.
+    return materialize(aggregate(history, DATASET, f"bigint(min(day_no)) * {SLOTS_PER_DAY} AS first_slot"))
+
+
 def from_first_day(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Count the ``slot`` of ``rows`` from the least day that any line of their dataset names."""
-    # Once written, the table has a known size, so Spark can choose a join that leaves ``rows`` where they are.
-    first_days = materialize(aggregate(history, DATASET, f"bigint(min(day_no)) * {SLOTS_PER_DAY} AS first_slot"))
     columns = ["slot - first_slot AS slot" if name == "slot" else name for name in rows.columns]
-    return rows.join(first_days, list(DATASET)).selectExpr(*columns)
+    return rows.join(first_slots(history), list(DATASET)).selectExpr(*columns)
 
 
 def require_history_columns(history: DataFrame, record: RecordType = TURBINE) -> None:

@@ -151,10 +151,11 @@ def permute(counts: DataFrame, keys: Sequence[str], seed: int, per_bin: int = SA
     return placed.selectExpr(*keys, "sample_id", "first_place + i AS place", "samples")
 
 
-def split_samples(counts: DataFrame, validation_pct: int, seed: int | None) -> DataFrame:
+def split_samples(counts: DataFrame, validation_pct: int, seed: int | None, gap: int = 0) -> DataFrame:
     """Put each dataset's samples into the ``subset`` 'train' or 'validation', the former rounded down.
 
-    With a seed the split is random. With ``None`` the latest samples validate.
+    With a seed the split is random. With ``None`` the latest samples validate, and the ``gap`` samples before
+    them are taken out of training into the subset 'gap'.
     """
     if not 0 <= validation_pct <= 100:
         raise ValueError("the validation share must lie between 0 and 100 percent")
@@ -162,8 +163,9 @@ def split_samples(counts: DataFrame, validation_pct: int, seed: int | None) -> D
         placed = _each_sample(counts, DATASET, SAMPLES_PER_BIN).selectExpr("*", "sample_id AS place")
     else:
         placed = permute(counts, DATASET, seed)
-    train_samples = f"samples * {100 - validation_pct} div 100"
-    subset = f"if(place < {train_samples}, 'train', 'validation') AS subset"
+    first_validating = f"samples * {100 - validation_pct} div 100"
+    train_samples = f"greatest({first_validating} - {gap}, 0)"
+    subset = f"if(place < {train_samples}, 'train', if(place < {first_validating}, 'gap', 'validation')) AS subset"
     return placed.selectExpr(*DATASET, "sample_id", subset, "samples", f"{train_samples} AS train_samples")
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.config import TURBINE, WINDOWS
-from gustline.functions.time import Time, epoch_seconds, in_range, iso_text
+from gustline.config import RecordType
+from gustline.functions.time import Time, epoch_seconds, iso_text
 from gustline.operators.forecasts import current_forecasts
 from gustline.operators.requests import judge_requests, match_requests, refused_requests
 from gustline.operators.sites import sited_turbines
+from gustline.plans.service import DEFAULT_SERVICE, ServiceConfig
 from gustline.runtime import run_together
 from gustline.sources.exports import export_records
 from gustline.sources.tables import read_table
@@ -16,11 +17,12 @@ from gustline.sources.workspace import Workspace
 
 __all__ = ["check_forecast_requests", "answer_forecast_requests", "query_forecast_range", "export_forecasts_json"]
 
-RECORD_COLUMNS = ("time_text", "turb_id", "patv")
+_RECORD_KEY = ("time_text", "turb_id")
 
 
-def _client_view(log: DataFrame) -> DataFrame:
-    return current_forecasts(log).selectExpr("turb_id", "ts", f"{iso_text('ts')} AS time_text", "patv")
+def _client_view(log: DataFrame, record: RecordType, *others: str) -> DataFrame:
+    columns = ["turb_id", "ts", f"{iso_text('ts')} AS time_text", *others, *record.targets]
+    return current_forecasts(log, record).selectExpr(*columns)
 
 
 def check_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +31,12 @@ def check_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("request_id", "start_at", "stop_at", "status")
 
 
-def answer_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def answer_forecast_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, config: ServiceConfig = DEFAULT_SERVICE
+) -> DataFrame:
     """Answer each valid request with its farm's current forecasts in the range, and set the others aside."""
     judged = judge_requests(read_table(spark, data_dir, "forecast_requests"))
-    forecasts = _client_view(read_table(spark, data_dir, "forecast_log"))
+    forecasts = _client_view(config.read(spark, data_dir, "forecast"), config.record)
     sited = sited_turbines(read_table(spark, data_dir, "turbine_sites"))
     workspace = Workspace(spark, out_dir)
     answers, _ = run_together(
@@ -40,26 +44,42 @@ def answer_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str |
         lambda: workspace.save("answers", match_requests(judged, forecasts, sited).drop("received_at")),
         lambda: workspace.save("refused_requests", refused_requests(judged)),
     )
-    export_records(workspace, "answers_json", answers, ["request_id", *RECORD_COLUMNS])
+    export_records(workspace, "answers_json", answers, ["request_id", *_RECORD_KEY, *config.record.targets])
     return answers
 
 
 def query_forecast_range(
-    spark: SparkSession, data_dir: str, *, start: Time | None = None, stop: Time | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: Time | None = None,
+    stop: Time | None = None,
+    provenance: bool = False,
+    config: ServiceConfig = DEFAULT_SERVICE,
 ) -> DataFrame:
-    """The current forecasts of all turbines with ``start <= ts < stop``; by default the horizon of the newest run."""
-    log = read_table(spark, data_dir, "forecast_log")
+    """The current forecasts of all turbines with ``start <= ts < stop``; by default the horizon of the newest run.
+
+    ``provenance`` adds each forecast's ``issued_at`` and, if it is known, its ``model_id``.
+    """
     if start is None:
-        start = log.selectExpr("coalesce(unix_seconds(max(issued_at)), 0)").first()[0]
+        issues = config.read(spark, data_dir, "forecast")
+        start = issues.selectExpr("coalesce(unix_seconds(max(issued_at)), 0)").first()[0]
     low = epoch_seconds(start, exact=True)
-    high = low + WINDOWS.outputs * TURBINE.slot_seconds if stop is None else epoch_seconds(stop, exact=True)
+    high = low + config.windows.outputs * config.record.slot_seconds if stop is None else epoch_seconds(
+        stop, exact=True
+    )
     if low >= high:
         raise ValueError("the start of the range must lie before its stop")
-    return _client_view(log.where(in_range("ts", low, high)))
+    log = config.read(spark, data_dir, "forecast", low, high)
+    model = "model_id" if "model_id" in log.columns else "bigint(NULL) AS model_id"
+    return _client_view(log, config.record, *(["issued_at", model] if provenance else []))
 
 
-def export_forecasts_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_forecasts_json(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, config: ServiceConfig = DEFAULT_SERVICE
+) -> DataFrame:
     """Resolve overlapping runs and export the forecast store as JSON records, in folders by date."""
-    forecasts = _client_view(read_table(spark, data_dir, "forecast_log"))
-    export_records(Workspace(spark, out_dir), "forecasts_json", forecasts, RECORD_COLUMNS, by_date=True)
+    forecasts = _client_view(config.read(spark, data_dir, "forecast"), config.record)
+    columns = [*_RECORD_KEY, *config.record.targets]
+    export_records(Workspace(spark, out_dir), "forecasts_json", forecasts, columns, by_date=True)
     return forecasts

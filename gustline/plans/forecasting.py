@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.config import TURBINE, WINDOWS, Grid
-from gustline.functions.time import Time, bucket_end, in_range
+from gustline.functions.time import Time, bucket_end
 from gustline.model.replay import replay_forecasts
 from gustline.model.scoring import forecast_look_backs, forecast_schema
 from gustline.operators.fill import fill_grid
-from gustline.operators.forecasts import current_forecasts
 from gustline.operators.graph import FarmGraph
 from gustline.operators.origins import align, due_origins, latest_origin, origin_after
 from gustline.operators.series import current_series, grid_means, newest_rows
 from gustline.operators.sites import sited_turbines
 from gustline.operators.strips import pack_strips
-from gustline.plans.ingest import merge_messages, start_raw_store
+from gustline.plans.ingest import merge_messages
 from gustline.plans.service import DEFAULT_SERVICE, ForecastService, ServiceConfig, run_unfinished
 from gustline.runtime import empty_frame, run_together, union_all
 from gustline.sources.checkpoints import MODELS_PER_PASS, Checkpoints
@@ -44,14 +44,10 @@ def forecast_cycle(
     config: ServiceConfig = DEFAULT_SERVICE,
 ) -> DataFrame:
     """Regularize the look-back before ``target``, by default the latest tick, and forecast from it for every farm."""
-    if target is None:
-        origin = latest_origin(read_table(spark, data_dir, "cycle_ticks"), config.record.slot_seconds)
-    else:
-        origin = align(target, config.record.slot_seconds)
-    origins = [] if origin is None else [origin]
+    origins = config.origins(spark, data_dir, target)
     service = ForecastService.open(spark, data_dir, out_dir, config)
-    service.run_cycles(read_table(spark, data_dir, "raw_points"), origins)
-    return service.issued(origins)
+    points = config.read(spark, data_dir, "raw", *config.look_back_span(origins))
+    return service.issued(service.run_cycles(points, origins))
 
 
 def _farms_lacking(sited: DataFrame, present: DataFrame) -> DataFrame:
@@ -60,23 +56,38 @@ def _farms_lacking(sited: DataFrame, present: DataFrame) -> DataFrame:
     return missing.selectExpr("farm_id", "'turbine_without_series' AS reason").distinct()
 
 
-def predict_from_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Forecast from the newest look-back of the stored series, and report the farms that must be skipped."""
-    log = read_table(spark, data_dir, "series_log")
-    service = ForecastService.open(spark, data_dir, out_dir)
-    origin, _ = run_together(spark, lambda: origin_after(log), service.graph.build)
+def predict_from_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    target: Time | None = None,
+    config: ServiceConfig = DEFAULT_SERVICE,
+) -> DataFrame:
+    """Forecast from the stored series before ``target``, by default their end, and report the farms that are skipped.
+
+    The forecasts replace whatever the forecast store holds for their turbines and times.
+    """
+    service, record = ForecastService.open(spark, data_dir, out_dir, config), config.record
+
+    def find_origin() -> int | None:
+        if target is not None:
+            return align(target, record.slot_seconds)
+        return origin_after(config.read(spark, data_dir, "series"), record.slot_seconds)
+
+    origin, _ = run_together(spark, find_origin, service.graph.build)
     models = service.checkpoints.in_force([] if origin is None else [origin])
     if not models:
         return service.issued([])
-    grid = Grid.before(origin, TURBINE.slot_seconds, WINDOWS.inputs)
-    sited = service.graph.sited
-    incomplete = _farms_lacking(sited, log.where(in_range("ts", grid.start, grid.stop)))
-    means = grid_means(current_series(log), TURBINE, grid)
+    grid = Grid.before(origin, record.slot_seconds, config.windows.inputs)
+    log, sited = config.read(spark, data_dir, "series", grid.start, grid.stop), service.graph.sited
+    incomplete = _farms_lacking(sited, log)
+    means = grid_means(current_series(log, record), record, grid)
     usable = means.join(sited.join(incomplete, "farm_id", "left_anti").select("turb_id"), "turb_id")
-    look_backs = fill_grid(usable, ["turb_id"], TURBINE.measures, grid.slots, interpolate=False)
+    look_backs = fill_grid(usable, ["turb_id"], record.measures, grid.slots, interpolate=False)
     run_together(
         spark,
-        lambda: service.predict(look_backs.selectExpr("*", f"{origin}L AS origin"), models),
+        lambda: service.predict(look_backs.selectExpr("*", f"{origin}L AS origin"), models, overrule=True),
         lambda: service.report_skipped(incomplete),
     )
     return service.issued([origin])
@@ -98,17 +109,22 @@ def forecast_latest_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_look_backs(strips, FarmGraph(sited), {0: checkpoint}, TURBINE, WINDOWS).selectExpr(*columns)
 
 
-def run_pending_cycles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_pending_cycles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, config: ServiceConfig = DEFAULT_SERVICE
+) -> DataFrame:
     """Catch up after a stop: run every due cycle that is not finished, and return the whole forecast store."""
-    service = ForecastService.open(spark, data_dir, out_dir)
-    points = read_table(spark, data_dir, "raw_points")
+    service = ForecastService.open(spark, data_dir, out_dir, config)
     origins, _ = run_together(
         spark,
-        lambda: due_origins(read_table(spark, data_dir, "cycle_ticks")),
-        lambda: service.forecasts.write(current_forecasts(read_table(spark, data_dir, "forecast_log")), "start"),
+        lambda: due_origins(read_table(spark, data_dir, "cycle_ticks"), config.record.slot_seconds),
+        lambda: service.forecasts.take_over(read_table(spark, data_dir, "forecast_log")),
     )
-    run_unfinished(service.workspace, origins, lambda some: service.run_cycles(points, some))
-    return service.forecasts.current().select("turb_id", "ts", "patv", "issued_at", "model_id")
+
+    def cycle(some: Sequence[int]) -> None:
+        service.run_cycles(config.read(spark, data_dir, "raw", *config.look_back_span(some)), some)
+
+    run_unfinished(service.workspace, origins, cycle)
+    return service.forecasts.current().select("turb_id", "ts", *config.record.targets, "issued_at", "model_id")
 
 
 def replay_all_origins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,18 +151,31 @@ def serve_end_to_end(
 ) -> DataFrame:
     """Run the whole service once, from the incoming messages through the three stores to the clients' answer."""
     service = ForecastService.open(spark, data_dir, out_dir, config)
-    workspace, seconds = service.workspace, config.record.slot_seconds
     messages = read_table(spark, data_dir, "reading_messages")
-    origin, _ = run_together(
+    origin, *_ = run_together(
         spark,
-        lambda: latest_origin(messages.selectExpr("received_at AS target_at"), seconds),
-        lambda: start_raw_store(service.raw, read_table(spark, data_dir, "raw_points")),
+        lambda: latest_origin(messages.selectExpr("received_at AS target_at"), config.record.slot_seconds),
+        lambda: service.raw.take_over(read_table(spark, data_dir, "raw_points")),
+        lambda: merge_messages(service.workspace, messages, config.record, service.raw),
     )
-    merge_messages(workspace, messages, config.record, service.raw)
-    if origin is None:
-        answer = service.answer(0, 0)
-    else:
-        service.run_cycles(service.stored_points([origin]), [origin])
-        answer = service.answer(origin, origin + config.windows.outputs * seconds)
-    export_records(workspace, "answers_json", answer, answer.columns)
+    origins = [] if origin is None else [origin]
+    answer = service.answer(service.run_cycles(service.stored_points(origins), origins)).drop("ts")
+    export_records(service.workspace, "answers_json", answer, answer.columns)
+    return answer
+
+
+def serve_record_type(
+    spark: SparkSession, data_dir: str, out_dir: str | None, *, checkpoints: DataFrame, config: ServiceConfig
+) -> DataFrame:
+    """Run the latest cycle for a declared record type, and answer its horizon with every declared target.
+
+    All ``checkpoints`` must have the record type's numbers of features and targets. The answer is also exported as
+    JSON records.
+    """
+    sites, origins = read_table(spark, data_dir, "turbine_sites"), config.origins(spark, data_dir)
+    service = ForecastService(Workspace(spark, out_dir), sites, checkpoints, config)
+    service.checkpoints.require_sound()
+    points = config.read(spark, data_dir, "raw", *config.look_back_span(origins))
+    answer = service.answer(service.run_cycles(points, origins)).drop("farm_id")
+    export_records(service.workspace, "answers_json", answer, ["time_text", "turb_id", *config.record.targets])
     return answer

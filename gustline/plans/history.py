@@ -1,8 +1,13 @@
-"""Jobs that load, check and prepare the farms' history, and cut it into samples."""
+"""Jobs that load, check and prepare the farms' history, and cut it into samples.
+
+Jobs on prepared history, here and among the back-tests and trainings, take a ``datasets_dir``: the ``out_dir`` of
+``prepare_history_datasets``. They then read only what was saved there. Without it they prepare the history anew.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,47 +50,56 @@ __all__ = [
 MINOR_FEATURES = tuple(name for name in TURBINE.measures if name not in ("wspd", "patv"))
 
 
-def read_datasets(spark: SparkSession, data_dir: str, *files: int) -> Datasets:
-    """The prepared datasets of the given file numbers, or of all files."""
-    history = read_table(spark, data_dir, "history_rows")
-    if files:
-        history = history.where(f"file_no IN ({', '.join(map(str, files))})")
-    return history_datasets(history, sited_turbines(read_table(spark, data_dir, "turbine_sites")))
+def read_datasets(
+    spark: SparkSession, data_dir: str, *files: int, datasets_dir: str | None = None, discard: Sequence[str] = ()
+) -> Datasets:
+    """The prepared datasets of the given file numbers, or of all files, without the ``discard`` features."""
+    wanted = f"file_no IN ({', '.join(map(str, files))})" if files else "true"
+    if datasets_dir:
+        return SavedDatasets.open(Workspace(spark, datasets_dir)).load().where(wanted).without(discard)
+    history = read_table(spark, data_dir, "history_rows").where(wanted)
+    sited = sited_turbines(read_table(spark, data_dir, "turbine_sites"))
+    return history_datasets(history, sited, TURBINE.without(discard))
 
 
 def read_graph_datasets(
-    spark: SparkSession, data_dir: str, *files: int, threshold: float = EDGE_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *files: int,
+    threshold: float = EDGE_THRESHOLD,
+    datasets_dir: str | None = None,
+    discard: Sequence[str] = (),
 ) -> tuple[Datasets, FarmGraph]:
     """The prepared datasets together with the farms' graphs, which is all that the network runs on."""
-    graph = FarmGraph(sited_turbines(read_table(spark, data_dir, "turbine_sites")), threshold)
-    datasets, _ = run_together(spark, lambda: read_datasets(spark, data_dir, *files), graph.build)
-    return datasets, graph
-
-
-def load_history_files(workspace: Workspace, folder: str, *, numbered: bool = True) -> DataFrame:
-    """Load a folder of history files into the table ``history_lines``, and quarantine the invalid lines."""
-    # CSV is slow to parse, so the readers below share one columnar copy.
-    history = workspace.save("history_cells", read_history(workspace.spark, folder, numbered=numbered))
-    lines, _ = run_together(
-        workspace.spark,
-        lambda: workspace.save("history_lines", from_first_day(with_numbers(valid_lines(history)), history)),
-        lambda: workspace.save("invalid_lines", invalid_lines(history)),
-    )
-    return lines
+    if datasets_dir:
+        graph = FarmGraph(SavedDatasets(Workspace(spark, datasets_dir)).sites(), threshold)
+    else:
+        graph = FarmGraph(sited_turbines(read_table(spark, data_dir, "turbine_sites")), threshold)
+    read = partial(read_datasets, spark, data_dir, *files, datasets_dir=datasets_dir, discard=discard)
+    return run_together(spark, read, graph.build)[0], graph
 
 
 def load_history_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
-    """Load history files into a table of typed lines with a slot number.
+    """Load history files into a table of typed lines with a slot number, and quarantine the invalid lines.
 
     The files are those that the farms delivered to ``csv_dir``. Without it, the stored history is exported
     as such files first.
     """
     workspace = Workspace(spark, out_dir)
-    if csv_dir:
-        return load_history_files(workspace, csv_dir, numbered=False)
-    return load_history_files(workspace, write_history(workspace, read_table(spark, data_dir, "history_rows")))
+    files, record = read_history(
+        spark, csv_dir or write_history(workspace, read_table(spark, data_dir, "history_rows"))
+    )
+    # CSV is slow to parse, so the readers below share one columnar copy.
+    history = workspace.save("history_cells", files)
+    typed = with_numbers(valid_lines(history, record), record)
+    lines, _ = run_together(
+        spark,
+        lambda: workspace.save("history_lines", from_first_day(typed, history)),
+        lambda: workspace.save("invalid_lines", invalid_lines(history)),
+    )
+    return lines.withColumnsRenamed(record.title_of)
 
 
 def check_history_series(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -114,44 +128,69 @@ def prepare_history_datasets(
     """Save each history file as a clean dataset with its edges and metadata. Finished datasets are reused."""
     saved = SavedDatasets(Workspace(spark, out_dir), TURBINE.without(discard))
     saved.build_missing(read_table(spark, data_dir, "history_rows"), read_table(spark, data_dir, "turbine_sites"))
-    return saved.series()
+    return saved.load().rows()
 
 
-def collect_turbine_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_turbine_series(spark: SparkSession, data_dir: str, *, datasets_dir: str | None = None) -> DataFrame:
     """Each turbine's prepared history as time-ordered feature and target matrices, one pair per day."""
-    days = from_first_day(daily_matrices(read_datasets(spark, data_dir)), read_table(spark, data_dir, "history_rows"))
+    days = daily_matrices(read_datasets(spark, data_dir, datasets_dir=datasets_dir))
+    if not datasets_dir:
+        days = from_first_day(days, read_table(spark, data_dir, "history_rows"))
     return days.selectExpr(*SERIES, f"slot div {SLOTS_PER_DAY} AS day_index", "first_pos", "feat", "target")
 
 
 def sliding_samples(
-    spark: SparkSession, data_dir: str, *, discard: Sequence[str] = MINOR_FEATURES, windows: Windows = WINDOWS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    discard: Sequence[str] = MINOR_FEATURES,
+    windows: Windows = WINDOWS,
+    datasets_dir: str | None = None,
 ) -> DataFrame:
     """Cut the history into overlapping samples of inputs and labels, without the ``discard`` features."""
-    return sliding_windows(read_datasets(spark, data_dir).without(discard), windows)
+    return sliding_windows(read_datasets(spark, data_dir, datasets_dir=datasets_dir).without(discard), windows)
 
 
 def window_at_offset(
-    spark: SparkSession, data_dir: str, *, offset: int = 48, windows: Windows = WINDOWS, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    offset: int = 48,
+    windows: Windows = WINDOWS,
+    strict: bool = False,
+    datasets_dir: str | None = None,
 ) -> DataFrame:
     """Every turbine's input and label window at ``offset``. With ``strict``, one out of bounds fails the job."""
-    result = windows_at(read_datasets(spark, data_dir), offset, windows)
+    result = windows_at(read_datasets(spark, data_dir, datasets_dir=datasets_dir), offset, windows)
     if strict:
         require_none(result.where("NOT in_bounds").select(*SERIES), f"the window at {offset} runs past the end")
     return result
 
 
 def split_samples_random(
-    spark: SparkSession, data_dir: str, *, validation_pct: int = Training.validation_pct, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    validation_pct: int = Training.validation_pct,
+    seed: int = 0,
+    datasets_dir: str | None = None,
 ) -> DataFrame:
     """Split each dataset's whole-farm samples at random into training and validation sets of exact sizes."""
-    return split_samples(read_datasets(spark, data_dir).sample_counts(WINDOWS.span), validation_pct, seed)
+    counts = read_datasets(spark, data_dir, datasets_dir=datasets_dir).sample_counts(WINDOWS.span)
+    return split_samples(counts, validation_pct, seed)
 
 
 def split_samples_by_time(
-    spark: SparkSession, data_dir: str, *, validation_pct: int = Training.validation_pct
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    validation_pct: int = Training.validation_pct,
+    gap: int = WINDOWS.outputs - 1,
+    datasets_dir: str | None = None,
 ) -> DataFrame:
-    """Validate on each dataset's latest samples, which share far less data with the training set than random ones."""
-    return split_samples(read_datasets(spark, data_dir).sample_counts(WINDOWS.span), validation_pct, seed=None)
+    """Validate on each dataset's latest samples. The default ``gap`` keeps their labels out of the training set."""
+    counts = read_datasets(spark, data_dir, datasets_dir=datasets_dir).sample_counts(WINDOWS.span)
+    return split_samples(counts, validation_pct, seed=None, gap=gap)
 
 
 def shuffle_epoch_batches(
@@ -161,7 +200,8 @@ def shuffle_epoch_batches(
     epochs: int = Training.epochs,
     batch_size: int = Training.batch_size,
     seed: int = 0,
+    datasets_dir: str | None = None,
 ) -> DataFrame:
     """Assign each farm's training samples to batches, reshuffled for every epoch."""
-    counts = read_datasets(spark, data_dir, TRAINING_FILE).sample_counts(WINDOWS.span)
+    counts = read_datasets(spark, data_dir, TRAINING_FILE, datasets_dir=datasets_dir).sample_counts(WINDOWS.span)
     return epoch_batches(counts, epochs, batch_size, seed).drop("file_no")

@@ -75,8 +75,10 @@ FROM ({PREPARED_SERIES}) GROUP BY farm_id, file_no, turb_id
 """
 
 SPLIT_BY_TIME = f"""
-SELECT farm_id, file_no, sample_id, if(sample_id < train_samples, 'train', 'validation') AS subset,
+SELECT farm_id, file_no, sample_id,
+       CASE WHEN sample_id >= samples * 4 // 5 THEN 'validation' WHEN sample_id >= train_samples THEN 'gap'
+            ELSE 'train' END AS subset,
        samples, train_samples
-FROM (SELECT *, unnest(range(samples)) AS sample_id, samples * 4 // 5 AS train_samples
+FROM (SELECT *, unnest(range(samples)) AS sample_id, greatest(samples * 4 // 5 - 11, 0) AS train_samples
       FROM (SELECT farm_id, file_no, max(pos) - 154 AS samples FROM ({PREPARED_SERIES}) GROUP BY ALL))
 """

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.config import TURBINE, RecordType
-from gustline.functions.numbers import is_finite
 from gustline.operators.points import to_points
+from gustline.plans.service import DEFAULT_SERVICE, ServiceConfig
 from gustline.runtime import run_together
 from gustline.sources.messages import accepted, parse_messages, rejected
-from gustline.sources.stores import Store, quarantine_store, raw_store, reading_store
+from gustline.sources.stores import FIRST_OWN_SEQ, Store, quarantine_store, raw_store, reading_store
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace, materialize
 
@@ -27,37 +28,48 @@ def open_quarantine(workspace: Workspace, record: RecordType = TURBINE) -> Store
     return quarantine_store(workspace.spark, workspace.path(f"quarantine/{record.measurement}"))
 
 
-def take_in(workspace: Workspace, messages: DataFrame, record: RecordType, keep: Callable[[DataFrame], None]) -> None:
-    """Parse ``messages`` once, hand the accepted readings to ``keep`` and quarantine the others once each."""
+def take_in(
+    workspace: Workspace, messages: DataFrame, record: RecordType, *keepers: Callable[[DataFrame], None]
+) -> None:
+    """Parse ``messages`` once, hand the accepted readings to all ``keepers`` and quarantine the others once each."""
     parsed = workspace.save("parsed_messages", parse_messages(messages, record))
     run_together(
         workspace.spark,
-        lambda: keep(accepted(parsed, record)),
+        *[partial(keep, accepted(parsed, record)) for keep in keepers],
         lambda: open_quarantine(workspace, record).append_unseen(rejected(parsed)),
     )
 
 
+def _keep_points(raw: Store, record: RecordType, readings: DataFrame) -> None:
+    logged = readings.selectExpr("*", "received_at AS written_at", f"try_add(message_id, {FIRST_OWN_SEQ}) AS seq")
+    raw.append_unseen(to_points(logged, record), ["measurement", "message_id", "field_name"])
+
+
 def merge_messages(workspace: Workspace, messages: DataFrame, record: RecordType, raw: Store) -> None:
     """Merge the points of ``messages`` into the raw store. Repeating or reordering merges changes nothing."""
+    take_in(workspace, messages, record, partial(_keep_points, raw, record))
 
-    def keep(readings: DataFrame) -> None:
-        points = to_points(readings.withColumnRenamed("received_at", "written_at"), record)
-        raw.append_unseen(points, ["measurement", "message_id", "field_name"])
 
-    take_in(workspace, messages, record, keep)
+def open_readings(workspace: Workspace, config: ServiceConfig) -> Store:
+    return reading_store(workspace.spark, workspace.path("readings"), config.record)
 
 
-def start_raw_store(raw: Store, log: DataFrame) -> None:
-    """Take a write log over into the raw store. The store settles overwritten points when it is read."""
-    raw.write(log.where(is_finite("val")), "start")
+def store_readings(workspace: Workspace, messages: DataFrame, config: ServiceConfig) -> None:
+    """Keep the accepted messages as typed readings, and merge them into the shared raw store if there is one."""
+    shared = [partial(_keep_points, config.store(workspace, "raw"), config.record)] if config.raw_dir else []
+    take_in(workspace, messages, config.record, open_readings(workspace, config).append_unseen, *shared)
 
 
-def ingest_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each accepted message once as a typed reading, and quarantine the others with the reason."""
+def ingest_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, config: ServiceConfig = DEFAULT_SERVICE
+) -> DataFrame:
+    """Store each accepted message once as a typed reading, and quarantine the others with the reason.
+
+    Given a ``raw_dir``, the readings also go to that raw store, where the next cycle finds them.
+    """
     workspace = Workspace(spark, out_dir)
-    readings = reading_store(spark, workspace.path("readings"))
-    take_in(workspace, read_table(spark, data_dir, "reading_messages"), TURBINE, readings.append_unseen)
-    return readings.log().drop("date", "batch")
+    store_readings(workspace, read_table(spark, data_dir, "reading_messages"), config)
+    return open_readings(workspace, config).log().drop("date", "batch")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,10 +91,15 @@ def custom_record_ingest(
     return points.select("message_id", "field_name", "turb_id", "ts", "val", is_target)
 
 
-def upsert_raw_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_raw_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, config: ServiceConfig = DEFAULT_SERVICE
+) -> DataFrame:
     """Merge the new messages into the raw store, field by field, and return the whole store."""
     workspace = Workspace(spark, out_dir)
-    raw = raw_store(spark, workspace.path("raw"))
-    start_raw_store(raw, read_table(spark, data_dir, "raw_points"))
-    merge_messages(workspace, read_table(spark, data_dir, "reading_messages"), TURBINE, raw)
+    raw = config.store(workspace, "raw")
+    run_together(
+        spark,
+        lambda: raw.take_over(read_table(spark, data_dir, "raw_points")),
+        lambda: merge_messages(workspace, read_table(spark, data_dir, "reading_messages"), config.record, raw),
+    )
     return raw.current().select(*raw.keys, "val", "message_id")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.config import DAY, HOUR, TURBINE, WINDOWS, Grid
 from gustline.functions.time import bucket_of, bucket_start, floor_time, utc_date
-from gustline.operators.origins import due_origins, latest_origin
+from gustline.operators.origins import due_origins
 from gustline.operators.points import READING_KEY, current_readings, record_points
 from gustline.operators.series import ORIGINS_PER_SCAN, scan_grid
 from gustline.operators.sites import roster, sited_turbines
+from gustline.plans.service import DEFAULT_SERVICE, ServiceConfig
 from gustline.runtime import aggregate, for_each, salted_join, union_all
 from gustline.sources.exports import export_bodies
 from gustline.sources.messages import message_body
@@ -57,11 +58,12 @@ def export_readings_json(spark: SparkSession, data_dir: str, out_dir: str | None
     return messages
 
 
-def scan_raw_window(spark: SparkSession, data_dir: str, *, slots: int = WINDOWS.inputs) -> DataFrame:
+def scan_raw_window(spark: SparkSession, data_dir: str, *, config: ServiceConfig = DEFAULT_SERVICE) -> DataFrame:
     """The latest look-back as bucket means per turbine, labelled by their end, with gaps left visible."""
-    origin = latest_origin(read_table(spark, data_dir, "cycle_ticks"))
-    grid = None if origin is None else Grid.before(origin, SLOT, slots)
-    return scan_grid(current_readings(read_table(spark, data_dir, "raw_points")), TURBINE, grid)
+    origins, record = config.origins(spark, data_dir), config.record
+    grid = Grid.before(origins[0], record.slot_seconds, config.windows.inputs) if origins else None
+    points = config.read(spark, data_dir, "raw", *config.look_back_span(origins))
+    return scan_grid(current_readings(points, record), record, grid)
 
 
 def silent_turbines(spark: SparkSession, data_dir: str) -> DataFrame:

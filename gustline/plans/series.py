@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.config import DAY, HOUR, TURBINE, WEATHER_MAST, WINDOWS, Grid, RecordType
+from gustline.config import DAY, HOUR, TURBINE, WEATHER_MAST, WINDOWS, Grid, RecordType, Windows
 from gustline.functions.time import Time, bucket_of, epoch_seconds, floor_time, in_range
 from gustline.operators.origins import align, due_origins, latest_origin, origin_after
 from gustline.operators.points import READING_KEY, record_points
@@ -20,8 +22,9 @@ from gustline.operators.series import (
 )
 from gustline.operators.sites import roster
 from gustline.operators.strips import matrix, pack_strips
+from gustline.plans.service import DEFAULT_SERVICE, ServiceConfig
 from gustline.runtime import aggregate
-from gustline.sources.stores import look_back_batch, series_store
+from gustline.sources.stores import look_back_batches, series_store
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace, materialize
 
@@ -43,55 +46,74 @@ SERIES_COLUMNS = (*READING_KEY, *TURBINE.measures)
 REPAIR_TOLERANCE = 1e-6
 
 
-def _latest_origins(spark: SparkSession, data_dir: str, slot_seconds: int) -> list[int]:
-    """The latest origin as a list, which is empty if no cycle is due."""
-    origin = latest_origin(read_table(spark, data_dir, "cycle_ticks"), slot_seconds)
-    return [] if origin is None else [origin]
-
-
 def _points_and_roster(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "raw_points"), roster(read_table(spark, data_dir, "turbine_sites"))
 
 
+def _store_look_backs(
+    workspace: Workspace, data_dir: str, config: ServiceConfig, origins: list[int], *, end_labels: bool, overrule: bool
+) -> DataFrame:
+    """Regularize the raw points before ``origins`` into the series store, and return the rows as read back."""
+    spark, record, slots = workspace.spark, config.record, config.windows.inputs
+    points = config.read(spark, data_dir, "raw", *config.look_back_span(origins))
+    turbines = roster(read_table(spark, data_dir, "turbine_sites"))
+    series = regularize(points, turbines, origins, record, slots, end_labels=end_labels)
+    store, batches = config.store(workspace, "series"), look_back_batches(origins, slots, record.slot_seconds)
+    store.write_runs(series, batches, overrule=overrule)
+    return store.batches(batches.values()).select(*READING_KEY, *record.measures)
+
+
 def preprocess_window(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
     start: Time | None = None,
-    slot_seconds: int = TURBINE.slot_seconds,
-    slots: int = WINDOWS.inputs,
+    slot_seconds: int | None = None,
+    slots: int | None = None,
     end_labels: bool = True,
+    config: ServiceConfig = DEFAULT_SERVICE,
 ) -> DataFrame:
     """Store a gap-free series of every turbine for ``slots`` slots from ``start``, by default the latest look-back."""
-    asked = Grid(0 if start is None else epoch_seconds(start, exact=True), slot_seconds, slots)
-    origins = _latest_origins(spark, data_dir, slot_seconds) if start is None else [asked.stop]
-    points, turbines = _points_and_roster(spark, data_dir)
-    series = regularize(points, turbines, origins, TURBINE.every(slot_seconds), slots, end_labels=end_labels)
-    store = series_store(spark, Workspace(spark, out_dir).path("series"))
-    batches = [look_back_batch(origin, slots, slot_seconds) for origin in origins]
-    for batch in batches:
-        store.write(series, batch)
-    return store.batches(batches).select(*SERIES_COLUMNS)
-
-
-def upsert_series_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the latest cycle's series into the stored series, and tell for each row what happened to it."""
-    workspace = Workspace(spark, out_dir)
-    store = series_store(spark, workspace.path("series"))
-    store.write(current_series(read_table(spark, data_dir, "series_log")), "start")
-    preprocess_window(spark, data_dir, workspace.folder)
+    asked = Grid(
+        0 if start is None else epoch_seconds(start, exact=True),
+        config.record.slot_seconds if slot_seconds is None else slot_seconds,
+        config.windows.inputs if slots is None else slots,
+    )
+    config = replace(config, record=config.record.every(asked.slot_seconds), windows=Windows(asked.slots))
+    origins = config.origins(spark, data_dir, None if start is None else asked.stop)
+    return _store_look_backs(
+        Workspace(spark, out_dir), data_dir, config, origins, end_labels=end_labels, overrule=False
+    )
+
+
+def upsert_series_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    target: Time | None = None,
+    config: ServiceConfig = DEFAULT_SERVICE,
+) -> DataFrame:
+    """Write the look-back of ``target``, by default the latest tick, over the stored series, and return them all.
+
+    ``outcome`` tells what has become of each row since the store took over its write log.
+    """
+    workspace, origins = Workspace(spark, out_dir), config.origins(spark, data_dir, target)
+    store = config.store(workspace, "series")
+    store.take_over(read_table(spark, data_dir, "series_log"))
+    _store_look_backs(workspace, data_dir, config, origins, end_labels=True, overrule=True)
     outcome = """CASE WHEN count(origin) = 0 THEN 'kept'
-                      WHEN count(seq) = 0 THEN 'inserted'
+                      WHEN count(origin) = count(*) THEN 'inserted'
                       ELSE 'replaced' END AS outcome"""
-    return store.current(also=[outcome]).select(*SERIES_COLUMNS, "outcome")
+    return store.current(also=[outcome]).select(*READING_KEY, *config.record.measures, "outcome")
 
 
 def custom_record_series(
     spark: SparkSession, data_dir: str, *, record: RecordType = WEATHER_MAST, look_back_seconds: int = DAY
 ) -> DataFrame:
     """Regularize the latest look-back of another record type, with its own fields and slot length."""
-    origins = _latest_origins(spark, data_dir, record.slot_seconds)
+    origins = ServiceConfig(record).origins(spark, data_dir)
     slots = look_back_seconds // record.slot_seconds
     return regularize(read_table(spark, data_dir, "raw_points"), None, origins, record, slots).drop("origin")
 
@@ -105,7 +127,7 @@ def backfill_daily_series(
         points = points.where(in_range("ts", align(day, DAY), align(day, DAY) + DAY))
     days = [number for (number,) in record_points(points).selectExpr(bucket_of("ts", DAY)).distinct().collect()]
     store = series_store(spark, Workspace(spark, out_dir).path("daily_series"))
-    store.write(regularize_days(points, turbines, days), "backfill")
+    store.write_runs(regularize_days(points, turbines, days), {(day + 1) * DAY: f"day{day}" for day in days})
     return store.log().select(*SERIES_COLUMNS)
 
 
@@ -135,19 +157,19 @@ def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.where(f"val_then IS NULL OR abs(val_now - val_then) > {REPAIR_TOLERANCE}")
 
 
-def scan_series_window(spark: SparkSession, data_dir: str, *, slots: int = WINDOWS.inputs) -> DataFrame:
+def scan_series_window(spark: SparkSession, data_dir: str, *, config: ServiceConfig = DEFAULT_SERVICE) -> DataFrame:
     """The newest look-back of the stored series as bucket means, with rewrites resolved and holes visible."""
-    log = read_table(spark, data_dir, "series_log")
-    origin = origin_after(log)
-    grid = None if origin is None else Grid.before(origin, TURBINE.slot_seconds, slots)
-    return scan_grid(current_series(log), TURBINE, grid)
+    log, record = config.read(spark, data_dir, "series"), config.record
+    origin = origin_after(log, record.slot_seconds)
+    grid = None if origin is None else Grid.before(origin, record.slot_seconds, config.windows.inputs)
+    return scan_grid(current_series(log, record), record, grid)
 
 
-def resample_series_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_series_hourly(spark: SparkSession, data_dir: str, *, config: ServiceConfig = DEFAULT_SERVICE) -> DataFrame:
     """Hourly means of the stored series, labelled by the start of the hour."""
-    series = current_series(read_table(spark, data_dir, "series_log"))
+    series = current_series(config.read(spark, data_dir, "series"), config.record)
     hour = ["turb_id", f"{floor_time('ts', HOUR)} AS hour_start"]
-    return aggregate(series, hour, "count(*) AS series_rows", *means_of(TURBINE))
+    return aggregate(series, hour, "count(*) AS series_rows", *means_of(config.record))
 
 
 def latest_feature_window(

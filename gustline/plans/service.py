@@ -6,30 +6,37 @@ and restarts safe: none of them needs to know how far an earlier attempt came.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gustline.config import EDGE_THRESHOLD, TURBINE, WINDOWS, RecordType, Windows
-from gustline.functions.time import iso_text
+from gustline.functions.time import Time, in_range, iso_text
 from gustline.model.scoring import forecast_look_backs, forecast_rows
 from gustline.operators.graph import FarmGraph
+from gustline.operators.origins import align, latest_origin
 from gustline.operators.series import ORIGINS_PER_SCAN, regularize
 from gustline.operators.sites import roster, sited_turbines, undersized_farms
 from gustline.operators.strips import pack_strips
 from gustline.runtime import run_together, small_frame, union_all, with_retries
 from gustline.sources.checkpoints import Checkpoint, Checkpoints
-from gustline.sources.stores import forecast_store, look_back_batch, raw_store, series_store
+from gustline.sources.stores import Store, forecast_store, look_back_batches, raw_store, series_store
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace
 
+#: Each store, and the table of a data folder that holds its write log so far.
+WRITE_LOGS = {"raw": "raw_points", "series": "series_log", "forecast": "forecast_log"}
+
 
 @dataclass(frozen=True)
 class ServiceConfig:
-    """What is forecast, and where the three stores are. A store without a folder lies in the job's workspace."""
+    """What is forecast, and where the three stores are. Jobs with the same configuration work on each other's output.
+
+    Where a store has no folder, jobs read its write log in the data folder and write to their own workspace.
+    ``graph_dir`` keeps the turbine graph of each version of the locations, so that it is computed only once.
+    """
 
     record: RecordType = TURBINE
     windows: Windows = WINDOWS
@@ -37,6 +44,35 @@ class ServiceConfig:
     raw_dir: str | None = None
     series_dir: str | None = None
     forecast_dir: str | None = None
+    graph_dir: str | None = None
+
+    def store(self, workspace: Workspace, name: str) -> Store:
+        """One of the stores in ``WRITE_LOGS``, for writing."""
+        spark = workspace.spark
+        return {
+            "raw": raw_store(spark, self.raw_dir or workspace.path("raw")),
+            "series": series_store(spark, self.series_dir or workspace.path("series"), self.record),
+            "forecast": forecast_store(spark, self.forecast_dir or workspace.path("forecasts"), self.record),
+        }[name]
+
+    def read(self, spark: SparkSession, data_dir: str, name: str, *span: int) -> DataFrame:
+        """All versions that one of the stores holds, or those from the start to before the stop of ``span``."""
+        if folder := getattr(self, f"{name}_dir"):
+            store = self.store(Workspace(spark, folder), name)
+            return store.between(*span) if span else store.log()
+        log = read_table(spark, data_dir, WRITE_LOGS[name])
+        return log.where(in_range("ts", *span)) if span else log
+
+    def look_back_span(self, origins: Sequence[int]) -> tuple[int, int]:
+        """The start and the stop of the time that the look-backs of ``origins`` cover."""
+        return (min(origins) - self.windows.inputs * self.record.slot_seconds, max(origins)) if origins else (0, 0)
+
+    def origins(self, spark: SparkSession, data_dir: str, target: Time | None = None) -> list[int]:
+        """The aligned ``target`` or else the latest origin, as a list that is empty if no cycle is due."""
+        if target is not None:
+            return [align(target, self.record.slot_seconds)]
+        origin = latest_origin(read_table(spark, data_dir, "cycle_ticks"), self.record.slot_seconds)
+        return [] if origin is None else [origin]
 
 
 DEFAULT_SERVICE = ServiceConfig()
@@ -48,50 +84,49 @@ class ForecastService:
     def __init__(
         self, workspace: Workspace, sites: DataFrame, checkpoints: DataFrame, config: ServiceConfig = DEFAULT_SERVICE
     ):
-        spark, record = workspace.spark, config.record
-        self.workspace, self.sites, self.record, self.windows = workspace, sites, record, config.windows
-        self.graph = FarmGraph(sited_turbines(sites), config.threshold)
-        self.checkpoints = Checkpoints(checkpoints, record, config.windows)
-        self.raw = raw_store(spark, config.raw_dir or workspace.path("raw"))
-        self.series = series_store(spark, config.series_dir or workspace.path("series"), record)
-        self.forecasts = forecast_store(spark, config.forecast_dir or workspace.path("forecasts"), record)
+        self.workspace, self.sites, self.config = workspace, sites, config
+        self.record, self.windows = config.record, config.windows
+        graph_dir = config.graph_dir or (workspace.path("graphs") if workspace.lasting else None)
+        self.graph = FarmGraph(sited_turbines(sites), config.threshold, folder=graph_dir)
+        self.checkpoints = Checkpoints(checkpoints, config.record, config.windows)
+        self.raw, self.series, self.forecasts = (config.store(workspace, name) for name in WRITE_LOGS)
 
     @classmethod
     def open(
         cls, spark: SparkSession, data_dir: str, out_dir: str | None, config: ServiceConfig = DEFAULT_SERVICE
     ) -> ForecastService:
-        """The service for the locations and saved models of a data folder."""
+        """The service for the locations and saved models that a data folder has now."""
         sites, checkpoints = (read_table(spark, data_dir, name) for name in ("turbine_sites", "model_checkpoints"))
         return cls(Workspace(spark, out_dir), sites, checkpoints, config)
 
     def stored_points(self, origins: Sequence[int]) -> DataFrame:
         """The points of the raw store that the look-backs of ``origins`` cover."""
-        return self.raw.between(min(origins) - self.windows.inputs * self.record.slot_seconds, max(origins))
+        return self.raw.between(*self.config.look_back_span(origins))
 
-    def _series_batch(self, origin: int) -> str:
-        return look_back_batch(origin, self.windows.inputs, self.record.slot_seconds)
+    def _series_batches(self, origins: Iterable[int]) -> dict[int, str]:
+        return look_back_batches(origins, self.windows.inputs, self.record.slot_seconds)
 
     def preprocess(self, points: DataFrame, origins: Sequence[int], *, as_known: bool = False) -> None:
         """Write the look-back of each origin to the series store."""
         series = regularize(points, roster(self.sites), origins, self.record, self.windows.inputs, as_known=as_known)
-        names = ", ".join(f"{origin}L, '{self._series_batch(origin)}'" for origin in set(origins))
-        with_retries("preprocessing", lambda: self.series.write(series, F.expr(f"map({names})[origin]")))
+        with_retries("preprocessing", lambda: self.series.write_runs(series, self._series_batches(origins)))
 
-    def predict(self, look_backs: DataFrame, models: Mapping[int, Checkpoint]) -> None:
+    def predict(self, look_backs: DataFrame, models: Mapping[int, Checkpoint], *, overrule: bool = False) -> None:
         """Write forecasts to the forecast store, from gap-free rows per ``origin``, turbine and ``pos``."""
         strips = pack_strips(look_backs, ["origin", "turb_id"], self.record.measures)
         rows = forecast_rows(forecast_look_backs(strips, self.graph, models, self.record, self.windows), self.record)
-        with_retries("forecasting", lambda: self.forecasts.write(rows, F.expr("string(origin)")))
+        batches = {origin: str(origin) for origin in models}
+        with_retries("forecasting", lambda: self.forecasts.write_runs(rows, batches, overrule=overrule))
 
     def report_skipped(self, *others: DataFrame) -> None:
         """Write the farms that get no forecast, with the ``reason``: those too small for a graph, and ``others``."""
         skipped = union_all([undersized_farms(self.sites), *others])
         with_retries("reporting", lambda: self.workspace.save("skipped_farms", skipped))
 
-    def run_cycles(self, points: DataFrame, origins: Sequence[int], *, as_known: bool = False) -> None:
-        """Preprocess and forecast a few origins together. An origin with no checkpoint in force writes nothing."""
+    def run_cycles(self, points: DataFrame, origins: Sequence[int], *, as_known: bool = False) -> list[int]:
+        """Preprocess and forecast a few origins together, and return them but for those with no checkpoint in force."""
         if not (models := self.checkpoints.in_force(origins)):
-            return
+            return []
         run_together(
             self.workspace.spark,
             lambda: self.preprocess(points, list(models), as_known=as_known),
@@ -99,16 +134,19 @@ class ForecastService:
             lambda: with_retries("building the graph", self.graph.build),
         )
         pos = f"(unix_seconds(ts) - origin) div {self.record.slot_seconds} + {self.windows.inputs} AS pos"
-        self.predict(self.series.batches(map(self._series_batch, models)).selectExpr("*", pos), models)
+        self.predict(self.series.batches(self._series_batches(models).values()).selectExpr("*", pos), models)
+        return list(models)
 
     def issued(self, origins: Sequence[int]) -> DataFrame:
         """The stored forecasts of the given origins, whether or not later runs have replaced them."""
         return self.forecasts.batches(map(str, origins)).drop("origin", "seq")
 
-    def answer(self, start: int, stop: int) -> DataFrame:
-        """The current forecasts of every farm with ``start <= ts < stop``, as a client gets them."""
+    def answer(self, origins: Sequence[int]) -> DataFrame:
+        """The current forecasts of every farm over the horizons of ``origins``, with ``time_text`` for clients."""
+        horizon = self.windows.outputs * self.record.slot_seconds
+        start, stop = (min(origins), max(origins) + horizon) if origins else (0, 0)
         current = self.forecasts.current(self.forecasts.between(start, stop))
-        return current.selectExpr("farm_id", "turb_id", f"{iso_text('ts')} AS time_text", *self.record.targets)
+        return current.selectExpr("farm_id", "turb_id", "ts", f"{iso_text('ts')} AS time_text", *self.record.targets)
 
 
 def run_unfinished(workspace: Workspace, origins: Sequence[int], work: Callable[[Sequence[int]], None]) -> None:

@@ -26,6 +26,11 @@ def aggregate(rows: DataFrame, keys: Iterable[str], *aggregates: str) -> DataFra
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
 
 
+def quoted(name: str) -> str:
+    """SQL for the column of any name, dots and spaces included."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A typed DataFrame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(from_json('[]', 'array<struct<{schema}>>')) LIMIT 0")

@@ -6,6 +6,7 @@ these sizes, the record type and the windows call for, with finite numbers only.
 
 from __future__ import annotations
 
+import time
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from gustline.config import TURBINE, WINDOWS, RecordType, Windows
 from gustline.functions.numbers import is_finite
 from gustline.functions.time import EPOCH
 from gustline.model.network import Network, layer_shapes
-from gustline.operators.quality import require_none
+from gustline.operators.quality import DataQualityError, require_none
 from gustline.runtime import aggregate, small_frame
 from gustline.sources.tables import SCHEMAS, read_table
 
@@ -35,6 +36,11 @@ class Checkpoint(NamedTuple):
     network: Network
 
 
+def new_model_id() -> int:
+    """The time in epoch microseconds, so that models differ even if they are trained before either is published."""
+    return time.time_ns() // 1_000
+
+
 def to_network(row: dict) -> Network:
     return Network(*(np.array(row[name], dtype=np.float64) for name in TENSORS))
 
@@ -64,8 +70,8 @@ class Checkpoints:
     windows: Windows = WINDOWS
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Checkpoints:
-        return cls(read_table(spark, data_dir, "model_checkpoints"))
+    def read(cls, spark: SparkSession, data_dir: str, record: RecordType = TURBINE) -> Checkpoints:
+        return cls(read_table(spark, data_dir, "model_checkpoints"), record)
 
     @cached_property
     def _judged(self) -> DataFrame:
@@ -127,11 +133,13 @@ class Checkpoints:
         return {origin: loaded[model_id] for origin, model_id in ids.items()}
 
     def load(self, model_ids: Iterable[int]) -> dict[int, Checkpoint]:
-        """The sound checkpoints among at most ``MODELS_PER_PASS`` ids."""
+        """The sound checkpoints among at most ``MODELS_PER_PASS`` ids. An id that two of them have is refused."""
         wanted = sorted(model_ids)
         if len(wanted) > MODELS_PER_PASS:
             raise ValueError(f"load at most {MODELS_PER_PASS} checkpoints at a time")
         rows = self.sound.where(f"model_id IN ({', '.join(map(str, wanted))})").collect() if wanted else []
+        if len(rows) > len({row.model_id for row in rows}):
+            raise DataQualityError(f"several checkpoints share an id among {wanted}")
         return {row.model_id: Checkpoint(row.model_id, to_network(row)) for row in rows}
 
     def next_id(self) -> int:

@@ -1,9 +1,10 @@
 """The JSON messages that devices send, read strictly and written back.
 
 A message is one JSON object with ``timestamp`` (epoch seconds or ISO text), ``turb_id`` and every measure
-of its record type. Spark's JSON readers cannot apply these rules: ``from_json`` hides whether a value was
-quoted, absent or null and overlooks trailing text, and ``parse_json`` refuses the bare NaN with which a
-device reports a failed sensor. So each body goes through the standard library's decoder, in Arrow batches.
+of its record type. Spark's JSON readers cannot apply these rules by themselves: ``from_json`` hides whether a
+value was quoted, absent or null and overlooks trailing text. So a pattern first picks out the *ordinary* bodies,
+flat objects of plainly written values, which ``from_json`` reads exactly. Only the few others leave the JVM, for
+the standard library's decoder. Redeliveries are dropped after parsing, so no accepted body is shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gustline.config import TURBINE, RecordType
+from gustline.functions.numbers import is_finite, matches
 from gustline.functions.time import ISO_TIME, epoch_seconds
 from gustline.sources.tables import typed
 
@@ -28,6 +30,17 @@ _MEASURE_TEXT = re.compile(r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?
 # Any text that UTF-8 can hold: JSON escapes can also spell half a surrogate pair.
 _TURBINE_TEXT = re.compile(r"[^\ud800-\udfff]+")
 
+_MAX_ORDINARY_BYTES = 4_096
+_PLAIN_TEXT = r'"[ !#-&(-\[\]-~]++"'
+_PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,30}+)?+(?:[eE][+-]?[0-9]{1,3}+)?+|NaN|-?Infinity"
+_ORDINARY_MEMBER = (
+    r'(?>"timestamp": ?(?:0|[1-9][0-9]{0,10}+)'
+    rf'|"turb_id": ?(?:{_PLAIN_TEXT}|0|[1-9][0-9]{{0,17}}+)'
+    rf'|(?!"timestamp"|"turb_id"){_PLAIN_TEXT}: ?(?:{_PLAIN_NUMBER}))'
+)
+_ORDINARY_BODY = rf"\{{{_ORDINARY_MEMBER}(?:, ?{_ORDINARY_MEMBER}){{0,99}}+\}}"
+IS_ORDINARY = f"(octet_length(body) <= {_MAX_ORDINARY_BYTES} AND {matches('body', _ORDINARY_BODY)})"
+
 
 class _Rejected(Exception):
     """Raised with the reason for which a message is refused."""
@@ -104,15 +117,37 @@ def _read_batches(measures: tuple[str, ...], batches: Iterator[pa.RecordBatch])
         )
 
 
-def parse_messages(messages: DataFrame, record: RecordType = TURBINE) -> DataFrame:
-    """One row per ``message_id``, with either a ``reading`` or a ``refusal``. No body can fail the job."""
+def _reading_type(record: RecordType) -> str:
+    return f"struct<timestamp bigint, turb_id string, {typed(record.measures)}>"
+
+
+def parse_ordinary(messages: DataFrame, record: RecordType) -> DataFrame:
+    """``parse_any`` for messages that meet ``IS_ORDINARY``. All that such a message can lack is a key."""
+    parsed = messages.selectExpr("*", f"from_json(body, '{_reading_type(record)}') AS sent")
+    complete = " AND ".join(f"sent.{key} IS NOT NULL" for key in ("timestamp", "turb_id", *record.measures))
+    measures = ", ".join(f"if({is_finite(f'sent.{m}')}, sent.{m}, NULL) AS {m}" for m in record.measures)
+    return parsed.selectExpr(
+        "message_id",
+        "received_at",
+        f"if({complete}, struct(sent.timestamp, sent.turb_id, {measures}), NULL) AS reading",
+        f"if({complete}, NULL, struct('missing_key' AS reason, binary(body) AS body)) AS refusal",
+    )
+
+
+def parse_any(messages: DataFrame, record: RecordType) -> DataFrame:
+    """One row per delivery, with either a ``reading`` or a ``refusal``. No body can fail the job."""
     schema = (
-        "message_id bigint, received_at timestamp, "
-        f"reading struct<timestamp bigint, turb_id string, {typed(record.measures)}>, "
+        f"message_id bigint, received_at timestamp, reading {_reading_type(record)}, "
         "refusal struct<reason string, body binary>"
     )
-    delivered_once = messages.selectExpr("message_id", "received_at", "binary(body) AS body").distinct()
-    return delivered_once.mapInArrow(partial(_read_batches, record.measures), schema)
+    bodies = messages.selectExpr("message_id", "received_at", "binary(body) AS body")
+    return bodies.mapInArrow(partial(_read_batches, record.measures), schema)
+
+
+def parse_messages(messages: DataFrame, record: RecordType = TURBINE) -> DataFrame:
+    """One row per ``message_id``, with either a ``reading`` or a ``refusal``."""
+    ordinary, others = messages.where(IS_ORDINARY), messages.where(f"{IS_ORDINARY} IS NOT TRUE")
+    return parse_ordinary(ordinary, record).unionByName(parse_any(others, record)).distinct()
 
 
 def accepted(parsed: DataFrame, record: RecordType = TURBINE) -> DataFrame:

@@ -1,102 +1,134 @@
-"""Prepared datasets kept in a workspace, so that each is built only once.
+"""Prepared datasets kept in a workspace, so that each is built only once and later jobs need nothing else.
 
-Series and edges are written per *build*. The metadata table is written last and names the build that holds
-each dataset, so whatever a stopped run left behind is never read, and its datasets are built again.
+Series, sites and edges are written per *build*. The metadata table is written last and names the build that
+holds each dataset, so whatever a stopped run left behind is never read, and its datasets are built again.
+Series are kept as strips, so that loading them is a plain scan.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gustline.config import EDGE_THRESHOLD, TURBINE, RecordType
-from gustline.operators.datasets import BLOCK_SLOTS, SERIES, Datasets, history_datasets, refused_datasets
+from gustline.operators.datasets import Datasets, history_datasets, refused_datasets, strip_schema
 from gustline.operators.graph import FarmGraph
-from gustline.operators.history import DATASET, from_first_day, invalid_lines
-from gustline.operators.quality import require_none
+from gustline.operators.history import DATASET, first_slots, invalid_lines
+from gustline.operators.quality import DataQualityError, require_none
 from gustline.operators.sites import sited_turbines, unusable_sites
-from gustline.operators.strips import pack_strips
 from gustline.runtime import aggregate, run_together
-from gustline.sources.tables import typed
+from gustline.sources.files import Folder
+from gustline.sources.tables import SCHEMAS
 from gustline.sources.workspace import Workspace, materialize
 
 _METADATA = (
-    "farm_id bigint, file_no int, turbines bigint, positions bigint, features array<string>, "
+    "farm_id bigint, file_no int, turbines bigint, positions bigint, features array<string>, columns array<string>, "
     "feature_width int, targets array<string>, target_width int, threshold double, build string"
 )
 _EDGES = "farm_id bigint, src string, dst string, dist double, weight double"
 
 
 class SavedDatasets:
-    """The tables ``series``, ``edges`` and ``metadata`` of one workspace."""
+    """The tables ``series``, ``sites``, ``edges`` and ``metadata`` of one workspace."""
 
     def __init__(self, workspace: Workspace, record: RecordType = TURBINE, threshold: float = EDGE_THRESHOLD):
         self.workspace, self.record, self.threshold = workspace, record, threshold
 
+    @classmethod
+    def open(cls, workspace: Workspace) -> SavedDatasets:
+        """The datasets that a workspace has, with the features and the edge threshold that its metadata names."""
+        if not Folder(workspace.spark, workspace.folder).has("metadata"):
+            raise DataQualityError(f"no datasets were prepared in {workspace.folder}")
+        if (saved := cls(workspace).metadata().first()) is None:
+            return cls(workspace)
+        targets = tuple(saved.columns[saved.features.index(title)] for title in saved.targets)
+        record = RecordType("saved", tuple(saved.columns), targets, titles=tuple(saved.features))
+        return cls(workspace, record, saved.threshold)
+
     def metadata(self) -> DataFrame:
         """One row per finished dataset, with its sizes, its feature order and the widths a model needs."""
         return self.workspace.load("metadata", _METADATA)
 
-    def _finished(self, name: str, schema: str, keys: list[str]) -> DataFrame:
+    def _finished(self, name: str, schema: str, *keys: str) -> DataFrame:
         rows = self.workspace.load(name, f"{schema}, build string")
-        return rows.join(self.metadata().select(*DATASET, "turbines", "positions", "build"), [*keys, "build"])
-
-    def _sized_series(self) -> DataFrame:
-        schema = f"farm_id bigint, file_no int, turb_id string, pos bigint, slot bigint, {typed(self.record.measures)}"
-        return self._finished("series", schema, list(DATASET))
+        return rows.join(self.metadata(), [*keys, "build"], "left_semi").drop("build")
 
-    def series(self) -> DataFrame:
-        """One row per finished dataset, turbine and position."""
-        return self._sized_series().select(*SERIES, "pos", "slot", *self.record.measures)
+    def sites(self) -> DataFrame:
+        """The turbines of the farms that have a finished dataset, where they stood when the first was saved."""
+        return self._finished("sites", SCHEMAS["turbine_sites"], "farm_id").distinct()
 
     def edges(self) -> DataFrame:
         """The edges of non-zero weight of each finished dataset."""
-        return self._finished("edges", _EDGES, ["farm_id"]).select(*DATASET, "src", "dst", "dist", "weight")
+        edges = self.workspace.load("edges", f"{_EDGES}, build string").join(self.metadata(), ["farm_id", "build"])
+        return edges.select(*DATASET, "src", "dst", "dist", "weight")
 
-    def load(self, sited: DataFrame) -> Datasets:
+    def load(self) -> Datasets:
         """The finished datasets in the form that sampling, scoring and training take."""
-        rows = self._sized_series().selectExpr("*", "slot AS slots", f"pos div {BLOCK_SLOTS} AS block")
-        strips = pack_strips(rows, [*SERIES, "turbines", "positions", "block"], ["slots", *self.record.measures])
+        strips = self._finished("series", strip_schema(self.record), *DATASET)
         summary = self.metadata().selectExpr(*DATASET, "turbines", "positions", "string(NULL) AS refusal")
         lines_by_file = dict(aggregate(summary, ["file_no"], "sum(turbines * positions)").collect())
-        return Datasets(strips.drop("block"), summary, sited, self.record, lines_by_file)
+        return Datasets(strips, summary, self.sites(), self.record, lines_by_file)
+
+    @property
+    def _settings(self) -> dict[str, object]:
+        titles, targets = self.record.title_of, self.record.targets
+        return {
+            "features": list(titles.values()),
+            "columns": list(titles),
+            "feature_width": len(titles),
+            "targets": [titles[name] for name in targets],
+            "target_width": len(targets),
+            "threshold": float(self.threshold),
+        }
+
+    def _require_same_settings(self) -> None:
+        differences = [F.col(name) != F.lit(value) for name, value in self._settings.items()]
+        others = self.metadata().where(F.array_contains(F.array(*differences), True))
+        require_none(others, "this folder holds datasets that were prepared with other settings")
+
+    def add(self, datasets: Datasets) -> DataFrame:
+        """Save those of ``datasets`` that are not finished yet, and return the summary of these."""
+        self._require_same_settings()
+        workspace, build, finished = self.workspace, f"b{uuid.uuid4().hex}", self.metadata()
+        tables = {
+            "series": datasets.strips.join(finished, list(DATASET), "left_anti"),
+            "sites": datasets.sited,
+            "edges": FarmGraph(datasets.sited, self.threshold).links().drop("turbines", "sigma"),
+        } | ({} if datasets.times is None else {"times": datasets.times})
+        summary, *_ = run_together(
+            workspace.spark,
+            lambda: materialize(datasets.summary.join(finished, list(DATASET), "left_anti")),
+            *[partial(workspace.save, f"{name}/build={build}", rows) for name, rows in tables.items()],
+        )
+        described = {name: F.lit(value) for name, value in (self._settings | {"build": build}).items()}
+        workspace.append("metadata", summary.where("refusal IS NULL").drop("refusal").withColumns(described))
+        return summary
+
+    def times(self) -> DataFrame:
+        """For datasets from a source with its own time column: the ``time`` at each dataset's every ``pos``."""
+        times = self.workspace.spark.read.parquet(self.workspace.path("times"))
+        blocks = self._finished("series", strip_schema(self.record), *DATASET).select(*DATASET, "first_pos", "slots")
+        slots = blocks.distinct().join(self.metadata(), list(DATASET)).selectExpr("*", "posexplode(slots) AS (i, slot)")
+        return slots.join(times, ["build", "slot"]).selectExpr(*DATASET, "first_pos + i AS pos", "time")
 
     def build_missing(self, history: DataFrame, sites: DataFrame) -> None:
         """Prepare and save the datasets of ``history`` that are not finished, and report what cannot be used."""
-        record, workspace = self.record, self.workspace
-        features, targets = (f"array({', '.join(map(repr, names))})" for names in (record.measures, record.targets))
-        finished = self.metadata()
-        require_none(
-            finished.where(f"features != {features} OR targets != {targets} OR threshold != {self.threshold}D"),
-            "this folder holds datasets that were prepared with other settings",
-        )
+        self._require_same_settings()
+        workspace, finished, placed = self.workspace, self.metadata(), self.sites()
         pending = history.join(finished, list(DATASET), "left_anti")
-        build = f"b{uuid.uuid4().hex}"
-        sited = sited_turbines(sites)
-        graph = FarmGraph(sited.join(pending.select("farm_id").distinct(), "farm_id"), self.threshold)
+        files = first_slots(pending)
+        unplaced = sited_turbines(sites).join(placed, "farm_id", "left_anti").join(placed, "turb_id", "left_anti")
+        sited = unplaced.unionByName(placed).join(files, "farm_id", "left_semi")
         datasets, *_ = run_together(
             workspace.spark,
-            lambda: history_datasets(pending, sited, record),
-            lambda: workspace.save(f"edges/build={build}", graph.links().drop("turbines", "sigma")),
+            lambda: history_datasets(pending, sited, self.record),
             lambda: workspace.save("invalid_lines", invalid_lines(history)),
             lambda: workspace.save("unusable_sites", unusable_sites(sites)),
         )
-        _, summary, _ = run_together(
-            workspace.spark,
-            lambda: workspace.save(f"series/build={build}", from_first_day(datasets.rows(), pending)),
-            lambda: materialize(datasets.summary),
-            lambda: workspace.save("refused_datasets", refused_datasets(pending, datasets.summary)),
-        )
-        metadata = summary.where("refusal IS NULL").selectExpr(
-            *DATASET,
-            "turbines",
-            "positions",
-            f"{features} AS features",
-            f"{len(record.measures)} AS feature_width",
-            f"{targets} AS targets",
-            f"{len(record.targets)} AS target_width",
-            f"{self.threshold}D AS threshold",
-            f"'{build}' AS build",
-        )
-        workspace.append("metadata", metadata)
+        from_first_day = F.expr("transform(slots, slot -> slot - first_slot)")
+        strips = datasets.strips.join(files, list(DATASET)).withColumn("slots", from_first_day).drop("first_slot")
+        workspace.save("refused_datasets", refused_datasets(files, self.add(replace(datasets, strips=strips))))

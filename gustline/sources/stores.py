@@ -1,41 +1,48 @@
 """Keyed tables on plain Parquet, in which the newest write of a key wins.
 
-A merge never rewrites stored rows. It adds a *batch*, laid out as ``date=<day>/batch=<name>``, and
-readers resolve the versions of a key with one aggregate. A merge therefore costs what the new rows cost,
-whatever the size of the store, and one that stopped half-way is repaired by writing the batch again.
+A merge never rewrites stored rows. It adds a *batch*, laid out by date, and readers resolve the versions of a key
+with one aggregate, so a merge costs what the new rows cost, whatever the size of the store. Every attempt at a
+batch has a folder of its own, and the store's manifest names only the newest finished one. An attempt that
+stopped half-way is thus never read, and a repeated one replaces all rows of the last, even with none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
-from datetime import timedelta
+import uuid
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gustline.config import DAY, TURBINE, RecordType
-from gustline.functions.time import EPOCH, bucket_of, in_range, utc_date
+from gustline.config import DAY, HOUR, TURBINE, RecordType
+from gustline.functions.numbers import is_finite
+from gustline.functions.time import bucket_of, in_range, utc_date
 from gustline.functions.versions import newest
-from gustline.runtime import aggregate
+from gustline.runtime import aggregate, empty_frame
+from gustline.sources.files import Folder
+from gustline.sources.manifest import WHOLE_DAY, Contents, Segment, commit, read_contents
 from gustline.sources.tables import SCHEMAS, typed
-from gustline.sources.workspace import read_if_present
 
-#: A look-up that touches more dates than this reads the whole store instead of listing them.
-MAX_LISTED_DATES = 1_000
+#: A look-up that touches more hours than this reads the whole store instead of fetching them.
+MAX_LISTED_HOURS = 20_000
 
-_APPENDED = "appended"
+#: The library numbers its own writes from here on, so that they follow all rows taken over from a write log.
+FIRST_OWN_SEQ = 1 << 62
+_GENERATION_BITS = 24
 
-
-def _any_of(names: Iterable[str]) -> str:
-    return "{" + ",".join(names) + "}"
+_START, _APPENDED, _COMPACTED = "start", "appended", "compacted"
 
 
 @dataclass(frozen=True)
 class Store:
-    """One store: its columns, its key, the version columns (see ``newest``) and the time it is laid out by."""
+    """One store: its columns, its key, the version columns (see ``newest``) and the time it is laid out by.
+
+    Only versions that meet the SQL condition ``usable`` count. Each of the columns ``fields`` is settled on its
+    own, by its newest finite value.
+    """
 
     spark: SparkSession
     path: str
@@ -43,69 +50,141 @@ class Store:
     keys: tuple[str, ...]
     precedence: tuple[str, ...] = ()
     time: str = "ts"
+    usable: str = "true"
+    fields: tuple[str, ...] = ()
+    _own_attempts: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    def write(self, rows: DataFrame, batch: str, *, hourly: bool = False) -> None:
+        """Merge ``rows`` as the named batch, in place of all that it held. ``hourly`` lays them out for ``around``."""
+        self._swap(self._attempt(rows, f"'{batch}'", hourly=hourly), lambda segment: segment.batch == batch)
 
-    def write(self, rows: DataFrame, batch: str | Column) -> None:
-        """Merge ``rows`` as the named batch, in place of what that batch held on their dates before."""
-        writer = self._laid_out(rows, batch).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=["date", "batch"])
+    def write_runs(self, rows: DataFrame, batches: Mapping[int, str], *, overrule: bool = False) -> None:
+        """Like ``write``, with one of ``batches`` for each ``origin``, and with a ``seq`` for the rows.
+
+        Of two runs that with the later origin wins, in whichever order they are written and however often. With
+        ``overrule`` a run instead beats all that is stored, and yields only to runs from the latest origin on.
+        """
+        if not batches:
+            return
+        known = read_contents(self._folder)
+        origin = f"greatest(origin, {known.latest_origin})" if overrule else "origin"
+        seq = f"{FIRST_OWN_SEQ + known.generation + overrule} + shiftleft(bigint({origin}), {_GENERATION_BITS}) AS seq"
+        names = ", ".join(f"{origin}L, '{name}'" for origin, name in batches.items())
+        self._swap(
+            self._attempt(rows.selectExpr("*", seq), f"map({names})[origin]"),
+            lambda segment: segment.batch in batches.values(),
+            latest_origin=max(batches),
+            generation=known.generation + 2 * overrule,
+        )
+
+    def take_over(self, log: DataFrame) -> None:
+        """Start from all rows of a write log, unless the store has done so before."""
+        if not read_contents(self._folder).started:
+            self._swap(self._attempt(log, f"'{_START}'", gather=False), lambda old: old.batch == _START, started=True)
 
     def append_unseen(self, rows: DataFrame, identity: Iterable[str] = ()) -> None:
-        """Add the rows whose ``identity``, by default their key, is not stored yet, so that no rerun doubles them.
+        """Add the rows whose ``identity``, by default their key, is not stored yet, so that no rerun doubles them."""
+        unseen = rows.join(self.around(rows, [_APPENDED]), list(identity or self.keys), "left_anti")
+        self._swap(self._attempt(unseen, f"'{_APPENDED}'", hourly=True), lambda segment: False)
 
-        ``rows`` are read twice.
+    def compact(self) -> list[str]:
+        """Rewrite the dates that have new batches with only their winning versions. No reader's answer changes.
+
+        Replaced folders that were written through this very object are deleted. The paths of the others are
+        returned: new readers no longer see them, and they may be expired once the running ones are done.
         """
-        unseen = rows.join(self.on_dates_of(rows, [_APPENDED]), list(identity or self.keys), "left_anti")
-        self._laid_out(unseen, _APPENDED).write.parquet(self.path, mode="append", partitionBy=["date", "batch"])
+        known = read_contents(self._folder)
+        dates = {segment.date for segment in known.segments if segment.batch != _COMPACTED}
+        if not (old := {segment for segment in known.segments if segment.date in dates}):
+            return []
+        new = self._attempt(self.current(self._read(old.__contains__)), f"'{_COMPACTED}'")
+        self._swap(new, old.__contains__, required=old, generation=known.generation + 1)
+        for segment in old:
+            if segment.attempt in self._own_attempts:
+                self._folder.remove(segment.folder())
+        return sorted(f"{self.path}/{gone.folder()}" for gone in old if gone.attempt not in self._own_attempts)
 
     def log(self) -> DataFrame:
         """Every stored version, with its ``date`` and ``batch``."""
-        return self._read()
+        return self._read(lambda segment: True)
 
     def between(self, start: int, stop: int) -> DataFrame:
         """The versions with ``start <= time < stop``."""
-        return self._read(range(start // DAY, (stop - 1) // DAY + 1)).where(in_range(self.time, start, stop))
+        versions = self._read(lambda segment: segment.hours.start * HOUR < stop and start < segment.hours.stop * HOUR)
+        return versions.where(in_range(self.time, start, stop))
 
     def batches(self, names: Iterable[str]) -> DataFrame:
         """The rows that the named batches wrote."""
-        return self._read(batches=names).drop("date", "batch")
+        names = set(names)
+        return self._read(lambda segment: segment.batch in names).drop("date", "batch")
 
-    def on_dates_of(self, rows: DataFrame, batches: Iterable[str] | None = None) -> DataFrame:
-        """At least the versions, of the named batches or of all, that share a date with one of ``rows``."""
-        days = rows.selectExpr(bucket_of(self.time, DAY)).distinct().take(MAX_LISTED_DATES + 1)
-        return self._read([day for (day,) in days], batches)
+    def around(self, rows: DataFrame, batches: Collection[str] | None = None) -> DataFrame:
+        """At least the versions, of the named batches or of all, that share an hour with one of ``rows``."""
+        near = {old for old in read_contents(self._folder).segments if batches is None or old.batch in batches}
+        found = rows.selectExpr(bucket_of(self.time, HOUR)).distinct().take(MAX_LISTED_HOURS + 1) if near else []
+        if len(hours := {hour for (hour,) in found}) <= MAX_LISTED_HOURS:
+            near = {segment for segment in near if not hours.isdisjoint(segment.hours)}
+        return self._read(near.__contains__)
 
     def current(self, versions: DataFrame | None = None, also: Iterable[str] = ()) -> DataFrame:
         """The winning row of every key, among ``versions`` or in the whole store; ``also`` adds aggregates."""
-        winners = [f"{newest(name, self.precedence)} AS {name}" for name in self._types if name not in self.keys]
-        return aggregate(self.log() if versions is None else versions, self.keys, *winners, *also)
+        among = {name: is_finite(name) if name in self.fields else "true" for name in self._types}
+        winners = [f"{newest(name, self.precedence, among[name])} AS {name}" for name in among if name not in self.keys]
+        return aggregate((self.log() if versions is None else versions).where(self.usable), self.keys, *winners, *also)
 
-    def compact_into(self, path: str) -> Store:
-        """A copy at a new ``path`` that holds only the winning versions, and so reads faster and merges alike."""
-        compacted = replace(self, path=path)
-        compacted.write(self.current(), "compacted")
-        return compacted
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     @cached_property
     def _types(self) -> dict[str, str]:
-        return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
-
-    def _read(self, days: Sequence[int] | None = None, batches: Iterable[str] | None = None) -> DataFrame:
-        every_date = days is None or len(days) > MAX_LISTED_DATES
-        folders = "date=*" if every_date else f"date={_any_of(str(EPOCH.date() + timedelta(day)) for day in days)}"
-        if batches is not None:
-            folders += f"/batch={_any_of(batches)}"
-        return read_if_present(self.spark, self.path, f"{self.schema}, date date, batch string", folders)
-
-    def _laid_out(self, rows: DataFrame, batch: str | Column) -> DataFrame:
-        given = {name: name for name in rows.columns}
-        columns = [f"CAST({given.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in self._types.items()]
-        return rows.withColumn("batch", F.lit(batch)).selectExpr(*columns, f"{utc_date(self.time)} AS date", "batch")
+        return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self.schema)}
+
+    def _read(self, wanted: Callable[[Segment], bool]) -> DataFrame:
+        segments, schema = read_contents(self._folder).segments, f"{self.schema}, date date, batch string"
+        # Naming a batch's folder in place of all its segments saves Spark a job for listing them.
+        left_out = Counter(segment.folder(2) for segment in segments if not wanted(segment))
+        folders = {segment.folder(4 if left_out[segment.folder(2)] else 2) for segment in filter(wanted, segments)}
+        if not folders:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(f"{schema}, attempt string, hour string").option("basePath", self.path)
+        return reader.parquet(
+            *[f"{self.path}/{name}" for name in sorted(folders)]
+        ).select(*self._types, "date", "batch")
+
+    def _attempt(self, rows: DataFrame, batch: str, *, hourly: bool = False, gather: bool = True) -> list[Segment]:
+        """Write ``rows`` to a new folder that nobody reads yet. ``gather`` keeps tasks from each writing every date."""
+        given, levels = {name: name for name in rows.columns}, Segment._fields[1:]
+        hour = f"pmod({bucket_of(self.time, HOUR)}, {DAY // HOUR})" if hourly else f"'{WHOLE_DAY}'"
+        laid_out = rows.selectExpr(
+            *[f"CAST({given.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in self._types.items()],
+            *[f"{value} AS {level}" for level, value in zip(levels, (batch, utc_date(self.time), hour))],
+        )
+        self._own_attempts.add(attempt := uuid.uuid4().hex)
+        writer = (laid_out.hint("rebalance", *levels) if gather else laid_out).write
+        writer.parquet(f"{self.path}/attempt={attempt}", partitionBy=list(levels))
+        return [Segment.of_folder(name) for name in self._folder.matching(f"attempt={attempt}/batch=*/date=*/hour=*")]
+
+    def _swap(
+        self, new: Sequence[Segment], replaced: Callable[[Segment], bool], required: Iterable[
+            Segment
+        ] = (), **marks: int
+    ) -> None:
+        """Let ``new`` segments take the place of the ``replaced`` ones, and raise the manifest's ``marks``."""
+
+        def change(known: Contents) -> Contents:
+            if not set(known.segments).issuperset(required):
+                raise RuntimeError(f"{self.path} was rewritten meanwhile; nothing has changed, so run the job again")
+            raised = {name: max(mark, getattr(known, name)) for name, mark in marks.items()}
+            return known._replace(segments=(*[old for old in known.segments if not replaced(old)], *new), **raised)
+
+        commit(self._folder, change)
 
 
 def raw_store(spark: SparkSession, path: str) -> Store:
     """Points of any record type. A point from a message beats one taken over from a write log."""
-    keys = ("measurement", "turb_id", "ts", "field_name")
-    return Store(spark, path, f"{SCHEMAS['raw_points']}, message_id bigint", keys, ("message_id", "seq"))
+    keys, schema = ("measurement", "turb_id", "ts", "field_name"), f"{SCHEMAS['raw_points']}, message_id bigint"
+    return Store(spark, path, schema, keys, ("message_id", "seq"), usable=is_finite("val"))
 
 
 def reading_store(spark: SparkSession, path: str, record: RecordType = TURBINE) -> Store:
@@ -121,20 +200,20 @@ def quarantine_store(spark: SparkSession, path: str) -> Store:
 
 
 def series_store(spark: SparkSession, path: str, record: RecordType = TURBINE) -> Store:
-    """Regular series. The cycle with the latest ``origin`` wins, and any cycle beats rows from a write log."""
+    """Regular series, as a write log. ``origin`` is that of the run that wrote a row, if a run did."""
     schema = f"turb_id string, ts timestamp, {typed(record.measures)}, origin bigint, seq bigint"
-    return Store(spark, path, schema, ("turb_id", "ts"), ("origin", "seq"))
+    return Store(spark, path, schema, ("turb_id", "ts"), ("seq",), fields=record.measures)
 
 
-def look_back_batch(origin: int, slots: int, slot_seconds: int) -> str:
-    """The batch under which a look-back is written to the series store, by whichever job."""
-    return f"{origin}-{slots}x{slot_seconds}"
+def look_back_batches(origins: Iterable[int], slots: int, slot_seconds: int) -> dict[int, str]:
+    """The batch under which each origin's look-back is written to the series store, by whichever job."""
+    return {origin: f"{origin}-{slots}x{slot_seconds}" for origin in origins}
 
 
 def forecast_store(spark: SparkSession, path: str, record: RecordType = TURBINE) -> Store:
-    """Forecasts. The cycle with the latest ``origin`` wins, and any cycle beats rows from a write log."""
+    """Forecasts, as a write log. Rows taken over have no ``step``, ``farm_id``, ``model_id`` or ``origin``."""
     schema = (
         "turb_id string, step int, farm_id bigint, issued_at timestamp, ts timestamp, model_id bigint, "
         f"{typed(record.targets)}, origin bigint, seq bigint"
     )
-    return Store(spark, path, schema, ("turb_id", "ts"), ("origin", "seq"))
+    return Store(spark, path, schema, ("turb_id", "ts"), ("seq",), usable=" AND ".join(map(is_finite, record.targets)))

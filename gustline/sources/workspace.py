@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from gustline.functions.time import utc_date
 from gustline.runtime import empty_frame
+from gustline.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
@@ -42,23 +43,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _matches(spark: SparkSession, glob: str) -> list[str]:
-    """The existing paths that match. Spark's reader would treat none as an error, and log a stack trace for a glob."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(glob)
-    found = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
-    return [status.getPath().toString() for status in found or []]
-
-
-def read_if_present(spark: SparkSession, path: str, schema: str, folders: str = "") -> DataFrame:
-    """The Parquet table at ``path``, or no rows if nothing was written there.
-
-    A glob in ``folders`` picks some of its partitions, which saves listing the rest of a large table.
-    """
-    if paths := _matches(spark, f"{path}/{folders}"):
-        return spark.read.schema(schema).option("basePath", path).parquet(*paths)
-    return empty_frame(spark, schema)
-
-
 class Workspace:
     """Named tables beneath one folder.
 
@@ -67,7 +51,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
+        self.spark, self.lasting = spark, bool(folder)
         self.folder = str(folder) if folder else f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
         log.info("working in %s", self.folder)
 
@@ -76,7 +60,9 @@ class Workspace:
 
     def load(self, name: str, schema: str) -> DataFrame:
         """A table of this workspace; empty if it was never written."""
-        return read_if_present(self.spark, self.path(name), schema)
+        if not Folder(self.spark, self.folder).has(name):
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def write(self, name: str, writer: DataFrameWriter) -> str:
         """Have ``writer`` replace the output of this name, and return its path."""

@@ -10,6 +10,7 @@ from gustline.operators.forecasts import current_forecasts, error_sums, farm_err
 from gustline.operators.points import POWER, belongs_to
 from gustline.operators.requests import judge_requests, match_requests, refused_requests, within_requests
 from gustline.operators.sites import sited_turbines
+from gustline.plans.service import DEFAULT_SERVICE, ServiceConfig
 from gustline.runtime import aggregate, run_together
 from gustline.sources.stores import Store, forecast_store
 from gustline.sources.tables import SCHEMAS, read_table
@@ -38,7 +39,12 @@ def stream_current_forecasts(
 
 
 def stream_answer_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    config: ServiceConfig = DEFAULT_SERVICE,
 ) -> DataFrame:
     """Answer each arriving request once, with the forecasts that had been issued when it was received."""
     workspace = Workspace(spark, out_dir)
@@ -52,11 +58,13 @@ def stream_answer_requests(
 
     def answer(requests: DataFrame, batch_no: int) -> None:
         batch = batch_name(batch_no)
-        earlier = handled.on_dates_of(requests).where(f"batch != '{batch}'")
-        handled.write(requests.distinct().join(earlier, "request_id", "left_anti"), batch)
+        earlier = handled.around(requests).where(f"batch != '{batch}'")
+        handled.write(requests.distinct().join(earlier, "request_id", "left_anti"), batch, hourly=True)
         judged = judge_requests(handled.batches([batch]))
         sited = sited_turbines(read_table(spark, data_dir, "turbine_sites"))
-        asked_for = within_requests(read_table(spark, data_dir, "forecast_log"), judged)
+        sited = sited.join(judged.where("status = 'ok'").select("farm_id").distinct(), "farm_id")
+        log = config.read(spark, data_dir, "forecast")
+        asked_for = within_requests(log, judged).join(sited, "turb_id", "left_semi")
         matched = match_requests(judged, workspace.save("forecasts_asked_for", forecast_history(asked_for)), sited)
         seen = matched.where("issued_at <= received_at AND (replaced_at IS NULL OR received_at < replaced_at)")
         run_together(spark, lambda: answers.write(seen, batch), lambda: refused.write(refused_requests(judged), batch))
@@ -77,9 +85,9 @@ def stream_forecast_errors(
 
     def revise(writes: DataFrame, batch_no: int) -> None:
         batch = batch_name(batch_no)
-        power.write(power.current(writes), batch)
+        power.write(power.current(writes), batch, hourly=True)
         arrived = power.batches([batch])
-        stored = power.on_dates_of(arrived).selectExpr("*", hour)
+        stored = power.around(arrived).selectExpr("*", hour)
         with_forecasts = stored.where("is_forecast").select(*turbine_hour).distinct()
         touched = arrived.selectExpr("turb_id", hour).distinct().join(with_forecasts, list(turbine_hour))
         affected = power.current(stored.join(touched, list(turbine_hour), "left_semi"))

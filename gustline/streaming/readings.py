@@ -10,9 +10,10 @@ from gustline.functions.versions import newest
 from gustline.operators.points import POWER, READING_KEY, belongs_to, partial_readings
 from gustline.operators.series import means_of
 from gustline.operators.sites import roster
-from gustline.plans.ingest import take_in
+from gustline.plans.ingest import open_readings, store_readings
+from gustline.plans.service import DEFAULT_SERVICE, ServiceConfig
 from gustline.runtime import aggregate
-from gustline.sources.stores import Store, reading_store
+from gustline.sources.stores import Store
 from gustline.sources.tables import read_table, typed
 from gustline.sources.workspace import Workspace
 from gustline.streaming.runner import CATCH_UP, Pace, batch_name
@@ -28,17 +29,24 @@ _BOARD = "turb_id string, last_ts timestamp, last_patv double, heard_at timestam
 
 
 def stream_ingest_readings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    config: ServiceConfig = DEFAULT_SERVICE,
 ) -> DataFrame:
-    """Validate messages as they arrive and keep a store of readings, in which a later NaN erases nothing."""
-    workspace = Workspace(spark, out_dir)
-    readings = reading_store(spark, workspace.path("readings"))
+    """Validate messages as they arrive and keep a store of readings, in which a later NaN erases nothing.
+
+    Given a ``raw_dir``, the readings also go to that raw store, where the next cycle finds them.
+    """
+    workspace, measures = Workspace(spark, out_dir), config.record.measures
     messages = pace.read(spark, data_dir, "reading_messages")
-    pace.run(messages, workspace, lambda batch, _: take_in(workspace, batch, TURBINE, readings.append_unseen))
+    pace.run(messages, workspace, lambda batch, _: store_readings(workspace, batch, config))
 
-    winners = [f"{newest(m, ['message_id'], f'{m} IS NOT NULL')} AS {m}" for m in MEASURES]
-    merged = aggregate(readings.log(), READING_KEY, *winners, "count(*) AS messages")
-    return merged.dropna(how="all", subset=list(MEASURES))
+    winners = [f"{newest(m, ['message_id'], f'{m} IS NOT NULL')} AS {m}" for m in measures]
+    merged = aggregate(open_readings(workspace, config).log(), READING_KEY, *winners, "count(*) AS messages")
+    return merged.dropna(how="all", subset=list(measures))
 
 
 def stream_bucket_means(
@@ -52,10 +60,10 @@ def stream_bucket_means(
 
     def revise(points: DataFrame, batch_no: int) -> None:
         batch = batch_name(batch_no)
-        readings.write(partial_readings(points, TURBINE), batch)
+        readings.write(partial_readings(points, TURBINE), batch, hourly=True)
         arrived = readings.batches([batch])
         touched = arrived.selectExpr("turb_id", bucket).distinct()
-        affected = readings.on_dates_of(arrived).selectExpr("*", bucket).join(touched, touched.columns, "left_semi")
+        affected = readings.around(arrived).selectExpr("*", bucket).join(touched, touched.columns, "left_semi")
         current = aggregate(affected, [*READING_KEY, "bucket"], *[f"max_by({m}, {m}_seq) AS {m}" for m in MEASURES])
         count = f"{' + '.join(f'count({m})' for m in MEASURES)} AS points"
         revised = aggregate(current, ["turb_id", "bucket AS ts"], count, *means_of(TURBINE))

@@ -10,6 +10,7 @@ from gustline.model.scoring import Variant, losses_by_file, predictions, sample_
 from gustline.operators.datasets import build_datasets
 from gustline.operators.graph import FarmGraph
 from gustline.plans import backtest
+from gustline.streaming.results_sql import BUCKET_MEANS
 from tests import brute_force
 from tests.brute_force import MEASURES
 from tests.compare import assert_same, rows_of
@@ -130,12 +131,29 @@ def test_the_estimate_scores_at_most_half_of_a_long_dataset_and_stays_close(spar
         assert mse == pytest.approx(expected.mse(expected.models[-1], file_no, farm_id), rel=0.02)
 
 
-def test_results_do_not_depend_on_how_a_farm_is_cut(spark, monkeypatch):
+def test_telemetry_is_back_tested_on_the_buckets_that_a_farm_has(spark, data_dir, expected):
+    means = expected.db.sql(BUCKET_MEANS).df().set_index(["turb_id", "bucket_end"])[MEASURES]
+    model, rows = expected.models[-1], []
+    for farm_id, farm in expected.farms.items():
+        times = sorted({time for turbine, time in means.index if turbine in farm.index})
+        grids = [means.reindex([(turbine, time) for time in times]).reset_index(drop=True) for turbine in farm.index]
+        series = np.array([grid.interpolate(limit_direction="both").fillna(0) for grid in grids])
+        for s in range(len(times) - 155):
+            forecast = brute_force.forecast(model, series[None, :, s : s + 144], expected.weights(farm_id))
+            sample = {"farm_id": farm_id, "sample_id": s, "first_label_at": times[s + 144], "turbines": len(farm)}
+            mse = np.mean((forecast - series[:, s + 144 : s + 156, -1]) ** 2)
+            rows.append(sample | {"model_id": model["model_id"], "mse": mse})
+    assert_same(backtest.backtest_on_telemetry(spark, data_dir), rows)
+
+
+@pytest.mark.parametrize("far_off", [False, True], ids=["compact", "all_within_reach"])
+def test_results_do_not_depend_on_how_a_farm_is_cut(spark, monkeypatch, far_off):
     """One farm, cut into many tiles, blocks and runs, with the partial gradients added up by Spark."""
     monkeypatch.setattr("gustline.model.patches.MAX_FETCHED_PARTIALS", 1)
     rng = np.random.default_rng(1)
     record, windows = RecordType("meter", ("wind", "kw"), ("kw",)), Windows(inputs=9, outputs=3)
     places, series = rng.uniform(0, 1_000, (40, 2)), rng.normal(1, 1, (40, 150, 2))
+    places[0] += 1e6 * far_off
     sited = spark.createDataFrame(
         [(f"{v:02}", 1, *place) for v, place in enumerate(places.tolist())],
         "turb_id string, farm_id long, x double, y double",
@@ -152,8 +170,9 @@ def test_results_do_not_depend_on_how_a_farm_is_cut(spark, monkeypatch):
     inputs, labels, weights = cut[:, :, :9], cut[:, :, 9:, 1], brute_force.edge_weights(places, 0.6)
     model = variant.network._asdict()
     with patches.cached() as patches:
-        tiles, members = patches.rows.selectExpr("max(tile) + 1", "max(size(array_distinct(pieces.turb_id)))").first()
-        assert tiles == 7 and members < 30
+        sizes = ["count(DISTINCT tile, other_tile)", "max(size(array_distinct(pieces.turb_id)))"]
+        tile_pairs, turbines_in_a_row = patches.rows.selectExpr(*sizes).first()
+        assert (tile_pairs == 7 * 7) == far_off and turbines_in_a_row == graph.tile_size
         scored = rows_of(predictions(patches, {0: variant}), "sample_id", "turb_id", "forecast")
         gradient = losses_by_file(patches, variant, differentiate=True)[1].gradient
         strided = rows_of(sample_errors(patches, {0: variant}, lambda samples: 12).where("tile = 0"), "sample_id")

@@ -2,12 +2,13 @@
 
 import json
 from collections import defaultdict
+from functools import partial
 
 import pyarrow as pa
 import pytest
 
 from gustline.config import RecordType, Windows
-from gustline.plans import forecasting, series_sql, service
+from gustline.plans import forecasting, operation, series_sql, service
 from gustline.plans.terms_sql import (
     CURRENT_FORECASTS,
     LATEST_ORIGIN,
@@ -32,15 +33,15 @@ def _as_arrays(rows: list[dict], *key: str) -> list[dict]:
 
 
 def _failing(monkeypatch, should_fail):
-    """Make ``Store.write`` fail, after it has written, whenever ``should_fail(store)`` is true."""
-    write = Store.write
+    """Make ``Store.write_runs`` fail, after it has written, whenever ``should_fail(store)`` is true."""
+    write = Store.write_runs
 
-    def write_then_fail(store, rows, batch):
-        write(store, rows, batch)
+    def write_then_fail(store, *args, **options):
+        write(store, *args, **options)
         if should_fail(store):
             raise OSError("the store went away")
 
-    monkeypatch.setattr(Store, "write", write_then_fail)
+    monkeypatch.setattr(Store, "write_runs", write_then_fail)
 
 
 def test_a_cycle_applies_the_model_in_force_and_a_rerun_changes_nothing(spark, data_dir, tmp_path):
@@ -136,7 +137,8 @@ def test_catching_up_resumes_with_the_unfinished_origins(spark, made_up_dir, tmp
     assert len(started) == 3 and started[1] == started[2]
 
 
-def test_the_replay_sees_only_what_had_arrived(spark, data_dir):
+def test_the_replay_sees_only_what_had_arrived(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(forecasting, "FarmGraph", partial(forecasting.FarmGraph, tile_size=2))
     expected = brute_force.folder(data_dir)
     origins = f"""(SELECT DISTINCT {floored("written_at")} + INTERVAL 10 MINUTE AS origin FROM raw_points
                    WHERE origin > '{expected.models[0]["saved_at"]}')"""
@@ -145,13 +147,37 @@ def test_the_replay_sees_only_what_had_arrived(spark, data_dir):
     assert_same(replayed, _as_arrays(forecasts, "turb_id", "issued_at", "model_id"))
 
 
+_LAST_RECEIPT = f"(SELECT {floored('max(received_at)')} AS origin FROM reading_messages)"
+
+
+def _look_back_after_the_messages(expected: brute_force.Folder) -> str:
+    expected.db.register("merged_points", pa.Table.from_pylist(expected.merged_points))
+    points = f"(SELECT *, 0 AS seq FROM merged_points WHERE measurement = 'turb_ts' AND field_name IN {MEASURES})"
+    return look_backs(_LAST_RECEIPT, writes=points)
+
+
+def test_a_chain_of_jobs_answers_from_the_stores_as_they_stand_and_survives_a_stop(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    expected = brute_force.folder(data_dir)
+    due, last = look_backs(LATEST_ORIGIN), _look_back_after_the_messages(expected)
+    repaired = f"""(SELECT a.origin, turb_id, ts, {each("coalesce(b.{m}, a.{m}) AS {m}")}
+                    FROM {due} a LEFT JOIN {last} b USING (turb_id, ts))"""
+    asked = f"ts >= {LATEST_ORIGIN} - INTERVAL 24 HOUR AND ts < {_LAST_RECEIPT} + INTERVAL 2 HOUR"
+    writes, rows = expected.rows(f"SELECT *, NULL AS model_id FROM {CURRENT_FORECASTS} WHERE {asked}"), []
+    for query_no, inputs in enumerate([[due], [repaired, last]], 1):
+        writes += [row for series in inputs for row in expected.forecasts(series)]
+        rows += {(row["turb_id"], row["ts"].timestamp()): row | {"query_no": query_no} for row in writes}.values()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(operation, "upsert_raw_store", lambda *args, **options: 1 / 0)
+        operation.chain_jobs_over_stores(spark, data_dir, tmp_path)
+    answers = operation.chain_jobs_over_stores(spark, data_dir, tmp_path)
+    assert_same(answers, brute_force.pick(rows, "query_no", "turb_id", "ts", "issued_at", "model_id", "patv"))
+
+
 def test_the_whole_service_gives_the_same_answer_after_a_restart(spark, data_dir, tmp_path, monkeypatch):
     expected = brute_force.folder(data_dir)
-    expected.db.register("merged_points", pa.Table.from_pylist(expected.merged_points))
-    series = look_backs(
-        f"(SELECT {floored('max(received_at)')} AS origin FROM reading_messages)",
-        writes=f"(SELECT *, 0 AS seq FROM merged_points WHERE measurement = 'turb_ts' AND field_name IN {MEASURES})",
-    )
+    series = _look_back_after_the_messages(expected)
     rows = [row | {"time_text": row["ts"].strftime("%Y-%m-%dT%H:%M:%S")} for row in expected.forecasts(series)]
     with monkeypatch.context() as patch, pytest.raises(OSError):
         _failing(patch, lambda store: store.path.endswith("series"))

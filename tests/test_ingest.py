@@ -1,6 +1,7 @@
 """Messages, the raw store and the JSON export. All message bodies are made up, many of them broken on purpose."""
 
 import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from gustline.config import TURBINE, RecordType
 from gustline.plans import ingest, raw_store, raw_store_sql
 from gustline.sources import stores
-from gustline.sources.messages import accepted, parse_messages, rejected
+from gustline.sources.messages import IS_ORDINARY, accepted, parse_any, parse_messages, parse_ordinary, rejected
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace
 from tests import brute_force
@@ -68,6 +69,26 @@ def test_each_fault_gets_the_first_reason_that_applies(spark):
     assert [refusal[1:] for refusal in refusals] == cases
 
 
+def test_ordinary_messages_stay_in_the_jvm_and_are_read_alike(spark, capsys):
+    rng = random.Random(0)
+    usual = [message(), message(turb_id="12", wspd="NaN", wdir="-Infinity", patv="1e999", other="-0.5E-3")]
+    usual += [message().replace(" ", ""), message(patv=None), message()[:-1] + ', "wspd": 2, "turb_id": 8}']
+    bodies = list(usual)
+    for body in usual * 600:
+        place = rng.randrange(len(body))
+        bodies.append(body[:place] + rng.choice(['', *'019.-+eE" ,:{}\\é\t']) + body[place + rng.randrange(2) :])
+    messages = spark.createDataFrame(
+        arrow_table("reading_messages", [(n, at(0), body) for n, body in enumerate(bodies)])
+    )
+    ordinary = messages.repartition(2).where(IS_ORDINARY)
+    fast, slow = (
+        parse(ordinary, TURBINE).toArrow().sort_by("message_id").to_pylist() for parse in (parse_ordinary, parse_any)
+    )
+    assert fast == slow and len(fast) > 500 and [row["message_id"] for row in fast[: len(usual)]] == [0, 1, 2, 3, 4]
+    parse_ordinary(ordinary, TURBINE).explain()
+    assert "Arrow" not in capsys.readouterr().out
+
+
 def test_a_body_that_is_not_utf8_is_refused(spark):
     messages = spark.sql("SELECT 1L AS message_id, now() AS received_at, string(X'7BFF7D') AS body")
     assert rows_of(rejected(parse_messages(messages)), "reason", "hex(body)") == [("bad_json", "7BFF7D")]
@@ -79,7 +100,7 @@ def test_every_message_is_stored_or_quarantined_once_however_often_it_runs(spark
     assert_same(ingest.ingest_readings(spark, data_dir, tmp_path), readings)
     assert_same(ingest.quarantine_messages(spark, data_dir, tmp_path), refusals)
     assert_same(ingest.quarantine_messages(spark, data_dir), refusals)
-    assert {path.name for path in tmp_path.glob("readings/date=*")} == {f"date={r['ts'].date()}" for r in readings}
+    assert {path.name for path in tmp_path.glob("readings/**/date=*")} == {f"date={r['ts'].date()}" for r in readings}
 
 
 def test_a_declared_record_needs_only_its_own_measures(spark, data_dir):

@@ -8,10 +8,7 @@ import pytest
 from gustline import cli
 from gustline.config import Training
 from gustline.plans import accuracy, graph, raw_store, series, series_sql
-from gustline.sources import stores
-from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace, materialize, shared_folder
-from tests import fleet
 from tests.compare import assert_same, run_sql
 
 
@@ -60,25 +57,6 @@ def test_the_look_back_reaches_the_scan(spark, made_up_dir, capsys):
     assert "written_at" not in plan and "SortAggregate" not in plan
 
 
-def test_a_store_lists_only_the_dates_of_a_range(spark, made_up_dir, tmp_path):
-    store = stores.raw_store(spark, f"{tmp_path}/raw")
-    store.write(read_table(spark, made_up_dir, "raw_points"), "start")
-    files = store.between(fleet.seconds(0), fleet.seconds(1_440)).inputFiles()
-    assert {re.search("date=[^/]*", path)[0] for path in files} == {"date=2025-03-09"}
-    assert store.between(-(2**33), 2**33).count() == store.log().count()
-
-
-def test_a_compacted_store_has_the_same_winners_before_and_after_a_merge(spark, made_up_dir, tmp_path):
-    log = read_table(spark, made_up_dir, "forecast_log")
-    store = stores.forecast_store(spark, f"{tmp_path}/forecasts")
-    store.write(log.where("seq % 7 > 2"), "first")
-    compacted = store.compact_into(f"{tmp_path}/compacted")
-    assert compacted.log().count() == store.current().count() < store.log().count()
-    for either in (store, compacted):
-        either.write(log.where("seq % 7 <= 2"), "second")
-    assert_same(compacted.current(), store.current().toArrow())
-
-
 @pytest.mark.parametrize("job", [series.latest_feature_window, accuracy.worst_forecast_turbines])
 def test_a_top_k_is_cut_before_its_shuffle(spark, made_up_dir, capsys, job):
     assert re.search(r"row_number\(\), \d+, Partial", _plan(job(spark, made_up_dir), capsys))

@@ -67,10 +67,10 @@ def test_a_rerun_replaces_its_own_rows_and_no_others(spark, tmp_path):
 def test_redoing_one_day_leaves_the_others_untouched(spark, tmp_path):
     before, after = (_folder(tmp_path / str(kw), [("1", 1, kw), ("1", 1_441, kw)], roster="") for kw in (1.0, 2.0))
     series.backfill_daily_series(spark, before, tmp_path)
-    first_day = set(tmp_path.glob("daily_series/date=2025-03-09/*/*"))
+    first_day = set(tmp_path.glob("daily_series/**/date=2025-03-09/*/*"))
     redone = series.backfill_daily_series(spark, after, tmp_path, day="2025-03-10")
     assert _power(redone) == {"1": [1] * 144 + [2] * 144}
-    assert first_day and first_day == set(tmp_path.glob("daily_series/date=2025-03-09/*/*"))
+    assert first_day and first_day == set(tmp_path.glob("daily_series/**/date=2025-03-09/*/*"))
 
 
 def _by_pandas(labels: np.ndarray, interpolate: bool = True) -> np.ndarray:

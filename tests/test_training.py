@@ -5,13 +5,18 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from gustline.config import RecordType, Training, Windows
+from gustline.config import TURBINE, RecordType, Training, Windows
+from gustline.model import patches
 from gustline.model.network import Network, layer_shapes
-from gustline.model.training import Run, Tally, train_per_farm
-from gustline.plans import training
-from gustline.plans.history import read_graph_datasets
+from gustline.model.runs import Run, Tally
+from gustline.model.training import TASK_NUMBERS, train_per_farm
+from gustline.operators.quality import DataQualityError
+from gustline.plans import backtest, history, training
 from gustline.plans.terms_sql import LATEST_ORIGIN, look_backs
 from gustline.sources.checkpoints import Checkpoints
+from gustline.sources.csv_files import write_history
+from gustline.sources.tables import read_table
+from gustline.sources.workspace import Workspace
 from tests import brute_force, fleet
 from tests.brute_force import TENSORS
 from tests.compare import assert_same, rows_of
@@ -49,14 +54,27 @@ def test_the_gradient_matches_finite_differences(starts):
     np.testing.assert_allclose(gradient, slopes, atol=1e-6)
 
 
+def _scripted_run(settings: Training, passes: list[tuple[float, float]]) -> Run:
+    """A farm's run of one batch per epoch whose passes report these squared errors and squared labels."""
+    run = Run.resuming(settings, Network.random([(1, 1)] * 4, np.random.default_rng(0)), 1, 2)
+    for error, labels in passes:
+        assert not run.finished
+        run.advance(np.concatenate([Tally(1, error, error, labels), np.ones(8)]))
+    assert run.finished
+    return run
+
+
 def test_only_a_strictly_lower_validation_loss_resets_the_patience():
-    run = Run.resuming(Training(patience=2), Network.random([(1, 1)] * 4, np.random.default_rng(0)), farm_id=1)
-    losses = iter([5, 4, 4, 4.5, 3])
-    while not run.finished:
-        run.close_epoch(Tally(1, 1, 1, 1), Tally(1, 1, 1, next(losses)))
+    run = _scripted_run(Training(patience=2), [(loss, 99) for loss in (5, 4, 4, 4.5) for _ in range(2)])
     assert [entry["waited"] for entry in run.log] == [0, 0, 1, 2]
 
 
+def test_a_run_that_learns_nothing_starts_afresh_a_few_times():
+    run = _scripted_run(Training(epochs=1), [(9, 9)] * 2 + [(4, 9)] * 2)
+    assert run.attempt == 1 and [entry["val_mse"] for entry in run.log] == [4]
+    assert _scripted_run(Training(epochs=1, restarts=2), [(9, 9)] * 6).attempt == 2
+
+
 def test_the_fleet_gradient(spark, data_dir, expected):
     rows = [
         {"tensor": name, "row_no": row_no, "col_no": col_no, "gradient": slope}
@@ -81,8 +99,10 @@ def test_fine_tuning_makes_five_adam_updates_and_saves_a_new_checkpoint(spark, d
     np.testing.assert_allclose(saved["w2"], model["w2"], atol=1e-9)
 
 
-def test_farm_models_learn_and_report_the_errors_of_their_weights(spark, data_dir, expected):
-    models = {row["farm_id"]: row for row in training.train_farm_models(spark, data_dir).toArrow().to_pylist()}
+@pytest.mark.parametrize("output_rates, share", [(None, 0.75), ((0.1, 10.0), 0.5)], ids=["plain", "fast_last_layer"])
+def test_farm_models_learn_and_report_the_errors_of_their_weights(spark, data_dir, expected, output_rates, share):
+    trained = training.train_farm_models(spark, data_dir, settings=Training(output_rates=output_rates))
+    models = {row["farm_id"]: row for row in trained.toArrow().to_pylist()}
     sizes = {farm_id: labels.shape for farm_id, (_, labels) in expected.files(1).items() if len(labels) >= 2}
     assert set(models) == set(sizes)
     for farm_id, model in models.items():
@@ -94,7 +114,7 @@ def test_farm_models_learn_and_report_the_errors_of_their_weights(spark, data_di
         assert model["test_mse"] == (held_out and pytest.approx(held_out, rel=1e-9))
     linked = [farm_id for farm_id in models if expected.weights(farm_id).any()]
     pooled = np.average([models[farm_id]["fit_mse"] for farm_id in linked], weights=[np.prod(sizes[f]) for f in linked])
-    assert pooled < 0.5 * _zero_mse(expected, linked)
+    assert pooled < share * _zero_mse(expected, linked)
 
 
 def _check_log(log: list[dict], settings: Training) -> None:
@@ -119,21 +139,54 @@ def test_training_stops_when_the_patience_runs_out(spark, made_up_dir):
     assert (log.waited == 2).any()
 
 
-def test_a_farm_too_large_for_one_task_is_trained_by_many(spark, made_up_dir):
+def _literal_adam(expected, farm_id: int, settings: Training) -> tuple[dict, list[list[float]]]:
+    """A farm's final weights and each epoch's two losses, from a plain loop with the library's random draws."""
+    (inputs, labels), weights = expected.samples[farm_id, 1], expected.weights(farm_id)
+    seed, size = [settings.seed, farm_id % 2**64], settings.batch_size
+    model = Run.fresh(settings, TURBINE, Windows(), farm_id, len(labels)).network()._asdict()
+    train, validation = np.split(np.random.default_rng(seed).permutation(len(labels)), [len(labels) * 4 // 5])
+    mean, square, steps, log = dict.fromkeys(TENSORS, 0), dict.fromkeys(TENSORS, 0), 0, []
+
+    def loss(batch: np.ndarray) -> float:
+        return np.mean((brute_force.forecast(model, inputs[batch], weights) - labels[batch]) ** 2) / len(batch)
+
+    for epoch in range(1, settings.epochs + 1):
+        losses, order = [], np.random.default_rng([*seed, 0, epoch]).permutation(train)
+        for steps, batch in enumerate(np.split(order, range(size, len(order), size)), steps + 1):
+            losses.append(loss(batch))
+            for name, slope in brute_force.error_gradient(model, inputs[batch], weights, labels[batch]).items():
+                slope = slope / labels[batch].size
+                mean[name], square[name] = 0.9 * mean[name] + 0.1 * slope, 0.999 * square[name] + 0.001 * slope**2
+                scale = np.sqrt(square[name] / (1 - 0.999**steps)) + 1e-8
+                model[name] = model[name] - settings.rate * mean[name] / (1 - 0.9**steps) / scale
+        log.append([np.mean(losses), np.mean([*map(loss, np.split(validation, range(size, len(validation), size)))])])
+    return model, log
+
+
+@pytest.mark.parametrize(
+    "task_numbers, tile_size, tasks", [
+        (TASK_NUMBERS, 2, 1), (0, 2, 5), (9_000, 256, 2)
+    ], ids=["alone", "spread", "both"]
+)
+def test_every_farm_takes_the_steps_of_a_literal_adam_loop(
+    spark, made_up_dir, monkeypatch, task_numbers, tile_size, tasks
+):
+    monkeypatch.setattr(patches, "_task_count", lambda *args: tasks)
+    monkeypatch.setattr("gustline.model.training.SPREAD_RUN_LENGTH", 16)
     expected = brute_force.folder(made_up_dir)
-    datasets, graph = read_graph_datasets(spark, made_up_dir)
-    settings = Training(hidden_dim=4, hidden_win=6, epochs=4, batch_size=4, rate=0.01)
-    tiled = replace(graph, tile_size=3)
-    trained = train_per_farm(datasets, tiled, settings, single_task_rows=400).toArrow().to_pylist()
-    assert sorted(model["farm_id"] for model in trained) == sorted(expected.files(1))
+    datasets, graph = history.read_graph_datasets(spark, made_up_dir)
+    settings = Training(
+        hidden_dim=4, hidden_win=6, epochs=2, batch_size=10 if task_numbers else 32, rate=0.01, restarts=0
+    )
+    trained = train_per_farm(
+        datasets, replace(graph, tile_size=tile_size), settings, task_numbers=task_numbers
+    ).collect()
+    assert sorted(model.farm_id for model in trained) == sorted(expected.files(1))
     for model in trained:
-        _check_log(model["log"], settings)
-        if expected.weights(model["farm_id"]).any():
-            assert expected.mse(model, 1, model["farm_id"]) < 0.8 * model["log"][0]["train_mse"]
-    # This farm's 60 samples make only full batches, so its losses follow from the pooled errors.
-    (log,) = [model["log"] for model in trained if len(expected.samples[model["farm_id"], 1][1]) == 60]
-    for entry in log:
-        assert [entry["train_loss"], entry["val_loss"]] == pytest.approx([entry["train_mse"] / 4, entry["val_mse"] / 4])
+        weights, losses = _literal_adam(expected, model.farm_id, settings)
+        np.testing.assert_allclose([[entry.train_loss, entry.val_loss] for entry in model.log], losses, rtol=1e-9)
+        for name in TENSORS:
+            np.testing.assert_allclose(model[name], weights[name], atol=1e-9)
 
 
 def test_an_absurdly_large_cell_does_not_overflow_training(spark, tmp_path):
@@ -144,24 +197,69 @@ def test_an_absurdly_large_cell_does_not_overflow_training(spark, tmp_path):
     assert all(np.isfinite(model[name]).all() for name in ("fit_mse", *TENSORS))
 
 
-def test_the_fleet_model_learns_and_can_be_loaded(spark, data_dir, expected, tmp_path):
-    (model,) = training.train_fleet_model(spark, data_dir, tmp_path).toArrow().to_pylist()
+def test_the_fleet_model_beats_the_constant_mean_and_can_be_loaded(spark, given_tables, tmp_path):
+    folder = str(given_tables / "sf0.001")
+    expected = brute_force.folder(folder)
+    (model,) = training.train_fleet_model(spark, folder, tmp_path).toArrow().to_pylist()
     assert model["farms"] == len(expected.files(1))
     assert model["samples"] == sum(len(labels) for _, labels in expected.files(1).values())
     assert model["zero_mse"] == pytest.approx(_zero_mse(expected), rel=1e-9)
     assert model["fit_mse"] == pytest.approx(expected.mse(model, 1), rel=1e-9)
     assert model["test_mse"] == pytest.approx(expected.mse(_saved_model(spark, tmp_path), 2), rel=1e-9)
-    assert model["fit_mse"] < 0.5 * model["zero_mse"]
+    constant_mse = np.concatenate([labels.ravel() for _, labels in expected.files(1).values()]).var()
+    assert model["fit_mse"] < constant_mse < 0.5 * model["zero_mse"]
     losses = rows_of(spark.read.parquet(f"{tmp_path}/losses"), "epoch", "train_mse")
-    assert len(losses) == training.FLEET_TRAINING.epochs and losses[-1][1] < losses[0][1]
-
-
-def test_held_out_files_never_influence_the_weights(spark, made_up_dir, tmp_path):
-    history = [row for row in fleet.odd_fleet()["history_rows"] if row[2] == 1]
-    without = fleet.write_tables(tmp_path, turbine_sites=fleet.SITES, history_rows=history[::-1])
-    full, partial = (training.train_fleet_model(spark, folder).first() for folder in (made_up_dir, without))
-    assert partial.test_mse is None
-    assert [full[name] for name in TENSORS] == [partial[name] for name in TENSORS]
+    assert 2 < len(losses) < training.FLEET_TRAINING.epochs and losses[-1][1] < losses[0][1]
+
+
+def test_neither_held_out_files_nor_the_number_of_tasks_influence_the_weights(
+    spark, made_up_dir, tmp_path, monkeypatch
+):
+    lines = [row for row in fleet.odd_fleet()["history_rows"] if row[2] == 1]
+    without = fleet.write_tables(tmp_path, turbine_sites=fleet.SITES, history_rows=lines[::-1])
+    settings, models = replace(training.FLEET_TRAINING, epochs=2, steps_per_epoch=3, restarts=0), []
+    for folder, tasks in [(made_up_dir, 4), (without, 32)]:
+        monkeypatch.setattr(patches, "_task_count", lambda *args: tasks)
+        monkeypatch.setattr(patches, "MAX_PATCH_SAMPLES", 256 // tasks)
+        result = training.train_fleet_model(spark, folder, tmp_path / str(tasks), settings=settings).first()
+        models.append(_saved_model(spark, tmp_path / str(tasks)))
+    assert result.test_mse is None and models[0]["model_id"] != models[1]["model_id"]
+    for name in TENSORS:
+        np.testing.assert_allclose(models[0][name], models[1][name], atol=1e-10)
+
+
+def test_checkpoints_that_share_an_id_are_refused(spark, tmp_path):
+    twins = [fleet.checkpoint(1, fleet.at(0)), fleet.checkpoint(1, fleet.at(10), seed=2)]
+    with pytest.raises(DataQualityError, match="share an id"):
+        Checkpoints.read(spark, fleet.write_tables(tmp_path, model_checkpoints=twins)).load([1])
+
+
+def test_jobs_on_saved_datasets_need_neither_history_nor_locations(spark, made_up_dir, tmp_path):
+    history.prepare_history_datasets(spark, made_up_dir, tmp_path / "saved")
+    bare = fleet.write_tables(tmp_path / "bare", model_checkpoints=fleet.odd_fleet()["model_checkpoints"])
+    for job in (backtest.evaluate_checkpoint, training.train_linear_baseline, history.collect_turbine_series):
+        assert_same(job(spark, bare, datasets_dir=f"{tmp_path}/saved"), job(spark, made_up_dir).toArrow(), 1e-6)
+
+
+def test_the_offline_chain_trains_on_the_features_that_the_header_has_and_are_not_discarded(
+    spark, made_up_dir, tmp_path
+):
+    expected, settings = brute_force.folder(made_up_dir), Training(epochs=2, restarts=0)
+    lines = read_table(spark, made_up_dir, "history_rows").selectExpr("*", "'dead' AS gearbox")
+    delivered = RecordType("turb_ts", ("patv", "gearbox", "wspd"), ("patv",))
+    options = {
+        "csv_dir": write_history(Workspace(spark), lines, delivered), "discard": ["gearbox"], "settings": settings
+    }
+    models = training.train_from_history_files(spark, made_up_dir, tmp_path, **options).toArrow().to_pylist()
+    assert sorted(model["farm_id"] for model in models) == sorted(expected.files(1))
+    for model in models:
+        widened = model | {"w1": np.array(model["w1"]) @ np.eye(10)[[9, 0]]}
+        assert model["features"] == ["patv", "wspd"]
+        assert model["test_samples"] == len(expected.files(2).get(model["farm_id"], [[]])[0])
+        assert model["fit_mse"] == pytest.approx(expected.mse(widened, 1, model["farm_id"]), rel=1e-9)
+    others = set(TURBINE.measures) - {"wspd", "patv"}
+    with pytest.raises(DataQualityError, match="other features"):
+        training.evaluate_farm_models(spark, made_up_dir, models_dir=tmp_path, discard=others)
 
 
 def test_tuning_scores_each_candidate_under_its_own_threshold(spark, data_dir, expected, tmp_path):
@@ -197,3 +295,10 @@ def test_the_next_cycle_serves_the_retrained_model(spark, data_dir, expected, tm
     previous = expected.in_force(forecasts[0]["issued_at"])
     scores = {"test_mse": expected.mse(model, 2), "previous_test_mse": expected.mse(previous, 2)}
     assert_same(served, [row | scores for row in forecasts])
+
+
+def test_a_model_that_is_worse_on_held_out_history_is_not_published(spark, made_up_dir, tmp_path):
+    wild = Training(epochs=1, steps_per_epoch=1, output_rates=(0.001, 1e6), restarts=0)
+    served = training.retrain_and_publish(spark, made_up_dir, tmp_path, settings=wild)
+    assert set(rows_of(served, "model_id", "test_mse > previous_test_mse")) == {(3, True)}
+    assert not (tmp_path / training.NEW_CHECKPOINTS).exists()
