@@ -295,9 +295,8 @@ def sample_patches(
         members, tile_size = graph.members, graph.tile_size
     else:
         alone = ["group_no AS tile", "group_no AS other_tile", "0D AS sigma", "inline(sites)"]
-        members, tile_size = turbine_groups(datasets.sited, TILE_SIZE).selectExpr(
-            "farm_id", "turbines", *alone
-        ), TILE_SIZE
+        tile_size = TILE_SIZE
+        members = turbine_groups(datasets.sited, tile_size).selectExpr("farm_id", "turbines", *alone)
     lines = sum(datasets.lines_by_file.values())
     patches = _task_count(datasets.strips.sparkSession, lines) * PATCHES_PER_TASK
     even_work = f"{min(max(lines // patches, MIN_PATCH_WORK), MAX_PATCH_WORK)} div least(turbines, {tile_size})"

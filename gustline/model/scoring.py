@@ -146,7 +146,7 @@ def own_weights(threshold: float) -> Callable[[Patch], Mapping[int, Variant]]:
 def file_errors(errors: DataFrame, key: str) -> DataFrame:
     """Pool ``sample_errors`` into ``fit_mse`` over the training files and ``test_mse`` over the held-out ones.
 
-    ``samples`` is the size of the largest training file.
+    ``samples`` and ``test_samples`` are the sizes of the largest training file and held-out file.
     """
     fit, test = (f"FILTER (WHERE file_no = {file_no})" for file_no in (TRAINING_FILE, HELD_OUT_FILE))
     return aggregate(
@@ -155,6 +155,7 @@ def file_errors(errors: DataFrame, key: str) -> DataFrame:
         f"sum(squared_error) {fit} / sum(value_count) {fit} AS fit_mse",
         f"sum(squared_error) {test} / sum(value_count) {test} AS test_mse",
         f"max(samples) {fit} AS samples",
+        f"coalesce(max(samples) {test}, 0) AS test_samples",
     )
 
 

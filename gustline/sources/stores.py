@@ -9,7 +9,6 @@ stopped half-way is thus never read, and a repeated one replaces all rows of the
 from __future__ import annotations
 
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -143,14 +142,13 @@ class Store:
     def _read(self, wanted: Callable[[Segment], bool]) -> DataFrame:
         segments, schema = read_contents(self._folder).segments, f"{self.schema}, date date, batch string"
         # Naming a batch's folder in place of all its segments saves Spark a job for listing them.
-        left_out = Counter(segment.folder(2) for segment in segments if not wanted(segment))
-        folders = {segment.folder(4 if left_out[segment.folder(2)] else 2) for segment in filter(wanted, segments)}
+        partial = {segment.folder(2) for segment in segments if not wanted(segment)}
+        folders = {segment.folder(4 if segment.folder(2) in partial else 2) for segment in filter(wanted, segments)}
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(f"{schema}, attempt string, hour string").option("basePath", self.path)
-        return reader.parquet(
-            *[f"{self.path}/{name}" for name in sorted(folders)]
-        ).select(*self._types, "date", "batch")
+        versions = reader.parquet(*[f"{self.path}/{name}" for name in sorted(folders)])
+        return versions.select(*self._types, "date", "batch")
 
     def _attempt(self, rows: DataFrame, batch: str, *, hourly: bool = False, gather: bool = True) -> list[Segment]:
         """Write ``rows`` to a new folder that nobody reads yet. ``gather`` keeps tasks from each writing every date."""
@@ -166,9 +164,11 @@ class Store:
         return [Segment.of_folder(name) for name in self._folder.matching(f"attempt={attempt}/batch=*/date=*/hour=*")]
 
     def _swap(
-        self, new: Sequence[Segment], replaced: Callable[[Segment], bool], required: Iterable[
-            Segment
-        ] = (), **marks: int
+        self,
+        new: Sequence[Segment],
+        replaced: Callable[[Segment], bool],
+        required: Iterable[Segment] = (),
+        **marks: int,
     ) -> None:
         """Let ``new`` segments take the place of the ``replaced`` ones, and raise the manifest's ``marks``."""
 

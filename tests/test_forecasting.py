@@ -11,6 +11,7 @@ from gustline.config import RecordType, Windows
 from gustline.plans import forecasting, operation, series_sql, service
 from gustline.plans.terms_sql import (
     CURRENT_FORECASTS,
+    CURRENT_SERIES,
     LATEST_ORIGIN,
     MEASURES,
     ORIGINS,
@@ -156,16 +157,23 @@ def _look_back_after_the_messages(expected: brute_force.Folder) -> str:
     return look_backs(_LAST_RECEIPT, writes=points)
 
 
+def _stored_inputs(origin: str, *written: str) -> str:
+    """SQL for the bucket means before ``origin`` of the series log, after these look-backs were written over it."""
+    layers = [f"SELECT *, {layer} AS layer FROM {rows}" for layer, rows in enumerate([CURRENT_SERIES, *written])]
+    store = f"FROM ({' UNION ALL BY NAME '.join(layers)}) QUALIFY layer = max(layer) OVER (PARTITION BY turb_id, ts)"
+    return f"""(SELECT {origin} AS origin, turb_id, {floored("s.ts")} AS ts, {each("avg({m}) AS {m}")} FROM ({store}) s
+                WHERE s.ts >= {origin} - INTERVAL 24 HOUR AND s.ts < {origin} GROUP BY 2, 3)"""
+
+
 def test_a_chain_of_jobs_answers_from_the_stores_as_they_stand_and_survives_a_stop(
     spark, data_dir, tmp_path, monkeypatch
 ):
     expected = brute_force.folder(data_dir)
     due, last = look_backs(LATEST_ORIGIN), _look_back_after_the_messages(expected)
-    repaired = f"""(SELECT a.origin, turb_id, ts, {each("coalesce(b.{m}, a.{m}) AS {m}")}
-                    FROM {due} a LEFT JOIN {last} b USING (turb_id, ts))"""
     asked = f"ts >= {LATEST_ORIGIN} - INTERVAL 24 HOUR AND ts < {_LAST_RECEIPT} + INTERVAL 2 HOUR"
     writes, rows = expected.rows(f"SELECT *, NULL AS model_id FROM {CURRENT_FORECASTS} WHERE {asked}"), []
-    for query_no, inputs in enumerate([[due], [repaired, last]], 1):
+    later = [_stored_inputs(origin, due, last) for origin in (LATEST_ORIGIN, _LAST_RECEIPT)]
+    for query_no, inputs in enumerate([[_stored_inputs(LATEST_ORIGIN, due)], later], 1):
         writes += [row for series in inputs for row in expected.forecasts(series)]
         rows += {(row["turb_id"], row["ts"].timestamp()): row | {"query_no": query_no} for row in writes}.values()
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -17,9 +17,8 @@ from tests.fleet import NAN, at, message, seconds
 
 def _run(spark, origin: int, kw: float, *minutes: int):
     rows = [("1", at(minute), kw, seconds(origin)) for minute in minutes]
-    return spark.createDataFrame(
-        rows, "turb_id string, ts timestamp, patv double, origin bigint"
-    ), {seconds(origin): f"o{origin}"}
+    frame = spark.createDataFrame(rows, "turb_id string, ts timestamp, patv double, origin bigint")
+    return frame, {seconds(origin): f"o{origin}"}
 
 
 @pytest.fixture

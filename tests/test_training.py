@@ -164,9 +164,9 @@ def _literal_adam(expected, farm_id: int, settings: Training) -> tuple[dict, lis
 
 
 @pytest.mark.parametrize(
-    "task_numbers, tile_size, tasks", [
-        (TASK_NUMBERS, 2, 1), (0, 2, 5), (9_000, 256, 2)
-    ], ids=["alone", "spread", "both"]
+    "task_numbers, tile_size, tasks",
+    [(TASK_NUMBERS, 2, 1), (0, 2, 5), (9_000, 256, 2)],
+    ids=["alone", "spread", "both"],
 )
 def test_every_farm_takes_the_steps_of_a_literal_adam_loop(
     spark, made_up_dir, monkeypatch, task_numbers, tile_size, tasks
@@ -176,7 +176,7 @@ def test_every_farm_takes_the_steps_of_a_literal_adam_loop(
     expected = brute_force.folder(made_up_dir)
     datasets, graph = history.read_graph_datasets(spark, made_up_dir)
     settings = Training(
-        hidden_dim=4, hidden_win=6, epochs=2, batch_size=10 if task_numbers else 32, rate=0.01, restarts=0
+        hidden_dim=4, hidden_win=6, epochs=2, batch_size=10 if tasks == 1 else 32, rate=0.01, restarts=0
     )
     trained = train_per_farm(
         datasets, replace(graph, tile_size=tile_size), settings, task_numbers=task_numbers
