@@ -25,6 +25,7 @@ from gustline.llm.arrays import bounds_of, owners, ranges
 PREDICTIONS_PER_BATCH = 2_048
 _FADE_PER_PLACE = 0.5
 _MAX_EXPONENT = 30
+_PSEUDO_COUNT = 0.01
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,8 @@ def _exp(values: np.ndarray) -> np.ndarray:
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums along the last axis, which stays. For short rows a product is much faster than ``sum``."""
-    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
+    *others, length = values.shape
+    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*others, 1)
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ class AttentionModel:
 
         Classes have about equal counts, and keep the subwords that open a word apart from the others.
         """
-        smoothed = counts + 0.5
+        smoothed = counts + _PSEUDO_COUNT
         order = np.lexsort((-counts, opens_word))
         class_of, rank = np.empty(len(counts), np.intp), np.empty(len(counts), np.intp)
         class_of[order] = (np.cumsum(smoothed[order]) - smoothed[order] / 2) / smoothed.sum() * architecture.classes

@@ -5,16 +5,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gustline.llm.arrays import prefix_sums
-from gustline.runtime import aggregate, arrow_schema, small_frame
+from gustline.operators import prefix_sums
+from gustline.runtime import arrow_schema, quoted
 from gustline.sources.workspace import shared_folder
 
 type Batches = Iterable[pa.RecordBatch]
@@ -49,6 +48,9 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+with_sum_before = partial(prefix_sums.with_sum_before, keep=stage)
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """A scanned table, dealt out anew if it has fewer splits than there are cores."""
     cores = table.sparkSession.sparkContext.defaultParallelism
@@ -73,7 +75,7 @@ def boxed(docs: DataFrame, *columns: str) -> DataFrame:
 
     Inside the struct a caller's columns cannot clash with an operator's working columns.
     """
-    others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name.lower() != "text"]
+    others = [F.col(quoted(name)) for name in docs.columns if name.lower() != "text"]
     strings = [F.expr(f"string({name}) AS {name}") for name in ("text", *columns)]
     return docs.select(F.expr(f"{row_key('text', *columns)} AS key"), *strings, F.struct(*others).alias("doc"))
 
@@ -81,7 +83,8 @@ def boxed(docs: DataFrame, *columns: str) -> DataFrame:
 def unboxed(rows: DataFrame, docs: DataFrame, *results: str) -> DataFrame:
     """Boxed ``rows`` with the columns of ``docs`` again, followed by ``results``, which replace any of their names."""
     names = [name for name in docs.columns if name.lower() not in results]
-    return rows.select(*["text" if name.lower() == "text" else rows["doc"][name].alias(name) for name in names], *results)
+    kept = ["text" if name.lower() == "text" else rows["doc"][name].alias(name) for name in names]
+    return rows.select(*kept, *results)
 
 
 def bounded(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -135,26 +138,3 @@ def map_batches(
     """
     fields = [rows.schema[name] for name in carry] + StructType.fromDDL(schema).fields
     return rows.mapInArrow(partial(_apply, work, arrow_schema(schema), carry, cut), StructType(fields))
-
-
-def _local_sums(value: str, name: str, batches: Batches) -> Batches:
-    total = 0
-    for batch in batches:
-        sums = total + prefix_sums(batch[value].to_numpy())
-        total = sums[-1]
-        yield batch.append_column(name, pa.array(sums[:-1], pa.int64()))
-
-
-def with_sum_before(rows: DataFrame, order: Sequence[str | Column], value: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of the integer expression ``value`` over all earlier rows in ``order``.
-
-    A two-level prefix scan. Tasks sum along ranges of the order, and only one total per range is fetched.
-    """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = ranged.selectExpr("*", "spark_partition_id() AS range_no", f"bigint({value}) AS summand")
-    schema = StructType(ranged.schema.fields + StructType.fromDDL(f"{name} bigint").fields)
-    local = stage(ranged.mapInArrow(partial(_local_sums, "summand", name), schema))
-    totals = dict(sorted(aggregate(local, ["range_no"], "sum(summand)").collect()))
-    carries = [{"range_no": no, "carry": carry} for no, carry in zip(totals, accumulate(totals.values(), initial=0))]
-    carries = F.broadcast(small_frame(rows.sparkSession, carries, "range_no int, carry bigint"))
-    return local.join(carries, "range_no").selectExpr(*rows.columns, f"{name} + carry AS {name}")

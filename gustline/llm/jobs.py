@@ -21,10 +21,24 @@ from gustline.llm.quality_classifier import QualityModel, fit_quality_model, sco
 from gustline.llm.substrings import WINDOW, remove_repeated_spans
 from gustline.llm.subwords import Subwords
 from gustline.llm.text_statistics import text_statistics
+from gustline.llm.token_counts import count_tokens, list_token_files
 from gustline.llm.unigrams import unigram_scores
 from gustline.llm.vector_search import build_index, fixed_point, search
 from gustline.sources.tables import read_as_stored
 
+__all__ = [
+    "mix_sources",
+    "predict_languages",
+    "apply_quality_rules",
+    "pack_documents",
+    "score_likelihood",
+    "classify_quality",
+    "count_file_tokens",
+    "search_embeddings",
+    "remove_substrings",
+    "group_near_duplicates",
+]
+
 #: The weights that the sources take in turn, in the order of their names.
 WEIGHT_CYCLE = (1, 2, 3)
 
@@ -115,6 +129,11 @@ def classify_quality(spark: SparkSession, data_dir: str, min_score: float = MIN_
     )
 
 
+def count_file_tokens(spark: SparkSession, data_dir: str, separator: int = 50_256, dtype: str = "<u2") -> DataFrame:
+    """The length of every document in the folder's flat ``*.bin`` token files."""
+    return count_tokens(list_token_files(spark, data_dir), separator, dtype)
+
+
 def search_embeddings(
     spark: SparkSession, data_dir: str, k: int = 10, scale: int = 1_024, query_where: str = "vec_id % 100 = 0"
 ) -> DataFrame:

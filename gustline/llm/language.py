@@ -84,7 +84,7 @@ class LanguageFilters:
 def fit_language_filters(labelled: DataFrame, sample_size: int = 5_000) -> LanguageFilters:
     """Learn from the ``text`` and ``lang`` of about ``sample_size`` rows per language, drawn by a hash.
 
-    Rows without a language or a text are ignored. More than ``MAX_LANGUAGES`` languages are refused, which bounds
+    Rows without a language are ignored. More than ``MAX_LANGUAGES`` languages are refused, which bounds
     the filters at 32 MiB.
     """
     labelled = labelled.selectExpr("doc_id", "string(text) AS text", "string(lang) AS lang").where("lang IS NOT NULL")
@@ -94,7 +94,9 @@ def fit_language_filters(labelled: DataFrame, sample_size: int = 5_000) -> Langu
     quotas = [{"lang": lang, "language_no": no, "size": size} for no, (lang, size) in enumerate(sizes.items())]
     quotas = small_frame(labelled.sparkSession, quotas, "lang string, language_no int, size bigint")
     sample = labelled.join(F.broadcast(quotas), "lang").where(f"pmod(xxhash64(doc_id, text), size) < {sample_size}")
-    uses = map_batches(sample.select("language_no", "text"), _count_ngrams, "language_no int, ngram bigint, uses bigint")
+    uses = map_batches(
+        sample.select("language_no", "text"), _count_ngrams, "language_no int, ngram bigint, uses bigint"
+    )
     uses = stage(aggregate(uses, ["language_no", "ngram"], "sum(uses) AS uses"))
     totals = F.broadcast(aggregate(uses, ["language_no"], "sum(uses) AS total"))
     common = uses.join(totals, "language_no").selectExpr("*", "uses / total AS rate").where(f"rate >= {MIN_RATE}")
@@ -117,7 +119,8 @@ def _identify(languages: tuple[str, ...], chance: np.ndarray, slices: Broadcast,
         probes = list(_slots(ngrams))
         for byte, table in enumerate(slices.value):
             masks = np.bitwise_and.reduce([table.take(slots) for slots in probes])
-            hits[:, byte] += np.bincount(text_of * 256 + masks, minlength=len(batch) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
+            per_mask = np.bincount(text_of * 256 + masks, minlength=len(batch) * 256)
+            hits[:, byte] += per_mask.reshape(-1, 256) @ _BITS_OF_BYTE
     asked = len(ORDERS) * np.bincount(text_of, minlength=len(batch))[:, None]
     true_hits = np.maximum(hits.reshape(len(batch), -1)[:, : len(languages)] - asked * chance, 0) / (1 - chance)
     has_letter = pc.match_substring_regex(batch["text"], r"\pL").fill_null(False).to_numpy(zero_copy_only=False)

@@ -44,7 +44,8 @@ def _hash_lines(batch: pa.RecordBatch) -> dict:
     data, text_bounds = from_binaries(pc.utf8_lower(batch["text"].fill_null("")))
     words = Words(as_binaries(_DIGITS_AS_ZERO.take(data), text_bounds))
     line_bounds = words.line_bounds()
-    first_words, first_lines = np.searchsorted(words.starts, line_bounds), np.searchsorted(line_bounds, words.text_bounds)
+    first_words = np.searchsorted(words.starts, line_bounds)
+    first_lines = np.searchsorted(line_bounds, words.text_bounds)
     lengths = np.diff(first_words)
     filled = np.flatnonzero(lengths)
     fields = {
@@ -85,7 +86,8 @@ def remove_frequent_lines(docs: DataFrame, limits: LineLimits = LineLimits()) ->
 
     All other lines stay exactly as they were, and a null text stays null.
     """
-    judged = boxed(docs, "source").join(line_verdicts(docs, limits), "key").selectExpr("*", r"split(text, '\n') AS lines")
+    judged = boxed(docs, "source").join(line_verdicts(docs, limits), "key")
+    judged = judged.selectExpr("*", r"split(text, '\n') AS lines")
     left = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), line_no -> lines[line_no])"
     cleaned = judged.withColumn("text", F.expr(rf"if(removed_words = 0, text, array_join({left}, '\n'))"))
     return unboxed(cleaned, docs, "removed_lines", "removed_words", "kept")

@@ -73,7 +73,9 @@ class Mix:
 
     @cached_property
     def _budget(self) -> int:
-        return self._sources.selectExpr("coalesce(sum(source_size), 0)").first()[0] if self.budget is None else self.budget
+        if self.budget is not None:
+            return self.budget
+        return self._sources.selectExpr("coalesce(sum(source_size), 0)").first()[0]
 
     def targets(self) -> DataFrame:
         """Each ``source`` with its ``source_size``, ``weight`` and ``target``: the words that the queue owes it.
@@ -101,7 +103,8 @@ class Mix:
         turns = turns.selectExpr("*", f"explode(sequence(0, {self.max_epochs - 1})) AS epoch").selectExpr(
             *shuffle, "epoch", "size", "(epoch * source_size + ahead - queue_start + size) / weight AS finish"
         )
-        return with_sum_before(turns, ["finish", *shuffle], "size", "position").where(f"position + size <= {self._budget}")
+        served = with_sum_before(turns, ["finish", *shuffle], "size", "position")
+        return served.where(f"position + size <= {self._budget}")
 
     def documents(self) -> DataFrame:
         """The documents, once for each ``epoch`` that takes them, with their ``position``: the words before them."""
@@ -109,7 +112,7 @@ class Mix:
         return unboxed(taken, self.docs, "epoch", "position")
 
     def report(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, ``copies``, ``source``."""
+        """Per input row: its ``size``, the words ``taken`` in all its ``copies``, and its source's size and target."""
         counted = self._sizes.join(aggregate(self._schedule, ["row_no"], "count(*) AS copies"), "row_no", "left")
         return _by_source(counted.fillna({"copies": 0}), self.targets()).selectExpr(
             "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"

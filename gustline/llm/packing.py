@@ -97,6 +97,12 @@ def _bundles(lengths: Bin) -> dict[int, tuple[int, ...]]:
     return {sum(bundle): bundle for bundle in chain(combinations(distinct, 2), twins, zip(distinct))}
 
 
+def _move(bundle: tuple[int, ...], source: Bin, destination: Bin) -> None:
+    for length in bundle:
+        source.remove(length)
+        destination.append(length)
+
+
 def _sweep(bins: list[Bin], capacity: int) -> bool:
     """Let each underfull bin, fullest first, make its best exchanges with emptier ones. True if there was any."""
     underfull = sorted((lengths for lengths in bins if sum(lengths) < capacity), key=sum, reverse=True)
@@ -117,10 +123,8 @@ def _sweep(bins: list[Bin], capacity: int) -> bool:
             taken = returned + gains[returned]
             other = offered.latest(taken)
             giver = underfull[other]
-            for source, destination, bundle in ((giver, taker, offers[other][taken]), (taker, giver, returns[returned])):
-                for length in bundle:
-                    source.remove(length)
-                    destination.append(length)
+            _move(offers[other][taken], giver, taker)
+            _move(returns[returned], taker, giver)
             for size in offers[other]:
                 offered.remove(size, other)
             offers[other], changed = _bundles(giver), True
@@ -165,7 +169,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = G
     ranked = with_sum_before(items, [items["length"].desc(), "doc_id", "piece", "row_no"], "1", "rank")
     dealt = ranked.selectExpr("item", "length", "rank", f"rank % {max(1, -(-count // group_size))} AS group_no")
     schema = StructType([dealt.schema["item"], *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    packed = spread(dealt, "group_no").groupBy("group_no").applyInArrow(lambda group: _pack_group(capacity, group), schema)
+    groups = spread(dealt, "group_no").groupBy("group_no")
+    packed = groups.applyInArrow(lambda group: _pack_group(capacity, group), schema)
     return packed.select("item.*", "sequence_id", "offset")
 
 

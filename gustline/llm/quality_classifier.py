@@ -111,7 +111,9 @@ def _vote(model: Broadcast, neighbours: int, batch: pa.RecordBatch) -> dict:
             cosines = _unit(terms[block] @ projection) @ examples.T
             needed = np.maximum(np.partition(cosines, last, axis=1)[:, last, None], 1e-6)
             row, example = np.nonzero(cosines >= needed)
-            good, total = (np.bincount(row, cosines[row, example] * votes, len(block)) for votes in (labels[example], 1))
+            good, total = (
+                np.bincount(row, cosines[row, example] * votes, len(block)) for votes in (labels[example], 1)
+            )
             scores[block[total > 0]] = good[total > 0] / total[total > 0]
     return {"score": scores}
 

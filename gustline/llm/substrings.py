@@ -24,7 +24,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gustline.llm.arrays import as_binaries, as_lists, changes, covered, from_lists, owners, prefix_sums, ranges, run_sums
+from gustline.llm.arrays import (
+    as_binaries,
+    as_lists,
+    changes,
+    covered,
+    from_lists,
+    owners,
+    prefix_sums,
+    ranges,
+    run_sums,
+)
 from gustline.llm.frames import boxed, map_batches, stage, unboxed, whole_groups
 from gustline.llm.lz_parsing import ReferenceBlock
 from gustline.llm.words import Words
@@ -112,7 +122,9 @@ def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
 def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """Per ``key`` that has any, ``found``: passages by their ``start``, with the mask of their repeated windows."""
     passages = _shared_passages(texts, window)
-    kinds = aggregate(passages, [*_PASSAGE, "length", "crowded"], "count(*) AS copies", "min(struct(key, start)) AS first")
+    kinds = aggregate(
+        passages, [*_PASSAGE, "length", "crowded"], "count(*) AS copies", "min(struct(key, start)) AS first"
+    )
     wanted = "collect_list(struct(anchor, passage, copies, first.start, length, crowded)) AS wanted"
     wanted = aggregate(kinds, ["first.key AS key"], wanted)
     schema = "anchor bigint, passage bigint, shift int, route bigint, piece bigint, copies bigint, words binary"
@@ -125,7 +137,9 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     factors = stage(map_batches(blocks, parse, "repeats int", carry=_PIECE, cut=by_route))
 
     masks = aggregate(pieces.join(factors, _PIECE), _PASSAGE, "bit_or(shiftleft(repeats, shift)) AS repeats")
-    return stage(aggregate(passages.join(stage(masks), _PASSAGE), ["key"], "collect_set(struct(start, repeats)) AS found"))
+    return stage(
+        aggregate(passages.join(stage(masks), _PASSAGE), ["key"], "collect_set(struct(start, repeats)) AS found")
+    )
 
 
 def _cut_spans(window: int, batch: pa.RecordBatch) -> dict:
@@ -138,7 +152,9 @@ def _cut_spans(window: int, batch: pa.RecordBatch) -> dict:
     edges = np.append(np.flatnonzero(changes(removed) | changes(words.text_of)), len(words))
     starts, stops = edges[:-1][removed[edges[:-1]]], edges[1:][removed[edges[:-1]]]
     text_of, span_bounds = words.text_of[starts], np.searchsorted(starts, words.bounds)
-    spans = pa.StructArray.from_arrays([starts - words.bounds[text_of], stops - words.bounds[text_of]], ["start", "stop"])
+    spans = pa.StructArray.from_arrays(
+        [starts - words.bounds[text_of], stops - words.bounds[text_of]], ["start", "stop"]
+    )
 
     lows = words.starts[starts]
     highs = np.minimum(np.append(words.starts, len(words.data))[stops], words.text_bounds[text_of + 1] - 1)

@@ -70,17 +70,23 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     with a null have no documents, a file listed twice is read once, and one that ends within an id is refused.
     """
     width = np.dtype(dtype).itemsize
-    tokens = f"if(length % {width} = 0, length div {width}, raise_error(concat(path, ' ends within a token'))) AS tokens"
+    refusal = "raise_error(concat(path, ' ends within a token'))"
+    tokens = f"if(length % {width} = 0, length div {width}, {refusal}) AS tokens"
     files = files.where("path IS NOT NULL AND length > 0").selectExpr("path", tokens).distinct()
     blocks = files.selectExpr("*", f"explode(sequence(0L, tokens - 1, {block_tokens}L)) AS block_start").selectExpr(
-        "path", "block_start", f"least({block_tokens}, tokens - block_start) AS size", "block_start + size = tokens AS last"
+        "*", f"least({block_tokens}, tokens - block_start) AS size", "block_start + size = tokens AS last"
     )
     block = ["path", "block_start"]
     scan = partial(_scan, separator, np.dtype(dtype))
     fragments = stage(map_batches(spread(blocks, *block), scan, _FRAGMENTS, carry=block, cut=_one_by_one))
     earlier = with_sum_before(aggregate(fragments, block, "count_if(ends) AS ended"), block, "ended", "ended_before")
     numbered = fragments.join(earlier, block).selectExpr(
-        "ended_before + fragment_no AS doc_no", "path", "start", "n_tokens", "terminated", "fragment_no > 0 AND ends AS whole"
+        "ended_before + fragment_no AS doc_no",
+        "path",
+        "start",
+        "n_tokens",
+        "terminated",
+        "fragment_no > 0 AND ends AS whole",
     )
     stitched = aggregate(
         numbered.where("NOT whole"),

@@ -55,10 +55,14 @@ def unigram_scores(
     known if c > 0. Words are told apart by 64-bit hashes. Other columns are left behind.
     """
     training = docs.where(train_where).selectExpr("string(text) AS text")
-    counts = stage(aggregate(map_batches(training, _count_words, "word bigint, uses bigint"), ["word"], "sum(uses) AS uses"))
+    counts = stage(
+        aggregate(map_batches(training, _count_words, "word bigint, uses bigint"), ["word"], "sum(uses) AS uses")
+    )
     ends, (words, distinct) = training.count(), counts.selectExpr("coalesce(sum(uses), 0)", "count(*)").first()
     unseen = math.log10(smoothing / (words + ends + smoothing * (distinct + bool(ends) + 1)))
-    gains = counts.selectExpr("word", f"log10(1 + uses / {smoothing}D) AS gain", f"uses > {words // max_frequent} AS frequent")
+    gains = counts.selectExpr(
+        "word", f"log10(1 + uses / {smoothing}D) AS gain", f"uses > {words // max_frequent} AS frequent"
+    )
 
     frequent = gains.where("frequent").select("word", "gain").toArrow().sort_by("word")
     frequent = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])

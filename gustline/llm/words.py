@@ -93,7 +93,9 @@ class Words:
         """The words from each of ``firsts`` on, joined by single spaces."""
         data, bounds = self._single_spaced
         data = data.tobytes()
-        return [data[start + 1 : stop] for start, stop in zip(bounds[firsts].tolist(), bounds[firsts + lengths].tolist())]
+        return [
+            data[start + 1 : stop] for start, stop in zip(bounds[firsts].tolist(), bounds[firsts + lengths].tolist())
+        ]
 
     def line_bounds(self) -> np.ndarray:
         """The places in ``data`` between lines. Every line includes its line break."""
