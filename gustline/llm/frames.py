@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.operators import prefix_sums
-from gustline.runtime import arrow_schema, quoted
+from gustline.runtime import aggregate, arrow_schema, quoted
 from gustline.sources.workspace import shared_folder
 
 type Batches = Iterable[pa.RecordBatch]
@@ -21,6 +21,9 @@ type Batches = Iterable[pa.RecordBatch]
 #: A task works on at most this many bytes of rows at a time, or on one longer row.
 BATCH_BYTES = 2 << 20
 
+#: The 64-bit words of a sieve.
+SIEVE_WORDS = 1 << 20
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STAGE_OPTIONS = {
     "compression": "zstd",
@@ -57,6 +60,23 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without a shuffle, into those whose ``key`` may be in ``wanted`` and those whose key is not.
+
+    The sieve is a broadcast bitmap of hashed keys, at most ``SIEVE_WORDS`` rows. The more keys it holds the more rows
+    pass in vain, so the first part is to be joined exactly.
+    """
+    word, bit = f"pmod(shiftright(xxhash64({key}), 6), {SIEVE_WORDS})", f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    sieve = F.broadcast(aggregate(wanted, [f"{word} AS sieve_word"], f"bit_or({bit}) AS sieve_bits"))
+    passes = F.expr(f"{word} = sieve_word AND sieve_bits & {bit} != 0")
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An inner join to a staged table that matches a small share of ``rows``. The other rows are not shuffled."""
+    return sift(rows, few, key)[0].join(few, key)
+
+
 def row_key(*content: str) -> str:
     """SQL for 17 bytes that sort like ``doc_id``, nulls last, and tell apart rows of one id by their ``content``."""
     sign = "CASE WHEN doc_id < 0 THEN '00' WHEN doc_id >= 0 THEN '01' ELSE '02' END"

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gustline.llm.arrays import as_binaries, as_lists, bounds_of, from_lists, run_sums, scramble
-from gustline.llm.frames import boxed, id_in_key, map_batches, stage, unboxed
+from gustline.llm.frames import boxed, id_in_key, join_few, map_batches, sift, stage, unboxed
 from gustline.llm.minhash import BANDS, Signer, shingle_sets
 from gustline.operators.components import least_connected
 from gustline.runtime import aggregate, spread
@@ -53,8 +53,9 @@ def _stars(nodes: DataFrame) -> DataFrame:
     """The distinct edges from a ``hub`` to each other ``node`` of its buckets."""
     entries = nodes.selectExpr("node", "explode(buckets) AS bucket")
     shared = stage(aggregate(entries, ["bucket"], "count(*) - 1 AS mates").where("mates > 0"))
-    members = aggregate(entries.join(shared, "bucket"), ["node"], "sum(mates) AS mates", "collect_list(bucket) AS buckets")
-    members = stage(members).selectExpr("node", "mates", "explode(buckets) AS bucket")
+    entries = join_few(entries, shared, "bucket")
+    members = stage(aggregate(entries, ["node"], "sum(mates) AS mates", "collect_list(bucket) AS buckets"))
+    members = members.selectExpr("node", "mates", "explode(buckets) AS bucket")
     hubs = stage(aggregate(members, ["bucket"], "min(struct(-mates, node)).node AS hub"))
     return stage(members.join(hubs, "bucket").where("node != hub").select("hub", "node").distinct())
 
@@ -82,7 +83,9 @@ def _undecided_leaves(edges: DataFrame, sets: DataFrame, percent: int) -> DataFr
     shared = aggregate(shingles, ["shingle"], "min(side_no) < max(side_no) AS shared").where("shared")
     overlaps = aggregate(shingles.join(stage(shared), "shingle", "left_semi"), ["row_no"], "count(*) AS shared")
     viable = uses.join(overlaps, "row_no").where(f"100 * shared >= {percent} * size").select("node", "size")
-    return stage(leaves.join(viable, "node").selectExpr("hub", "node", "size", "linked", "if(linked, hub, side) AS side"))
+    return stage(
+        leaves.join(viable, "node").selectExpr("hub", "node", "size", "linked", "if(linked, hub, side) AS side")
+    )
 
 
 def _link_block(percent: int, block: pa.Table) -> pa.Table:
@@ -143,11 +146,13 @@ def _group_keys(texts: DataFrame, percent: int, shingle_words: int, block_shingl
     """Per row: its ``key``, ``n_shingles``, and ``first``, the least key of its group."""
     sign = partial(_sign, Signer(percent / 100), shingle_words)
     signed = stage(map_batches(texts, sign, "n_shingles bigint, digest binary, buckets array<bigint>", carry=["key"]))
-    nodes = stage(aggregate(signed.where("n_shingles > 0"), ["digest"], "min(key) AS node", "first(buckets) AS buckets"))
+    nodes = stage(
+        aggregate(signed.where("n_shingles > 0"), ["digest"], "min(key) AS node", "first(buckets) AS buckets")
+    )
     stars = _stars(nodes)
-    involved = stars.selectExpr("explode(array(hub, node)) AS key").distinct()
+    involved = join_few(texts, stage(stars.selectExpr("explode(array(hub, node)) AS key").distinct()), "key")
     listed = partial(_list_shingles, shingle_words)
-    sets = map_batches(texts.join(stage(involved), "key"), listed, "size bigint, shingles array<bigint>", carry=["key"])
+    sets = map_batches(involved, listed, "size bigint, shingles array<bigint>", carry=["key"])
     sets = stage(sets.dropDuplicates(["key"]).withColumnRenamed("key", "node")).hint("merge")
 
     edges = _check_edges(stars, sets, percent)
@@ -185,4 +190,8 @@ def drop_near_duplicates(
     """One row of each of the ``near_duplicate_groups``: that with the least id, and only once if it is repeated."""
     rows = boxed(docs)
     groups = _group_keys(rows.drop("doc"), similarity_pct, shingle_words, BLOCK_SHINGLES)
-    return unboxed(rows.dropDuplicates(["key"]).join(stage(groups.where("key != first").select("key")), "key", "left_anti"), docs)
+    verdicts = aggregate(groups, ["key"], "bool_and(key = first) AS stays", "count(*) AS copies")
+    verdicts = stage(verdicts.where("NOT stays OR copies > 1"))
+    doubtful, untouched = sift(rows, verdicts, "key")
+    staying = doubtful.dropDuplicates(["key"]).join(verdicts.where("NOT stays"), "key", "left_anti")
+    return unboxed(untouched.unionByName(staying), docs)
