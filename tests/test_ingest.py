@@ -81,9 +81,7 @@ def test_ordinary_messages_stay_in_the_jvm_and_are_read_alike(spark, capsys):
         arrow_table("reading_messages", [(n, at(0), body) for n, body in enumerate(bodies)])
     )
     ordinary = messages.repartition(2).where(IS_ORDINARY)
-    fast, slow = (
-        parse(ordinary, TURBINE).toArrow().sort_by("message_id").to_pylist() for parse in (parse_ordinary, parse_any)
-    )
+    fast, slow = (sorted(parse(ordinary, TURBINE).collect()) for parse in (parse_ordinary, parse_any))
     assert fast == slow and len(fast) > 500 and [row["message_id"] for row in fast[: len(usual)]] == [0, 1, 2, 3, 4]
     parse_ordinary(ordinary, TURBINE).explain()
     assert "Arrow" not in capsys.readouterr().out
