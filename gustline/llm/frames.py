@@ -60,6 +60,15 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
 
 
+def least_draws(rows: DataFrame, count: int, size: int) -> DataFrame:
+    """The ``size`` of the ``count`` rows with the least 64-bit hash ``draw``, or very rarely a few less.
+
+    A filter first leaves about twice as many, so that what the last task sorts does not grow with the input.
+    """
+    share = min(2 * (size + 10) / max(count, 1), 1)
+    return rows.where(f"draw <= {int(share * 2**64) - 2**63 - 1}").orderBy("draw").limit(size)
+
+
 def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Part ``rows``, without a shuffle, into those whose ``key`` may be in ``wanted`` and those whose key is not.
 

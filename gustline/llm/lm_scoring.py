@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from gustline.llm.arrays import as_binaries, from_binaries
 from gustline.llm.attention import PREDICTIONS_PER_BATCH, Architecture, AttentionModel
-from gustline.llm.frames import Batches, bounded, map_batches, row_key, stage
+from gustline.llm.frames import Batches, bounded, least_draws, map_batches, row_key, stage
 from gustline.llm.subwords import Subwords
 from gustline.llm.words import Words
 from gustline.model.network import Adam
@@ -88,7 +88,7 @@ def _train(texts: DataFrame, subwords: Subwords, architecture: Architecture, sch
 
     first = f"pmod(draw, greatest(length(ids) div {dtype.itemsize} - {schedule.excerpt_length}, 0) + 1)"
     excerpt = f"substring(ids, int({first}) * {dtype.itemsize} + 1, {schedule.excerpt_length * dtype.itemsize})"
-    sample = texts.selectExpr("draw", f"{excerpt} AS ids").orderBy("draw").limit(schedule.excerpts).toArrow()
+    sample = least_draws(texts.selectExpr("draw", f"{excerpt} AS ids"), int(counts[-1]), schedule.excerpts).toArrow()
     windows = model.windows(*from_binaries(sample["ids"].combine_chunks(), dtype))
 
     def on_excerpts(model: AttentionModel, step: int) -> np.ndarray:

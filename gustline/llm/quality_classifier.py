@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.arrays import as_binaries, changes, from_binaries
-from gustline.llm.frames import boxed, map_batches, unboxed
+from gustline.llm.frames import boxed, least_draws, map_batches, stage, unboxed
 from gustline.llm.text_statistics import in_repeated_window
 from gustline.llm.words import Words
 from gustline.runtime import aggregate
@@ -84,7 +84,8 @@ def fit_quality_model(
     """
     labels = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
     labels = aggregate(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), ["doc_id"], "avg(quality) AS label")
-    drawn = labels.orderBy(F.xxhash64("doc_id")).limit(sample_size)
+    labels = stage(labels.withColumn("draw", F.xxhash64("doc_id")))
+    drawn = least_draws(labels, labels.count(), sample_size)
     sample = boxed(docs).select("doc.doc_id", "key", "text").join(F.broadcast(drawn), "doc_id")
     sample = map_batches(sample, _packed_terms, "terms binary", carry=["doc_id", "key", "label"])
     sample = aggregate(sample, ["doc_id", "label"], "min_by(terms, key) AS terms").toArrow().sort_by("doc_id")
