@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gustline.runtime import aggregate
+from gustline.runtime import aggregate, splittable
 from gustline.sources.workspace import materialize
 
 #: Links that a task merges at a time.
@@ -47,8 +47,7 @@ def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Connect each node's greater neighbours to the least node of its neighbourhood."""
     both_ways = pointers.unionByName(pointers.selectExpr("root AS node", "node AS root"))
-    # Joined as a table of its own, so that Spark can share the links of a hub between tasks.
-    least = materialize(aggregate(both_ways, ["node"], "least(node, min(root)) AS least_node"))
+    least = splittable(aggregate(both_ways, ["node"], "least(node, min(root)) AS least_node"), "node")
     return both_ways.where("root > node").join(least, "node").selectExpr("root AS node", "least_node AS root")
 
 
@@ -61,8 +60,8 @@ def _small_star(pointers: DataFrame) -> DataFrame:
 
 def _settled(pointers: DataFrame) -> bool:
     """Whether every node points at exactly one root, and no root points anywhere."""
-    roles = pointers.selectExpr("inline(array((node AS id, true AS points), (root AS id, false AS points)))")
-    return aggregate(roles, ["id"], "bool_or(points) AND count(*) > 1 AS open").where("open").isEmpty()
+    roles = pointers.unionByName(pointers.selectExpr("root AS node", "root"))
+    return aggregate(roles, ["node"], "min(root) < max(root) AS open").where("open").isEmpty()
 
 
 def least_connected(links: DataFrame) -> DataFrame:
@@ -72,9 +71,9 @@ def least_connected(links: DataFrame) -> DataFrame:
     """
     pointers = links.selectExpr("src AS node", "dst AS root")
     while True:
-        pointers = materialize(pointers.mapInArrow(_merge_partition, pointers.schema).distinct())
+        pointers = materialize(pointers.mapInArrow(_merge_partition, pointers.schema))
         if _settled(pointers):
-            return pointers
+            return pointers.distinct()
         pointers = materialize(_small_star(_large_star(pointers)))
 
 

@@ -80,17 +80,21 @@ def read_graph_datasets(
 
 
 def load_history_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    csv_dir: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Load history files into a table of typed lines with a slot number, and quarantine the invalid lines.
 
     The files are those that the farms delivered to ``csv_dir``. Without it, the stored history is exported
-    as such files first.
+    as such files first. Turn ``multiline`` off to split large files whose cells hold no line breaks.
     """
     workspace = Workspace(spark, out_dir)
-    files, record = read_history(
-        spark, csv_dir or write_history(workspace, read_table(spark, data_dir, "history_rows"))
-    )
+    folder = csv_dir or write_history(workspace, read_table(spark, data_dir, "history_rows"))
+    files, record = read_history(spark, folder, multiline=multiline)
     # CSV is slow to parse, so the readers below share one columnar copy.
     history = workspace.save("history_cells", files)
     typed = with_numbers(valid_lines(history, record), record)

@@ -67,6 +67,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def splittable(totals: DataFrame, key: str) -> DataFrame:
+    """An aggregate by ``key``, for a join in which Spark is to share the other side's hot keys between tasks.
+
+    Spark does that only if it shuffles both sides for the join, so it must not see that this one is in place.
+    """
+    return totals.withColumn(key, F.greatest(key, key))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, *, salt_by: str, salts: int = SALTS) -> DataFrame:
     """Inner-join to a table with one row per ``key``, sharing the rows of a busy key between ``salts`` tasks."""
     salted = rows.selectExpr("*", f"pmod(hash({salt_by}), {salts}) AS salt")
