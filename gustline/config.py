@@ -19,10 +19,10 @@ HELD_OUT_FILE = 2
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 # The key and working columns that the jobs put beside the measures.
 _RESERVED_NAMES = frozenset(
-    """age batch block bucket cuts date day_no farm_id field_name file_no first_pos first_sample high hour i issued_at
-    known_from known_until last_seq line_id low measurement message_id midnights model_id origin other_tile pos
-    positions received_at run run_length samples seq sigma skipped slot slots step stop stop_pos taken tile timestamp
-    ts turb_id turbines val x y""".split()
+    """age attempt batch block bucket cuts date day_no farm_id field_name file_no first_pos first_sample high hour i
+    issued_at known_from known_until last_seq line_id low measurement message_id midnights model_id origin
+    other_tile pos positions received_at run run_length samples seq sigma skipped slot slots step stop stop_pos
+    taken tile timestamp ts turb_id turbines val x y""".split()
 )
 
 
@@ -145,7 +145,7 @@ class Training:
 
     A farm's own network takes batches of ``batch_size`` samples. One that farms share takes ``steps_per_epoch``
     batches, each with an equal part of every farm. Training stops after ``patience`` epochs that did not lower the
-    validation loss by more than the share ``min_gain``; ``None`` never stops early. A run that learns nothing
+    validation loss by more than the share ``min_gain``; ``None`` never stops early. A run that learns little
     starts afresh, up to ``restarts`` times. ``output_rates`` replace ``rate`` for the last layer's weights and bias,
     which have to grow to the size of the unscaled labels. ``precision`` is the NumPy type of the matrix products.
     """

@@ -40,9 +40,8 @@ def _checked_lines(series: DataFrame, id_column: str, time_column: str, record:
     lines = materialize(
         series.selectExpr(f"string({quoted(id_column)}) AS turb_id", f"{quoted(time_column)} AS time", *finite)
     )
-    faulty = aggregate(lines, ["turb_id", "time"], "count(*) AS copies").where(
-        "turb_id IS NULL OR time IS NULL OR copies > 1"
-    )
+    keys = aggregate(lines, ["turb_id", "time"], "count(*) AS copies")
+    faulty = keys.where("turb_id IS NULL OR time IS NULL OR copies > 1")
     times, _ = run_together(
         series.sparkSession,
         lambda: with_sum_before(lines.select("time").distinct(), ["time"], "1", "slot"),

@@ -65,9 +65,8 @@ def query_forecast_range(
         issues = config.read(spark, data_dir, "forecast")
         start = issues.selectExpr("coalesce(unix_seconds(max(issued_at)), 0)").first()[0]
     low = epoch_seconds(start, exact=True)
-    high = low + config.windows.outputs * config.record.slot_seconds if stop is None else epoch_seconds(
-        stop, exact=True
-    )
+    horizon = config.windows.outputs * config.record.slot_seconds
+    high = low + horizon if stop is None else epoch_seconds(stop, exact=True)
     if low >= high:
         raise ValueError("the start of the range must lie before its stop")
     log = config.read(spark, data_dir, "forecast", low, high)

@@ -127,7 +127,8 @@ def backfill_daily_series(
         points = points.where(in_range("ts", align(day, DAY), align(day, DAY) + DAY))
     days = [number for (number,) in record_points(points).selectExpr(bucket_of("ts", DAY)).distinct().collect()]
     store = series_store(spark, Workspace(spark, out_dir).path("daily_series"))
-    store.write_runs(regularize_days(points, turbines, days), {(day + 1) * DAY: f"day{day}" for day in days})
+    replaced = days if day is None else [align(day, DAY) // DAY]
+    store.write_runs(regularize_days(points, turbines, days), {(n + 1) * DAY: f"day{n}" for n in replaced})
     return store.log().select(*SERIES_COLUMNS)
 
 

@@ -72,7 +72,8 @@ def test_only_a_strictly_lower_validation_loss_resets_the_patience():
 def test_a_run_that_learns_nothing_starts_afresh_a_few_times():
     run = _scripted_run(Training(epochs=1), [(9, 9)] * 2 + [(4, 9)] * 2)
     assert run.attempt == 1 and [entry["val_mse"] for entry in run.log] == [4]
-    assert _scripted_run(Training(epochs=1, restarts=2), [(9, 9)] * 6).attempt == 2
+    run = _scripted_run(Training(epochs=1, restarts=2), [(error, 9) for error in (9, 9, 7, 7, 8, 8)])
+    assert run.attempt == 2 and [entry["val_mse"] for entry in run.log] == [7]
 
 
 def test_the_fleet_gradient(spark, data_dir, expected):
