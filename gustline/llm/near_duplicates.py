@@ -24,7 +24,7 @@ from gustline.llm.arrays import as_binaries, as_lists, bounds_of, from_lists, ru
 from gustline.llm.frames import boxed, id_in_key, join_few, map_batches, sift, stage, unboxed
 from gustline.llm.minhash import BANDS, Signer, shingle_sets
 from gustline.operators.components import least_connected
-from gustline.runtime import aggregate, spread
+from gustline.runtime import aggregate, splittable, spread
 
 SHINGLE_WORDS = 5
 SIMILARITY_PCT = 80
@@ -49,15 +49,19 @@ def _list_shingles(shingle_words: int, batch: pa.RecordBatch) -> dict:
     return {"size": np.diff(bounds), "shingles": as_lists(hashes.view(np.int64), bounds)}
 
 
-def _stars(nodes: DataFrame) -> DataFrame:
-    """The distinct edges from a ``hub`` to each other ``node`` of its buckets."""
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a bucket, with these ``buckets`` and its number of ``mates`` in them."""
     entries = nodes.selectExpr("node", "explode(buckets) AS bucket")
     shared = stage(aggregate(entries, ["bucket"], "count(*) - 1 AS mates").where("mates > 0"))
     entries = join_few(entries, shared, "bucket")
-    members = stage(aggregate(entries, ["node"], "sum(mates) AS mates", "collect_list(bucket) AS buckets"))
+    return stage(aggregate(entries, ["node"], "sum(mates) AS mates", "collect_list(bucket) AS buckets"))
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """The distinct edges from a ``hub`` to each other ``node`` of its buckets."""
     members = members.selectExpr("node", "mates", "explode(buckets) AS bucket")
-    hubs = stage(aggregate(members, ["bucket"], "min(struct(-mates, node)).node AS hub"))
-    return stage(members.join(hubs, "bucket").where("node != hub").select("hub", "node").distinct())
+    hubs = splittable(aggregate(members, ["bucket"], "min(struct(-mates, node)).node AS hub"), "bucket")
+    return members.join(hubs, "bucket").where("node != hub").select("hub", "node").distinct()
 
 
 def _check_edges(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -75,13 +79,14 @@ def _undecided_leaves(edges: DataFrame, sets: DataFrame, percent: int) -> DataFr
     """
     open_stars = aggregate(edges, ["hub"], "count(*) > 1 AND NOT bool_and(linked) AS open").where("open")
     sides = aggregate(edges, ["node"], "coalesce(min(if(linked, hub, NULL)), node) AS side")
-    leaves = stage(edges.join(stage(open_stars), "hub", "left_semi").join(sides, "node"))
+    leaves = stage(edges.join(splittable(open_stars, "hub"), "hub", "left_semi").join(sides, "node"))
     uses = sets.join(leaves.select("node", "side").distinct(), "node")
     # Short numbers stand in for the keys, which would be most of what is shuffled for each shingle.
     uses = stage(uses.selectExpr("*", "monotonically_increasing_id() AS row_no", "xxhash64(side) AS side_no"))
     shingles = uses.selectExpr("row_no", "side_no", "explode(shingles) AS shingle")
     shared = aggregate(shingles, ["shingle"], "min(side_no) < max(side_no) AS shared").where("shared")
-    overlaps = aggregate(shingles.join(stage(shared), "shingle", "left_semi"), ["row_no"], "count(*) AS shared")
+    overlapping = shingles.join(splittable(shared, "shingle"), "shingle", "left_semi")
+    overlaps = aggregate(overlapping, ["row_no"], "count(*) AS shared")
     viable = uses.join(overlaps, "row_no").where(f"100 * shared >= {percent} * size").select("node", "size")
     return stage(
         leaves.join(viable, "node").selectExpr("hub", "node", "size", "linked", "if(linked, hub, side) AS side")
@@ -124,7 +129,7 @@ def _stray_links(leaves: DataFrame, sets: DataFrame, percent: int, block_shingle
         f"least(ceil(sum(size) / {block_shingles}), count(*)) AS leaf_blocks",
         f"least(ceil(sum(if(linked, 0, size)) / {block_shingles}), count_if(NOT linked)) AS centre_blocks",
     )
-    leaves = leaves.join(stage(stars.where("open AND centre_blocks > 0")), "hub")
+    leaves = leaves.join(splittable(stars.where("open AND centre_blocks > 0"), "hub"), "hub")
 
     def dealt(rows: DataFrame, role: str, other: str) -> DataFrame:
         return rows.selectExpr(
@@ -149,13 +154,13 @@ def _group_keys(texts: DataFrame, percent: int, shingle_words: int, block_shingl
     nodes = stage(
         aggregate(signed.where("n_shingles > 0"), ["digest"], "min(key) AS node", "first(buckets) AS buckets")
     )
-    stars = _stars(nodes)
-    involved = join_few(texts, stage(stars.selectExpr("explode(array(hub, node)) AS key").distinct()), "key")
+    members = _bucket_members(nodes)
+    involved = join_few(texts, members.selectExpr("node AS key"), "key")
     listed = partial(_list_shingles, shingle_words)
     sets = map_batches(involved, listed, "size bigint, shingles array<bigint>", carry=["key"])
     sets = stage(sets.dropDuplicates(["key"]).withColumnRenamed("key", "node")).hint("merge")
 
-    edges = _check_edges(stars, sets, percent)
+    edges = _check_edges(_stars(members), sets, percent)
     strays = stage(_stray_links(_undecided_leaves(edges, sets, percent), sets, percent, block_shingles))
     roots = least_connected(edges.where("linked").selectExpr("node AS src", "hub AS dst").unionByName(strays))
     firsts = nodes.join(roots, "node", "left").selectExpr("digest", "coalesce(root, node) AS first")
