@@ -24,6 +24,7 @@ BATCH_BYTES = 2 << 20
 #: The 64-bit words of a sieve.
 SIEVE_WORDS = 1 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STAGE_OPTIONS = {
     "compression": "zstd",
@@ -126,15 +127,15 @@ def bounded(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def whole_groups(key: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Batches that are sorted by the number ``key``, cut anew so that no group is split."""
+    """Batches that are sorted by the number ``key``, cut small but so that no group is split."""
     waiting = []
-    for batch in batches:
+    for batch in bounded(batches):
         keys = batch[key].to_numpy()
-        if len(keys) and (cut := int(np.searchsorted(keys, keys[-1]))):
+        if cut := int(np.searchsorted(keys, keys[-1])):
             yield pa.concat_batches([*waiting, batch[:cut]])
             waiting, batch = [], batch[cut:]
         waiting.append(batch)
-    if sum(map(len, waiting)):
+    if waiting:
         yield pa.concat_batches(waiting)
 
 
@@ -163,7 +164,10 @@ def map_batches(
     """The columns ``carry`` beside those of ``schema``, which ``work`` returns by name for one batch after another.
 
     If its rows are not the batch's, one for one, it also returns ``row``: the place in the batch that each came
-    from. Unsigned 64-bit hashes become signed ones.
+    from. Unsigned 64-bit hashes become signed ones. Unless the session sets a size for its Arrow batches, it gets
+    a small one here, because both the JVM and Python hold whole batches outside the heap.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, None) or 3 * BATCH_BYTES // 4)
     fields = [rows.schema[name] for name in carry] + StructType.fromDDL(schema).fields
     return rows.mapInArrow(partial(_apply, work, arrow_schema(schema), carry, cut), StructType(fields))
