@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from gustline.llm.arrays import bounds_of, owners, ranges
 
 #: Windows go through the network in batches of about this many predictions, which keeps activations in the cache.
-PREDICTIONS_PER_BATCH = 2_048
+PREDICTIONS_PER_BATCH = 4_096
 _FADE_PER_PLACE = 0.5
 _MAX_EXPONENT = 30
 _PSEUDO_COUNT = 0.01

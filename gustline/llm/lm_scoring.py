@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gustline.llm.arrays import as_binaries, from_binaries
-from gustline.llm.attention import PREDICTIONS_PER_BATCH, Architecture, AttentionModel
+from gustline.llm.attention import Architecture, AttentionModel
 from gustline.llm.frames import Batches, bounded, least_draws, map_batches, row_key, stage
 from gustline.llm.subwords import Subwords
 from gustline.llm.words import Words
@@ -29,11 +29,12 @@ from gustline.runtime import aggregate
 
 @dataclass(frozen=True)
 class Schedule:
-    """``warm_steps`` small steps on ``excerpts`` of ``excerpt_length`` subwords, then ``steps`` over the corpus."""
+    """``warm_steps`` steps on ``warm_windows`` windows of the ``excerpts`` each, then ``steps`` over the corpus."""
 
     excerpts: int = 4_096
     excerpt_length: int = 512
     warm_steps: int = 800
+    warm_windows: int = 171
     warm_rate: float = 0.03
     steps: int = 8
     rate: float = 0.002
@@ -45,9 +46,7 @@ class Schedule:
 
 
 def _tokenize(subwords: Subwords, batch: pa.RecordBatch) -> dict:
-    words = Words(pc.ascii_lower(batch["text"]))
-    ids, bounds = subwords.encode_chunks(words.spaced())
-    return {"ids": as_binaries(ids, bounds[words.bounds])}
+    return {"ids": as_binaries(*subwords.encode(Words(pc.ascii_lower(batch["text"])).spaced()))}
 
 
 def _corpus_sum(texts: DataFrame, dtype: np.dtype, size: int, measure: Callable) -> np.ndarray:
@@ -92,7 +91,7 @@ def _train(texts: DataFrame, subwords: Subwords, architecture: Architecture, sch
     windows = model.windows(*from_binaries(sample["ids"].combine_chunks(), dtype))
 
     def on_excerpts(model: AttentionModel, step: int) -> np.ndarray:
-        some = windows.pick(rng.integers(len(windows.inputs), size=-(-PREDICTIONS_PER_BATCH // architecture.stride)))
+        some = windows.pick(rng.integers(len(windows.inputs), size=schedule.warm_windows))
         return model.loss_gradient(some) / some.real.sum()
 
     def on_corpus(model: AttentionModel, step: int) -> np.ndarray:

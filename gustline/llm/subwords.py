@@ -1,7 +1,8 @@
 """Subword ids from a byte-level BPE vocabulary in the format of the ``tokenizers`` library.
 
-Such a tokenizer never joins the end of a word to the white space after it. Texts are therefore cut at those
-places, and the library is asked about each distinct chunk only once. The ids are those of the whole text.
+Such a tokenizer never joins the end of a word to the white space, comma or full stop after it. Texts are therefore
+cut at those places, and the library is asked about each distinct chunk only once. The ids are those of the whole
+text.
 """
 
 from __future__ import annotations
@@ -25,13 +26,14 @@ _CHUNKS_PER_TEXT = 256
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """The places of spaces and line breaks that follow a character which is certainly not white space.
+    """The places of spaces and line breaks after what is certainly no white space, and of stops after a to z.
 
     In UTF-8, white space beyond ASCII has two bytes that begin with C2, or three that begin with E1 to E3.
     """
-    places = np.flatnonzero((data == 0x20) | (data == 0x0A))
-    last, second, third = (data.take(places - back, mode="clip") for back in (1, 2, 3))
-    return places[(last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]
+    places = np.flatnonzero((data == 0x20) | (data == 0x0A) | (data == ord(",")) | (data == ord(".")))
+    here, last, second, third = (data.take(places - back, mode="clip") for back in range(4))
+    after_word = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    return places[np.where(here > 0x20, (last >= ord("a")) & (last <= ord("z")), after_word)]
 
 
 class Subwords:
@@ -78,7 +80,7 @@ class Subwords:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.dtype)
         return as_binaries(ids, np.searchsorted(bounds_of(self.byte_lengths[ids]), bounds))
 
-    def encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-empty binary ``chunks``, each tokenized on its own, and the bounds between the chunks."""
         known = len(self._known_chunks)
         coded = pa.concat_arrays([self._known_chunks, chunks]).dictionary_encode()
@@ -93,5 +95,5 @@ class Subwords:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = is_cut[_safe_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
-        ids, bounds = self.encode_chunks(as_binaries(data, cuts))
+        ids, bounds = self._encode_chunks(as_binaries(data, cuts))
         return ids, bounds[np.searchsorted(cuts, text_bounds)]

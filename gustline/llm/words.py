@@ -86,8 +86,9 @@ class Words:
         return np.roll(data[kept], 1), bounds_of(self.stops - self.starts + 1)
 
     def spaced(self) -> pa.Array:
-        """Every word with a space before it."""
-        return as_binaries(*self._single_spaced)
+        """Each text as its words, with one space before every word."""
+        data, bounds = self._single_spaced
+        return as_binaries(data, bounds[self.bounds])
 
     def joined(self, firsts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         """The words from each of ``firsts`` on, joined by single spaces."""
