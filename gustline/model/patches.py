@@ -89,6 +89,25 @@ class Part:
         return series.reshape(-1, len(self), len(self.measures))
 
 
+def _seal(parts: pa.Array) -> pa.Array:
+    """The pieces of each part as one binary value, which Spark hands on without converting number by number."""
+    sealed = []
+    for pieces in parts:
+        batch, sink = pa.RecordBatch.from_struct_array(pieces.values), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as stream:
+            stream.write(batch)
+        sealed.append(sink.getvalue().to_pybytes())
+    return pa.array(sealed, pa.binary())
+
+
+def _pieces(row: pa.RecordBatch) -> pa.StructArray:
+    """The pieces in one row, sealed or not."""
+    (pieces,) = row["pieces"]
+    if isinstance(pieces, pa.BinaryScalar):
+        return pa.ipc.open_stream(pieces.as_buffer()).read_next_batch().to_struct_array()
+    return pieces.values
+
+
 class Patch:
     """One patch inside a task. ``patch[name]`` reads a column of its rows.
 
@@ -97,7 +116,7 @@ class Patch:
 
     def __init__(self, rows: Iterator[pa.RecordBatch], record: RecordType, windows: Windows):
         self.row, self.record, self.windows = next(rows), record, windows
-        self.own = Part(self.row["pieces"].flatten(), record.measures)
+        self.own = Part(_pieces(self.row), record.measures)
         self._visits, self._has_neighbours = groupby(rows, lambda row: row["visit"][0].as_py()), False
 
     def __getitem__(self, name: str):
@@ -109,7 +128,7 @@ class Patch:
         if visit is None and self._has_neighbours:
             raise RuntimeError("the other parts of this patch have already gone by")
         self._has_neighbours = visit is not None
-        return (Part(row["pieces"].flatten(), self.record.measures) for row in rows)
+        return (Part(_pieces(row), self.record.measures) for row in rows)
 
     def unite(self) -> None:
         """Make the turbines of all parts the patch's own. The caller must have checked that they fit."""
@@ -235,8 +254,8 @@ class Patches:
 
     @contextmanager
     def cached(self) -> Iterator[Patches]:
-        """Keep the patches for several passes. Lost blocks are rebuilt from lineage."""
-        rows = self.rows.persist()
+        """Keep the patches, sealed, for several passes. Lost blocks are rebuilt from lineage."""
+        rows = self.rows.withColumn("pieces", F.arrow_udf(_seal, "binary")("pieces")).persist()
         try:
             yield replace(self, rows=rows)
         finally:
