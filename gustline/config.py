@@ -147,7 +147,8 @@ class Training:
     batches, each with an equal part of every farm. Training stops after ``patience`` epochs that did not lower the
     validation loss by more than the share ``min_gain``; ``None`` never stops early. A run that learns little
     starts afresh, up to ``restarts`` times. ``output_rates`` replace ``rate`` for the last layer's weights and bias,
-    which have to grow to the size of the unscaled labels. ``precision`` is the NumPy type of the matrix products.
+    which have to grow to the size of the unscaled labels. Given a ``typical_target``, that layer's weights start with
+    its sign and the bias half-way to it. ``precision`` is the NumPy type of the matrix products.
     """
 
     hidden_dim: int = 16
@@ -160,6 +161,7 @@ class Training:
     steps_per_epoch: int = 4
     rate: float = 0.001
     output_rates: tuple[float, float] | None = None
+    typical_target: float | None = None
     validation_pct: int = 20
     restarts: int = 3
     precision: str = "float64"

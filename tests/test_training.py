@@ -100,9 +100,15 @@ def test_fine_tuning_makes_five_adam_updates_and_saves_a_new_checkpoint(spark, d
     np.testing.assert_allclose(saved["w2"], model["w2"], atol=1e-9)
 
 
-@pytest.mark.parametrize("output_rates, share", [(None, 0.75), ((0.1, 10.0), 0.5)], ids=["plain", "fast_last_layer"])
-def test_farm_models_learn_and_report_the_errors_of_their_weights(spark, data_dir, expected, output_rates, share):
-    trained = training.train_farm_models(spark, data_dir, settings=Training(output_rates=output_rates))
+@pytest.mark.parametrize("aid, share", [("plain", 0.75), ("fast_last_layer", 0.5), ("informed_start", 0.5)])
+def test_farm_models_learn_and_report_the_errors_of_their_weights(spark, data_dir, expected, aid, share):
+    mean_label = np.concatenate([labels.ravel() for _, labels in expected.files(1).values()]).mean()
+    settings = {
+        "plain": Training(),
+        "fast_last_layer": Training(output_rates=(0.1, 10.0)),
+        "informed_start": Training(typical_target=float(mean_label)),
+    }
+    trained = training.train_farm_models(spark, data_dir, settings=settings[aid])
     models = {row["farm_id"]: row for row in trained.toArrow().to_pylist()}
     sizes = {farm_id: labels.shape for farm_id, (_, labels) in expected.files(1).items() if len(labels) >= 2}
     assert set(models) == set(sizes)
