@@ -10,7 +10,6 @@ distance is computed, but it is summed where it is computed and no pair is shuff
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,7 +19,6 @@ from gustline.config import EDGE_THRESHOLD
 from gustline.functions.geometry import above_threshold, distance, gaussian_weight, reach
 from gustline.operators.sites import MIN_TURBINES, SITES, for_each_turbine, turbine_groups, ungrouped
 from gustline.runtime import aggregate, salted_join, spread, union_all
-from gustline.sources.files import Folder
 from gustline.sources.workspace import Workspace, materialize
 
 TILE_SIZE = 256
@@ -130,10 +128,9 @@ class FarmGraph:
             return materialize(self._members)
         spark = self.sited.sparkSession
         count, digest = self.sited.selectExpr("count(*)", "hex(bit_xor(xxhash64(turb_id, farm_id, x, y)))").first()
-        version = f"{self.folder}/{count}-{digest}-{self.threshold}-{self.tile_size}"
-        if finished := Folder(spark, version).matching("*/_SUCCESS"):
-            return Workspace(spark, version).load(finished[0].partition("/")[0], _MEMBERS)
-        return Workspace(spark, version).save(uuid.uuid4().hex, self._members)
+        version = f"{count}-{digest}-{self.threshold}-{self.tile_size}"
+        saved = Workspace(spark, self.folder).once(version, lambda path: self._members.write.parquet(path))
+        return spark.read.schema(_MEMBERS).parquet(saved)
 
     @property
     def _members(self) -> DataFrame:

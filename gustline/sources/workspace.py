@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -18,6 +20,8 @@ log = logging.getLogger(__name__)
 # Stage tables are short-lived and their rows may be long, so skip dictionaries and check sizes from the first row.
 _STAGE_OPTIONS = {"parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
 
+_stage_prefix = ContextVar("stage_prefix", default="")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -33,12 +37,32 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def new_stage_path(spark: SparkSession) -> str:
+    """An unused path for a stage table, beneath the shared folder."""
+    return f"{shared_folder(spark)}/{_stage_prefix.get()}stage-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the stage tables that this thread writes meanwhile into a new folder, and remove that folder afterwards.
+
+    A result that is to outlive the block has to be written elsewhere within it.
+    """
+    shared, name = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"
+    token = _stage_prefix.set(f"{name}/")
+    try:
+        yield
+    finally:
+        _stage_prefix.reset(token)
+        shared.remove(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a new table in the shared folder, where they survive the loss of any executor.
 
     Unlike with ``checkpoint()``, each later reader scans only the columns it needs.
     """
-    path = f"{shared_folder(rows.sparkSession)}/stage-{uuid.uuid4().hex}"
+    path = new_stage_path(rows.sparkSession)
     rows.write.options(**_STAGE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -69,6 +93,16 @@ class Workspace:
         writer.option("partitionOverwriteMode", "static").save(self.path(name), mode="overwrite")
         return self.path(name)
 
+    def once(self, name: str, write: Callable[[str], object]) -> str:
+        """The path of a finished attempt at the output ``name``. Only if there is none, ``write(path)`` makes one.
+
+        Every attempt has a folder of its own, so one that broke off is neither read nor in the way.
+        """
+        if finished := Folder(self.spark, self.path(name)).matching("*/_SUCCESS"):
+            return self.path(f"{name}/{min(finished).partition('/')[0]}")
+        write(path := self.path(f"{name}/{uuid.uuid4().hex}"))
+        return path
+
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` as the whole table and return them as read back from it."""
         path = self.write(name, rows.write.format("parquet").partitionBy(*partition_by))
