@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
@@ -14,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from gustline.operators import prefix_sums
 from gustline.runtime import aggregate, arrow_schema, quoted
-from gustline.sources.workspace import shared_folder
+from gustline.sources.workspace import new_stage_path
 
 type Batches = Iterable[pa.RecordBatch]
 
@@ -35,21 +34,25 @@ _STAGE_OPTIONS = {
 }
 
 
-def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` into a new table in the shared folder, and let Spark drop the shuffle files behind it.
-
-    The table outlives any executor. Staging an aggregate before joining it also lets Spark split a hot key of
-    that join, which it does only when it shuffles both sides for the join itself.
-    """
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``rows`` as a new Parquet table that suits long values, and let Spark drop the shuffle files behind it."""
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex}"
     setting = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, True)
     try:
         rows.write.options(**_STAGE_OPTIONS).partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, setting)
-    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` into a new table in the shared folder.
+
+    The table outlives any executor. Staging an aggregate before joining it also lets Spark split a hot key of
+    that join, which it does only when it shuffles both sides for the join itself.
+    """
+    write_table(rows, path := new_stage_path(rows.sparkSession), *partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 with_sum_before = partial(prefix_sums.with_sum_before, keep=stage)

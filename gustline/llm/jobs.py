@@ -16,7 +16,7 @@ from gustline.llm.line_frequency import LineLimits, line_verdicts
 from gustline.llm.lm_scoring import attention_scores
 from gustline.llm.mixing import Mix, cyclic_weights
 from gustline.llm.near_duplicates import near_duplicate_groups
-from gustline.llm.packing import CAPACITY, cut_pieces, pack_pieces
+from gustline.llm.packing import CAPACITY, assemble_sequences, cut_pieces, pack_pieces
 from gustline.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from gustline.llm.substrings import WINDOW, remove_repeated_spans
 from gustline.llm.subwords import Subwords
@@ -31,6 +31,7 @@ __all__ = [
     "predict_languages",
     "apply_quality_rules",
     "pack_documents",
+    "build_sequences",
     "score_likelihood",
     "classify_quality",
     "count_file_tokens",
@@ -92,17 +93,24 @@ def apply_quality_rules(
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum of its ids in place of the ids."""
-    pieces = cut_pieces(docs, Subwords(tokenizer_path), capacity)
-    return pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), capacity)
+def checked_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+    """The pieces of ``docs``, with the checksum ``ids_crc32`` beside their ``ids``."""
+    return cut_pieces(docs, Subwords(tokenizer_path), capacity).selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
 def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, capacity: int = CAPACITY
 ) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(read_documents(spark, data_dir), tokenizer_path, capacity)
+    """Where each piece of every document goes, with a checksum of its ids in place of the ids."""
+    return pack_pieces(checked_pieces(read_documents(spark, data_dir), tokenizer_path, capacity).drop("ids"), capacity)
+
+
+def build_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, capacity: int = CAPACITY
+) -> DataFrame:
+    """The training sequences that ``pack_documents`` plans: their token ids, and where each document begins."""
+    pieces = cut_pieces(read_documents(spark, data_dir), Subwords(tokenizer_path), capacity)
+    return assemble_sequences(pack_pieces(pieces, capacity))
 
 
 def score_likelihood(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

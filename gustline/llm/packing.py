@@ -4,7 +4,7 @@ Pieces are ranked by length and dealt out like cards into groups of bounded size
 same mix of lengths. A task packs a group by best fit, longest first, and then improves it by local search:
 underfull bins move pieces, or swap one for one or two for one, so that the fuller bin gains. Every such exchange
 raises the sum of squared fills, which drains the emptiest bins until they vanish (Loh et al., 2008, use the same
-objective).
+objective). Only lengths are ranked and packed; the token ids meet their places in one join at the end.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from itertools import chain, combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from gustline.llm.arrays import as_binaries, bounds_of, owners, ranges
 from gustline.llm.frames import map_batches, stage, with_sum_before
@@ -152,7 +151,7 @@ def _pack_group(capacity: int, group: pa.Table) -> pa.Table:
     # Pieces of one length are interchangeable, so the places, longest first, are those of the ranked pieces.
     places = np.argsort(-lengths, kind="stable")
     sequence_ids = group["rank"].take(bin_of[places])
-    return pa.table({"item": group["item"], "sequence_id": sequence_ids, "offset": offsets[places]})
+    return pa.table({"row_no": group["row_no"], "sequence_id": sequence_ids, "offset": offsets[places]})
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = GROUP_SIZE) -> DataFrame:
@@ -166,12 +165,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = G
     count, fitting = items.selectExpr("count(*)", f"count_if(length BETWEEN 1 AND {capacity})").first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces do not have 1 to {capacity} tokens")
-    ranked = with_sum_before(items, [items["length"].desc(), "doc_id", "piece", "row_no"], "1", "rank")
-    dealt = ranked.selectExpr("item", "length", "rank", f"rank % {max(1, -(-count // group_size))} AS group_no")
-    schema = StructType([dealt.schema["item"], *StructType.fromDDL("sequence_id bigint, offset bigint")])
+    ranked = with_sum_before(items.drop("item"), [items["length"].desc(), "doc_id", "piece", "row_no"], "1", "rank")
+    dealt = ranked.selectExpr("row_no", "length", "rank", f"rank % {max(1, -(-count // group_size))} AS group_no")
+    schema = "row_no bigint, sequence_id bigint, offset bigint"
     groups = spread(dealt, "group_no").groupBy("group_no")
-    packed = groups.applyInArrow(lambda group: _pack_group(capacity, group), schema)
-    return packed.select("item.*", "sequence_id", "offset")
+    places = groups.applyInArrow(lambda group: _pack_group(capacity, group), schema)
+    return items.join(places, "row_no").select("item.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
