@@ -7,16 +7,21 @@ says otherwise, texts of any length are processed whole, and an empty input give
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm import jobs
-from gustline.llm.frames import on_all_cores, stage
+from gustline.llm.frames import on_all_cores, write_table
 from gustline.llm.mixing import Mix, cyclic_weights
 from gustline.llm.near_duplicates import drop_near_duplicates
+from gustline.llm.packing import pack_pieces
 from gustline.llm.quality_classifier import score_quality
 from gustline.llm.substrings import remove_repeated_spans
 from gustline.sources.tables import read_as_stored
+from gustline.sources.workspace import Workspace, scratch
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -48,8 +53,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in training sequences. A document that was taken twice is placed twice."""
-    return jobs.packing_plan(_documents(docs))
+    """Place the token ids of every row in training sequences. A document that was taken twice is placed twice."""
+    return pack_pieces(jobs.checked_pieces(_documents(docs)))
 
 
 STAGES = [
@@ -61,9 +66,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read back for the next."""
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the names, sizes and times of the input files, from their listing alone."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
+def _write_stage(function: Callable, docs: DataFrame, sf_dir: str, path: str) -> None:
+    with scratch(docs.sparkSession):
+        write_table(function(docs.sparkSession, docs, sf_dir), path)
+
+
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read back for the next.
+
+    The results go to ``out_dir``, by default a new folder in the shared one, and a stage's working tables are removed
+    when it ends. Run again with the same ``out_dir`` and unchanged input files, it skips the stages that finished.
+    """
+    workspace, version = Workspace(spark, out_dir), _input_version(spark, sf_dir)
     docs = read_as_stored(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+    for name, function in STAGES:
+        docs = spark.read.parquet(workspace.once(f"{name}/{version}", partial(_write_stage, function, docs, sf_dir)))
     return docs
