@@ -1,11 +1,14 @@
 """The pipeline's stages, one after another. The junk texts are made up."""
 
 import random
+import shutil
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import document, frame, numbered, odd_rows, prose, table, words_of
@@ -26,10 +29,11 @@ def folder(tmp_path_factory) -> str:
     return str(path)
 
 
-def test_each_stage_acts_on_what_its_predecessor_kept(spark, folder, monkeypatch):
-    written, stage = [], corpus_pipeline.stage
-    monkeypatch.setattr(corpus_pipeline, "stage", lambda rows: written.append(stage(rows)) or written[-1])
-    pieces = corpus_pipeline.run(spark, folder).collect()
+def test_each_stage_acts_on_what_its_predecessor_kept(spark, folder, subwords, tmp_path, monkeypatch):
+    monkeypatch.setattr("gustline.sources.workspace.shared_folder", lambda spark: f"{tmp_path}/shared")
+    pieces = corpus_pipeline.run(spark, folder, tmp_path).collect()
+    assert list((tmp_path / "shared").iterdir()) == []
+    written = [spark.read.parquet(f"{tmp_path}/{name}/*/*") for name, _ in corpus_pipeline.STAGES]
     assert {tuple(docs.columns) for docs in written[:-1]} == {corpus_pipeline.COLUMNS}
     good, distinct, cut = ({row.doc_id: row for row in docs.collect()} for docs in written[:3])
     assert sorted(good) == [*range(60), 200, 201, 202, 300, 301, 302]
@@ -44,6 +48,31 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, folder, monkeypatch
     assert b / a == pytest.approx(2, rel=0.2)
     assert Counter(piece.doc_id for piece in pieces) == Counter(row.doc_id for row in mixed)
     assert len({piece.sequence_id for piece in pieces}) <= sum(piece.length for piece in pieces) // 2_048 + 2
+    tokenizer = Tokenizer.from_str(subwords.definition)
+    for piece in pieces:
+        ids = tokenizer.encode(cut[piece.doc_id].text, add_special_tokens=False).ids
+        assert np.frombuffer(piece.ids, "<u4").tolist() == [*ids, 0]
+
+
+def test_a_rerun_skips_finished_stages_unless_the_input_changed(spark, folder, tmp_path, monkeypatch):
+    data, out, calls = shutil.copytree(folder, tmp_path / "data"), tmp_path / "out", []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id < 10")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        if len(calls) == 2:
+            raise TimeoutError
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(TimeoutError):
+        corpus_pipeline.run(spark, data, out)
+    assert corpus_pipeline.run(spark, data, out).count() == 10 and calls == ["first", "second", "second"]
+    pq.write_table(table([]), data / "documents.parquet")
+    assert corpus_pipeline.run(spark, data, out).count() == 0 and calls[3:] == ["first", "second"]
 
 
 @pytest.mark.parametrize("name, function", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
