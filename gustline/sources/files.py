@@ -1,15 +1,25 @@
 """The few operations on single files that the library needs, on whatever file system Spark itself can reach.
 
-PySpark has no public handle on Hadoop's file systems, so this module, and no other, goes through its JVM gateway.
+PySpark has no public handle on Hadoop's file systems, so ``Folder`` goes through its JVM gateway. Tasks have no
+gateway; they use Arrow's file systems, which reach a shared disk, HDFS, S3, GCS and Azure.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def open_location(path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system of a path as Spark writes it, and the path within that system."""
+    path = re.sub(r"^s3[an]:", "s3:", path)
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+
+
 class Folder:
     """A folder that need not exist yet. All names are relative to it."""
 
