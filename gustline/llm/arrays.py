@@ -77,6 +77,17 @@ def from_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
 
 
+def as_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Lists of numbers as rows, padded with zeros or cut to ``width``."""
+    values, lengths = from_lists(lists)
+    values = values.to_numpy()
+    if (lengths == width).all():
+        return values.reshape(len(lists), width)
+    matrix, places = np.zeros((len(lists), width), values.dtype), ranges(0, lengths)
+    matrix[owners(lengths)[places < width], places[places < width]] = values[places < width]
+    return matrix
+
+
 def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     """The bytes of each run of ``values``, without a copy."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]

@@ -129,6 +129,10 @@ def bounded(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield batch
 
 
+def one_by_one(batches: Batches) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+
 def whole_groups(key: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Batches that are sorted by the number ``key``, cut small but so that no group is split."""
     waiting = []
@@ -156,6 +160,17 @@ def _apply(work: Callable, schema: pa.Schema, carry: Sequence[str], cut: Callabl
         yield pa.record_batch(carried + made, names=[*carry, *schema.names])
 
 
+def map_tasks(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` in small batches.
+
+    Unless the session sets a size for its Arrow batches, it gets a small one here, because both the JVM and Python
+    hold whole batches outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, None) or 3 * BATCH_BYTES // 4)
+    return rows.mapInArrow(work, schema)
+
+
 def map_batches(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], dict],
@@ -167,10 +182,24 @@ def map_batches(
     """The columns ``carry`` beside those of ``schema``, which ``work`` returns by name for one batch after another.
 
     If its rows are not the batch's, one for one, it also returns ``row``: the place in the batch that each came
-    from. Unsigned 64-bit hashes become signed ones. Unless the session sets a size for its Arrow batches, it gets
-    a small one here, because both the JVM and Python hold whole batches outside the heap.
+    from. Unsigned 64-bit hashes become signed ones.
     """
-    settings = rows.sparkSession.conf
-    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, None) or 3 * BATCH_BYTES // 4)
     fields = [rows.schema[name] for name in carry] + StructType.fromDDL(schema).fields
-    return rows.mapInArrow(partial(_apply, work, arrow_schema(schema), carry, cut), StructType(fields))
+    return map_tasks(rows, partial(_apply, work, arrow_schema(schema), carry, cut), StructType(fields))
+
+
+def vector_sum(
+    rows: DataFrame, size: int, measure: Callable[[pa.RecordBatch], np.ndarray], cut: Callable = bounded
+) -> np.ndarray:
+    """The sum of the vectors of ``size`` numbers that ``measure`` gives for all batches of ``rows``.
+
+    Tasks add up their own batches and Spark adds up the tasks, so only one vector is fetched.
+    """
+
+    def task_sum(batches: Batches) -> Batches:
+        total = sum(map(measure, cut(batches)), np.zeros(size))
+        yield pa.record_batch({"place": np.flatnonzero(total), "part": total[total != 0]})
+
+    parts = map_tasks(rows, task_sum, "place bigint, part double")
+    sums = aggregate(parts, ["place"], "sum(part) AS total").toArrow()
+    return np.bincount(sums["place"].to_numpy(), sums["total"].to_numpy(), size).astype(float)

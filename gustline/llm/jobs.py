@@ -1,4 +1,4 @@
-"""The corpus operators applied to a data folder with the tables ``documents``, ``labels`` and ``embeddings``.
+"""The corpus operators applied to a data folder with ``documents``, ``labels``, ``embeddings`` and ``conversations``.
 
 Jobs that learn hold out a fixed share of the documents, chosen by a checksum of the id, and mark it as
 ``held_out``, so that their results can be measured on texts that the model never saw.
@@ -9,14 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gustline.llm.frames import boxed, id_in_key, on_all_cores
+from gustline.llm.coded_tokens import read_tokens, write_tokens
+from gustline.llm.frames import boxed, id_in_key, on_all_cores, stage
 from gustline.llm.language import fit_language_filters, identify_languages
 from gustline.llm.line_frequency import LineLimits, line_verdicts
 from gustline.llm.lm_scoring import attention_scores
 from gustline.llm.mixing import Mix, cyclic_weights
 from gustline.llm.near_duplicates import near_duplicate_groups
 from gustline.llm.packing import CAPACITY, assemble_sequences, cut_pieces, pack_pieces
+from gustline.llm.prefix_trie import PrefixTrie, turn_steps, with_ending_digests
 from gustline.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from gustline.llm.substrings import WINDOW, remove_repeated_spans
 from gustline.llm.subwords import Subwords
@@ -24,7 +27,9 @@ from gustline.llm.text_statistics import text_statistics
 from gustline.llm.token_counts import count_tokens, list_token_files
 from gustline.llm.unigrams import unigram_scores
 from gustline.llm.vector_search import build_index, fixed_point, search
+from gustline.llm.whitening import fit_whitening, identity_error, integer_sums, whiten, with_deviations
 from gustline.sources.tables import read_as_stored
+from gustline.sources.workspace import Workspace
 
 __all__ = [
     "mix_sources",
@@ -38,6 +43,9 @@ __all__ = [
     "search_embeddings",
     "remove_substrings",
     "group_near_duplicates",
+    "build_conversation_trie",
+    "write_token_files",
+    "whiten_embeddings",
 ]
 
 #: The weights that the sources take in turn, in the order of their names.
@@ -160,3 +168,38 @@ def remove_substrings(spark: SparkSession, data_dir: str, window: int = WINDOW)
 def group_near_duplicates(spark: SparkSession, data_dir: str, similarity_pct: int = 85) -> DataFrame:
     """Every document's group of near-duplicates, and whether it is the one to keep."""
     return near_duplicate_groups(read_documents(spark, data_dir), similarity_pct)
+
+
+def build_conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of the conversations, with its members and the text that caching it would save."""
+    return with_ending_digests(PrefixTrie(turn_steps(read_as_stored(spark, data_dir, "conversations"))))
+
+
+def write_token_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_path: str | None = None, end_id: int = 2
+) -> DataFrame:
+    """Write the documents' ids as Simple-8b files, and read back every document's place, length and checksum."""
+    folder = Workspace(spark, out_dir).folder
+    write_tokens(read_as_stored(spark, data_dir, "documents"), Subwords(tokenizer_path), folder, end_id)
+    return read_tokens(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 4, scale: int = 256) -> DataFrame:
+    """Every embedding's ``whitened`` coordinate on each leading ``component``, in fixed point.
+
+    Each distinct vector enters the fit once, so that copies do not tilt it; there are ``n`` of them. ``explained`` is
+    the component's share of their variance, and ``identity_error`` how far from white they come out.
+    """
+    vectors = fixed_point(on_all_cores(read_as_stored(spark, data_dir, "embeddings")), "embedding", scale)
+    distinct = stage(vectors.select("vector").distinct())
+    whitening = fit_whitening(distinct, components)
+    whitened = whiten(with_deviations(vectors, whitening.count, integer_sums(distinct)), whitening)
+    return whitened.selectExpr("*", "posexplode(vector) AS (place, whitened)").select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.lit(whitening.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(whitening.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(distinct, whitening)).alias("identity_error"),
+    )

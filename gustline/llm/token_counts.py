@@ -10,39 +10,27 @@ HDFS, S3, GCS or Azure.
 
 from __future__ import annotations
 
-import re
 from functools import partial
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.llm.frames import Batches, map_batches, stage, with_sum_before
+from gustline.llm.frames import map_batches, one_by_one, stage, with_sum_before
 from gustline.runtime import aggregate, spread
+from gustline.sources.files import open_location
 
 BLOCK_TOKENS = 1 << 23
 
 _FRAGMENTS = "fragment_no bigint, start bigint, n_tokens bigint, terminated boolean, ends boolean"
 
 
-def open_location(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system of a path as Spark writes it, and the path within that system."""
-    path = re.sub(r"^s3[an]:", "s3:", path)
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
-
-
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
     """The ``path`` and ``length`` in bytes of the files beneath ``folder`` whose names match."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
     return reader.load(folder).select("path", "length")
 
 
-def _one_by_one(batches: Batches) -> Batches:
-    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
-
-
 def _scan(separator: int, dtype: np.dtype, batch: pa.RecordBatch) -> dict:
     (block,) = batch.to_pylist()
     system, path = open_location(block["path"])
@@ -78,7 +66,7 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     )
     block = ["path", "block_start"]
     scan = partial(_scan, separator, np.dtype(dtype))
-    fragments = stage(map_batches(spread(blocks, *block), scan, _FRAGMENTS, carry=block, cut=_one_by_one))
+    fragments = stage(map_batches(spread(blocks, *block), scan, _FRAGMENTS, carry=block, cut=one_by_one))
     earlier = with_sum_before(aggregate(fragments, block, "count_if(ends) AS ended"), block, "ended", "ended_before")
     numbered = fragments.join(earlier, block).selectExpr(
         "ended_before + fragment_no AS doc_no",
