@@ -9,9 +9,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from gustline.config import TURBINE, WEATHER_MAST, Grid, RecordType, Training, Windows
+from gustline.config import TURBINE, WEATHER_MAST, Grid, RecordType, Training, Upkeep, Windows
 
-__all__ = ["TURBINE", "WEATHER_MAST", "Grid", "RecordType", "Training", "Windows"]
+__all__ = ["TURBINE", "WEATHER_MAST", "Grid", "RecordType", "Training", "Upkeep", "Windows"]
 
 # The few functions that run inside tasks travel with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

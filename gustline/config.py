@@ -1,10 +1,10 @@
-"""Declarations that configure the jobs: record types, time grids, window lengths and training settings."""
+"""Declarations that configure the jobs: record types, time grids, window lengths, upkeep and training settings."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 HOUR = 3_600
 DAY = 86_400
@@ -19,10 +19,10 @@ HELD_OUT_FILE = 2
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 # The key and working columns that the jobs put beside the measures.
 _RESERVED_NAMES = frozenset(
-    """age attempt batch block bucket cuts date day_no farm_id field_name file_no first_pos first_sample high hour i
-    issued_at known_from known_until last_seq line_id low measurement message_id midnights model_id origin
-    other_tile pos positions received_at run run_length samples seq sigma skipped slot slots step stop stop_pos
-    taken tile timestamp ts turb_id turbines val x y""".split()
+    """age asked_at attempt batch block bucket cuts date day_no farm_id field_name file_no first_pos first_sample high
+    hour i inherited issued_at known_from known_until last_seq line_id links low measurement message_id midnights
+    model_id origin other_tile pos positions received_at run run_length samples seq sigma skipped slot slots step stop
+    stop_pos taken tile timestamp ts turb_id turbines val writes x y""".split()
 )
 
 
@@ -139,6 +139,29 @@ class Windows:
 WINDOWS = Windows()
 
 
+@dataclass(frozen=True)
+class Upkeep:
+    """How stores are kept small without harm to their readers.
+
+    A stream compacts its own stores once in ``compact_every`` micro-batches. A tick or request may name a time up to
+    ``lateness_seconds`` behind the stream's clock, so the stream *holds* the versions that became known since. A hold
+    lapses if its stream has not run for ``lease_seconds``. Replaced folders stay on disk for ``grace_seconds``, for
+    jobs that are still reading them.
+    """
+
+    compact_every: int = 24
+    lateness_seconds: int = DAY
+    lease_seconds: int = 7 * DAY
+    grace_seconds: int = HOUR
+
+    def __post_init__(self) -> None:
+        if self.compact_every < 1 or min(vars(self).values()) < 0:
+            raise ValueError("compaction needs a positive interval, and no period can be negative")
+
+
+UPKEEP = Upkeep()
+
+
 @dataclass(frozen=True)
 class Training:
     """Sizes of a new network and the schedule that trains it.
@@ -148,7 +171,8 @@ class Training:
     validation loss by more than the share ``min_gain``; ``None`` never stops early. A run that learns little
     starts afresh, up to ``restarts`` times. ``output_rates`` replace ``rate`` for the last layer's weights and bias,
     which have to grow to the size of the unscaled labels. Given a ``typical_target``, that layer's weights start with
-    its sign and the bias half-way to it. ``precision`` is the NumPy type of the matrix products.
+    its sign and the bias half-way to it. ``precision`` is the NumPy type of the matrix products. The optimizer's state
+    is saved once in ``save_every`` epochs; by default after each, unless they are too short to be worth a Spark job.
     """
 
     hidden_dim: int = 16
@@ -166,10 +190,11 @@ class Training:
     restarts: int = 3
     precision: str = "float64"
     seed: int = 0
+    save_every: int | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         counts = (self.hidden_dim, self.hidden_win, self.epochs, self.batch_size, self.steps_per_epoch)
-        if min(counts) < 1 or self.rate <= 0:
+        if min(*counts, self.save_every or 1) < 1 or self.rate <= 0:
             raise ValueError("sizes, epochs, batches and rate must be positive")
         if self.patience is not None and self.patience < 1:
             raise ValueError("patience must be positive, or None to run every epoch")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from gustline.config import DAY
@@ -9,8 +10,16 @@ from gustline.functions.numbers import matches
 
 type Time = int | str | datetime
 
+#: The epoch seconds from a start to before a stop.
+type Span = tuple[int, int]
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+#: The epoch seconds at which the year 1 begins and the year 9999 ends.
+BEGINNING, END = -62_135_596_800, 253_402_300_800
+
+_MAX_FILTER_TERMS = 32
+
 # YYYY-MM-DDTHH:MM:SS from the year 1 on, without zone or fraction.
 ISO_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -34,6 +43,25 @@ def in_range(time: str, start: int, stop: int) -> str:
     return f"({time} >= timestamp_seconds({start}) AND {time} < timestamp_seconds({stop}))"
 
 
+def merged_spans(spans: Iterable[Span], at_most: int | None = None) -> list[Span]:
+    """Disjoint, ascending spans that cover ``spans``. The narrowest gaps are closed until ``at_most`` are left."""
+    starts, stops = [], []
+    for start, stop in sorted(span for span in spans if span[0] < span[1]):
+        if stops and start <= stops[-1]:
+            stops[-1] = max(stops[-1], stop)
+        else:
+            starts.append(start)
+            stops.append(stop)
+    widest = sorted(range(1, len(starts)), key=lambda after: stops[after - 1] - starts[after])
+    gaps = sorted(widest[: at_most and at_most - 1])
+    return list(zip(starts[:1] + [starts[after] for after in gaps], [stops[after - 1] for after in gaps] + stops[-1:]))
+
+
+def near_spans(time: str, spans: Sequence[Span]) -> str:
+    """True at least for every ``time`` within ``spans``, in a form short enough to reach the Parquet scan."""
+    return f"({' OR '.join(in_range(time, *span) for span in merged_spans(spans, _MAX_FILTER_TERMS)) or 'false'})"
+
+
 def bucket_of(time: str, seconds: int) -> str:
     """The number, counted from the epoch, of the bucket that holds ``time``."""
     return f"floor(unix_seconds({time}) / {seconds})"

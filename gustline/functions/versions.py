@@ -1,6 +1,6 @@
-"""The aggregate behind "the newest write wins"."""
+"""Aggregates over versions: which write is the newest, and whether anything has changed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 
 def newest(value: str, precedence: Sequence[str], among: str = "true") -> str:
@@ -14,3 +14,10 @@ def newest(value: str, precedence: Sequence[str], among: str = "true") -> str:
     version = f"if({among}, {version}, NULL)"
     winner = f"max_by({value}, {version})"
     return f"if(max({version}) IS NULL, {newest(value, weaker, among)}, {winner})" if weaker else winner
+
+
+def fingerprint(columns: Iterable[str]) -> str:
+    """An aggregate that changes if any row of a group does, whatever the order of the rows."""
+    # The hash skips nulls, so without the flags it would not notice a value moving to an empty cell beside it.
+    digest = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in columns)})"
+    return f"concat_ws('-', hex(count(*)), hex(bit_xor({digest})), hex(sum({digest} & {2**24 - 1})))"

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gustline.config import DAY, HOUR
-from gustline.functions.time import bucket_of, in_range, parse_iso
+from gustline.functions.time import Span, bucket_of, merged_spans, parse_iso
 from gustline.operators.sites import farm_sizes
 from gustline.runtime import aggregate, spread
 
@@ -13,6 +14,9 @@ from gustline.runtime import aggregate, spread
 TURBINES_PER_KEY = 64
 REQUESTS_PER_KEY = 1_024
 
+#: The ranges of all requests are merged into at most this many before they are fetched.
+MAX_SPANS = 10_000
+
 
 def judge_requests(requests: DataFrame) -> DataFrame:
     """One row per ``request_id`` with its bounds ``start_at`` and ``stop_at`` and a ``status``, 'ok' if valid."""
@@ -31,11 +35,24 @@ def refused_requests(judged: DataFrame) -> DataFrame:
     return judged.where("status != 'ok'").drop("start_at", "stop_at").withColumnRenamed("status", "reason")
 
 
-def within_requests(rows: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows between the earliest start and the latest stop of the valid requests; the filter reaches the scan."""
-    bounds = ["unix_seconds(min(start_at))", "unix_seconds(max(stop_at))"]
-    start, stop = judged.where("status = 'ok'").selectExpr(*bounds).first()
-    return rows.where(in_range("ts", start or 0, stop or 0))
+def refuse_before(judged: DataFrame, horizon: int) -> DataFrame:
+    """Refuse the requests that were received before ``horizon``, because what was known then is no longer stored."""
+    too_old = f"status = 'ok' AND received_at < timestamp_seconds({horizon})"
+    return judged.withColumn("status", F.expr(f"if({too_old}, 'before_horizon', status)"))
+
+
+def requested_spans(judged: DataFrame, max_spans: int = MAX_SPANS) -> list[Span]:
+    """Disjoint spans that cover the ranges of all valid requests.
+
+    Spark merges the ranges that start in the same hour, or in ever longer periods while more than ``max_spans`` remain.
+    """
+    valid, period = judged.where("status = 'ok'"), HOUR
+    while True:
+        reach = ["unix_seconds(min(start_at))", "unix_seconds(max(stop_at))"]
+        spans = aggregate(valid, [f"unix_seconds(start_at) div {period}"], *reach).take(max_spans + 1)
+        if len(spans) <= max_spans:
+            return merged_spans((start, stop) for _, start, stop in spans)
+        period *= 24
 
 
 def match_requests(

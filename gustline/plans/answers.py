@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.config import RecordType
-from gustline.functions.time import Time, epoch_seconds, iso_text
+from gustline.functions.time import END, Time, epoch_seconds, iso_text
 from gustline.operators.forecasts import current_forecasts
-from gustline.operators.requests import judge_requests, match_requests, refused_requests
+from gustline.operators.requests import judge_requests, match_requests, refused_requests, requested_spans
 from gustline.operators.sites import sited_turbines
 from gustline.plans.service import DEFAULT_SERVICE, ServiceConfig
 from gustline.runtime import run_together
@@ -34,20 +34,32 @@ def check_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_forecast_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, config: ServiceConfig = DEFAULT_SERVICE
 ) -> DataFrame:
-    """Answer each valid request with its farm's current forecasts in the range, and set the others aside."""
+    """Answer each valid request with its farm's current forecasts in the range, and set the others aside.
+
+    Dates of the store that no request covers are not read.
+    """
     judged = judge_requests(read_table(spark, data_dir, "forecast_requests"))
-    forecasts = _client_view(config.read(spark, data_dir, "forecast"), config.record)
     sited = sited_turbines(read_table(spark, data_dir, "turbine_sites"))
     workspace = Workspace(spark, out_dir)
-    answers, _ = run_together(
-        spark,
-        lambda: workspace.save("answers", match_requests(judged, forecasts, sited).drop("received_at")),
-        lambda: workspace.save("refused_requests", refused_requests(judged)),
-    )
+
+    def answer() -> DataFrame:
+        log = config.read_within(spark, data_dir, "forecast", requested_spans(judged))
+        matched = match_requests(judged, _client_view(log, config.record), sited)
+        return workspace.save("answers", matched.drop("received_at"))
+
+    answers, _ = run_together(spark, answer, lambda: workspace.save("refused_requests", refused_requests(judged)))
     export_records(workspace, "answers_json", answers, ["request_id", *_RECORD_KEY, *config.record.targets])
     return answers
 
 
+def _newest_issue(spark: SparkSession, data_dir: str, config: ServiceConfig) -> int:
+    """When the newest run was issued. One that is newer than all on the last date has its rows after their issue."""
+    latest = "coalesce(unix_seconds(max(issued_at)), 0)"
+    issue = config.read_last_day(spark, data_dir, "forecast").selectExpr(latest).first()[0]
+    store = config.shared(spark, "forecast")
+    return max(issue, store.between(issue, END).selectExpr(latest).first()[0]) if store else issue
+
+
 def query_forecast_range(
     spark: SparkSession,
     data_dir: str,
@@ -61,10 +73,7 @@ def query_forecast_range(
 
     ``provenance`` adds each forecast's ``issued_at`` and, if it is known, its ``model_id``.
     """
-    if start is None:
-        issues = config.read(spark, data_dir, "forecast")
-        start = issues.selectExpr("coalesce(unix_seconds(max(issued_at)), 0)").first()[0]
-    low = epoch_seconds(start, exact=True)
+    low = _newest_issue(spark, data_dir, config) if start is None else epoch_seconds(start, exact=True)
     horizon = config.windows.outputs * config.record.slot_seconds
     high = low + horizon if stop is None else epoch_seconds(stop, exact=True)
     if low >= high:

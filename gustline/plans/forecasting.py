@@ -73,7 +73,7 @@ def predict_from_store(
     def find_origin() -> int | None:
         if target is not None:
             return align(target, record.slot_seconds)
-        return origin_after(config.read(spark, data_dir, "series"), record.slot_seconds)
+        return origin_after(config.read_last_day(spark, data_dir, "series"), record.slot_seconds)
 
     origin, _ = run_together(spark, find_origin, service.graph.build)
     models = service.checkpoints.in_force([] if origin is None else [origin])

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.config import UPKEEP, Upkeep
 from gustline.functions.time import utc_date
 from gustline.operators.origins import latest_origin
 from gustline.plans.answers import query_forecast_range
@@ -84,16 +85,25 @@ def chain_jobs_over_stores(
 
 
 def maintain_stores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, config: ServiceConfig = DEFAULT_SERVICE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    upkeep: Upkeep = UPKEEP,
+    config: ServiceConfig = DEFAULT_SERVICE,
 ) -> DataFrame:
     """Drop overwritten versions from the three stores without changing any answer, and count what is left per date.
 
-    Only dates with writes since the last maintenance are rewritten. ``rows_before`` counts the rows of the store's
-    write log. Replaced folders that earlier jobs wrote are listed in the table ``retired_folders``, for expiry.
+    Versions that a stream still holds stay, and only dates with writes since the last maintenance are rewritten.
+    ``rows_before`` counts the rows of the store's write log. Replaced folders expire after the grace period, or at once
+    in a store that this job began. Those that earlier programs wrote are not deleted but listed in the table
+    ``retired_folders``.
     """
     workspace = Workspace(spark, out_dir)
+    in_use = {name for name in WRITE_LOGS if config.store(workspace, name).contents().segments}
     stores = start_stores(workspace, data_dir, config)
-    retired = run_together(spark, *[store.compact for store in stores.values()])
+    upkeeps = [upkeep if name in in_use else replace(upkeep, grace_seconds=0) for name in stores]
+    retired = run_together(spark, *[partial(store.tidy, rules) for store, rules in zip(stores.values(), upkeeps)])
     if folders := [{"store": name, "folder": folder} for name, some in zip(stores, retired) for folder in some]:
         workspace.append("retired_folders", small_frame(spark, folders, "store string, folder string"))
 

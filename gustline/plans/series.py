@@ -103,10 +103,8 @@ def upsert_series_store(
     store = config.store(workspace, "series")
     store.take_over(read_table(spark, data_dir, "series_log"))
     _store_look_backs(workspace, data_dir, config, origins, end_labels=True, overrule=True)
-    outcome = """CASE WHEN count(origin) = 0 THEN 'kept'
-                      WHEN count(origin) = count(*) THEN 'inserted'
-                      ELSE 'replaced' END AS outcome"""
-    return store.current(also=[outcome]).select(*READING_KEY, *config.record.measures, "outcome")
+    outcome = "CASE WHEN writes = 0 THEN 'kept' WHEN inherited = 0 THEN 'inserted' ELSE 'replaced' END AS outcome"
+    return store.current().selectExpr(*READING_KEY, *config.record.measures, outcome)
 
 
 def custom_record_series(
@@ -160,9 +158,10 @@ def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_series_window(spark: SparkSession, data_dir: str, *, config: ServiceConfig = DEFAULT_SERVICE) -> DataFrame:
     """The newest look-back of the stored series as bucket means, with rewrites resolved and holes visible."""
-    log, record = config.read(spark, data_dir, "series"), config.record
-    origin = origin_after(log, record.slot_seconds)
+    record = config.record
+    origin = origin_after(config.read_last_day(spark, data_dir, "series"), record.slot_seconds)
     grid = None if origin is None else Grid.before(origin, record.slot_seconds, config.windows.inputs)
+    log = config.read_within(spark, data_dir, "series", [(grid.start, grid.stop)] if grid else [])
     return scan_grid(current_series(log, record), record, grid)
 
 

@@ -13,7 +13,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.config import EDGE_THRESHOLD, TURBINE, WINDOWS, RecordType, Windows
-from gustline.functions.time import Time, in_range, iso_text
+from gustline.functions.time import Span, Time, iso_text, near_spans
 from gustline.model.scoring import forecast_look_backs, forecast_rows
 from gustline.operators.graph import FarmGraph
 from gustline.operators.origins import align, latest_origin
@@ -55,13 +55,27 @@ class ServiceConfig:
             "forecast": forecast_store(spark, self.forecast_dir or workspace.path("forecasts"), self.record),
         }[name]
 
+    def shared(self, spark: SparkSession, name: str) -> Store | None:
+        """One of the stores, if it has a folder."""
+        folder = getattr(self, f"{name}_dir")
+        return self.store(Workspace(spark, folder), name) if folder else None
+
     def read(self, spark: SparkSession, data_dir: str, name: str, *span: int) -> DataFrame:
         """All versions that one of the stores holds, or those from the start to before the stop of ``span``."""
-        if folder := getattr(self, f"{name}_dir"):
-            store = self.store(Workspace(spark, folder), name)
-            return store.between(*span) if span else store.log()
-        log = read_table(spark, data_dir, WRITE_LOGS[name])
-        return log.where(in_range("ts", *span)) if span else log
+        if span:
+            return self.read_within(spark, data_dir, name, [span])
+        store = self.shared(spark, name)
+        return store.log() if store else read_table(spark, data_dir, WRITE_LOGS[name])
+
+    def read_within(self, spark: SparkSession, data_dir: str, name: str, spans: Sequence[Span]) -> DataFrame:
+        """At least the versions that lie in one of ``spans``."""
+        store = self.shared(spark, name)
+        return store.within(spans) if store else self.read(spark, data_dir, name).where(near_spans("ts", spans))
+
+    def read_last_day(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+        """At least the versions of the newest date. A write log has no folders by date, so that is all of it."""
+        store = self.shared(spark, name)
+        return store.last_day() if store else self.read(spark, data_dir, name)
 
     def look_back_span(self, origins: Sequence[int]) -> tuple[int, int]:
         """The start and the stop of the time that the look-backs of ``origins`` cover."""
@@ -148,6 +162,14 @@ class ForecastService:
         current = self.forecasts.current(self.forecasts.between(start, stop))
         return current.selectExpr("farm_id", "turb_id", "ts", f"{iso_text('ts')} AS time_text", *self.record.targets)
 
+    def answers_as_of(self, origins: Sequence[int]) -> DataFrame:
+        """For each of a few times ``asked_at``, the forecasts over its horizon that won among those issued by then."""
+        horizon = self.windows.outputs * self.record.slot_seconds
+        versions = self.forecasts.between(min(origins), max(origins) + horizon, known_at=min(origins))
+        seen = f"issued_at <= timestamp_seconds(t) AND unix_seconds(ts) >= t AND unix_seconds(ts) < t + {horizon}"
+        askers = f"explode(filter(array({', '.join(f'{origin}L' for origin in origins)}), t -> {seen})) AS asked_at"
+        return self.forecasts.current(versions.selectExpr("*", askers), by=["asked_at"])
+
 
 def run_unfinished(workspace: Workspace, origins: Sequence[int], work: Callable[[Sequence[int]], None]) -> None:
     """Call ``work`` on the origins that are not recorded as finished, a few at a time, and record them."""

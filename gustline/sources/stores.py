@@ -4,25 +4,44 @@ A merge never rewrites stored rows. It adds a *batch*, laid out by date, and rea
 with one aggregate, so a merge costs what the new rows cost, whatever the size of the store. Every attempt at a
 batch has a folder of its own, and the store's manifest names only the newest finished one. An attempt that
 stopped half-way is thus never read, and a repeated one replaces all rows of the last, even with none.
+
+A store is kept small in two steps. ``compact`` merges the versions of each key and *retires* the folders that they
+came from, and ``expire`` lets go of those folders after a grace period. A reader that needs the store as it was known
+at an earlier time places a *hold*. Nothing that became known after the least hold is merged, and a read from before
+what has been merged, the *horizon*, is refused.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from operator import attrgetter, itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gustline.config import DAY, HOUR, TURBINE, RecordType
+from gustline.config import DAY, HOUR, TURBINE, UPKEEP, RecordType, Upkeep
 from gustline.functions.numbers import is_finite
-from gustline.functions.time import bucket_of, in_range, utc_date
+from gustline.functions.time import (
+    BEGINNING,
+    END,
+    Span,
+    boundary_at_or_after,
+    bucket_of,
+    merged_spans,
+    near_spans,
+    utc_date,
+)
 from gustline.functions.versions import newest
-from gustline.runtime import aggregate, empty_frame
+from gustline.runtime import aggregate, empty_frame, union_all
 from gustline.sources.files import Folder
-from gustline.sources.manifest import WHOLE_DAY, Contents, Segment, commit, read_contents
+from gustline.sources.manifest import LEVELS, WHOLE_DAY, Contents, Segment, commit, read_contents
 from gustline.sources.tables import SCHEMAS, typed
 
 #: A look-up that touches more hours than this reads the whole store instead of fetching them.
@@ -32,15 +51,24 @@ MAX_LISTED_HOURS = 20_000
 FIRST_OWN_SEQ = 1 << 62
 _GENERATION_BITS = 24
 
-_START, _APPENDED, _COMPACTED = "start", "appended", "compacted"
+_START, _APPENDED, _COMPACTED, _HELD = "start", "appended", "compacted", "held"
+_RUN_TIME = "timestamp_seconds(origin)"
+
+#: By store and attempt, the folders that this run of the program wrote and has not removed. No others are ever removed.
+_written: dict[tuple[str, str], set[str]] = {}
+
+
+class HorizonError(LookupError):
+    """A store was asked what it knew at a time whose versions have since been merged with later ones."""
 
 
 @dataclass(frozen=True)
 class Store:
     """One store: its columns, its key, the version columns (see ``newest``) and the time it is laid out by.
 
-    Only versions that meet the SQL condition ``usable`` count. Each of the columns ``fields`` is settled on its
-    own, by its newest finite value.
+    Only versions that meet the SQL condition ``usable`` count. ``rules`` has the aggregates for columns that do not
+    simply come from the winning version. A store with neither precedence nor rules keeps all its rows. ``known`` is SQL
+    for the time at which a version became known; only a store that has it can be held.
     """
 
     spark: SparkSession
@@ -50,8 +78,9 @@ class Store:
     precedence: tuple[str, ...] = ()
     time: str = "ts"
     usable: str = "true"
-    fields: tuple[str, ...] = ()
-    _own_attempts: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+    rules: Mapping[str, str] = field(default_factory=dict)
+    known: str | None = None
+    _runs: dict[str, list[Segment]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def write(self, rows: DataFrame, batch: str, *, hourly: bool = False) -> None:
         """Merge ``rows`` as the named batch, in place of all that it held. ``hourly`` lays them out for ``around``."""
@@ -65,71 +94,152 @@ class Store:
         """
         if not batches:
             return
-        known = read_contents(self._folder)
-        origin = f"greatest(origin, {known.latest_origin})" if overrule else "origin"
-        seq = f"{FIRST_OWN_SEQ + known.generation + overrule} + shiftleft(bigint({origin}), {_GENERATION_BITS}) AS seq"
+        before = self.contents()
+        origin = f"greatest(origin, {before.latest_origin})" if overrule else "origin"
+        seq = f"{FIRST_OWN_SEQ + before.generation + overrule} + shiftleft(bigint({origin}), {_GENERATION_BITS}) AS seq"
+        origins = {name: origin for origin, name in batches.items()}
         names = ", ".join(f"{origin}L, '{name}'" for origin, name in batches.items())
-        self._swap(
-            self._attempt(rows.selectExpr("*", seq), f"map({names})[origin]"),
-            lambda segment: segment.batch in batches.values(),
-            latest_origin=max(batches),
-            generation=known.generation + 2 * overrule,
-        )
+        new = self._attempt(rows.selectExpr("*", seq), f"map({names})[origin]", origins)
+        marks = {"latest_origin": max(batches), "generation": before.generation + 2 * overrule}
+        self._swap(new, lambda segment: segment.batch in origins, **marks)
+        self._runs.clear()
+        self._runs.update({name: [segment for segment in new if segment.batch == name] for name in origins})
 
     def take_over(self, log: DataFrame) -> None:
         """Start from all rows of a write log, unless the store has done so before."""
-        if not read_contents(self._folder).started:
+        if not self.contents().started:
             self._swap(self._attempt(log, f"'{_START}'", gather=False), lambda old: old.batch == _START, started=True)
 
-    def append_unseen(self, rows: DataFrame, identity: Iterable[str] = ()) -> None:
-        """Add the rows whose ``identity``, by default their key, is not stored yet, so that no rerun doubles them."""
-        unseen = rows.join(self.around(rows, [_APPENDED]), list(identity or self.keys), "left_anti")
+    def append_unseen(self, rows: DataFrame, identity: Sequence[str] = ()) -> None:
+        """Add the rows whose key is not stored yet, so that no rerun doubles them.
+
+        Versions of one key are told apart by their ``identity``. One that compaction has merged may be added again,
+        which changes no winner.
+        """
+        stored = self.around(rows, [_APPENDED] if identity else None)
+        unseen = rows.join(stored, list(identity or self.keys), "left_anti")
         self._swap(self._attempt(unseen, f"'{_APPENDED}'", hourly=True), lambda segment: False)
 
-    def compact(self) -> list[str]:
-        """Rewrite the dates that have new batches with only their winning versions. No reader's answer changes.
+    def hold(self, reader: str, second: int | None = None) -> int:
+        """Keep apart, for ``reader``, the versions that became known after ``second``, and return that second.
+
+        By default the reader's hold is renewed where it stands. A new reader then holds everything.
+        """
+        if self.known is None:
+            raise ValueError(f"{self.path} does not record when its versions became known")
+        if second is None:
+            second, _ = self.contents().holds.get(reader, (BEGINNING, None))
+        commit(self._folder, lambda now: now._replace(holds={**now.holds, reader: (second, time.time())}))
+        return second
+
+    def compact(self, lease_seconds: int = UPKEEP.lease_seconds, *, sparing: str | None = None) -> None:
+        """Keep only the winners among the versions that no reader holds. No read from the horizon on changes.
+
+        Only the dates that have new batches are rewritten, or only the hours if the store is laid out by hour. The
+        batch ``sparing``, and runs after the least hold, stay as they are and can still be written anew.
+        """
+        before = self.contents()
+        limit = before.least_hold(lease_seconds)
+        ripe = [old for old in before.segments if old.batch != sparing and (old.known_from or BEGINNING) <= limit]
+        hourly = all(segment.hour != WHOLE_DAY for segment in ripe)
+        unit = attrgetter("hours" if hourly else "date")
+        changed = {unit(segment) for segment in ripe if segment.batch != _COMPACTED}
+        if limit == BEGINNING or not (old := {segment for segment in ripe if unit(segment) in changed}):
+            return
+        versions, held = self._read(old), "false" if limit == END else f"{self.known} > timestamp_seconds({limit})"
+        free = versions.where(f"({held}) IS NOT TRUE")
+        parts = {_COMPACTED: self.current(free) if self.precedence or self.rules else free, _HELD: versions.where(held)}
+        rows = union_all(part.withColumn("batch", F.lit(name)) for name, part in parts.items())
+        new = self._attempt(rows, "batch", {_HELD: limit + 1}, hourly=hourly)
+        self._swap(
+            new,
+            old.__contains__,
+            lambda now: old.issubset(now.segments) and now.least_hold(lease_seconds) >= limit,
+            generation=before.generation + 1,
+            horizon=self._last_known(new) if limit == END else limit,
+        )
 
-        Replaced folders that were written through this very object are deleted. The paths of the others are
-        returned: new readers no longer see them, and they may be expired once the running ones are done.
+    def expire(self, grace_seconds: int = UPKEEP.grace_seconds) -> list[str]:
+        """Let go of the folders that were retired at least ``grace_seconds`` ago.
+
+        Those that this run of the program wrote are deleted. The paths of the others are returned, and are listed in a
+        new text file beneath ``_expired`` for whoever looks after the storage.
         """
-        known = read_contents(self._folder)
-        dates = {segment.date for segment in known.segments if segment.batch != _COMPACTED}
-        if not (old := {segment for segment in known.segments if segment.date in dates}):
+        due = {name for name, since in self.contents().retired.items() if since + grace_seconds <= time.time()}
+        if not due:
             return []
-        new = self._attempt(self.current(self._read(old.__contains__)), f"'{_COMPACTED}'")
-        self._swap(new, old.__contains__, required=old, generation=known.generation + 1)
-        for segment in old:
-            if segment.attempt in self._own_attempts:
-                self._folder.remove(segment.folder())
-        return sorted(f"{self.path}/{gone.folder()}" for gone in old if gone.attempt not in self._own_attempts)
+        left = [f"{self.path}/{name}" for name in sorted(due) if not self._remove_if_own(name)]
+        if left:
+            self._folder.publish(f"_expired/{uuid.uuid4().hex}.txt", "".join(f"{path}\n" for path in left))
+
+        def forget(now: Contents) -> Contents:
+            return now._replace(retired={name: since for name, since in now.retired.items() if name not in due})
+
+        commit(self._folder, forget)
+        return left
+
+    def tidy(self, upkeep: Upkeep = UPKEEP, *, sparing: str | None = None) -> list[str]:
+        """``compact`` and then ``expire``."""
+        self.compact(upkeep.lease_seconds, sparing=sparing)
+        return self.expire(upkeep.grace_seconds)
+
+    def contents(self) -> Contents:
+        return read_contents(self._folder)
 
     def log(self) -> DataFrame:
         """Every stored version, with its ``date`` and ``batch``."""
-        return self._read(lambda segment: True)
+        return self._read(self.contents().segments)
+
+    def between(self, start: int, stop: int, known_at: int = END) -> DataFrame:
+        """The versions with ``start <= time < stop``; see ``within``."""
+        return self.within([(start, stop)], known_at)
+
+    def within(self, spans: Iterable[Span], known_at: int = END) -> DataFrame:
+        """At least the versions whose time lies in one of ``spans``. No folder outside all of them is opened.
+
+        A caller that goes on to pick the versions known at some times names the earliest as ``known_at``. If that lies
+        before the horizon, a ``HorizonError`` is raised.
+        """
+        contents, spans = self.contents(), merged_spans(spans)
+        if known_at < contents.horizon:
+            raise HorizonError(f"{self.path} no longer knows second {known_at}; it is merged up to {contents.horizon}")
 
-    def between(self, start: int, stop: int) -> DataFrame:
-        """The versions with ``start <= time < stop``."""
-        versions = self._read(lambda segment: segment.hours.start * HOUR < stop and start < segment.hours.stop * HOUR)
-        return versions.where(in_range(self.time, start, stop))
+        def wanted(segment: Segment) -> bool:
+            following = bisect_right(spans, segment.hours.start * HOUR, key=itemgetter(1))
+            return following < len(spans) and spans[following][0] < segment.hours.stop * HOUR
+
+        return self._read(list(filter(wanted, contents.segments))).where(near_spans(self.time, spans))
+
+    def last_day(self) -> DataFrame:
+        """The versions of the newest date that has any."""
+        segments = self.contents().segments
+        last = max(segments, key=attrgetter("hours.start"), default=None)
+        return self._read([segment for segment in segments if segment.date == last.date])
 
     def batches(self, names: Iterable[str]) -> DataFrame:
-        """The rows that the named batches wrote."""
+        """The rows that the named batches wrote, unless they have been merged.
+
+        The runs last written through this object are found even then, so maintenance cannot come between two steps of
+        a cycle.
+        """
         names = set(names)
-        return self._read(lambda segment: segment.batch in names).drop("date", "batch")
+        others = names - self._runs.keys()
+        own = [segment for name in names - others for segment in self._runs[name]]
+        return self._read(own + [old for old in self.contents().segments if old.batch in others]).drop("date", "batch")
 
     def around(self, rows: DataFrame, batches: Collection[str] | None = None) -> DataFrame:
         """At least the versions, of the named batches or of all, that share an hour with one of ``rows``."""
-        near = {old for old in read_contents(self._folder).segments if batches is None or old.batch in batches}
+        near = [old for old in self.contents().segments if batches is None or old.batch in batches]
         found = rows.selectExpr(bucket_of(self.time, HOUR)).distinct().take(MAX_LISTED_HOURS + 1) if near else []
         if len(hours := {hour for (hour,) in found}) <= MAX_LISTED_HOURS:
-            near = {segment for segment in near if not hours.isdisjoint(segment.hours)}
-        return self._read(near.__contains__)
+            near = [segment for segment in near if not hours.isdisjoint(segment.hours)]
+        return self._read(near)
 
-    def current(self, versions: DataFrame | None = None, also: Iterable[str] = ()) -> DataFrame:
-        """The winning row of every key, among ``versions`` or in the whole store; ``also`` adds aggregates."""
-        among = {name: is_finite(name) if name in self.fields else "true" for name in self._types}
-        winners = [f"{newest(name, self.precedence, among[name])} AS {name}" for name in among if name not in self.keys]
-        return aggregate((self.log() if versions is None else versions).where(self.usable), self.keys, *winners, *also)
+    def current(self, versions: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+        """The winning row of every key, among ``versions`` or in the whole store, and for each value of ``by``."""
+        values = [name for name in self._types if name not in self.keys]
+        winners = [f"{self.rules.get(name) or newest(name, self.precedence)} AS {name}" for name in values]
+        return aggregate((self.log() if versions is None else versions).where(self.usable), [*by, *self.keys], *winners)
 
     @cached_property
     def _folder(self) -> Folder:
@@ -139,44 +249,77 @@ class Store:
     def _types(self) -> dict[str, str]:
         return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self.schema)}
 
-    def _read(self, wanted: Callable[[Segment], bool]) -> DataFrame:
-        segments, schema = read_contents(self._folder).segments, f"{self.schema}, date date, batch string"
-        # Naming a batch's folder in place of all its segments saves Spark a job for listing them.
-        partial = {segment.folder(2) for segment in segments if not wanted(segment)}
-        folders = {segment.folder(4 if segment.folder(2) in partial else 2) for segment in filter(wanted, segments)}
-        if not folders:
+    def _read(self, segments: Collection[Segment]) -> DataFrame:
+        schema = f"{self.schema}, date date, batch string"
+        if not segments:
             return empty_frame(self.spark, schema)
+        # Naming a batch's folder in place of all its segments saves Spark a job for listing them.
+        chosen = Counter(segment.folder(2) for segment in segments)
+        folders = {one.folder(2) if chosen[one.folder(2)] == one.siblings else one.folder() for one in segments}
         reader = self.spark.read.schema(f"{schema}, attempt string, hour string").option("basePath", self.path)
         versions = reader.parquet(*[f"{self.path}/{name}" for name in sorted(folders)])
-        return versions.select(*self._types, "date", "batch")
+        return versions.selectExpr(*self._types, "date", "batch")
 
-    def _attempt(self, rows: DataFrame, batch: str, *, hourly: bool = False, gather: bool = True) -> list[Segment]:
+    def _last_known(self, segments: Collection[Segment]) -> int:
+        if self.known is None:
+            return BEGINNING
+        last = f"coalesce({boundary_at_or_after(f'max({self.known})', 1)}, {BEGINNING})"
+        return self._read(segments).selectExpr(last).first()[0]
+
+    def _attempt(
+        self,
+        rows: DataFrame,
+        batch: str,
+        known_from: Mapping[str, int] | None = None,
+        *,
+        hourly: bool = False,
+        gather: bool = True,
+    ) -> list[Segment]:
         """Write ``rows`` to a new folder that nobody reads yet. ``gather`` keeps tasks from each writing every date."""
-        given, levels = {name: name for name in rows.columns}, Segment._fields[1:]
+        given, levels, attempt = {name: name for name in rows.columns}, LEVELS[1:], f"attempt={uuid.uuid4().hex}"
         hour = f"pmod({bucket_of(self.time, HOUR)}, {DAY // HOUR})" if hourly else f"'{WHOLE_DAY}'"
         laid_out = rows.selectExpr(
             *[f"CAST({given.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in self._types.items()],
             *[f"{value} AS {level}" for level, value in zip(levels, (batch, utc_date(self.time), hour))],
         )
-        self._own_attempts.add(attempt := uuid.uuid4().hex)
         writer = (laid_out.hint("rebalance", *levels) if gather else laid_out).write
-        writer.parquet(f"{self.path}/attempt={attempt}", partitionBy=list(levels))
-        return [Segment.of_folder(name) for name in self._folder.matching(f"attempt={attempt}/batch=*/date=*/hour=*")]
+        writer.parquet(f"{self.path}/{attempt}", partitionBy=list(levels))
+        _written[self.path, attempt] = folders = set(self._folder.matching(f"{attempt}/batch=*/date=*/hour=*"))
+        self._remove_if_empty(attempt)
+        new = [Segment.of_folder(name) for name in sorted(folders)]
+        siblings = Counter(segment.batch for segment in new)
+        return [one._replace(siblings=siblings[one.batch], known_from=(known_from or {}).get(one.batch)) for one in new]
+
+    def _remove_if_own(self, folder: str) -> bool:
+        attempt = folder.partition("/")[0]
+        if own := folder in _written.get((self.path, attempt), ()):
+            self._folder.remove(folder)
+            _written[self.path, attempt].remove(folder)
+            self._remove_if_empty(attempt)
+        return own
+
+    def _remove_if_empty(self, attempt: str) -> None:
+        if not _written[self.path, attempt]:
+            self._folder.remove(attempt)
+            del _written[self.path, attempt]
 
     def _swap(
         self,
         new: Sequence[Segment],
         replaced: Callable[[Segment], bool],
-        required: Iterable[Segment] = (),
+        allowed: Callable[[Contents], bool] = lambda now: True,
         **marks: int,
     ) -> None:
         """Let ``new`` segments take the place of the ``replaced`` ones, and raise the manifest's ``marks``."""
 
-        def change(known: Contents) -> Contents:
-            if not set(known.segments).issuperset(required):
-                raise RuntimeError(f"{self.path} was rewritten meanwhile; nothing has changed, so run the job again")
-            raised = {name: max(mark, getattr(known, name)) for name, mark in marks.items()}
-            return known._replace(segments=(*[old for old in known.segments if not replaced(old)], *new), **raised)
+        def change(now: Contents) -> Contents:
+            if not allowed(now):
+                raise RuntimeError(f"{self.path} was rewritten or held meanwhile; nothing has changed, so try again")
+            return now._replace(
+                segments=(*[old for old in now.segments if not replaced(old)], *new),
+                retired={**now.retired, **{old.folder(): time.time() for old in now.segments if replaced(old)}},
+                **{name: max(mark, getattr(now, name)) for name, mark in marks.items()},
+            )
 
         commit(self._folder, change)
 
@@ -184,25 +327,32 @@ class Store:
 def raw_store(spark: SparkSession, path: str) -> Store:
     """Points of any record type. A point from a message beats one taken over from a write log."""
     keys, schema = ("measurement", "turb_id", "ts", "field_name"), f"{SCHEMAS['raw_points']}, message_id bigint"
-    return Store(spark, path, schema, keys, ("message_id", "seq"), usable=is_finite("val"))
+    return Store(spark, path, schema, keys, ("message_id", "seq"), usable=is_finite("val"), known="written_at")
 
 
 def reading_store(spark: SparkSession, path: str, record: RecordType = TURBINE) -> Store:
     """Accepted messages as typed readings, one row for each."""
     schema = f"message_id bigint, turb_id string, ts timestamp, {typed(record.measures)}"
-    return Store(spark, path, schema, ("message_id",), ("message_id",))
+    return Store(spark, path, schema, ("message_id",))
 
 
 def quarantine_store(spark: SparkSession, path: str) -> Store:
     """Rejected messages with their body and the reason."""
     schema = "message_id bigint, received_at timestamp, reason string, body string"
-    return Store(spark, path, schema, ("message_id",), ("message_id",), time="received_at")
+    return Store(spark, path, schema, ("message_id",), time="received_at")
 
 
 def series_store(spark: SparkSession, path: str, record: RecordType = TURBINE) -> Store:
-    """Regular series, as a write log. ``origin`` is that of the run that wrote a row, if a run did."""
-    schema = f"turb_id string, ts timestamp, {typed(record.measures)}, origin bigint, seq bigint"
-    return Store(spark, path, schema, ("turb_id", "ts"), ("seq",), fields=record.measures)
+    """Regular series, as a write log in which each measure's newest finite value wins.
+
+    ``origin`` is that of the run that wrote a row, if a run did. A current row counts the ``writes`` of runs and the
+    versions ``inherited`` from a write log, also those that have been merged.
+    """
+    tallies = {"writes": "origin IS NOT NULL", "inherited": "origin IS NULL"}
+    schema = f"turb_id string, ts timestamp, {typed(record.measures)}, {typed(['origin', 'seq', *tallies], 'bigint')}"
+    rules = {name: newest(name, ["seq"], is_finite(name)) for name in record.measures}
+    rules |= {name: f"sum(coalesce({name}, int({counts})))" for name, counts in tallies.items()}
+    return Store(spark, path, schema, ("turb_id", "ts"), ("seq",), rules=rules, known=_RUN_TIME)
 
 
 def look_back_batches(origins: Iterable[int], slots: int, slot_seconds: int) -> dict[int, str]:
@@ -216,4 +366,11 @@ def forecast_store(spark: SparkSession, path: str, record: RecordType = TURBINE)
         "turb_id string, step int, farm_id bigint, issued_at timestamp, ts timestamp, model_id bigint, "
         f"{typed(record.targets)}, origin bigint, seq bigint"
     )
-    return Store(spark, path, schema, ("turb_id", "ts"), ("seq",), usable=" AND ".join(map(is_finite, record.targets)))
+    usable = " AND ".join(map(is_finite, record.targets))
+    return Store(spark, path, schema, ("turb_id", "ts"), ("seq",), usable=usable, known="issued_at")
+
+
+def delivery_log(spark: SparkSession, path: str, record: RecordType = TURBINE) -> Store:
+    """The forecasts that a stream gave out at each ``origin``. Later ones replace none of them."""
+    schema = f"origin bigint, turb_id string, ts timestamp, model_id bigint, {typed(record.targets)}"
+    return Store(spark, path, schema, ("origin", "turb_id", "ts"), known=_RUN_TIME)

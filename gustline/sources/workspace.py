@@ -103,6 +103,17 @@ class Workspace:
         write(path := self.path(f"{name}/{uuid.uuid4().hex}"))
         return path
 
+    def versions(self, name: str) -> list[str]:
+        """The paths of the finished versions of a table, oldest first. ``name`` may be a glob."""
+        finished = Folder(self.spark, self.folder).matching(f"{name}/*/_SUCCESS")
+        return [self.path(marker.removesuffix("/_SUCCESS")) for marker in sorted(finished)]
+
+    def add_version(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as a table's next version, which counts only once it is whole. Return them as read back."""
+        numbers = [int(path.rpartition("/")[2].partition("-")[0]) for path in self.versions(name)]
+        rows.write.parquet(path := self.path(f"{name}/{max(numbers, default=0) + 1:08}-{uuid.uuid4().hex}"))
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` as the whole table and return them as read back from it."""
         path = self.write(name, rows.write.format("parquet").partitionBy(*partition_by))

@@ -1,8 +1,9 @@
 """The streaming jobs.
 
-No row may be dropped for being late, so no watermark could ever release state. The jobs therefore keep
-their long-lived state in stores laid out by hour, and each micro-batch reads only the hours it touches.
-A micro-batch writes under its own number, so replaying it after a failure replaces its earlier attempt.
+No row may be dropped for being late. The jobs therefore keep their long-lived state in stores laid out by hour, and
+each micro-batch reads only the hours it touches. Spark's state holds only what is bounded, or what a watermark can
+release because the stores have it too. A micro-batch writes under its own number, so replaying it after a failure
+replaces its earlier attempt.
 
 By default a job takes all files that are waiting and then returns its result; see ``Pace``. Called again with
 the same ``out_dir``, it resumes from its checkpoint with the files that have arrived since.

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.config import HOUR
-from gustline.functions.time import bucket_end, floor_time
+from gustline.functions.time import BEGINNING, bucket_end, floor_time
 from gustline.operators.forecasts import current_forecasts, error_sums, farm_errors, forecast_history, usable_writes
 from gustline.operators.points import POWER, belongs_to
-from gustline.operators.requests import judge_requests, match_requests, refused_requests, within_requests
+from gustline.operators.requests import judge_requests, match_requests, refuse_before, refused_requests, requested_spans
 from gustline.operators.sites import sited_turbines
 from gustline.plans.service import DEFAULT_SERVICE, ServiceConfig
 from gustline.runtime import aggregate, run_together
 from gustline.sources.stores import Store, forecast_store
 from gustline.sources.tables import SCHEMAS, read_table
 from gustline.sources.workspace import Workspace
-from gustline.streaming.runner import CATCH_UP, Pace, batch_name
+from gustline.streaming.runner import CATCH_UP, Pace, batch_name, stream_name
 
 __all__ = ["stream_current_forecasts", "stream_answer_requests", "stream_forecast_errors"]
 
+log = logging.getLogger(__name__)
+
 _ANSWERS = "request_id bigint, received_at timestamp, turb_id string, ts timestamp, issued_at timestamp, patv double"
 _ERROR_SUMS = (
     "turb_id string, hour_start timestamp, n bigint, signed double, absolute double, squared double, batch_no bigint"
@@ -33,8 +37,11 @@ def stream_current_forecasts(
     """Keep the newest forecast per turbine and time as runs are published, in whatever order they arrive."""
     workspace = Workspace(spark, out_dir)
     store = forecast_store(spark, workspace.path("forecasts"))
-    log = pace.read(spark, data_dir, "forecast_log")
-    pace.run(log, workspace, lambda writes, batch_no: store.write(current_forecasts(writes), batch_name(batch_no)))
+
+    def merge(writes: DataFrame, batch_no: int) -> None:
+        store.write(current_forecasts(writes), batch_name(batch_no))
+
+    pace.run(pace.read(spark, data_dir, "forecast_log"), workspace, merge, stores=[store])
     return store.current().select("turb_id", "ts", "seq", "issued_at", "patv")
 
 
@@ -46,8 +53,12 @@ def stream_answer_requests(
     pace: Pace = CATCH_UP,
     config: ServiceConfig = DEFAULT_SERVICE,
 ) -> DataFrame:
-    """Answer each arriving request once, with the forecasts that had been issued when it was received."""
-    workspace = Workspace(spark, out_dir)
+    """Answer each arriving request once, with the forecasts that had been issued when it was received.
+
+    The stream holds a shared forecast store some way behind the newest request. A request that was received before the
+    store's horizon cannot be answered in full, so it is set aside with the reason 'before_horizon'.
+    """
+    workspace, shared = Workspace(spark, out_dir), config.shared(spark, "forecast")
 
     def by_receipt(name: str, schema: str) -> Store:
         return Store(spark, workspace.path(name), schema, ("request_id",), time="received_at")
@@ -61,15 +72,23 @@ def stream_answer_requests(
         earlier = handled.around(requests).where(f"batch != '{batch}'")
         handled.write(requests.distinct().join(earlier, "request_id", "left_anti"), batch, hourly=True)
         judged = judge_requests(handled.batches([batch]))
+        versions = config.read_within(spark, data_dir, "forecast", requested_spans(judged))
+        if shared and (horizon := shared.contents().horizon) > BEGINNING:
+            judged = refuse_before(judged, horizon)
+            if too_old := judged.where("status = 'before_horizon'").count():
+                log.warning("refused %d requests that are older than the horizon of %s", too_old, shared.path)
         sited = sited_turbines(read_table(spark, data_dir, "turbine_sites"))
         sited = sited.join(judged.where("status = 'ok'").select("farm_id").distinct(), "farm_id")
-        log = config.read(spark, data_dir, "forecast")
-        asked_for = within_requests(log, judged).join(sited, "turb_id", "left_semi")
-        matched = match_requests(judged, workspace.save("forecasts_asked_for", forecast_history(asked_for)), sited)
+        asked_for = forecast_history(versions.join(sited, "turb_id", "left_semi"))
+        matched = match_requests(judged, workspace.save("forecasts_asked_for", asked_for), sited)
         seen = matched.where("issued_at <= received_at AND (replaced_at IS NULL OR received_at < replaced_at)")
         run_together(spark, lambda: answers.write(seen, batch), lambda: refused.write(refused_requests(judged), batch))
+        if shared and (clock := handled.last_day().selectExpr("unix_seconds(max(received_at))").first()[0]):
+            shared.hold(stream_name(workspace), clock - pace.upkeep.lateness_seconds)
 
-    pace.run(pace.read(spark, data_dir, "forecast_requests"), workspace, answer)
+    if shared:
+        shared.hold(stream_name(workspace))
+    pace.run(pace.read(spark, data_dir, "forecast_requests"), workspace, answer, stores=[handled, refused, answers])
     return answers.log().select("request_id", "turb_id", "ts", "issued_at", "patv")
 
 
@@ -101,6 +120,6 @@ def stream_forecast_errors(
     points = pace.read(spark, data_dir, "raw_points").where(belongs_to(POWER))
     compared_at = f"{bucket_end('ts', POWER.slot_seconds)} AS ts"
     measured = points.selectExpr("false AS is_forecast", "turb_id", "ts AS stamped_at", compared_at, "seq", "val AS kw")
-    pace.run(forecasts.unionByName(measured), workspace, revise)
+    pace.run(forecasts.unionByName(measured), workspace, revise, stores=[power, errors])
     sited = sited_turbines(read_table(spark, data_dir, "turbine_sites"))
     return farm_errors(errors.current(), sited, "hour_start").drop("bias")

@@ -83,7 +83,7 @@ def test_maintenance_counts_what_is_left_of_each_date(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/raw").count() == 2
 
 
-def test_maintenance_changes_no_answer_and_deletes_nothing_of_earlier_jobs(spark, made_up_dir, tmp_path):
+def test_maintenance_changes_no_answer_and_deletes_nothing_within_the_grace_period(spark, made_up_dir, tmp_path):
     workspace, config = Workspace(spark, tmp_path), ServiceConfig()
     forecasting.run_pending_cycles(spark, made_up_dir, tmp_path)
     live = operation.start_stores(workspace, made_up_dir, config)
@@ -92,7 +92,7 @@ def test_maintenance_changes_no_answer_and_deletes_nothing_of_earlier_jobs(spark
     for name, winners in before.items():
         assert_same(live[name].log().select(*winners.column_names), winners)
     assert files < set(tmp_path.rglob("*"))
-    assert set(rows_of(spark.read.parquet(f"{tmp_path}/retired_folders"), "store")) == {(name,) for name in WRITE_LOGS}
+    assert all(store.contents().retired for store in live.values())
 
 
 def test_separate_jobs_meet_in_the_stores(spark, tmp_path):
