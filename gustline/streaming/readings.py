@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.config import DAY, TURBINE
+from gustline.config import DAY, HOUR, TURBINE
 from gustline.functions.time import bucket_end, floor_time
 from gustline.functions.versions import newest
 from gustline.operators.points import POWER, READING_KEY, belongs_to, partial_readings
 from gustline.operators.series import means_of
 from gustline.operators.sites import roster
-from gustline.plans.ingest import open_readings, store_readings
+from gustline.plans.ingest import open_quarantine, open_readings, store_readings
 from gustline.plans.service import DEFAULT_SERVICE, ServiceConfig
 from gustline.runtime import aggregate
 from gustline.sources.stores import Store
 from gustline.sources.tables import read_table, typed
 from gustline.sources.workspace import Workspace
+from gustline.streaming.open_buckets import OpenBuckets
 from gustline.streaming.runner import CATCH_UP, Pace, batch_name
 
 __all__ = ["stream_ingest_readings", "stream_bucket_means", "stream_turbine_status"]
@@ -23,7 +24,12 @@ __all__ = ["stream_ingest_readings", "stream_bucket_means", "stream_turbine_stat
 MEASURES = TURBINE.measures
 
 _WIDE = f"turb_id string, ts timestamp, {typed(MEASURES)}"
-_PARTIAL_READINGS = f"{_WIDE}, {typed([f'{m}_seq' for m in MEASURES], 'bigint')}"
+_PARTIAL_READINGS = f"{_WIDE}, {typed([f'{m}_seq' for m in MEASURES], 'bigint')}, complete boolean"
+_PARTIAL_RULES = {
+    **{m: f"max_by({m}, {m}_seq)" for m in MEASURES},
+    **{f"{m}_seq": f"max({m}_seq)" for m in MEASURES},
+    "complete": "false",
+}
 _BUCKET_MEANS = f"{_WIDE}, points bigint, batch_no bigint"
 _BOARD = "turb_id string, last_ts timestamp, last_patv double, heard_at timestamp, batch_no bigint"
 
@@ -42,7 +48,8 @@ def stream_ingest_readings(
     """
     workspace, measures = Workspace(spark, out_dir), config.record.measures
     messages = pace.read(spark, data_dir, "reading_messages")
-    pace.run(messages, workspace, lambda batch, _: store_readings(workspace, batch, config))
+    stores = [open_readings(workspace, config), open_quarantine(workspace, config.record)]
+    pace.run(messages, workspace, lambda batch, _: store_readings(workspace, batch, config), stores=stores)
 
     winners = [f"{newest(m, ['message_id'], f'{m} IS NOT NULL')} AS {m}" for m in measures]
     merged = aggregate(open_readings(workspace, config).log(), READING_KEY, *winners, "count(*) AS messages")
@@ -50,26 +57,42 @@ def stream_ingest_readings(
 
 
 def stream_bucket_means(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    open_seconds: int = HOUR,
+    shards: int = 16,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep ten-minute means per turbine current. A correction replaces the value it overwrites."""
+    """Keep ten-minute means per turbine current. A correction replaces the value it overwrites, however late it is.
+
+    For ``open_seconds`` after its end a bucket is revised from Spark's state, in which the turbines form ``shards``
+    groups; take one for every 50,000 or so. After that it is revised from the stored readings of its hour.
+    """
     workspace = Workspace(spark, out_dir)
-    readings = Store(spark, workspace.path("partial_readings"), _PARTIAL_READINGS, READING_KEY)
+    readings = Store(spark, workspace.path("partial_readings"), _PARTIAL_READINGS, READING_KEY, rules=_PARTIAL_RULES)
     means = Store(spark, workspace.path("bucket_means"), _BUCKET_MEANS, READING_KEY, ("batch_no",))
     bucket = f"{floor_time('ts', TURBINE.slot_seconds)} AS bucket"
 
     def revise(points: DataFrame, batch_no: int) -> None:
         batch = batch_name(batch_no)
-        readings.write(partial_readings(points, TURBINE), batch, hourly=True)
-        arrived = readings.batches([batch])
-        touched = arrived.selectExpr("turb_id", bucket).distinct()
-        affected = readings.around(arrived).selectExpr("*", bucket).join(touched, touched.columns, "left_semi")
-        current = aggregate(affected, [*READING_KEY, "bucket"], *[f"max_by({m}, {m}_seq) AS {m}" for m in MEASURES])
+        # A stateful stream runs without adaptive execution, which would otherwise gather the rows of each hour.
+        by_time = partial_readings(points, TURBINE, [*READING_KEY, "complete"]).repartitionByRange("ts", "turb_id")
+        readings.write(by_time, batch, hourly=True)
+        arrived = readings.batches([batch]).selectExpr("*", bucket)
+        if not arrived.inputFiles():
+            return
+        late = arrived.where("NOT complete")
+        stored = readings.around(late).selectExpr("*", bucket).join(late, ["turb_id", "bucket"], "left_semi")
+        current = arrived.where("complete").unionByName(readings.current(stored, by=["bucket"]))
         count = f"{' + '.join(f'count({m})' for m in MEASURES)} AS points"
         revised = aggregate(current, ["turb_id", "bucket AS ts"], count, *means_of(TURBINE))
         means.write(revised.selectExpr("*", f"{batch_no} AS batch_no"), batch)
 
-    pace.run(pace.read(spark, data_dir, "raw_points"), workspace, revise)
+    first_batch = None if pace.files_per_batch else read_table(spark, data_dir, "raw_points")
+    state = OpenBuckets.of_stream(workspace, open_seconds, shards, first_batch)
+    pace.run(state.complete(pace.read(spark, data_dir, "raw_points")), workspace, revise, stores=[readings, means])
     end = f"{bucket_end('ts', TURBINE.slot_seconds)} AS bucket_end"
     return means.current().selectExpr("turb_id", end, "points", *MEASURES)
 
@@ -101,7 +124,7 @@ def stream_turbine_status(
     def post(changed: DataFrame, batch_no: int) -> None:
         board.write(changed.selectExpr("*", f"{batch_no} AS batch_no"), batch_name(batch_no))
 
-    pace.run(latest, workspace, post, mode="update")
+    pace.run(latest, workspace, post, mode="update", stores=[board])
 
     now = board.log().selectExpr("coalesce(unix_micros(max(heard_at)), 0)").first()[0]
     expected = roster(read_table(spark, data_dir, "turbine_sites")).selectExpr("turb_id", "true AS expected")
