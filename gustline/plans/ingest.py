@@ -15,7 +15,7 @@ from gustline.runtime import run_together
 from gustline.sources.messages import accepted, parse_messages, rejected
 from gustline.sources.stores import FIRST_OWN_SEQ, Store, quarantine_store, raw_store, reading_store
 from gustline.sources.tables import read_table
-from gustline.sources.workspace import Workspace, materialize
+from gustline.sources.workspace import Workspace
 
 __all__ = ["ingest_readings", "quarantine_messages", "custom_record_ingest", "upsert_raw_store"]
 
@@ -74,9 +74,9 @@ def ingest_readings(
 
 def quarantine_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every message that ingestion refuses, with its body and the first reason that applies."""
-    quarantine = open_quarantine(Workspace(spark, out_dir))
-    quarantine.append_unseen(materialize(rejected(parse_messages(read_table(spark, data_dir, "reading_messages")))))
-    return quarantine.log().drop("date", "batch")
+    workspace = Workspace(spark, out_dir)
+    take_in(workspace, read_table(spark, data_dir, "reading_messages"), TURBINE)
+    return open_quarantine(workspace).log().drop("date", "batch")
 
 
 def custom_record_ingest(

@@ -2,9 +2,10 @@
 
 A message is one JSON object with ``timestamp`` (epoch seconds or ISO text), ``turb_id`` and every measure
 of its record type. Spark's JSON readers cannot apply these rules by themselves: ``from_json`` hides whether a
-value was quoted, absent or null and overlooks trailing text. So a pattern first picks out the *ordinary* bodies,
-flat objects of plainly written values, which ``from_json`` reads exactly. Only the few others leave the JVM, for
-the standard library's decoder. Redeliveries are dropped after parsing, so no accepted body is shuffled.
+value was quoted, absent or null, ``parse_json`` refuses NaN and repeated keys, and both overlook trailing text. So each
+body is routed, once and within a single scan. *Ordinary* bodies are flat objects of plainly written values, which
+``from_json`` reads exactly. Only the few others leave the JVM, for the standard library's decoder. Redeliveries are
+dropped after parsing, so no accepted body is shuffled.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterator
-from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gustline.config import TURBINE, RecordType
 from gustline.functions.numbers import is_finite, matches
@@ -80,9 +81,9 @@ def _read_measure(value: object) -> float | None:
     return value if math.isfinite(value) else None
 
 
-def _read_body(body: bytes | None, decoder: json.JSONDecoder, keys: tuple[str, ...]) -> tuple:
+def _read_body(body: bytes, decoder: json.JSONDecoder, keys: tuple[str, ...]) -> tuple:
     try:
-        fields = decoder.decode((body or b"").decode())
+        fields = decoder.decode(body.decode())
     except (ValueError, RecursionError):
         raise _Rejected("bad_json") from None
     if type(fields) is not dict:
@@ -94,60 +95,45 @@ def _read_body(body: bytes | None, decoder: json.JSONDecoder, keys: tuple[str, .
     return _read_time(time), _read_turbine(turbine), *map(_read_measure, measures)
 
 
-def _read_batches(measures: tuple[str, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_int=_Integer)
-    keys = ("timestamp", "turb_id", *measures)
+def decode_bodies(bodies: pa.Array, measures: tuple[str, ...]) -> pa.StructArray:
+    """For each body its ``reading``, or the ``reason`` for refusing it; null for null. No body can fail the job."""
+    decoder, keys = json.JSONDecoder(parse_int=_Integer), ("timestamp", "turb_id", *measures)
     reading_type = pa.struct(zip(keys, [pa.int64(), pa.string(), *[pa.float64()] * len(measures)]))
-    for batch in batches:
-        readings, refusals = [], []
-        for body in batch["body"].to_pylist():
-            try:
-                reading, refusal = _read_body(body, decoder, keys), None
-            except _Rejected as rejected:
-                reading, refusal = None, (str(rejected), body)
-            readings.append(reading)
-            refusals.append(refusal)
-        yield pa.record_batch(
-            {
-                "message_id": batch["message_id"],
-                "received_at": batch["received_at"],
-                "reading": pa.array(readings, reading_type),
-                "refusal": pa.array(refusals, pa.struct({"reason": pa.string(), "body": pa.binary()})),
-            }
-        )
-
-
-def _reading_type(record: RecordType) -> str:
-    return f"struct<timestamp bigint, turb_id string, {typed(record.measures)}>"
-
-
-def parse_ordinary(messages: DataFrame, record: RecordType) -> DataFrame:
-    """``parse_any`` for messages that meet ``IS_ORDINARY``. All that such a message can lack is a key."""
-    parsed = messages.selectExpr("*", f"from_json(body, '{_reading_type(record)}') AS sent")
-    complete = " AND ".join(f"sent.{key} IS NOT NULL" for key in ("timestamp", "turb_id", *record.measures))
-    measures = ", ".join(f"if({is_finite(f'sent.{m}')}, sent.{m}, NULL) AS {m}" for m in record.measures)
-    return parsed.selectExpr(
+    outcomes = []
+    for body in bodies.drop_null().to_pylist():
+        try:
+            outcomes.append((_read_body(body, decoder, keys), None))
+        except _Rejected as rejected:
+            outcomes.append((None, str(rejected)))
+    given = bodies.is_valid().to_numpy(zero_copy_only=False)
+    decoded = pa.array(outcomes, pa.struct({"reading": reading_type, "reason": pa.string()}))
+    return decoded.take(pa.array(np.cumsum(given) - 1, mask=~given))
+
+
+def route_messages(messages: DataFrame, record: RecordType = TURBINE, ordinary: str = IS_ORDINARY) -> DataFrame:
+    """One row per delivery, with either a ``reading`` or a ``refusal``. All that an ordinary body can lack is a key."""
+    measures = record.measures
+    reading_type = f"struct<timestamp bigint, turb_id string, {typed(measures)}>"
+    decode = F.arrow_udf(lambda bodies: decode_bodies(bodies, measures), f"reading {reading_type}, reason string")
+    read = messages.selectExpr("message_id", "received_at", "body", f"{ordinary} AS ordinary").select(
+        "*",
+        F.expr(f"from_json(if(ordinary, body, NULL), '{reading_type}') AS sent"),
+        decode(F.expr("if(ordinary, NULL, binary(coalesce(body, '')))")).alias("decoded"),
+    )
+    complete = " AND ".join(f"sent.{key} IS NOT NULL" for key in ("timestamp", "turb_id", *measures))
+    finite = ", ".join(f"if({is_finite(f'sent.{m}')}, sent.{m}, NULL) AS {m}" for m in measures)
+    judged = read.selectExpr("*", f"if(ordinary AND NOT ({complete}), 'missing_key', decoded.reason) AS reason")
+    return judged.selectExpr(
         "message_id",
         "received_at",
-        f"if({complete}, struct(sent.timestamp, sent.turb_id, {measures}), NULL) AS reading",
-        f"if({complete}, NULL, struct('missing_key' AS reason, binary(body) AS body)) AS refusal",
-    )
-
-
-def parse_any(messages: DataFrame, record: RecordType) -> DataFrame:
-    """One row per delivery, with either a ``reading`` or a ``refusal``. No body can fail the job."""
-    schema = (
-        f"message_id bigint, received_at timestamp, reading {_reading_type(record)}, "
-        "refusal struct<reason string, body binary>"
+        f"if(ordinary AND reason IS NULL, struct(sent.timestamp, sent.turb_id, {finite}), decoded.reading) AS reading",
+        "if(reason IS NULL, NULL, struct(reason, binary(body) AS body)) AS refusal",
     )
-    bodies = messages.selectExpr("message_id", "received_at", "binary(body) AS body")
-    return bodies.mapInArrow(partial(_read_batches, record.measures), schema)
 
 
 def parse_messages(messages: DataFrame, record: RecordType = TURBINE) -> DataFrame:
     """One row per ``message_id``, with either a ``reading`` or a ``refusal``."""
-    ordinary, others = messages.where(IS_ORDINARY), messages.where(f"{IS_ORDINARY} IS NOT TRUE")
-    return parse_ordinary(ordinary, record).unionByName(parse_any(others, record)).distinct()
+    return route_messages(messages, record).distinct()
 
 
 def accepted(parsed: DataFrame, record: RecordType = TURBINE) -> DataFrame:

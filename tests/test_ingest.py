@@ -9,7 +9,7 @@ import pytest
 from gustline.config import TURBINE, RecordType
 from gustline.plans import ingest, raw_store, raw_store_sql
 from gustline.sources import stores
-from gustline.sources.messages import IS_ORDINARY, accepted, parse_any, parse_messages, parse_ordinary, rejected
+from gustline.sources.messages import IS_ORDINARY, accepted, parse_messages, rejected, route_messages
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import Workspace
 from tests import brute_force
@@ -69,7 +69,7 @@ def test_each_fault_gets_the_first_reason_that_applies(spark):
     assert [refusal[1:] for refusal in refusals] == cases
 
 
-def test_ordinary_messages_stay_in_the_jvm_and_are_read_alike(spark, capsys):
+def test_ordinary_messages_stay_in_the_jvm_and_are_read_alike(spark, monkeypatch):
     rng = random.Random(0)
     usual = [message(), message(turb_id="12", wspd="NaN", wdir="-Infinity", patv="1e999", other="-0.5E-3")]
     usual += [message().replace(" ", ""), message(patv=None), message()[:-1] + ', "wspd": 2, "turb_id": 8}']
@@ -81,10 +81,16 @@ def test_ordinary_messages_stay_in_the_jvm_and_are_read_alike(spark, capsys):
         arrow_table("reading_messages", [(n, at(0), body) for n, body in enumerate(bodies)])
     )
     ordinary = messages.repartition(2).where(IS_ORDINARY)
-    fast, slow = (sorted(parse(ordinary, TURBINE).collect()) for parse in (parse_ordinary, parse_any))
+    slow = sorted(route_messages(ordinary, ordinary="false").collect())
+    monkeypatch.setattr("gustline.sources.messages._read_body", None)
+    fast = sorted(route_messages(ordinary).collect())
     assert fast == slow and len(fast) > 500 and [row["message_id"] for row in fast[: len(usual)]] == [0, 1, 2, 3, 4]
-    parse_ordinary(ordinary, TURBINE).explain()
-    assert "Arrow" not in capsys.readouterr().out
+
+
+def test_bodies_are_scanned_and_routed_once(spark, made_up_dir, capsys):
+    parse_messages(read_table(spark, made_up_dir, "reading_messages")).explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("FileScan", "RLIKE", "from_json", "ArrowEvalPython")] == [1, 1, 1, 1]
 
 
 def test_a_body_that_is_not_utf8_is_refused(spark):
