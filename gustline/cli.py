@@ -29,11 +29,11 @@ from gustline.plans import (
     series,
     training,
 )
-from gustline.streaming import cycles, forecasts, model_updates, readings
+from gustline.streaming import cycles, forecasts, live, model_updates, readings
 
 _SERVING = (ingest, raw_store, series, graph, forecasting, answers, accuracy, operation)
 _MODELLING = (history, checkpoints, backtest, training)
-_STREAMING = (readings, forecasts, cycles, model_updates)
+_STREAMING = (readings, forecasts, cycles, live, model_updates)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in (*_SERVING, *_MODELLING, *_STREAMING) for name in module.__all__
