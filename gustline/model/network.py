@@ -185,7 +185,7 @@ class Adam:
     DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
     state: np.ndarray
-    steps: float = 0
+    steps: int = 0
 
     @classmethod
     def starting_at(cls, weights: np.ndarray) -> Adam:

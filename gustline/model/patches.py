@@ -32,7 +32,6 @@ from gustline.operators.samples import sample_runs
 from gustline.operators.sites import turbine_groups
 from gustline.operators.strips import pack_strips
 from gustline.runtime import aggregate, arrow_schema
-from gustline.sources.workspace import materialize
 
 #: Bounds on a patch's turbines times samples. Small patches share out better; large ones overlap less.
 MIN_PATCH_WORK, MAX_PATCH_WORK = 2_048, 16_384
@@ -67,13 +66,16 @@ class Part:
         self.pieces, self.measures = pieces, measures
         self.turbine_ids = pc.unique(pieces.field("turb_id")).sort()
         self.turbine_of_piece = pc.index_in(pieces.field("turb_id"), self.turbine_ids).to_numpy()
-        first_pieces = np.unique(self.turbine_of_piece, return_index=True)[1]
-        self.x, self.y = (pieces.field(axis).to_numpy()[first_pieces] for axis in "xy")
+        self._first_pieces = np.unique(self.turbine_of_piece, return_index=True)[1]
         self.wired: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
 
     def __len__(self) -> int:
         return len(self.turbine_ids)
 
+    def per_turbine(self, name: str) -> pa.Array:
+        """A field that is the same in all pieces of a turbine."""
+        return self.pieces.field(name).take(self._first_pieces)
+
     @cached_property
     def series(self) -> np.ndarray:
         """The measures as (positions, turbines, measures)."""
@@ -111,48 +113,60 @@ def _pieces(row: pa.RecordBatch) -> pa.StructArray:
 class Patch:
     """One patch inside a task. ``patch[name]`` reads a column of its rows.
 
-    The other parts stream by, so a patch that has any answers only one call of ``forecasts`` or ``gradients``.
+    The other parts stream by, so unless they are ``held``, a patch that has any answers only one call of ``forecasts``
+    or ``gradients``.
     """
 
     def __init__(self, rows: Iterator[pa.RecordBatch], record: RecordType, windows: Windows):
         self.row, self.record, self.windows = next(rows), record, windows
         self.own = Part(_pieces(self.row), record.measures)
         self._visits, self._has_neighbours = groupby(rows, lambda row: row["visit"][0].as_py()), False
+        self._held: list[Part] | None = None
 
     def __getitem__(self, name: str):
         return self.row[name][0].as_py()
 
     def neighbours(self) -> Iterator[Part]:
         """The parts of other tiles, on the next of the visits that ``Patches.map`` was asked for."""
+        if self._held is not None:
+            return iter(self._held)
         visit, rows = next(self._visits, (None, ()))
         if visit is None and self._has_neighbours:
             raise RuntimeError("the other parts of this patch have already gone by")
         self._has_neighbours = visit is not None
         return (Part(_pieces(row), self.record.measures) for row in rows)
 
-    def unite(self) -> None:
-        """Make the turbines of all parts the patch's own. The caller must have checked that they fit."""
-        pieces = pa.concat_arrays([part.pieces for part in (self.own, *self.neighbours())])
-        self.own, self._has_neighbours = Part(pieces, self.record.measures), False
+    def held(self) -> Patch:
+        """This patch with all its parts in memory, for any number of passes. The caller must know that they fit."""
+        self._held = list(self.neighbours())
+        return self
 
     @cached_property
     def targets(self) -> np.ndarray:
         """The targets of the own turbines as (positions, receivers, targets)."""
         return self.own.series[:, :, [self.record.measures.index(name) for name in self.record.targets]]
 
-    @property
+    @cached_property
     def labels(self) -> np.ndarray:
         """The labels of the own turbines as (samples, steps, receivers, targets)."""
         later = self.targets[self.windows.inputs :]
         return np.moveaxis(sliding_window_view(later, self.windows.outputs, axis=0), -1, 1)
 
-    def wiring(self, part: Part, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The turbines of ``part`` with a link into the tile, and their weights over N - 1 as (receivers, senders).
+    def _weights(self, part: Part) -> np.ndarray:
+        """The edge weights as (receivers, senders): those of a saved graph, or else from the coordinates and sigma."""
+        weights = np.zeros((len(self.own), len(part)))
+        if self["sigma"] is None:
+            links = part.per_turbine("links")
+            seats, saved = (links.flatten().field(name).to_numpy() for name in ("seat", "weight"))
+            weights[seats, links.value_parent_indices().to_numpy()] = saved
+        elif self["sigma"] > 0:
+            offsets = (np.subtract.outer(self.own.per_turbine(axis), part.per_turbine(axis)) for axis in "xy")
+            weights = np.exp(-np.square(np.hypot(*offsets) / self["sigma"]))
+        return weights
 
-        Deriving the weights from coordinates saves shipping an edge list with every stretch of time.
-        """
-        distances = np.hypot(self.own.x[:, None] - part.x, self.own.y[:, None] - part.y)
-        weights = np.exp(-np.square(distances / self["sigma"])) if self["sigma"] > 0 else np.zeros_like(distances)
+    def wiring(self, part: Part, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """The turbines of ``part`` with a link into the tile, and their weights over N - 1 as (receivers, senders)."""
+        weights = self._weights(part)
         weights[weights <= threshold] = 0
         if part is self.own:
             np.fill_diagonal(weights, 0)
@@ -241,35 +255,35 @@ class Patches:
         return replace(self, rows=self.rows.where(condition))
 
     def with_columns_of(self, extras: DataFrame, *keys: str) -> Patches:
-        """The patches that match a row of ``extras``, with that row's other columns.
-
-        Without ``keys`` they are matched by their whole key, and stay where they are.
-        """
-        if keys:
-            return replace(
-                self, rows=self.rows.join(extras.hint("merge"), list(keys)).repartition(self.tasks, *self.key)
-            )
-        beside = extras.repartition(self.tasks, *self.key).hint("shuffle_hash")
-        return replace(self, rows=self.rows.join(beside, list(self.key)))
+        """The patches that match a row of ``extras`` in ``keys``, with that row's other columns."""
+        return replace(self, rows=self.rows.join(extras.hint("merge"), list(keys)).repartition(self.tasks, *self.key))
 
     @contextmanager
     def cached(self) -> Iterator[Patches]:
-        """Keep the patches, sealed, for several passes. Lost blocks are rebuilt from lineage."""
-        rows = self.rows.withColumn("pieces", F.arrow_udf(_seal, "binary")("pieces")).persist()
+        """Keep the patches, sealed, for several passes. Lost blocks are rebuilt from lineage.
+
+        Each part gains its number of ``senders`` and a ``digest`` of its contents.
+        """
+        described = self.rows.selectExpr(
+            "*", "size(array_distinct(pieces.turb_id)) AS senders", "xxhash64(sort_array(pieces)) AS digest"
+        )
+        rows = described.withColumn("pieces", F.arrow_udf(_seal, "binary")("pieces")).persist()
         try:
             yield replace(self, rows=rows)
         finally:
             rows.unpersist()
 
-    def map(self, work: Callable[[Iterator[Patch]], Iterable[dict]], schema: str, visits: int = 1) -> DataFrame:
+    def map(
+        self, work: Callable[[Iterator[Patch]], Iterable[dict]], schema: str, visits: int = 1, *, barrier: bool = False
+    ) -> DataFrame:
         """Give ``work`` the patches of each task. It yields columns of equal length, or constants, by name.
 
-        The parts of other tiles come by ``visits`` times.
+        The parts of other tiles come by ``visits`` times. With ``barrier``, all tasks start and fail together.
         """
         each_visit = f"explode(if(tile = other_tile, array(0), sequence(1, {visits}))) AS visit"
         parts = self.rows.selectExpr("*", each_visit).sortWithinPartitions(*self.key, "visit", "other_tile")
         open_patch = partial(Patch, record=self.record, windows=self.windows)
-        return parts.mapInArrow(partial(_run, work, open_patch, self.key, arrow_schema(schema)), schema)
+        return parts.mapInArrow(partial(_run, work, open_patch, self.key, arrow_schema(schema)), schema, barrier)
 
     def sum(
         self, work: Callable[[Iterator[Patch]], Iterable[tuple[int, np.ndarray]]], visits: int = 1
@@ -299,12 +313,13 @@ def cut_patches(
     payload = [name for name in pieces.columns if name not in ("farm_id", *period)]
     key = ("farm_id", "tile", *period)
     placed = pieces.select(*period, *payload).join(members, "turb_id").repartition(tasks, *key)
-    gathered = f"collect_list(struct(x, y, {', '.join(payload)})) AS pieces"
+    wiring = [name for name in ("x", "y", "links") if name in members.columns]
+    gathered = f"collect_list(struct({', '.join(payload + wiring)})) AS pieces"
     return Patches(aggregate(placed, [*key, "other_tile", "turbines", "sigma"], gathered), key, tasks, record, windows)
 
 
 def sample_patches(
-    datasets: Datasets, graph: FarmGraph | None, windows: Windows = WINDOWS, *, run_length: int | None = None
+    datasets: Datasets, graph: FarmGraph | None, windows: Windows = WINDOWS, *, run_length: int | str | None = None
 ) -> Patches:
     """Patches that between them hold every sample and turbine of the datasets exactly once.
 
@@ -322,20 +337,3 @@ def sample_patches(
     length = run_length or f"least(greatest({even_work}, {MIN_PATCH_SAMPLES}), {MAX_PATCH_SAMPLES})"
     runs = sample_runs(datasets, windows.span, length)
     return cut_patches(runs, members, SAMPLE_PERIOD, datasets.record, windows, lines)
-
-
-def whole_farm_patches(datasets: Datasets, graph: FarmGraph, windows: Windows, count: int) -> Patches:
-    """Each of ``count`` datasets as a single patch with a part per turbine, for ``Patch.unite``.
-
-    They come largest first and, if there are few, one to a task, so that no long job starts last.
-    """
-    untiled = graph.members.where("tile = other_tile").selectExpr(
-        "* EXCEPT (tile, other_tile)", "0 AS tile", "xxhash64(turb_id) | 1 AS other_tile"
-    )
-    runs = sample_runs(datasets, windows.span, "positions")
-    whole = cut_patches(runs, untiled, SAMPLE_PERIOD, datasets.record, windows, sum(datasets.lines_by_file.values()))
-    tasks = min(max(count, 1), whole.tasks * PATCHES_PER_TASK)
-    largest_first = [F.expr("turbines * samples").desc(), "farm_id"]
-    places = datasets.sample_counts(windows.span).repartitionByRange(tasks, *largest_first)
-    places = materialize(places.selectExpr("farm_id", "spark_partition_id() AS place"))
-    return replace(whole, rows=whole.rows.join(places, "farm_id").repartitionById(tasks, "place"), tasks=tasks)

@@ -84,13 +84,17 @@ class FarmGraph:
         return spread(pairs, "farm_id", "other_tile").join(others.hint("merge"), ["farm_id", "other_tile"])
 
     @cached_property
-    def _tile_pairs(self) -> DataFrame:
-        """Every tile beside every tile of its farm, itself included, with the farm's ``sigma``."""
+    def sigmas(self) -> DataFrame:
+        """Each farm's ``sigma``, beside the number of its ``last_tile``."""
         # Both directions of an edge are equally long, so one is enough.
         one_way = _measured(self._beside_tiles(self.tiles, "tile"), "farm_id", "last_tile", "tile", "other_tile")
         distances = one_way.where("other_tile < tile OR src < dst")
-        sigmas = aggregate(distances, ["farm_id", "last_tile"], "stddev_pop(dist) AS sigma")
-        per_tile = sigmas.selectExpr("farm_id", "sigma", "explode(sequence(0L, last_tile)) AS tile")
+        return aggregate(distances, ["farm_id", "last_tile"], "stddev_pop(dist) AS sigma")
+
+    @cached_property
+    def _tile_pairs(self) -> DataFrame:
+        """Every tile beside every tile of its farm, itself included, with the farm's ``sigma``."""
+        per_tile = self.sigmas.selectExpr("farm_id", "sigma", "explode(sequence(0L, last_tile)) AS tile")
         return self._beside_tiles(self.tiles.join(per_tile.hint("merge"), ["farm_id", "tile"]), "last_tile")
 
     @cached_property
@@ -147,6 +151,39 @@ class FarmGraph:
         return self.member_count
 
 
+@dataclass(frozen=True)
+class SavedGraph(FarmGraph):
+    """Graphs that were measured before. Each of the ``sited`` turbines comes with its farm's ``sigma``.
+
+    Given ``saved_links``, which must include all above the threshold, the network runs on their weights and no distance
+    is computed at all. Without them, only the pairs within reach are measured.
+    """
+
+    saved_links: DataFrame | None = None
+
+    @cached_property
+    def sigmas(self) -> DataFrame:
+        sigmas = self.sited.select("farm_id", "sigma").distinct()
+        return sigmas.join(self.tiles.where("tile = 0").select("farm_id", "last_tile"), "farm_id")
+
+    @property
+    def _members(self) -> DataFrame:
+        """In place of coordinates, a member has its ``links`` into the tile, whose turbines have a ``seat`` by id."""
+        if self.saved_links is None:
+            return super()._members
+        seats = self.tiles.selectExpr("*", "posexplode(sort_array(sites.turb_id)) AS (seat, turb_id)")
+        links = self.saved_links.where(f"weight > {self.threshold}D")
+        into = links.join(seats.selectExpr("turb_id AS dst", "tile", "seat"), "dst")
+        into = into.selectExpr("src AS turb_id", "tile", "struct(seat, weight) AS link")
+        senders = aggregate(
+            union_all([into, seats.select("turb_id", "tile")]),
+            ["turb_id", "tile"],
+            "sort_array(collect_list(link)) AS links",
+        )
+        homes = seats.selectExpr("turb_id", "farm_id", "turbines", "double(NULL) AS sigma", "tile AS other_tile")
+        return senders.join(homes, "turb_id")
+
+
 def estimate_sigma(sited: DataFrame, group_size: int = ESTIMATE_GROUP_SIZE) -> DataFrame:
     """Each farm's ``sigma``, at a cost that is linear in its number of turbines.
 

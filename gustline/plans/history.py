@@ -37,6 +37,7 @@ __all__ = [
     "load_history_csv",
     "check_history_series",
     "check_dataset_graphs",
+    "refresh_history_datasets",
     "prepare_history_datasets",
     "collect_turbine_series",
     "sliding_samples",
@@ -72,7 +73,7 @@ def read_graph_datasets(
 ) -> tuple[Datasets, FarmGraph]:
     """The prepared datasets together with the farms' graphs, which is all that the network runs on."""
     if datasets_dir:
-        graph = FarmGraph(SavedDatasets(Workspace(spark, datasets_dir)).sites(), threshold)
+        graph = SavedDatasets.open(Workspace(spark, datasets_dir)).graph(threshold)
     else:
         graph = FarmGraph(sited_turbines(read_table(spark, data_dir, "turbine_sites")), threshold)
     read = partial(read_datasets, spark, data_dir, *files, datasets_dir=datasets_dir, discard=discard)
@@ -126,12 +127,23 @@ def check_dataset_graphs(spark: SparkSession, data_dir: str, *, strict: bool = F
     return report
 
 
+def refresh_history_datasets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, discard: Sequence[str] = ()
+) -> DataFrame:
+    """Bring the saved datasets up to date with the history and locations, and say what became of each.
+
+    The ``outcome`` is 'refused', with the ``refusal`` as its reason, or else 'new', 'reused' or 'rebuilt'.
+    """
+    saved = SavedDatasets(Workspace(spark, out_dir), TURBINE.without(discard))
+    return saved.refresh_history(*(read_table(spark, data_dir, name) for name in ("history_rows", "turbine_sites")))
+
+
 def prepare_history_datasets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, discard: Sequence[str] = ()
 ) -> DataFrame:
-    """Save each history file as a clean dataset with its edges and metadata. Finished datasets are reused."""
+    """Save each history file as a clean dataset with its edges and metadata. Unchanged datasets are reused."""
     saved = SavedDatasets(Workspace(spark, out_dir), TURBINE.without(discard))
-    saved.build_missing(read_table(spark, data_dir, "history_rows"), read_table(spark, data_dir, "turbine_sites"))
+    refresh_history_datasets(spark, data_dir, saved.workspace.folder, discard=discard)
     return saved.load().rows()
 
 

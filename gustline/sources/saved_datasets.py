@@ -1,13 +1,16 @@
-"""Prepared datasets kept in a workspace, so that each is built only once and later jobs need nothing else.
+"""Prepared datasets kept in a workspace, so that each is built only when it changes and later jobs need nothing else.
 
-Series, sites and edges are written per *build*. The metadata table is written last and names the build that
-holds each dataset, so whatever a stopped run left behind is never read, and its datasets are built again.
-Series are kept as strips, so that loading them is a plain scan.
+A *refresh* compares fingerprints of every dataset's input, and of every farm's locations, with those in the *catalog*.
+It writes the series of the changed datasets, and the sites and edges of the changed farms, as a new *build*. Only then
+does it add a version of the catalog, which names the builds that hold each dataset. So whatever a stopped refresh left
+behind is never read, and neither is the older copy of a dataset that is now refused or gone. Series are kept as
+strips, so that loading them is a plain scan.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -15,63 +18,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.config import EDGE_THRESHOLD, TURBINE, RecordType
-from gustline.operators.datasets import Datasets, history_datasets, refused_datasets, strip_schema
-from gustline.operators.graph import FarmGraph
-from gustline.operators.history import DATASET, first_slots, invalid_lines
+from gustline.functions.versions import fingerprint
+from gustline.operators.datasets import Datasets, history_datasets, strip_schema
+from gustline.operators.graph import FarmGraph, SavedGraph
+from gustline.operators.history import DATASET, SLOTS_PER_DAY, invalid_lines
 from gustline.operators.quality import DataQualityError, require_none
 from gustline.operators.sites import sited_turbines, unusable_sites
-from gustline.runtime import aggregate, run_together
-from gustline.sources.files import Folder
+from gustline.runtime import aggregate, empty_frame, run_together
 from gustline.sources.tables import SCHEMAS
 from gustline.sources.workspace import Workspace, materialize
 
-_METADATA = (
-    "farm_id bigint, file_no int, turbines bigint, positions bigint, features array<string>, columns array<string>, "
-    "feature_width int, targets array<string>, target_width int, threshold double, build string"
+_SUMMARY = "farm_id bigint, file_no int, turbines bigint, positions bigint, refusal string"
+_CATALOG = (
+    f"{_SUMMARY}, outcome string, input_print string, sites_print string, build string, graph_build string, "
+    "features array<string>, columns array<string>, feature_width int, targets array<string>, target_width int, "
+    "threshold double"
 )
+_SITES = f"{SCHEMAS['turbine_sites']}, sigma double"
 _EDGES = "farm_id bigint, src string, dst string, dist double, weight double"
 
+#: Prepares the datasets that are rows of its first argument, for the sited turbines of their farms in the second.
+type Preparation = Callable[[DataFrame, DataFrame], Datasets]
+
 
 class SavedDatasets:
-    """The tables ``series``, ``sites``, ``edges`` and ``metadata`` of one workspace."""
+    """The tables ``series``, ``sites``, ``edges`` and ``catalog`` of one workspace."""
 
     def __init__(self, workspace: Workspace, record: RecordType = TURBINE, threshold: float = EDGE_THRESHOLD):
         self.workspace, self.record, self.threshold = workspace, record, threshold
 
     @classmethod
-    def open(cls, workspace: Workspace) -> SavedDatasets:
-        """The datasets that a workspace has, with the features and the edge threshold that its metadata names."""
-        if not Folder(workspace.spark, workspace.folder).has("metadata"):
+    def open(cls, workspace: Workspace, *, required: bool = True) -> SavedDatasets:
+        """The datasets that a workspace has, with the features and the edge threshold that its catalog names."""
+        if required and not workspace.versions("catalog"):
             raise DataQualityError(f"no datasets were prepared in {workspace.folder}")
-        if (saved := cls(workspace).metadata().first()) is None:
+        if (saved := cls(workspace).catalog().first()) is None:
             return cls(workspace)
         targets = tuple(saved.columns[saved.features.index(title)] for title in saved.targets)
         record = RecordType("saved", tuple(saved.columns), targets, titles=tuple(saved.features))
         return cls(workspace, record, saved.threshold)
 
+    def catalog(self) -> DataFrame:
+        """One row for every dataset of the last refresh, with its ``outcome``."""
+        spark, versions = self.workspace.spark, self.workspace.versions("catalog")
+        return spark.read.schema(_CATALOG).parquet(versions[-1]) if versions else empty_frame(spark, _CATALOG)
+
     def metadata(self) -> DataFrame:
-        """One row per finished dataset, with its sizes, its feature order and the widths a model needs."""
-        return self.workspace.load("metadata", _METADATA)
+        """One row per saved dataset, with its sizes, its feature order and the widths a model needs."""
+        return self.catalog().where("refusal IS NULL").drop("outcome")
 
-    def _finished(self, name: str, schema: str, *keys: str) -> DataFrame:
-        rows = self.workspace.load(name, f"{schema}, build string")
-        return rows.join(self.metadata(), [*keys, "build"], "left_semi").drop("build")
+    def _current(self, name: str, schema: str, *keys: str) -> DataFrame:
+        """The rows of a table that the catalog names, by ``keys`` whose last is the build. No other build is read."""
+        named, rows = self.metadata().select(*keys), self.workspace.load(name, f"{schema}, {keys[-1]} string")
+        builds = [build for (build,) in named.select(keys[-1]).distinct().collect()]
+        return rows.where(F.col(keys[-1]).isin(builds)).join(named, list(keys), "left_semi").drop(keys[-1])
 
     def sites(self) -> DataFrame:
-        """The turbines of the farms that have a finished dataset, where they stood when the first was saved."""
-        return self._finished("sites", SCHEMAS["turbine_sites"], "farm_id").distinct()
+        """The turbines of the farms that have a saved dataset, with their farm's ``sigma``."""
+        return self._current("sites", _SITES, "farm_id", "graph_build")
+
+    def _links(self) -> DataFrame:
+        return self._current("edges", _EDGES, "farm_id", "graph_build")
 
     def edges(self) -> DataFrame:
-        """The edges of non-zero weight of each finished dataset."""
-        edges = self.workspace.load("edges", f"{_EDGES}, build string").join(self.metadata(), ["farm_id", "build"])
-        return edges.select(*DATASET, "src", "dst", "dist", "weight")
+        """The edges of non-zero weight of each saved dataset."""
+        return self._links().join(self.metadata(), "farm_id").select(*DATASET, "src", "dst", "dist", "weight")
+
+    def graph(self, threshold: float | None = None) -> SavedGraph:
+        """The saved graphs. For a ``threshold`` below theirs, the further links are found with the saved sigma."""
+        threshold = self.threshold if threshold is None else threshold
+        return SavedGraph(self.sites(), threshold, saved_links=self._links() if threshold >= self.threshold else None)
 
     def load(self) -> Datasets:
-        """The finished datasets in the form that sampling, scoring and training take."""
-        strips = self._finished("series", strip_schema(self.record), *DATASET)
-        summary = self.metadata().selectExpr(*DATASET, "turbines", "positions", "string(NULL) AS refusal")
-        lines_by_file = dict(aggregate(summary, ["file_no"], "sum(turbines * positions)").collect())
-        return Datasets(strips, summary, self.sites(), self.record, lines_by_file)
+        """The saved datasets in the form that sampling, scoring and training take."""
+        summary = self.metadata().select(*DATASET, "turbines", "positions", "refusal")
+        strips, sites, lines = run_together(
+            self.workspace.spark,
+            lambda: self._current("series", strip_schema(self.record), *DATASET, "build"),
+            self.sites,
+            aggregate(summary, ["file_no"], "sum(turbines * positions)").collect,
+        )
+        return Datasets(strips, summary, sites.drop("sigma"), self.record, dict(lines))
+
+    def times(self) -> DataFrame:
+        """For datasets from a source with its own time column: the ``time`` at each dataset's every ``pos``."""
+        times = self.workspace.spark.read.parquet(self.workspace.path("times"))
+        strips = self._current("series", strip_schema(self.record), *DATASET, "build")
+        blocks = strips.select(*DATASET, "first_pos", "slots").distinct().join(self.metadata(), list(DATASET))
+        slots = blocks.selectExpr("*", "posexplode(slots) AS (i, slot)")
+        return slots.join(times, ["build", "slot"]).selectExpr(*DATASET, "first_pos + i AS pos", "time")
 
     @property
     def _settings(self) -> dict[str, object]:
@@ -85,50 +120,98 @@ class SavedDatasets:
             "threshold": float(self.threshold),
         }
 
-    def _require_same_settings(self) -> None:
+    def _compare(self, inputs: DataFrame, sited: DataFrame) -> DataFrame:
+        """``inputs`` with their entry ``before``, whether they are ``unchanged``, and any ``graph_build`` that fits."""
+        catalog = self.catalog()
         differences = [F.col(name) != F.lit(value) for name, value in self._settings.items()]
-        others = self.metadata().where(F.array_contains(F.array(*differences), True))
+        others = catalog.where(F.array_contains(F.array(*differences), True))
         require_none(others, "this folder holds datasets that were prepared with other settings")
-
-    def add(self, datasets: Datasets) -> DataFrame:
-        """Save those of ``datasets`` that are not finished yet, and return the summary of these."""
-        self._require_same_settings()
-        workspace, build, finished = self.workspace, f"b{uuid.uuid4().hex}", self.metadata()
-        tables = {
-            "series": datasets.strips.join(finished, list(DATASET), "left_anti"),
-            "sites": datasets.sited,
-            "edges": FarmGraph(datasets.sited, self.threshold).links().drop("turbines", "sigma"),
-        } | ({} if datasets.times is None else {"times": datasets.times})
-        summary, *_ = run_together(
-            workspace.spark,
-            lambda: materialize(datasets.summary.join(finished, list(DATASET), "left_anti")),
-            *[partial(workspace.save, f"{name}/build={build}", rows) for name, rows in tables.items()],
+        farms = aggregate(sited, ["farm_id"], f"{fingerprint(['turb_id', 'x', 'y'])} AS sites_print")
+        graphs = aggregate(catalog, ["farm_id", "sites_print"], "max(graph_build) AS graph_build")
+        compared = inputs.join(farms.join(graphs, ["farm_id", "sites_print"], "left"), "farm_id", "left")
+        compared = compared.join(catalog.selectExpr(*DATASET, "struct(*) AS before"), list(DATASET), "left")
+        unchanged = "before.input_print <=> input_print AND before.sites_print <=> sites_print AS unchanged"
+        return materialize(compared.selectExpr("*", unchanged))
+
+    def _build(self, build: str, stale: DataFrame, sited: DataFrame, prepare: Preparation) -> DataFrame:
+        """Write the ``stale`` datasets, and the graphs that their farms lack, and return their summary."""
+        save, spark = self.workspace.save, self.workspace.spark
+        placed = materialize(sited.join(stale, "farm_id", "left_semi"))
+
+        def series() -> DataFrame:
+            datasets = prepare(stale, placed)
+            tables = {"series": datasets.strips} | ({} if datasets.times is None else {"times": datasets.times})
+            writes = [partial(save, f"{name}/build={build}", rows) for name, rows in tables.items()]
+            return run_together(spark, lambda: materialize(datasets.summary), *writes)[0]
+
+        def graphs() -> None:
+            if (unmeasured := stale.where("graph_build IS NULL AND sites_print IS NOT NULL")).isEmpty():
+                return
+            moved = placed.join(unmeasured, "farm_id", "left_semi")
+            sites = save(f"sites/graph_build={build}", moved.join(FarmGraph(moved).sigmas.drop("last_tile"), "farm_id"))
+            save(f"edges/graph_build={build}", SavedGraph(sites, self.threshold).links().drop("turbines", "sigma"))
+
+        return run_together(spark, series, graphs)[0]
+
+    def refresh(self, inputs: DataFrame, sited: DataFrame, prepare: Preparation) -> DataFrame:
+        """Make the saved datasets those of ``inputs``, which has each one's fingerprint as ``input_print``.
+
+        Returns their sizes and ``outcome``: 'refused', with the ``refusal``, or else 'new', 'reused' or 'rebuilt'. A
+        dataset is prepared again only if its fingerprint or its farm's ``sited`` turbines have changed.
+        """
+        compared, build = self._compare(inputs, sited), f"b{uuid.uuid4().hex}"
+        stale, built = compared.where("NOT unchanged"), empty_frame(self.workspace.spark, _SUMMARY)
+        if not self.workspace.versions("catalog") or not stale.isEmpty():
+            built = self._build(build, stale, sited, prepare)
+        refusal = "CASE WHEN unchanged THEN before.refusal WHEN now IS NULL THEN 'no_usable_lines' ELSE now.refusal END"
+        outcome = """CASE WHEN refusal IS NOT NULL THEN 'refused'
+                          WHEN before IS NULL OR before.refusal IS NOT NULL THEN 'new'
+                          WHEN unchanged THEN 'reused' ELSE 'rebuilt' END AS outcome"""
+        judged = compared.join(built.selectExpr(*DATASET, "struct(*) AS now"), list(DATASET), "left")
+        sizes = ("turbines", "positions")
+        entries = judged.selectExpr("*", f"{refusal} AS refusal").selectExpr(
+            *DATASET,
+            *[f"if(refusal IS NULL, if(unchanged, before.{name}, now.{name}), NULL) AS {name}" for name in sizes],
+            "refusal",
+            outcome,
+            "input_print",
+            "sites_print",
+            f"if(unchanged, before.build, '{build}') AS build",
+            f"coalesce(graph_build, '{build}') AS graph_build",
         )
-        described = {name: F.lit(value) for name, value in (self._settings | {"build": build}).items()}
-        workspace.append("metadata", summary.where("refusal IS NULL").drop("refusal").withColumns(described))
-        return summary
-
-    def times(self) -> DataFrame:
-        """For datasets from a source with its own time column: the ``time`` at each dataset's every ``pos``."""
-        times = self.workspace.spark.read.parquet(self.workspace.path("times"))
-        blocks = self._finished("series", strip_schema(self.record), *DATASET).select(*DATASET, "first_pos", "slots")
-        slots = blocks.distinct().join(self.metadata(), list(DATASET)).selectExpr("*", "posexplode(slots) AS (i, slot)")
-        return slots.join(times, ["build", "slot"]).selectExpr(*DATASET, "first_pos + i AS pos", "time")
-
-    def build_missing(self, history: DataFrame, sites: DataFrame) -> None:
-        """Prepare and save the datasets of ``history`` that are not finished, and report what cannot be used."""
-        self._require_same_settings()
-        workspace, finished, placed = self.workspace, self.metadata(), self.sites()
-        pending = history.join(finished, list(DATASET), "left_anti")
-        files = first_slots(pending)
-        unplaced = sited_turbines(sites).join(placed, "farm_id", "left_anti").join(placed, "turb_id", "left_anti")
-        sited = unplaced.unionByName(placed).join(files, "farm_id", "left_semi")
-        datasets, *_ = run_together(
+        described = entries.withColumns({name: F.lit(value) for name, value in self._settings.items()})
+        return self.workspace.add_version("catalog", described).select(*DATASET, "outcome", "refusal", *sizes)
+
+    def refresh_history(self, history: DataFrame, sites: DataFrame) -> DataFrame:
+        """``refresh`` from the lines of history files, valid or not, and report what cannot be used."""
+        workspace, cells = self.workspace, ["line_id", "turb_id", "day_no", "tmstamp", *self.record.measures]
+        first_slot = f"bigint(min(day_no)) * {SLOTS_PER_DAY} AS first_slot"
+        inputs = aggregate(history, DATASET, f"{fingerprint(cells)} AS input_print", first_slot)
+
+        def prepare(stale: DataFrame, sited: DataFrame) -> Datasets:
+            datasets = history_datasets(history.join(stale, list(DATASET), "left_semi"), sited, self.record)
+            strips = datasets.strips.join(stale.select(*DATASET, "first_slot"), list(DATASET))
+            from_first_day = F.expr("transform(slots, slot -> slot - first_slot)")
+            return replace(datasets, strips=strips.withColumn("slots", from_first_day).drop("first_slot"))
+
+        outcomes, *_ = run_together(
             workspace.spark,
-            lambda: history_datasets(pending, sited, self.record),
+            lambda: self.refresh(inputs, sited_turbines(sites), prepare),
             lambda: workspace.save("invalid_lines", invalid_lines(history)),
             lambda: workspace.save("unusable_sites", unusable_sites(sites)),
         )
-        from_first_day = F.expr("transform(slots, slot -> slot - first_slot)")
-        strips = datasets.strips.join(files, list(DATASET)).withColumn("slots", from_first_day).drop("first_slot")
-        workspace.save("refused_datasets", refused_datasets(files, self.add(replace(datasets, strips=strips))))
+        refused = outcomes.where("refusal IS NOT NULL").selectExpr(*DATASET, "refusal AS reason")
+        workspace.save("refused_datasets", refused)
+        return outcomes
+
+    def save(self, datasets: Datasets) -> DataFrame:
+        """``refresh`` from datasets that are already prepared. Only those whose series or times differ are written."""
+        strips = materialize(datasets.strips)
+        times = "" if datasets.times is None else datasets.times.selectExpr(fingerprint(["slot", "time"])).first()[0]
+        contents = datasets.summary.select(*DATASET).join(strips, list(DATASET), "left")
+        inputs = aggregate(contents, DATASET, f"concat({fingerprint(strips.columns)}, '/{times}') AS input_print")
+
+        def prepare(stale: DataFrame, sited: DataFrame) -> Datasets:
+            return replace(datasets, strips=strips.join(stale, list(DATASET), "left_semi"))
+
+        return self.refresh(inputs, datasets.sited, prepare)

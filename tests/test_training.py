@@ -9,7 +9,8 @@ from gustline.config import TURBINE, RecordType, Training, Windows
 from gustline.model import patches
 from gustline.model.network import Network, layer_shapes
 from gustline.model.runs import Run, Tally
-from gustline.model.training import TASK_NUMBERS, train_per_farm
+from gustline.model.teams import seat, team_slots
+from gustline.model.training import TASK_BYTES, train_per_farm
 from gustline.operators.quality import DataQualityError
 from gustline.plans import backtest, history, training
 from gustline.plans.terms_sql import LATEST_ORIGIN, look_backs
@@ -171,23 +172,24 @@ def _literal_adam(expected, farm_id: int, settings: Training) -> tuple[dict, lis
 
 
 @pytest.mark.parametrize(
-    "task_numbers, tile_size, tasks",
-    [(TASK_NUMBERS, 2, 1), (0, 2, 5), (9_000, 256, 2)],
-    ids=["alone", "spread", "both"],
+    "task_bytes, tile_size, tasks, in_teams",
+    [(TASK_BYTES, 2, 1, {False}), (90_000, 2, 1, {True}), (1, 2, 5, set()), (80_000, 256, 2, {False})],
+    ids=["alone", "teams", "streamed", "alone_and_streamed"],
 )
 def test_every_farm_takes_the_steps_of_a_literal_adam_loop(
-    spark, made_up_dir, monkeypatch, task_numbers, tile_size, tasks
+    spark, made_up_dir, monkeypatch, task_bytes, tile_size, tasks, in_teams
 ):
+    seatings = []
     monkeypatch.setattr(patches, "_task_count", lambda *args: tasks)
-    monkeypatch.setattr("gustline.model.training.SPREAD_RUN_LENGTH", 16)
+    monkeypatch.setattr("gustline.model.training.seat", lambda *args: seatings.append(seat(*args)) or seatings[-1])
+    monkeypatch.setattr("gustline.model.training.team_slots", lambda *args: min(team_slots(*args), 4))
     expected = brute_force.folder(made_up_dir)
     datasets, graph = history.read_graph_datasets(spark, made_up_dir)
     settings = Training(
         hidden_dim=4, hidden_win=6, epochs=2, batch_size=10 if tasks == 1 else 32, rate=0.01, restarts=0
     )
-    trained = train_per_farm(
-        datasets, replace(graph, tile_size=tile_size), settings, task_numbers=task_numbers
-    ).collect()
+    trained = train_per_farm(datasets, replace(graph, tile_size=tile_size), settings, task_bytes=task_bytes).collect()
+    assert {seating.has_teams for seating in seatings[:1]} == in_teams
     assert sorted(model.farm_id for model in trained) == sorted(expected.files(1))
     for model in trained:
         weights, losses = _literal_adam(expected, model.farm_id, settings)
