@@ -34,8 +34,8 @@ class Architecture:
 
     context: int = 16
     stride: int = 12
-    width: int = 8
-    classes: int = 32
+    width: int = 12
+    classes: int = 48
     embeddings: int = 4_096
 
     def __post_init__(self) -> None:

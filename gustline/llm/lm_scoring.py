@@ -1,15 +1,15 @@
 """Scoring texts by their probability under a causal self-attention model that is trained on the corpus itself.
 
-Texts are tokenized once, into a table with one partition per training step. Subword counts over all training
-texts fix the model's classes. The weights are warmed up on a bounded sample of excerpts and then take one epoch
-over *all* training texts: at each step the tasks compute exact gradients on their share of that step's texts,
-Spark adds them up, and one Adam update follows. So the model does not depend on how the rows are partitioned,
-beyond rounding.
+Texts are tokenized once, into a table with one partition per round of training. Subword counts over all training
+texts fix the model's classes. The weights then take one epoch over *all* training texts, by local SGD (Stich, 2019):
+a round's texts are dealt into *lanes* of bounded size, a task takes many Adam steps along each lane, and Spark averages
+how far the lanes have moved the weights. More text makes more lanes and so more steps, and no text leaves the tasks.
+Rounds and lanes are drawn by a hash, so the model does not depend on how the rows are partitioned, beyond rounding.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -20,87 +20,72 @@ from pyspark.sql import DataFrame
 
 from gustline.llm.arrays import as_binaries, from_binaries
 from gustline.llm.attention import Architecture, AttentionModel
-from gustline.llm.frames import Batches, bounded, least_draws, map_batches, row_key, stage
+from gustline.llm.frames import map_batches, one_by_one, row_key, stage, vector_sum
 from gustline.llm.subwords import Subwords
 from gustline.llm.words import Words
 from gustline.model.network import Adam
 from gustline.runtime import aggregate
 
+_WARM_UP_STEPS = 8
+
 
 @dataclass(frozen=True)
 class Schedule:
-    """``warm_steps`` steps on ``warm_windows`` windows of the ``excerpts`` each, then ``steps`` over the corpus."""
-
-    excerpts: int = 4_096
-    excerpt_length: int = 512
-    warm_steps: int = 800
-    warm_windows: int = 171
-    warm_rate: float = 0.03
-    steps: int = 8
-    rate: float = 0.002
+    """Each of ``rounds`` has at least ``min_lanes`` lanes, and as many more as keep them to about ``lane_subwords``.
+
+    A lane is used up in ``lane_steps`` steps, or fewer if a step would have less than ``min_windows`` windows. The
+    ``rate`` falls evenly towards 0 over all rounds.
+    """
+
+    rounds: int = 8
+    min_lanes: int = 2
+    lane_subwords: int = 1 << 21
+    lane_steps: int = 128
+    min_windows: int = 4
+    rate: float = 0.04
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.excerpts, self.excerpt_length, self.steps) < 1:
-            raise ValueError("training needs at least one excerpt and one step over the corpus")
+        if min(self.rounds, self.min_lanes, self.lane_subwords, self.lane_steps, self.min_windows) < 1:
+            raise ValueError("all counts of a schedule must be positive")
 
 
 def _tokenize(subwords: Subwords, batch: pa.RecordBatch) -> dict:
     return {"ids": as_binaries(*subwords.encode(Words(pc.ascii_lower(batch["text"])).spaced()))}
 
 
-def _corpus_sum(texts: DataFrame, dtype: np.dtype, size: int, measure: Callable) -> np.ndarray:
-    """The sum of the vectors of ``size`` numbers that ``measure(ids, bounds)`` gives for all batches of ``texts``."""
-
-    def task_sum(batches: Batches) -> Batches:
-        total = sum((measure(*from_binaries(batch["ids"], dtype)) for batch in bounded(batches)), np.zeros(size))
-        yield pa.record_batch({"place": np.flatnonzero(total), "part": total[total != 0]})
-
-    parts = texts.select("ids").mapInArrow(task_sum, "place bigint, part double")
-    sums = aggregate(parts, ["place"], "sum(part) AS total").toArrow()
-    return np.bincount(sums["place"].to_numpy(), sums["total"].to_numpy(), size)
-
-
-def _subword_counts(size: int, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.append(np.bincount(ids, minlength=size), len(bounds) - 1)
+def _subword_counts(size: int, dtype: np.dtype, batch: pa.RecordBatch) -> np.ndarray:
+    return np.append(np.bincount(from_binaries(batch["ids"], dtype)[0], minlength=size), len(batch))
 
 
-def _gradient_and_count(model: AttentionModel, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.append(model.loss_gradient(model.windows(ids, bounds)), len(ids) + len(bounds) - 1)
-
-
-def _descend(model: AttentionModel, steps: int, rate: float, gradient: Callable) -> AttentionModel:
-    """Adam on ``gradient(model, step)``, at a rate that falls evenly towards 0."""
+def _follow_lane(
+    model: AttentionModel, schedule: Schedule, round_no: int, dtype: np.dtype, lane: pa.RecordBatch
+) -> np.ndarray:
+    """How far one pass over a lane's windows moves the weights, times its predictions, followed by their number."""
+    windows = model.windows(*from_binaries(lane["texts"].flatten(), dtype))
+    shuffled = np.random.default_rng(schedule.seed).permutation(len(windows.inputs))
+    steps = min(math.ceil(len(shuffled) / schedule.min_windows), schedule.lane_steps)
     optimizer = Adam.starting_at(model.weights.astype(float))
-    for step in range(steps):
-        optimizer.step(gradient(model, step), rate * (1 - step / steps))
-        model = replace(model, weights=optimizer.weights.astype(np.float32))
-    return model
+    for step, batch in enumerate(map(windows.pick, np.array_split(shuffled, steps))):
+        gradient = replace(model, weights=optimizer.weights.astype(np.float32)).loss_gradient(batch)
+        left = 1 - (round_no + step / steps) / schedule.rounds
+        optimizer.step(gradient / batch.real.sum(), schedule.rate * left * min((step + 1) / _WARM_UP_STEPS, 1))
+    return np.append(optimizer.weights - model.weights, 1) * windows.real.sum()
 
 
 def _train(texts: DataFrame, subwords: Subwords, architecture: Architecture, schedule: Schedule) -> AttentionModel:
-    rng, dtype = np.random.default_rng(schedule.seed), subwords.dtype
-    counts = _corpus_sum(texts, dtype, subwords.size + 1, partial(_subword_counts, subwords.size))
+    counts = vector_sum(texts.select("ids"), subwords.size + 1, partial(_subword_counts, subwords.size, subwords.dtype))
+    rng, lanes = np.random.default_rng(schedule.seed), counts.sum() / schedule.rounds / schedule.lane_subwords
     model = AttentionModel.untrained(architecture, counts, np.append(subwords.opens_word, True), rng)
-    if not counts.any():
-        return model
-
-    first = f"pmod(draw, greatest(length(ids) div {dtype.itemsize} - {schedule.excerpt_length}, 0) + 1)"
-    excerpt = f"substring(ids, int({first}) * {dtype.itemsize} + 1, {schedule.excerpt_length * dtype.itemsize})"
-    sample = least_draws(texts.selectExpr("draw", f"{excerpt} AS ids"), int(counts[-1]), schedule.excerpts).toArrow()
-    windows = model.windows(*from_binaries(sample["ids"].combine_chunks(), dtype))
-
-    def on_excerpts(model: AttentionModel, step: int) -> np.ndarray:
-        some = windows.pick(rng.integers(len(windows.inputs), size=schedule.warm_windows))
-        return model.loss_gradient(some) / some.real.sum()
-
-    def on_corpus(model: AttentionModel, step: int) -> np.ndarray:
-        share = texts.where(f"step = {step}")
-        sums = _corpus_sum(share, dtype, len(model.weights) + 1, partial(_gradient_and_count, model))
-        return sums[:-1] / max(sums[-1], 1)
-
-    model = _descend(model, schedule.warm_steps, schedule.warm_rate, on_excerpts)
-    return _descend(model, schedule.steps, schedule.rate, on_corpus)
+    lane = f"pmod(draw, {max(math.ceil(lanes), schedule.min_lanes)}) AS lane"
+    # As a set, a row that is repeated without end cannot swell its lane.
+    gathered = "sort_array(collect_set(struct(draw, ids))).ids AS texts"
+    for round_no in range(schedule.rounds if counts.any() else 0):
+        follow = partial(_follow_lane, model, schedule, round_no, subwords.dtype)
+        dealt = aggregate(texts.where(f"round_no = {round_no}"), [lane], gathered)
+        moved = vector_sum(dealt, len(model.weights) + 1, follow, one_by_one)
+        model = replace(model, weights=(model.weights + moved[:-1] / max(moved[-1], 1)).astype(np.float32))
+    return model
 
 
 def _score(model: AttentionModel, dtype: np.dtype, batch: pa.RecordBatch) -> dict:
@@ -121,17 +106,16 @@ def attention_scores(
 
     The model learns from the rows for which the SQL condition ``train_where`` is true; without any, all subwords
     are equally likely. It sees a text as its words, with A to Z in lower case and a space before each, followed
-    by an end mark that is scored too. A null or empty text is that mark alone. A repeated row is learned from
-    each time. Other columns are left behind.
+    by an end mark that is scored too. A null or empty text is that mark alone. A repeated row is scored each
+    time, and counted each time, but trained on once. Other columns are left behind.
     """
     rows = docs.selectExpr(f"{row_key('text')} AS key", "doc_id", "string(text) AS text", f"{train_where} AS trains")
     rows = rows.selectExpr(
         "* EXCEPT (trains)",
         f"xxhash64(key, {schedule.seed}) AS draw",
-        f"if(trains, pmod(hash(draw), {schedule.steps}), -1) AS step",
+        f"if(trains, pmod(hash(draw), {schedule.rounds}), -1) AS round_no",
     )
-    tokenized = map_batches(rows, partial(_tokenize, subwords), "ids binary", carry=["key", "doc_id", "draw", "step"])
-    texts = stage(tokenized, "step")
-    model = _train(texts.where("step >= 0"), subwords, architecture, schedule)
-    work = partial(_score, model, subwords.dtype)
-    return map_batches(texts.drop("draw", "step"), work, "n_subwords bigint, score double", carry=["key", "doc_id"])
+    carried = ["key", "doc_id", "draw", "round_no"]
+    texts = stage(map_batches(rows, partial(_tokenize, subwords), "ids binary", carry=carried), "round_no")
+    work = partial(_score, _train(texts.where("round_no >= 0"), subwords, architecture, schedule), subwords.dtype)
+    return map_batches(texts.drop("draw", "round_no"), work, "n_subwords bigint, score double", carry=["key", "doc_id"])

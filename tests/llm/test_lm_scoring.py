@@ -8,6 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from gustline.llm import lm_scoring
 from gustline.llm.attention import Architecture, AttentionModel
 from gustline.llm.lm_scoring import Schedule, attention_scores
 from gustline.llm.unigrams import unigram_scores
@@ -59,7 +60,7 @@ def test_the_model_learns_word_order_however_the_rows_are_partitioned(spark, sub
     rng, cycle = random.Random(0), "one two three four five six seven eight".split() * 20
     texts = [cycle[(start := rng.randrange(8)) : start + rng.randint(20, 80)] for _ in range(60)]
     texts += [cycle[3:100], rng.sample(cycle[3:100], 97), [word.upper() for word in cycle[3:100]]]
-    rows, schedule = numbered([" ".join(text) for text in texts]), Schedule(warm_steps=100, steps=2)
+    rows, schedule = numbered([" ".join(text) for text in texts]), Schedule(rounds=2, min_windows=1)
 
     def held_out_scores(rows, partitions):
         scores = attention_scores(
@@ -73,6 +74,23 @@ def test_the_model_learns_word_order_however_the_rows_are_partitioned(spark, sub
     assert held_out_scores(odd_rows() + rows[::-1], 5) == pytest.approx([ordered, shuffled, shouted], rel=1e-3)
 
 
+def test_every_training_subword_enters_a_step_and_more_text_makes_more_lanes(spark, subwords, monkeypatch):
+    rng, vector_sum, rounds = random.Random(1), lm_scoring.vector_sum, []
+
+    def noting(rows, *args):
+        total = vector_sum(rows, *args)
+        rounds.extend([(rows.count(), total[-1])] if "lane" in rows.columns else [])
+        return total
+
+    monkeypatch.setattr(lm_scoring, "vector_sum", noting)
+    rows = numbered([prose(rng, 50) for _ in range(200)])
+    schedule = Schedule(rounds=2, lane_subwords=2_000, lane_steps=2)
+    scores = attention_scores(frame(spark, rows + rows[:1] * 20), subwords, schedule=schedule)
+    lanes, predictions = np.sum(rounds, axis=0)
+    assert [(predictions,)] == rows_of(scores.dropDuplicates(["key"]), "sum(n_subwords)")
+    assert lanes >= predictions / 2_000 > 10
+
+
 def test_without_training_texts_all_subwords_are_equally_likely(spark, subwords):
     scores = attention_scores(frame(spark, numbered([None, "the end"])), subwords, "false")
     each = pytest.approx(-math.log10(subwords.size + 1))
