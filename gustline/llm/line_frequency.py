@@ -30,13 +30,15 @@ class LineLimits:
     """A line goes if more than ``max_documents`` documents of a host, and more than ``max_share`` of them, have it.
 
     A document that loses lines is depleted if fewer than ``min_words`` words, or less than ``min_left`` of its
-    words, remain.
+    words, remain. With ``copies_count_once``, a host's documents with the same text count as one, which leaves a group
+    of copies to deduplication instead of emptying all of them.
     """
 
     max_documents: int = 10
     max_share: float = 0.001
     min_words: int = 20
     min_left: float = 0.5
+    copies_count_once: bool = False
 
 
 def _hash_lines(batch: pa.RecordBatch) -> dict:
@@ -61,14 +63,15 @@ def line_verdicts(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFra
     """One row per distinct ``key`` of ``boxed(docs, "source")``: ``removed_lines``, ``removed_words`` and ``kept``.
 
     The host of a document is its ``source``, and null is a host of its own. Lines are split at line feeds and
-    numbered from 0. Documents of one host with the same text count as one, so copies and repeated rows do not
-    turn each other into boilerplate. A document that loses nothing is kept, even a null or empty one.
+    numbered from 0. Rows with the same id and text are one document. A document that loses nothing is kept, even a null
+    or empty one.
     """
-    rows = boxed(docs, "source").selectExpr("key", "xxhash64(source) AS host", "xxhash64(text) AS content", "text")
-    hashed = stage(map_batches(rows, _hash_lines, _LINES, carry=["key", "host", "content"]))
-    lines = hashed.selectExpr("key", "host", "content", "inline(lines)")
-    shared = aggregate(lines, ["host", "line"], "count(DISTINCT content) AS documents")
-    hosts = stage(aggregate(hashed, ["host"], "count(DISTINCT content) AS host_documents"))
+    document = f"xxhash64({'text' if limits.copies_count_once else 'key'}) AS document"
+    rows = boxed(docs, "source").selectExpr("key", "xxhash64(source) AS host", document, "text")
+    hashed = stage(map_batches(rows, _hash_lines, _LINES, carry=["key", "host", "document"]))
+    lines = hashed.selectExpr("key", "host", "document", "inline(lines)")
+    shared = aggregate(lines, ["host", "line"], "count(DISTINCT document) AS documents")
+    hosts = stage(aggregate(hashed, ["host"], "count(DISTINCT document) AS host_documents"))
     frequent = shared.where(f"documents > {limits.max_documents}").join(hosts, "host")
     frequent = stage(frequent.where(f"documents > {limits.max_share} * host_documents").select("host", "line"))
     losses = aggregate(lines.join(frequent, ["host", "line"]), ["key"], "collect_set(struct(line_no, words)) AS lost")

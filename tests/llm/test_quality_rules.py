@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from gustline.llm.line_frequency import LineLimits, remove_frequent_lines
 from gustline.llm.text_statistics import text_statistics
@@ -39,7 +39,7 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
         document(5, f"Page 1 of 20\n{notice}", source="other host"),
         *numbered([bodies[5]] * 4, 6),
     ]
-    cleaned = remove_frequent_lines(frame(spark, rows), LineLimits(max_documents=2))
+    cleaned = remove_frequent_lines(frame(spark, rows), LineLimits(max_documents=2, copies_count_once=True))
     assert rows_of(cleaned, "doc_id", "text", "removed_lines", "removed_words", "kept") == [
         (0, f"{bodies[0]}\n\n{rare}", [0], 4, True),
         (1, f"{bodies[1]}\n{rare}\n{rare}", [1], 4, True),
@@ -52,6 +52,31 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
     assert rows_of(lenient, "sum(removed_words)") == [(0,)]
 
 
+def test_verdicts_match_a_literal_count_of_documents_per_host(spark):
+    rng, limits = random.Random(2), LineLimits(max_documents=4, max_share=0.06, min_words=8)
+    stock = [prose(rng, rng.randrange(9)) for _ in range(120)]
+    endings = ["", " ", " 1", " 7"]
+    texts = ["\n".join(line + rng.choice(endings) for line in rng.choices(stock, k=9)) for _ in range(150)]
+    rows = [document(doc_id, text, source=rng.choice(["a", "a", "a", None])) for doc_id, text in enumerate(texts)]
+    rows += numbered([prose(rng, 30)] * 20, 200) + [document(300, prose(rng, 30))] * 20
+
+    def normal(line: str) -> tuple[str, ...]:
+        return tuple(words_of(re.sub("[0-9]", "0", line.lower())))
+
+    having = defaultdict(set)
+    for row in rows:
+        for line in [None, *map(normal, row["text"].split("\n"))]:
+            having[row["source"], line].add(row["doc_id"])
+    expected = []
+    for row in rows:
+        limit, lines = max(4, 0.06 * len(having[row["source"], None])), [*map(normal, row["text"].split("\n"))]
+        lost = [number for number, line in enumerate(lines) if line and len(having[row["source"], line]) > limit]
+        words, left = sum(map(len, lines)), sum(len(line) for number, line in enumerate(lines) if number not in lost)
+        expected.append((row["doc_id"], lost, not lost or left >= max(8, words / 2)))
+    assert rows_of(remove_frequent_lines(frame(spark, rows), limits), "doc_id", "removed_lines", "kept") == expected
+    assert [kept for *_, kept in expected[150:]] == [False] * 20 + [True] * 20
+
+
 def test_odd_rows_pass_and_null_is_a_host(spark):
     menus = [document(None, f"menu\nitem {letter}", source=None) for letter in "abcc"]
     cleaned = remove_frequent_lines(frame(spark, odd_rows() + menus), LineLimits(max_documents=2))
