@@ -4,9 +4,11 @@
 2. Nodes that share a band of their signatures share a bucket. The node with the most bucket mates, which tends to
    be the original of a group of variants, is the bucket's *hub*. Only the edges from each hub to its *leaves*
    are candidates, so a node has at most one per band. They are checked on the full sets.
-3. A *stray* is a leaf that is not similar enough to its hub, but may be to another leaf. Leaves that have too
-   many shingles to themselves provably are not. Each remaining stray becomes the centre of a star of its own,
-   inside tasks that hold two blocks of sets and return no more links than they have nodes.
+3. A *stray* is a leaf that is not similar enough to its hub, but may be to another leaf. Counting each leaf's
+   shingles that occur elsewhere proves of most that they are similar to none, and of many more that they cannot be
+   the smaller of a similar pair. Every missing link has a stray at one end, and also a leaf that can be the smaller.
+   Whichever kind is fewer become the centres of stars of their own, inside tasks that hold two blocks of sets and
+   return no more links than they have nodes.
 4. Connected components of the links are the groups.
 
 No bucket is capped: the groups are those that checking every pair in every bucket would give.
@@ -29,7 +31,7 @@ from gustline.runtime import aggregate, splittable, spread
 SHINGLE_WORDS = 5
 SIMILARITY_PCT = 80
 
-#: About this many shingles of strays are compared with as many of leaves in one task.
+#: About this many shingles of centres are compared with as many of leaves in one task.
 BLOCK_SHINGLES = 1 << 18
 
 
@@ -75,7 +77,7 @@ def _undecided_leaves(edges: DataFrame, sets: DataFrame, percent: int) -> DataFr
     """The leaves that may have a link to another leaf of their star which is not yet implied.
 
     Nodes with the same ``side`` are known to be connected. A node can be linked to another side only if enough
-    of its shingles occur there.
+    of its shingles occur there, and it ``may_be_smaller`` than its partner only if that is enough for two of its size.
     """
     open_stars = aggregate(edges, ["hub"], "count(*) > 1 AND NOT bool_and(linked) AS open").where("open")
     sides = aggregate(edges, ["node"], "coalesce(min(if(linked, hub, NULL)), node) AS side")
@@ -87,10 +89,10 @@ def _undecided_leaves(edges: DataFrame, sets: DataFrame, percent: int) -> DataFr
     shared = aggregate(shingles, ["shingle"], "min(side_no) < max(side_no) AS shared").where("shared")
     overlapping = shingles.join(splittable(shared, "shingle"), "shingle", "left_semi")
     overlaps = aggregate(overlapping, ["row_no"], "count(*) AS shared")
-    viable = uses.join(overlaps, "row_no").where(f"100 * shared >= {percent} * size").select("node", "size")
-    return stage(
-        leaves.join(viable, "node").selectExpr("hub", "node", "size", "linked", "if(linked, hub, side) AS side")
-    )
+    may_be_smaller = f"{100 + percent} * shared >= {2 * percent} * size AS may_be_smaller"
+    viable = uses.join(overlaps, "row_no").where(f"100 * shared >= {percent} * size")
+    leaves = leaves.join(viable.selectExpr("node", "size", may_be_smaller), "node")
+    return stage(leaves.selectExpr("* EXCEPT (side)", "if(linked, hub, side) AS side"))
 
 
 def _link_block(percent: int, block: pa.Table) -> pa.Table:
@@ -122,12 +124,17 @@ def _link_block(percent: int, block: pa.Table) -> pa.Table:
 
 def _stray_links(leaves: DataFrame, sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """Links from ``src`` to ``dst`` that connect every stray with all similar leaves of its star."""
+
+    def blocks(which: str) -> str:
+        return f"least(ceil(sum(if({which}, size, 0)) / {block_shingles}), count_if({which}))"
+
     stars = aggregate(
         leaves,
         ["hub"],
         "min(side) < max(side) AS open",
-        f"least(ceil(sum(size) / {block_shingles}), count(*)) AS leaf_blocks",
-        f"least(ceil(sum(if(linked, 0, size)) / {block_shingles}), count_if(NOT linked)) AS centre_blocks",
+        f"{blocks('true')} AS leaf_blocks",
+        "count_if(may_be_smaller) < count_if(NOT linked) AS by_size",
+        f"if(by_size, {blocks('may_be_smaller')}, {blocks('NOT linked')}) AS centre_blocks",
     )
     leaves = leaves.join(splittable(stars.where("open AND centre_blocks > 0"), "hub"), "hub")
 
@@ -141,7 +148,8 @@ def _stray_links(leaves: DataFrame, sets: DataFrame, percent: int, block_shingle
             f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
         )
 
-    seats = dealt(leaves.where("NOT linked"), "centre", "leaf").unionByName(dealt(leaves, "leaf", "centre"))
+    centres = leaves.where("if(by_size, may_be_smaller, NOT linked)")
+    seats = dealt(centres, "centre", "leaf").unionByName(dealt(leaves, "leaf", "centre"))
     task = ["hub", "centre_block", "leaf_block"]
     blocks = spread(seats.join(sets, "node"), *task).groupBy(*task)
     return blocks.applyInArrow(lambda block: _link_block(percent, block), "src binary, dst binary")

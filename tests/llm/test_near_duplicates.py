@@ -63,6 +63,16 @@ def test_no_link_between_the_leaves_of_large_stars_is_lost(spark, monkeypatch):
     assert candidates[0].count() < 300 * BANDS
 
 
+def test_variants_just_below_the_threshold_are_not_compared_with_each_other(spark, monkeypatch):
+    rng, spread, dealt = random.Random(2), near_duplicates.spread, []
+    original = prose(rng, 300)
+    texts = [_edited(rng, original, 6).replace("edit", f"edit{number}") for number in range(300)]
+    texts += [" ".join(text.split()[:280]) for text in texts[:3]]
+    monkeypatch.setattr(near_duplicates, "spread", lambda rows, *keys: dealt.append(rows) or spread(rows, *keys))
+    assert rows_of(near_duplicate_groups(frame(spark, numbered(texts)), 85)) == _groups(texts, 85)
+    assert dealt[0].where("centre").select("node").distinct().count() <= 6
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     rows += [document(None, rows[-1]["text"]), document(5, rows[-3]["text"].upper())]
