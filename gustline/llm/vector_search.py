@@ -1,29 +1,39 @@
 """Exact top-k inner-product search with vector-approximation files (Weber, Schek and Blott, 1998).
 
-The index cuts the vectors into shards of bounded size. Beside its exact vectors a shard has, for every
-component, the one-byte number of the cell that it falls into. A search first scans the cells, which bound every
-vector's distance, minus its score, from both sides. It then reads exact vectors in the order of their lower
-bounds until the next cannot beat the k-th result. Queries come in blocks, every task takes one block to one
-shard, and only k rows per query and shard are shuffled. Nothing is broadcast.
+The index keeps two tables apart: the exact vectors, and shards of *approximations*, which have for every component the
+one-byte number of the cell that it falls into. A search scans only the cells, each shard against each block of
+queries. They bound every vector's distance, minus its score, from both sides, which leaves a few candidates per query
+and shard. Exact vectors are then fetched in the order of their lower bounds over all shards, a growing number at a
+time, until none that is left can beat the k-th result.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gustline.llm.arrays import from_lists, owners, ranges
-from gustline.llm.frames import map_batches, stage
-from gustline.runtime import aggregate, spread
+from gustline.llm.arrays import as_matrix, from_lists, ranges
+from gustline.llm.frames import join_few, map_batches, one_by_one, stage
+from gustline.runtime import aggregate, empty_frame, spread
 
 #: About this many components make a shard, or a block of queries.
 SHARD_COMPONENTS = 1 << 19
-CELL_BITS = 6
+CELL_BITS = 8
 
 _QUERIES_PER_SCAN = 64
+_FETCH_GROWTH = 16
+_PAIR = ["query_id", "vec_id"]
+
+
+class VectorIndex(NamedTuple):
+    """``approximations`` has one row per ``shard``, and ``vectors`` one per ``vec_id``."""
+
+    approximations: DataFrame
+    vectors: DataFrame
 
 
 def fixed_point(vectors: DataFrame, column: str, scale: int) -> DataFrame:
@@ -35,38 +45,36 @@ def fixed_point(vectors: DataFrame, column: str, scale: int) -> DataFrame:
     return finite.selectExpr("vec_id", f"transform({column}, x -> floor({scale} * double(x))) AS vector")
 
 
-def _in_groups(vectors: DataFrame, components: int) -> tuple[DataFrame, int]:
+def _usable(vectors: DataFrame) -> DataFrame:
+    whole = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    return stage(aggregate(whole, ["bigint(vec_id) AS vec_id"], "max(CAST(vector AS array<bigint>)) AS vector"))
+
+
+def _in_groups(usable: DataFrame, components: int) -> tuple[DataFrame, int]:
     """The vectors hashed into rows of ``group_no``, ``ids`` and ``vectors``, and the number of groups."""
-    usable = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    usable = stage(aggregate(usable, ["bigint(vec_id) AS vec_id"], "max(CAST(vector AS array<bigint>)) AS vector"))
     count = usable.selectExpr(f"count(*) * greatest(max(size(vector)), 1) div {components} + 1").first()[0]
     dealt = spread(usable.selectExpr("*", f"int(pmod(xxhash64(vec_id), {count})) AS group_no"), "group_no")
     groups = aggregate(dealt, ["group_no"], "collect_list(struct(vec_id, vector)) AS members")
     return groups.selectExpr("group_no", "members.vec_id AS ids", "members.vector AS vectors"), count
 
 
-def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
-    """The vectors as rows, padded with zeros, and cut to ``width`` if that is given."""
-    values, lengths = from_lists(vectors)
-    matrix = np.zeros((len(vectors), max(lengths.max(), width or 1)), np.int64)
-    matrix[owners(lengths), ranges(0, lengths)] = values.to_numpy()
-    return matrix[:, :width]
-
-
-def _approximate(bits: int, batch: pa.RecordBatch) -> dict:
-    shards = []
-    for vectors in batch["vectors"]:
-        exact = _matrix(vectors.values)
-        if np.abs(exact.astype(float)).max() >= 2**62:
-            raise OverflowError("components must lie within 62 bits")
-        lows = exact.min(axis=0)
-        widths = (exact.max(axis=0) - lows >> bits) + 1
-        shards.append([array.tobytes() for array in (lows, widths, ((exact - lows) // widths).astype(np.uint8), exact)])
-    return dict(zip(("lows", "widths", "cells", "exact"), zip(*shards)))
+def _approximate(bits: int, shard: pa.RecordBatch) -> dict:
+    """A shard's cells, and for each vector the number of ``copies`` of it with smaller ids."""
+    vectors, ids = shard["vectors"].flatten(), shard["ids"].flatten().to_numpy()
+    exact = as_matrix(vectors, max(from_lists(vectors)[1].max(), 1))
+    if np.abs(exact.astype(float)).max() >= 2**62:
+        raise OverflowError("components must lie within 62 bits")
+    lows = exact.min(axis=0)
+    widths = (exact.max(axis=0) - lows >> bits) + 1
+    _, kinds, counts = np.unique(exact.view(f"V{exact[0].nbytes}").ravel(), return_inverse=True, return_counts=True)
+    copies = np.empty_like(ids)
+    copies[np.lexsort((ids, kinds))] = ranges(0, counts)
+    arrays = {"lows": lows, "widths": widths, "copies": copies, "cells": ((exact - lows) // widths).astype(np.uint8)}
+    return {name: [array.tobytes()] for name, array in arrays.items()}
 
 
-def build_index(vectors: DataFrame, bits: int = CELL_BITS, shard_components: int = SHARD_COMPONENTS) -> DataFrame:
-    """The approximation files of the integer ``vectors`` (``vec_id``, ``vector``), one row per ``shard``.
+def build_index(vectors: DataFrame, bits: int = CELL_BITS, shard_components: int = SHARD_COMPONENTS) -> VectorIndex:
+    """The approximation files of the integer ``vectors`` (``vec_id``, ``vector``).
 
     Each dimension of a shard has 2 ** ``bits`` cells of equal width. Rows with a null id, vector or component
     take no part. Of rows with the same id only one counts, that with the greatest vector. Missing components of
@@ -74,38 +82,21 @@ def build_index(vectors: DataFrame, bits: int = CELL_BITS, shard_components: int
     """
     if not 1 <= bits <= 8:
         raise ValueError("a cell number has 1 to 8 bits")
-    shards = _in_groups(vectors, shard_components)[0].withColumnRenamed("group_no", "shard")
-    schema = "lows binary, widths binary, cells binary, exact binary"
-    return stage(map_batches(shards, partial(_approximate, bits), schema, carry=["shard", "ids"]))
-
-
-def refine(
-    query: np.ndarray, exact: np.ndarray, ids: np.ndarray, at_most: np.ndarray, slack: float, k: int
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The places and scores of the best k vectors, and how many had to be read.
-
-    A score lies between ``at_most - slack`` and ``at_most``; a vector whose bound is minus infinity is barred.
-    """
-    assured = np.partition(at_most, -k)[-k] - slack if len(ids) >= k else -np.inf
-    waiting = np.flatnonzero(at_most >= max(assured, np.finfo(float).min))
-    waiting = waiting[np.argsort(-at_most[waiting])]
-    best, scores, read = waiting[:0], np.zeros(0, np.int64), 0
-    while read < len(waiting) and (len(best) < k or at_most[waiting[read]] >= scores[-1]):
-        fresh = waiting[read : 2 * read + k]
-        best, scores, read = np.append(best, fresh), np.append(scores, exact[fresh] @ query), read + len(fresh)
-        order = np.lexsort((ids[best], -scores))[:k]
-        best, scores = best[order], scores[order]
-    return best, scores, read
-
-
-def _search_shard(k: int, skip_self: bool, pair: dict[str, pa.Scalar]) -> list[tuple]:
-    ids, query_ids = pair["ids"].values.to_numpy(), pair["query_ids"].values.to_numpy()
-    lows, widths, exact = (np.frombuffer(pair[name].as_buffer(), np.int64) for name in ("lows", "widths", "exact"))
-    cells = np.frombuffer(pair["cells"].as_buffer(), np.uint8).reshape(len(ids), -1).T.astype(float)
-    queries, exact = _matrix(pair["queries"].values, len(lows)), exact.reshape(len(ids), -1)
-    found = []
+    shards = _in_groups(usable := _usable(vectors), shard_components)[0].withColumnRenamed("group_no", "shard")
+    schema = "lows binary, widths binary, copies binary, cells binary"
+    approximations = map_batches(shards, partial(_approximate, bits), schema, carry=["shard", "ids"], cut=one_by_one)
+    return VectorIndex(stage(approximations), usable)
+
+
+def _scan_cells(k: int, skip_self: bool, pair: pa.RecordBatch) -> dict:
+    """The vectors of a shard that may be among its best k for each query of a block, with their score ``at_most``."""
+    ids, query_ids = (pair[name].flatten().to_numpy() for name in ("ids", "query_ids"))
+    lows, widths, copies = (np.frombuffer(pair[name][0].as_buffer(), np.int64) for name in ("lows", "widths", "copies"))
+    # Ties go to the smaller id, so only the first copies of a vector can be results, one more if the query is one.
+    cells = np.frombuffer(pair["cells"][0].as_buffer(), np.uint8).reshape(len(ids), -1)[copies <= k].T.astype(float)
+    ids, queries, found = ids[copies <= k], as_matrix(pair["queries"].flatten(), len(lows)), []
     for low in range(0, len(queries), _QUERIES_PER_SCAN):
-        some = queries[low : low + _QUERIES_PER_SCAN].astype(float)
+        some, some_ids = queries[low:][:_QUERIES_PER_SCAN].astype(float), query_ids[low:][:_QUERIES_PER_SCAN]
         extent = np.abs(some) @ (np.abs(lows) + (cells.max(axis=1) + 1) * widths)
         if extent.max() >= 2**63:
             raise OverflowError("scores must lie within 63 bits")
@@ -113,22 +104,29 @@ def _search_shard(k: int, skip_self: bool, pair: dict[str, pa.Scalar]) -> list[t
         margin = extent * len(lows) * 2.0**-50
         at_most = (some * widths) @ cells
         at_most += (some @ lows + np.maximum(some, 0) @ (widths - 1) + margin)[:, None]
-        for query, (bounds, slack) in enumerate(zip(at_most, np.abs(some) @ (widths - 1) + 2 * margin), low):
-            if skip_self:
-                bounds[ids == query_ids[query]] = -np.inf
-            best, scores, _ = refine(queries[query], exact, ids, bounds, slack, k)
-            found.append((np.full(len(best), query_ids[query]), ids[best], scores))
-    return found
+        if skip_self:
+            at_most[some_ids[:, None] == ids] = -np.inf
+        kth = max(len(ids) - k, 0)
+        assured = np.partition(at_most, kth)[:, kth] - np.abs(some) @ (widths - 1) - 2 * margin
+        asker, place = np.nonzero(at_most >= np.maximum(assured, np.finfo(float).min)[:, None])
+        found.append((some_ids[asker], ids[place], at_most[asker, place]))
+    return dict(zip([*_PAIR, "at_most"], map(np.concatenate, zip(*found))))
+
+
+def _best(rows: DataFrame, by: str, count: int) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY query_id ORDER BY {by} DESC, vec_id) AS rank"
+    return rows.selectExpr("query_id", rank, "vec_id", by).where(f"rank <= {count}")
 
 
-def _search(k: int, skip_self: bool, batch: pa.RecordBatch) -> dict:
-    pairs = (dict(zip(batch.column_names, row)) for row in zip(*batch.columns))
-    found = [hits for pair in pairs for hits in _search_shard(k, skip_self, pair)]
-    return dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found))))
+def _exact_scores(pairs: DataFrame, vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """The ``score`` of the staged ``pairs``. No other of the ``vectors`` is shuffled."""
+    both = join_few(vectors, pairs, "vec_id").join(queries.toDF("query_id", "query"), "query_id")
+    product = "aggregate(zip_with(vector, query, (x, y) -> coalesce(x * y, 0L)), 0L, (total, term) -> total + term)"
+    return both.selectExpr(*_PAIR, f"{product} AS score")
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int, *, skip_self: bool = False, block_components: int = SHARD_COMPONENTS
+    index: VectorIndex, queries: DataFrame, k: int, *, skip_self: bool = False, block_components: int = SHARD_COMPONENTS
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` greatest inner products.
 
@@ -138,14 +136,22 @@ def search(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    blocks, block_count = _in_groups(queries, block_components)
-    last_shard = index.selectExpr("coalesce(max(shard), 0)").first()[0]
+    blocks, block_count = _in_groups(queries := _usable(queries), block_components)
+    last_shard = index.approximations.selectExpr("coalesce(max(shard), 0)").first()[0]
     blocks = blocks.selectExpr(
         "group_no AS block", "ids AS query_ids", "vectors AS queries", f"explode(sequence(0, {last_shard})) AS shard"
     )
-    shards = index.selectExpr("*", f"explode(sequence(0, {block_count - 1})) AS block")
+    shards = index.approximations.selectExpr("*", f"explode(sequence(0, {block_count - 1})) AS block")
     pair = ["shard", "block"]
     pairs = spread(shards, *pair).join(spread(blocks, *pair).hint("merge"), pair)
-    hits = map_batches(pairs, partial(_search, k, skip_self), "query_id bigint, vec_id bigint, score bigint")
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return hits.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    scan, reach = partial(_scan_cells, k, skip_self), 2 * k
+    waiting = stage(map_batches(pairs, scan, "query_id bigint, vec_id bigint, at_most double", cut=one_by_one))
+    results = empty_frame(queries.sparkSession, "query_id bigint, rank int, vec_id bigint, score bigint")
+    while not waiting.isEmpty():
+        fetched = stage(_best(waiting, "at_most", reach).select(*_PAIR))
+        scored = _exact_scores(fetched, index.vectors, queries).unionByName(results.drop("rank"))
+        results, reach = stage(_best(scored, "score", k)), reach * _FETCH_GROWTH
+        to_beat = results.where(f"rank = {k}").select("query_id", "score")
+        hopeful = waiting.join(to_beat, "query_id").where("at_most >= score").drop("score")
+        waiting = stage(hopeful.join(fetched, _PAIR, "left_anti"))
+    return results
