@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gustline.llm.coded_tokens import read_tokens, write_tokens
 from gustline.llm.frames import boxed, id_in_key, on_all_cores, stage
-from gustline.llm.language import fit_language_filters, identify_languages
+from gustline.llm.language import MAX_LANGUAGES, fit_language_filters, identify_languages
 from gustline.llm.line_frequency import LineLimits, line_verdicts
 from gustline.llm.lm_scoring import attention_scores
 from gustline.llm.mixing import Mix, cyclic_weights
@@ -73,10 +73,10 @@ def mix_sources(spark: SparkSession, data_dir: str, cycle: Sequence[float] = WEI
     return Mix(read_documents(spark, data_dir), weights, seed=seed).report()
 
 
-def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_languages(spark: SparkSession, data_dir: str, max_languages: int = MAX_LANGUAGES) -> DataFrame:
     """The language of every document, learned from the ``lang`` of two thirds of them."""
     docs = read_documents(spark, data_dir)
-    filters = fit_language_filters(docs.where(f"NOT {LANGUAGE_HELD_OUT}"))
+    filters = fit_language_filters(docs.where(f"NOT {LANGUAGE_HELD_OUT}"), max_languages=max_languages)
     predicted = identify_languages(docs.select("doc_id", "text"), filters)
     return predicted.selectExpr("doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score")
 
@@ -101,16 +101,12 @@ def apply_quality_rules(
     )
 
 
-def checked_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """The pieces of ``docs``, with the checksum ``ids_crc32`` beside their ``ids``."""
-    return cut_pieces(docs, Subwords(tokenizer_path), capacity).selectExpr("*", "crc32(ids) AS ids_crc32")
-
-
 def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, capacity: int = CAPACITY
 ) -> DataFrame:
     """Where each piece of every document goes, with a checksum of its ids in place of the ids."""
-    return pack_pieces(checked_pieces(read_documents(spark, data_dir), tokenizer_path, capacity).drop("ids"), capacity)
+    pieces = cut_pieces(read_documents(spark, data_dir), Subwords(tokenizer_path), capacity)
+    return pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), capacity)
 
 
 def build_sequences(

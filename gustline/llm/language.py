@@ -25,7 +25,7 @@ from gustline.llm.words import eight_bytes, framed
 from gustline.runtime import aggregate, small_frame
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+MAX_LANGUAGES = 1_024
 
 #: The lengths of the n-grams in bytes, at most eight.
 ORDERS = (3, 5)
@@ -81,16 +81,18 @@ class LanguageFilters:
         return (np.ravel(set_bits)[: len(self.languages)] / self.slices.shape[1]) ** PROBES
 
 
-def fit_language_filters(labelled: DataFrame, sample_size: int = 5_000) -> LanguageFilters:
+def fit_language_filters(
+    labelled: DataFrame, sample_size: int = 5_000, max_languages: int = MAX_LANGUAGES
+) -> LanguageFilters:
     """Learn from the ``text`` and ``lang`` of about ``sample_size`` rows per language, drawn by a hash.
 
-    Rows without a language are ignored. More than ``MAX_LANGUAGES`` languages are refused, which bounds
-    the filters at 32 MiB.
+    Rows without a language are ignored. The filters are broadcast and take 1 MiB for every eight languages, so
+    more than ``max_languages`` are refused; raise it as far as the executors' memory allows.
     """
     labelled = labelled.selectExpr("doc_id", "string(text) AS text", "string(lang) AS lang").where("lang IS NOT NULL")
-    sizes = dict(sorted(aggregate(labelled, ["lang"], "count(*)").take(MAX_LANGUAGES + 1)))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"cannot tell apart more than {MAX_LANGUAGES} languages")
+    sizes = dict(sorted(aggregate(labelled, ["lang"], "count(*)").take(max_languages + 1)))
+    if len(sizes) > max_languages:
+        raise ValueError(f"the labels name more than max_languages = {max_languages} languages")
     quotas = [{"lang": lang, "language_no": no, "size": size} for no, (lang, size) in enumerate(sizes.items())]
     quotas = small_frame(labelled.sparkSession, quotas, "lang string, language_no int, size bigint")
     sample = labelled.join(F.broadcast(quotas), "lang").where(f"pmod(xxhash64(doc_id, text), size) < {sample_size}")

@@ -10,6 +10,7 @@ objective). Only lengths are ranked and packed; the token ids meet their places
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import partial
 from itertools import chain, combinations
 
@@ -41,15 +42,17 @@ def _cut(subwords: Subwords, capacity: int, end_id: int, batch: pa.RecordBatch)
     return {"row": row, "piece": piece, "start": stops - lengths, "length": lengths, "ids": ids}
 
 
-def cut_pieces(docs: DataFrame, subwords: Subwords, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, subwords: Subwords, capacity: int = CAPACITY, end_id: int = 0, carry: Sequence[str] = ()
+) -> DataFrame:
     """Each document's ids and then ``end_id``, as ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     Only a document beyond the ``capacity`` has several pieces, and all but its first are full. ``ids`` are
-    little-endian 32-bit numbers. A null or empty text is the end id alone. Other columns are left behind.
+    little-endian 32-bit numbers. A null or empty text is the end id alone. Of other columns only ``carry`` stay.
     """
     schema = "piece int, start bigint, length bigint, ids binary"
-    rows = docs.selectExpr("doc_id", "string(text) AS text")
-    return map_batches(rows, partial(_cut, subwords, capacity, end_id), schema, carry=["doc_id"])
+    rows = docs.selectExpr("doc_id", *carry, "string(text) AS text")
+    return map_batches(rows, partial(_cut, subwords, capacity, end_id), schema, carry=["doc_id", *carry])
 
 
 class _Shelf:
@@ -143,7 +146,7 @@ def exchange_pieces(bins: list[Bin], capacity: int) -> list[Bin]:
 
 
 def _pack_group(capacity: int, group: pa.Table) -> pa.Table:
-    group = group.sort_by("rank")
+    group = group.sort_by([("length", "descending"), ("rank", "ascending")])
     bins = exchange_pieces(best_fit(group["length"].to_numpy().tolist(), capacity), capacity)
     lengths, counts = np.concatenate(bins), [len(lengths) for lengths in bins]
     bin_of, starts = owners(counts), bounds_of(lengths)[:-1]
@@ -154,6 +157,13 @@ def _pack_group(capacity: int, group: pa.Table) -> pa.Table:
     return pa.table({"row_no": group["row_no"], "sequence_id": sequence_ids, "offset": offsets[places]})
 
 
+def place_groups(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``sequence_id`` and ``offset`` per ``row_no``. Each ``group_no`` is packed alone, under ids from its ``rank``."""
+    groups = spread(pieces.select("row_no", "length", "rank", "group_no"), "group_no").groupBy("group_no")
+    schema = "row_no bigint, sequence_id bigint, offset bigint"
+    return groups.applyInArrow(lambda group: _pack_group(capacity, group), schema)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = GROUP_SIZE) -> DataFrame:
     """``pieces`` with the ``sequence_id`` that each goes to and its ``offset`` there, gapless from 0.
 
@@ -166,10 +176,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = G
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces do not have 1 to {capacity} tokens")
     ranked = with_sum_before(items.drop("item"), [items["length"].desc(), "doc_id", "piece", "row_no"], "1", "rank")
-    dealt = ranked.selectExpr("row_no", "length", "rank", f"rank % {max(1, -(-count // group_size))} AS group_no")
-    schema = "row_no bigint, sequence_id bigint, offset bigint"
-    groups = spread(dealt, "group_no").groupBy("group_no")
-    places = groups.applyInArrow(lambda group: _pack_group(capacity, group), schema)
+    places = place_groups(ranked.selectExpr("*", f"rank % {max(1, -(-count // group_size))} AS group_no"), capacity)
     return items.join(places, "row_no").select("item.*", "sequence_id", "offset")
 
 

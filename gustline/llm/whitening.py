@@ -107,7 +107,8 @@ def whiten(vectors: DataFrame, whitening: Whitening) -> DataFrame:
     others = [name for name in vectors.columns if name.lower() != "vector"]
     carried = [f"column_{number}" for number in range(len(others))]
     rows = vectors.select(*map(quoted, others), "vector").toDF(*carried, "vector")
-    rows = rows.selectExpr(*carried, f"{_USABLE} AS usable", "if(usable, CAST(vector AS array<double>), NULL) AS vector")
+    entries = "if(usable, CAST(vector AS array<double>), NULL) AS vector"
+    rows = rows.selectExpr(*carried, f"{_USABLE} AS usable", entries)
     projected = map_batches(rows, partial(_project, shared), "whitened array<double>", carry=[*carried, "usable"])
     return projected.select(*carried, F.expr("if(usable, whitened, NULL)")).toDF(*others, "vector")
 

@@ -18,7 +18,8 @@ from tests.compare import rows_of
 from tests.llm.corpus import frame, in_order, numbered, odd_rows, prose, table
 
 _NEAR_A_POWER = st.builds(lambda bits, less: max(2**bits - less, 0), st.integers(0, 32), st.integers(1, 3))
-_RUNS = st.lists(st.tuples(_NEAR_A_POWER | st.integers(0, 50_256), st.sampled_from([1, 1, 1, 7, 130, 300])), max_size=30)
+_RUN_LENGTHS = st.sampled_from([1, 1, 1, 7, 130, 300])
+_RUNS = st.lists(st.tuples(_NEAR_A_POWER | st.integers(0, 50_256), _RUN_LENGTHS), max_size=30)
 
 
 def _field_by_field(words: np.ndarray, escapes: np.ndarray) -> list[int]:
@@ -76,7 +77,7 @@ def test_files_hold_every_row_in_the_order_of_the_ids(spark, subwords, tmp_path)
     (tmp_path / "a corpus" / "tokens" / "failed attempt.s8b").write_bytes(b"SIMPLE8B")
     starts, doc_ids, lengths, ids = zip(*rows_of(read_tokens(spark, folder), "start", "doc_id", "n_tokens", "ids"))
 
-    expected = [(row["doc_id"], np.array([*tokenizer.encode(row["text"] or "").ids, 2], "<u4").tobytes()) for row in rows]
+    expected = [(r["doc_id"], np.array([*tokenizer.encode(r["text"] or "").ids, 2], "<u4").tobytes()) for r in rows]
     assert in_order(zip(doc_ids, ids)) == in_order(expected) and list(lengths) == [len(some) // 4 for some in ids]
     assert list(doc_ids) == [*sorted(doc_ids[:-2]), None, None] and starts == (0, *accumulate(lengths[:-1]))
     assert index.count() > 8 and rows_of(index, "count_if(n_tokens > 3500)") <= [(2,)]

@@ -2,12 +2,15 @@
 
 import zlib
 
+import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from gustline.llm import jobs, jobs_sql
-from tests.compare import assert_same, run_sql
-from tests.llm.corpus import words_of
+from tests.compare import assert_same, rows_of, run_sql
+from tests.llm.corpus import in_order, odd_rows, table, words_of
 from tests.llm.test_quality_rules import counts_of
 
 STATEMENTS = {
@@ -67,9 +70,27 @@ def test_junk_is_less_likely_than_prose(run):
     assert set(rows.train_tokens) == {rows.n_tokens[~rows.held_out].sum()}
     junk, prose = (rows.score / rows.n_tokens).groupby(rows.quality).mean()
     assert junk < prose < 0
+    assert rows.score[rows.held_out].sum() / rows.n_tokens[rows.held_out].sum() > -5.3
 
 
 def test_quality_of_held_out_documents(run):
     rows = run(jobs.classify_quality)
     assert (rows.held_out == (rows.checksum % 5 == 0)).all() and (rows.predicted == (rows.score >= 0.3)).all()
     assert (rows.predicted == rows.quality)[rows.held_out & rows.quality.notna()].mean() > 0.97
+
+
+def test_packed_pieces_have_the_checksums_of_their_ids(spark, subwords, tmp_path):
+    pq.write_table(table(odd_rows()), tmp_path / "documents.parquet")
+    tokenizer, expected = Tokenizer.from_str(subwords.definition), []
+    for row in odd_rows():
+        ids = np.array([*tokenizer.encode(row["text"] or "").ids, 0], "<u4")
+        pieces = np.split(ids, range(len(ids) - 2_048, 0, -2_048)[::-1])
+        expected += [(row["doc_id"], number, len(piece), zlib.crc32(piece)) for number, piece in enumerate(pieces)]
+    assert rows_of(jobs.pack_documents(spark, tmp_path), "doc_id", "piece", "length", "ids_crc32") == in_order(expected)
+
+
+@pytest.mark.parametrize("job", [jobs.apply_quality_rules, jobs.score_likelihood], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
+def test_jobs_that_join_two_results_keep_one_row_per_input_row(spark, tmp_path, job, rows):
+    pq.write_table(table(rows), tmp_path / "documents.parquet")
+    assert in_order((row.doc_id,) for row in job(spark, tmp_path).collect()) == in_order((r["doc_id"],) for r in rows)

@@ -1,6 +1,7 @@
 """Language identification on held-out texts."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -36,10 +37,31 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(spark, filters):
     assert rows_of(identify_languages(frame(spark, numbered([half_unknown])), crowded), "lang_pred") == [("en",)]
 
 
-def test_more_languages_than_the_bits_of_a_byte(spark):
-    rows = [document(n, f"{letter * 6} {letter * 3}", f"l{n:02}") for n, letter in enumerate("abcdefghijk")]
-    docs = frame(spark, rows)
+def test_scores_match_a_count_in_exact_sets_of_typical_ngrams(spark):
+    def ngrams(text: str) -> list[bytes]:
+        data = f" {text}     ".encode()
+        return [data[at : at + order] for order in (3, 5) for at in range(len(data) - 5)]
+
+    labelled, rows = _labelled(1, 40), _labelled(2, 8)
+    uses = {lang: Counter(g for r in labelled if r["lang"] == lang for g in ngrams(r["text"])) for lang in SYLLABLES}
+    totals = {lang: seen.total() for lang, seen in uses.items()}
+    rates = {lang: {gram: count / totals[lang] for gram, count in seen.items()} for lang, seen in uses.items()}
+
+    def is_typical(lang: str, gram: bytes) -> bool:
+        return gram in rates[lang] and all(4 * rates[lang][gram] >= other.get(gram, 0) for other in rates.values())
+
+    hits = [{lang: sum(is_typical(lang, gram) for gram in ngrams(row["text"])) for lang in rates} for row in rows]
+    expected = [(max(some, key=some.get), max(some.values()) / (sum(some.values()) + 1)) for some in hits]
+    judged = identify_languages(frame(spark, rows), fit_language_filters(frame(spark, labelled)))
+    for (_, lang, score), (best, share) in zip(rows_of(judged, "doc_id", "lang_pred", "score"), expected, strict=True):
+        assert (lang, score) == (best, pytest.approx(share, abs=1e-3))
+
+
+def test_the_number_of_languages_is_bounded_only_by_a_setting(spark):
+    docs = frame(spark, [document(n, f"{chr(0x4E00 + n) * 6} {chr(0x4E00 + n) * 3}", f"l{n:03}") for n in range(257)])
     assert set(rows_of(identify_languages(docs, fit_language_filters(docs)), "lang = lang_pred")) == {(True,)}
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_language_filters(docs, max_languages=256)
 
 
 def test_odd_rows_and_ties(spark, filters):

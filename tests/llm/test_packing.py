@@ -1,7 +1,7 @@
 """Cutting documents into pieces and packing them into sequences."""
 
 import random
-from itertools import chain
+from itertools import chain, permutations
 
 import numpy as np
 import pytest
@@ -9,9 +9,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from gustline.llm.mix_packing import pack_mix
+from gustline.llm.mixing import Mix, cyclic_weights
 from gustline.llm.packing import assemble_sequences, best_fit, cut_pieces, exchange_pieces, pack_pieces
 from tests.compare import rows_of
-from tests.llm.corpus import frame, in_order, numbered, odd_rows, prose
+from tests.llm.corpus import document, frame, in_order, numbered, odd_rows, prose
 
 
 def test_swaps_empty_a_bin_that_best_fit_leaves():
@@ -35,6 +37,33 @@ def test_exchanges_recover_most_of_the_waste_on_hard_triples():
     assert len(exchange_pieces(start, 1_000)) - 300 < (len(start) - 300) / 2
 
 
+def test_small_cases_are_packed_as_tightly_as_by_trying_every_order():
+    rng, excess = random.Random(0), []
+    for _ in range(200):
+        lengths, fewest = sorted((rng.randint(2, 9) for _ in range(7)), reverse=True), 7
+        for order in set(permutations(lengths)):
+            bins, fill = 1, 0
+            for length in order:
+                bins, fill = (bins, fill + length) if fill + length <= 14 else (bins + 1, length)
+            fewest = min(fewest, bins)
+        excess.append(len(exchange_pieces(best_fit(lengths, 14), 14)) - fewest)
+    assert set(excess) <= {0, 1} and sum(excess) <= 2
+
+
+def test_a_packed_mix_keeps_its_order_and_its_repeats_apart(spark, subwords):
+    rng = random.Random(3)
+    docs = frame(spark, [document(n, prose(rng, rng.randint(5, 30)), source="aaab"[n % 4]) for n in range(800)])
+    mixed = Mix(docs, cyclic_weights(docs, (1, 2))).documents().select("doc_id", "text", "source", "epoch", "position")
+    mixed = spark.createDataFrame(mixed.toArrow())
+    packed = pack_mix(mixed.drop("epoch", "position"), subwords, capacity=256, group_size=80).toPandas()
+    rows = packed.merge(mixed.withColumnRenamed("epoch", "copy").toPandas(), validate="1:1").sort_values("sequence_id")
+    assert len(rows) == len(packed) == mixed.count() and rows["copy"].max() == 2
+    assert not rows.duplicated(["sequence_id", "doc_id", "piece"]).any()
+    assert np.corrcoef(rows.sequence_id, rows.position)[0, 1] > 0.98
+    for early in (rows[: len(rows) // 10], rows[: len(rows) // 2]):
+        assert early.length[early.source == "b"].sum() / early.length.sum() == pytest.approx(2 / 3, abs=0.1)
+
+
 def test_sequences_hold_every_token_of_every_row(spark, subwords):
     rng, tokenizer, capacity = random.Random(1), Tokenizer.from_str(subwords.definition), 64
     rows = odd_rows() + numbered([" a" * 63, " a" * 64, *[prose(rng, rng.randint(1, 30)) for _ in range(300)]])

@@ -48,6 +48,8 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, folder, subwords, t
     assert b / a == pytest.approx(2, rel=0.2)
     assert Counter(piece.doc_id for piece in pieces) == Counter(row.doc_id for row in mixed)
     assert len({piece.sequence_id for piece in pieces}) <= sum(piece.length for piece in pieces) // 2_048 + 2
+    for apart_by in ("copy", "sequence_id"):
+        assert len({(piece.doc_id, piece.piece, piece[apart_by]) for piece in pieces}) == len(pieces)
     tokenizer = Tokenizer.from_str(subwords.definition)
     for piece in pieces:
         ids = tokenizer.encode(cut[piece.doc_id].text, add_special_tokens=False).ids

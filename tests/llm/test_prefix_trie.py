@@ -81,7 +81,7 @@ def test_nodes_do_not_depend_on_bands_or_shards(spark, band_turns, shard_steps):
     assert rows_of(with_ending_digests(trie)) == _nodes(conversations)
     ((most_nodes, most_paths),) = rows_of(trie.shards, "max(size(array_remove(check, -1)))", "max(size(ends))")
     assert most_nodes <= shard_steps + band_turns and most_paths <= shard_steps
-    assert sorted(conv_id for (ended,) in rows_of(trie.endings(), "ended") for conv_id in ended) == sorted(conversations)
+    assert rows_of(trie.endings(), "explode(ended)") == [(conv_id,) for conv_id in sorted(conversations)]
 
 
 def test_odd_rows(spark):
