@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from gustline.llm import jobs
 from gustline.llm.frames import on_all_cores, write_table
+from gustline.llm.mix_packing import pack_mix
 from gustline.llm.mixing import Mix, cyclic_weights
 from gustline.llm.near_duplicates import drop_near_duplicates
-from gustline.llm.packing import pack_pieces
 from gustline.llm.quality_classifier import score_quality
 from gustline.llm.substrings import remove_repeated_spans
+from gustline.llm.subwords import Subwords
 from gustline.sources.tables import read_as_stored
 from gustline.sources.workspace import Workspace, scratch
 
@@ -53,8 +54,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token ids of every row in training sequences. A document that was taken twice is placed twice."""
-    return pack_pieces(jobs.checked_pieces(_documents(docs)))
+    """Place the token ids of every row in training sequences, in the order of the mix and apart from its repeats."""
+    return pack_mix(_documents(docs), Subwords()).selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
 STAGES = [
