@@ -19,7 +19,7 @@ MADE_UP = "made_up"
 
 def pytest_addoption(parser):
     parser.addoption("--tables", action="append", help="a folder of $TEST_DATA_DIR, such as sf0.01")
-    parser.addoption("--batches", type=int, default=20, help="the micro-batches over which stream state must stay level")
+    parser.addoption("--batches", type=int, default=20, help="micro-batches over which stream state must stay level")
 
 
 def pytest_generate_tests(metafunc):
