@@ -53,6 +53,7 @@ _GENERATION_BITS = 24
 
 _START, _APPENDED, _COMPACTED, _HELD = "start", "appended", "compacted", "held"
 _RUN_TIME = "timestamp_seconds(origin)"
+_LASTING = {"compression": "zstd"}
 
 #: By store and attempt, the folders that this run of the program wrote and has not removed. No others are ever removed.
 _written: dict[tuple[str, str], set[str]] = {}
@@ -150,7 +151,7 @@ class Store:
         free = versions.where(f"({held}) IS NOT TRUE")
         parts = {_COMPACTED: self.current(free) if self.precedence or self.rules else free, _HELD: versions.where(held)}
         rows = union_all(part.withColumn("batch", F.lit(name)) for name, part in parts.items())
-        new = self._attempt(rows, "batch", {_HELD: limit + 1}, hourly=hourly)
+        new = self._attempt(rows, "batch", {_HELD: limit + 1}, hourly=hourly, order=[self.time, *self.keys])
         self._swap(
             new,
             old.__contains__,
@@ -274,15 +275,20 @@ class Store:
         *,
         hourly: bool = False,
         gather: bool = True,
+        order: Sequence[str] = (),
     ) -> list[Segment]:
-        """Write ``rows`` to a new folder that nobody reads yet. ``gather`` keeps tasks from each writing every date."""
+        """Write ``rows`` to a new folder that nobody reads yet.
+
+        ``gather`` keeps tasks from each writing every date. An ``order`` within the files makes them compress well.
+        """
         given, levels, attempt = {name: name for name in rows.columns}, LEVELS[1:], f"attempt={uuid.uuid4().hex}"
         hour = f"pmod({bucket_of(self.time, HOUR)}, {DAY // HOUR})" if hourly else f"'{WHOLE_DAY}'"
         laid_out = rows.selectExpr(
             *[f"CAST({given.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in self._types.items()],
             *[f"{value} AS {level}" for level, value in zip(levels, (batch, utc_date(self.time), hour))],
         )
-        writer = (laid_out.hint("rebalance", *levels) if gather else laid_out).write
+        dealt = laid_out.hint("rebalance", *levels) if gather else laid_out
+        writer = dealt.sortWithinPartitions(*levels, *order).write.options(**_LASTING) if order else dealt.write
         writer.parquet(f"{self.path}/{attempt}", partitionBy=list(levels))
         _written[self.path, attempt] = folders = set(self._folder.matching(f"{attempt}/batch=*/date=*/hour=*"))
         self._remove_if_empty(attempt)
