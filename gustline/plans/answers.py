@@ -66,19 +66,25 @@ def query_forecast_range(
     *,
     start: Time | None = None,
     stop: Time | None = None,
+    as_of: Time | None = None,
     provenance: bool = False,
     config: ServiceConfig = DEFAULT_SERVICE,
 ) -> DataFrame:
     """The current forecasts of all turbines with ``start <= ts < stop``; by default the horizon of the newest run.
 
-    ``provenance`` adds each forecast's ``issued_at`` and, if it is known, its ``model_id``.
+    With ``as_of``, only forecasts issued by then count, and the range starts there by default. A store that has merged
+    later versions with them raises a ``HorizonError``. ``provenance`` adds each forecast's ``issued_at`` and, if it is
+    known, its ``model_id``.
     """
+    known_at, start = END if as_of is None else epoch_seconds(as_of, exact=True), as_of if start is None else start
     low = _newest_issue(spark, data_dir, config) if start is None else epoch_seconds(start, exact=True)
     horizon = config.windows.outputs * config.record.slot_seconds
     high = low + horizon if stop is None else epoch_seconds(stop, exact=True)
     if low >= high:
         raise ValueError("the start of the range must lie before its stop")
-    log = config.read(spark, data_dir, "forecast", low, high)
+    log = config.read_within(spark, data_dir, "forecast", [(low, high)], known_at)
+    if as_of is not None:
+        log = log.where(f"issued_at <= timestamp_seconds({known_at})")
     model = "model_id" if "model_id" in log.columns else "bigint(NULL) AS model_id"
     return _client_view(log, config.record, *(["issued_at", model] if provenance else []))
 

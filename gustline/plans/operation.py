@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.config import UPKEEP, Upkeep
-from gustline.functions.time import utc_date
+from gustline.functions.time import END, Time, epoch_seconds, utc_date
 from gustline.operators.origins import latest_origin
 from gustline.plans.answers import query_forecast_range
 from gustline.plans.forecasting import predict_from_store
@@ -22,7 +23,7 @@ from gustline.sources.stores import Store
 from gustline.sources.tables import read_table, typed
 from gustline.sources.workspace import Workspace
 
-__all__ = ["chain_jobs_over_stores", "maintain_stores"]
+__all__ = ["chain_jobs_over_stores", "preview_maintenance", "maintain_stores"]
 
 
 def start_stores(workspace: Workspace, data_dir: str, config: ServiceConfig) -> dict[str, Store]:
@@ -84,11 +85,42 @@ def chain_jobs_over_stores(
     return union_all(workspace.load(f"query_{number}", schema) for number in (1, 2))
 
 
+def preview_maintenance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    hold_at: Time | None = None,
+    upkeep: Upkeep = UPKEEP,
+    config: ServiceConfig = DEFAULT_SERVICE,
+) -> DataFrame:
+    """Show per store and date what maintenance would remove, and which stream keeps it from removing more.
+
+    Of the stored ``versions``, which come to ``current_rows``, the ``removable`` ones would go. Those that became known
+    after ``held_at`` are ``held`` for the stream ``held_by``. With ``hold_at`` the figures are those for a single hold
+    at that time in place of the real ones, which shows what a lateness costs. Nothing is written.
+    """
+    workspace = Workspace(spark)
+
+    def figures(name: str) -> DataFrame:
+        store = config.store(workspace, name)
+        holds = store.contents().live_holds(upkeep.lease_seconds) if hold_at is None else {None: epoch_seconds(hold_at)}
+        reader = min(holds, key=holds.get, default=None)
+        return store.preview(config.read(spark, data_dir, name), holds.get(reader, END)).select(
+            F.lit(name).alias("store"),
+            "*",
+            F.lit(reader).cast("string").alias("held_by"),
+            F.timestamp_seconds(F.lit(holds.get(reader)).cast("bigint")).alias("held_at"),
+        )
+
+    return union_all(map(figures, WRITE_LOGS))
+
+
 def maintain_stores(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
+    release: Sequence[str] = (),
     upkeep: Upkeep = UPKEEP,
     config: ServiceConfig = DEFAULT_SERVICE,
 ) -> DataFrame:
@@ -97,11 +129,13 @@ def maintain_stores(
     Versions that a stream still holds stay, and only dates with writes since the last maintenance are rewritten.
     ``rows_before`` counts the rows of the store's write log. Replaced folders expire after the grace period, or at once
     in a store that this job began. Those that earlier programs wrote are not deleted but listed in the table
-    ``retired_folders``.
+    ``retired_folders``. The streams named in ``release``, which must not run again, first lose their holds.
     """
     workspace = Workspace(spark, out_dir)
     in_use = {name for name in WRITE_LOGS if config.store(workspace, name).contents().segments}
     stores = start_stores(workspace, data_dir, config)
+    for store in stores.values():
+        store.release(release)
     upkeeps = [upkeep if name in in_use else replace(upkeep, grace_seconds=0) for name in stores]
     retired = run_together(spark, *[partial(store.tidy, rules) for store, rules in zip(stores.values(), upkeeps)])
     if folders := [{"store": name, "folder": folder} for name, some in zip(stores, retired) for folder in some]:

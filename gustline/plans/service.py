@@ -12,8 +12,8 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.config import EDGE_THRESHOLD, TURBINE, WINDOWS, RecordType, Windows
-from gustline.functions.time import Span, Time, iso_text, near_spans
+from gustline.config import EDGE_THRESHOLD, TURBINE, UPKEEP, WINDOWS, RecordType, Upkeep, Windows
+from gustline.functions.time import END, Span, Time, iso_text, near_spans
 from gustline.model.scoring import forecast_look_backs, forecast_rows
 from gustline.operators.graph import FarmGraph
 from gustline.operators.origins import align, latest_origin
@@ -67,10 +67,13 @@ class ServiceConfig:
         store = self.shared(spark, name)
         return store.log() if store else read_table(spark, data_dir, WRITE_LOGS[name])
 
-    def read_within(self, spark: SparkSession, data_dir: str, name: str, spans: Sequence[Span]) -> DataFrame:
-        """At least the versions that lie in one of ``spans``."""
-        store = self.shared(spark, name)
-        return store.within(spans) if store else self.read(spark, data_dir, name).where(near_spans("ts", spans))
+    def read_within(
+        self, spark: SparkSession, data_dir: str, name: str, spans: Sequence[Span], known_at: int = END
+    ) -> DataFrame:
+        """At least the versions that lie in one of ``spans``. For ``known_at`` see ``Store.within``."""
+        if store := self.shared(spark, name):
+            return store.within(spans, known_at)
+        return self.read(spark, data_dir, name).where(near_spans("ts", spans))
 
     def read_last_day(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         """At least the versions of the newest date. A write log has no folders by date, so that is all of it."""
@@ -171,12 +174,20 @@ class ForecastService:
         return self.forecasts.current(versions.selectExpr("*", askers), by=["asked_at"])
 
 
-def run_unfinished(workspace: Workspace, origins: Sequence[int], work: Callable[[Sequence[int]], None]) -> None:
-    """Call ``work`` on the origins that are not recorded as finished, a few at a time, and record them."""
+def run_unfinished(
+    workspace: Workspace, origins: Sequence[int], work: Callable[[Sequence[int]], None], upkeep: Upkeep = UPKEEP
+) -> None:
+    """Call ``work`` on the origins that are not recorded as finished, a few at a time, and record them.
+
+    The record is compacted now and then, so its files grow with the calendar and not with the cycles.
+    """
     if not origins:
         return
-    table, schema = "finished_origins", "origin bigint"
-    finished = {origin for (origin,) in workspace.load(table, schema).where(f"origin >= {min(origins)}").collect()}
+    record = Store(workspace.spark, workspace.path("finished_origins"), "ts timestamp", ("ts",))
+    finished = {origin for (origin,) in record.between(min(origins), END).selectExpr("unix_seconds(ts)").collect()}
     for some in batched(sorted(set(origins) - finished), ORIGINS_PER_SCAN):
         work(some)
-        workspace.append(table, small_frame(workspace.spark, [{"origin": origin} for origin in some], schema))
+        done = small_frame(workspace.spark, [{"origin": origin} for origin in some], "origin bigint")
+        record.write(done.selectExpr("timestamp_seconds(origin) AS ts"), str(some[0]))
+        if len({segment.batch for segment in record.contents().segments}) > upkeep.compact_every:
+            record.tidy(upkeep)

@@ -26,10 +26,10 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._root = self._system.makeQualified(self._path(path)).toString()
+        self.root = self._system.makeQualified(self._path(path)).toString()
 
     def _file(self, name: str):
-        return self._path(f"{self._root}/{name}")
+        return self._path(f"{self.root}/{name}")
 
     def has(self, name: str) -> bool:
         return self._system.exists(self._file(name))
@@ -39,7 +39,7 @@ class Folder:
 
     def matching(self, glob: str) -> list[str]:
         found = self._system.globStatus(self._file(glob)) or []
-        return [status.getPath().toString().removeprefix(f"{self._root}/") for status in found]
+        return [status.getPath().toString().removeprefix(f"{self.root}/") for status in found]
 
     def read(self, name: str) -> str:
         stream = self._system.open(self._file(name))
@@ -56,7 +56,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.has(name) and self._system.rename(self._file(draft), self._file(name))
+        if not self.has(name) and self._system.rename(self._file(draft), self._file(name)):
+            return True
+        self.remove(draft)
+        return False
 
     def remove(self, name: str) -> None:
         self._system.delete(self._file(name), True)

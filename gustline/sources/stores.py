@@ -41,7 +41,7 @@ from gustline.functions.time import (
 from gustline.functions.versions import newest
 from gustline.runtime import aggregate, empty_frame, union_all
 from gustline.sources.files import Folder
-from gustline.sources.manifest import LEVELS, WHOLE_DAY, Contents, Segment, commit, read_contents
+from gustline.sources.manifest import LEVELS, WHOLE_DAY, Contents, Segment, commit, drop_old_versions, read_contents
 from gustline.sources.tables import SCHEMAS, typed
 
 #: A look-up that touches more hours than this reads the whole store instead of fetching them.
@@ -133,6 +133,39 @@ class Store:
         commit(self._folder, lambda now: now._replace(holds={**now.holds, reader: (second, time.time())}))
         return second
 
+    def release(self, readers: Collection[str]) -> None:
+        """End the holds of ``readers`` that will not run again, without waiting for their leases to lapse."""
+
+        def without_them(now: Contents) -> Contents:
+            return now._replace(holds={reader: hold for reader, hold in now.holds.items() if reader not in readers})
+
+        if self.contents().holds.keys() & set(readers):
+            commit(self._folder, without_them)
+
+    def preview(self, versions: DataFrame, limit: int = END) -> DataFrame:
+        """What ``compact`` would make of ``versions`` if the least hold were at the second ``limit``.
+
+        Per ``store_date``: how many ``versions`` there are, the ``current_rows`` that they come to, and how many are
+        ``held`` or ``removable``. Columns of the store that ``versions`` lacks are null.
+        """
+        held = self._held_beyond(limit)
+        keys = aggregate(
+            union_all([empty_frame(self.spark, self.schema), versions]),
+            self.keys,
+            "count(*) AS writes",
+            f"count_if({self.usable}) AS usable_writes",
+            f"count_if({held}) AS held_writes",
+            f"count_if({self.usable} AND NOT {held}) AS merged_writes",
+        )
+        return aggregate(
+            keys,
+            [f"{utc_date(self.time)} AS store_date"],
+            "sum(writes) AS versions",
+            "count_if(usable_writes > 0) AS current_rows",
+            "sum(held_writes) AS held",
+            "sum(writes - held_writes) - count_if(merged_writes > 0) AS removable",
+        )
+
     def compact(self, lease_seconds: int = UPKEEP.lease_seconds, *, sparing: str | None = None) -> None:
         """Keep only the winners among the versions that no reader holds. No read from the horizon on changes.
 
@@ -147,8 +180,8 @@ class Store:
         changed = {unit(segment) for segment in ripe if segment.batch != _COMPACTED}
         if limit == BEGINNING or not (old := {segment for segment in ripe if unit(segment) in changed}):
             return
-        versions, held = self._read(old), "false" if limit == END else f"{self.known} > timestamp_seconds({limit})"
-        free = versions.where(f"({held}) IS NOT TRUE")
+        versions, held = self._read(old), self._held_beyond(limit)
+        free = versions.where(f"NOT {held}")
         parts = {_COMPACTED: self.current(free) if self.precedence or self.rules else free, _HELD: versions.where(held)}
         rows = union_all(part.withColumn("batch", F.lit(name)) for name, part in parts.items())
         new = self._attempt(rows, "batch", {_HELD: limit + 1}, hourly=hourly, order=[self.time, *self.keys])
@@ -164,8 +197,9 @@ class Store:
         """Let go of the folders that were retired at least ``grace_seconds`` ago.
 
         Those that this run of the program wrote are deleted. The paths of the others are returned, and are listed in a
-        new text file beneath ``_expired`` for whoever looks after the storage.
+        new text file beneath ``_expired`` for whoever looks after the storage. This run's old manifests go as well.
         """
+        drop_old_versions(self._folder, grace_seconds)
         due = {name for name, since in self.contents().retired.items() if since + grace_seconds <= time.time()}
         if not due:
             return []
@@ -261,6 +295,9 @@ class Store:
         versions = reader.parquet(*[f"{self.path}/{name}" for name in sorted(folders)])
         return versions.selectExpr(*self._types, "date", "batch")
 
+    def _held_beyond(self, limit: int) -> str:
+        return "false" if limit == END else f"coalesce({self.known} > timestamp_seconds({limit}), false)"
+
     def _last_known(self, segments: Collection[Segment]) -> int:
         if self.known is None:
             return BEGINNING
@@ -277,7 +314,7 @@ class Store:
         gather: bool = True,
         order: Sequence[str] = (),
     ) -> list[Segment]:
-        """Write ``rows`` to a new folder that nobody reads yet.
+        """Write ``rows`` to a new folder that nobody reads yet. If the write fails, that folder is removed.
 
         ``gather`` keeps tasks from each writing every date. An ``order`` within the files makes them compress well.
         """
@@ -289,7 +326,11 @@ class Store:
         )
         dealt = laid_out.hint("rebalance", *levels) if gather else laid_out
         writer = dealt.sortWithinPartitions(*levels, *order).write.options(**_LASTING) if order else dealt.write
-        writer.parquet(f"{self.path}/{attempt}", partitionBy=list(levels))
+        try:
+            writer.parquet(f"{self.path}/{attempt}", partitionBy=list(levels))
+        except Exception:
+            self._folder.remove(attempt)
+            raise
         _written[self.path, attempt] = folders = set(self._folder.matching(f"{attempt}/batch=*/date=*/hour=*"))
         self._remove_if_empty(attempt)
         new = [Segment.of_folder(name) for name in sorted(folders)]
@@ -320,6 +361,8 @@ class Store:
 
         def change(now: Contents) -> Contents:
             if not allowed(now):
+                for segment in new:
+                    self._remove_if_own(segment.folder())
                 raise RuntimeError(f"{self.path} was rewritten or held meanwhile; nothing has changed, so try again")
             return now._replace(
                 segments=(*[old for old in now.segments if not replaced(old)], *new),

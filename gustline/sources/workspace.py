@@ -46,7 +46,8 @@ def new_stage_path(spark: SparkSession) -> str:
 def scratch(spark: SparkSession) -> Iterator[None]:
     """Put the stage tables that this thread writes meanwhile into a new folder, and remove that folder afterwards.
 
-    A result that is to outlive the block has to be written elsewhere within it.
+    That includes the tables of actions in ``run_together``. A result that is to outlive the block has to be written
+    elsewhere within it.
     """
     shared, name = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"
     token = _stage_prefix.set(f"{name}/")

@@ -13,6 +13,8 @@ from gustline.plans import (
     graph_sql,
     history,
     history_sql,
+    operation,
+    operation_sql,
     raw_store,
     raw_store_sql,
     series,
@@ -59,6 +61,7 @@ STATEMENTS = {
     accuracy.forecast_revisions: accuracy_sql.REVISIONS,
     accuracy.forecast_error_by_step: accuracy_sql.ERRORS_BY_STEP,
     accuracy.worst_forecast_turbines: accuracy_sql.WORST_TURBINES,
+    operation.preview_maintenance: operation_sql.REMOVABLE_VERSIONS,
 }
 
 CORE_JOBS = [
@@ -67,6 +70,7 @@ CORE_JOBS = [
     history.prepare_history_datasets,
     checkpoints.check_model_shapes,
     answers.answer_forecast_requests,
+    operation.preview_maintenance,
 ]
 
 

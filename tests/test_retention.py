@@ -5,11 +5,12 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from gustline.config import Upkeep
 from gustline.operators.forecasts import current_forecasts
-from gustline.plans import operation, series, series_sql
-from gustline.plans.service import ServiceConfig
+from gustline.plans import answers, operation, series, series_sql
+from gustline.plans.service import WRITE_LOGS, ServiceConfig, run_unfinished
 from gustline.plans.terms_sql import ORIGINS, look_backs
 from gustline.sources import stores
 from gustline.sources.stores import HorizonError, Store
@@ -60,11 +61,59 @@ def test_versions_are_merged_only_up_to_the_least_hold(store):
 
 
 def test_a_hold_that_is_placed_during_compaction_stops_it(store, monkeypatch):
-    attempt, rows = Store._attempt, store.log().count()
+    attempt, rows, size = Store._attempt, store.log().count(), _data_bytes(store.path)
     monkeypatch.setattr(Store, "_attempt", lambda *args, **more: store.hold("new") and attempt(*args, **more))
     with pytest.raises(RuntimeError, match="held meanwhile"):
         store.compact()
-    assert store.log().count() == rows
+    assert store.log().count() == rows and _data_bytes(store.path) == size
+
+
+def test_a_failed_write_leaves_nothing_behind(store):
+    files = set(Path(store.path).rglob("*"))
+    with pytest.raises(PySparkException, match="on purpose"):
+        store.write(store.log().selectExpr("turb_id", "ts", "double(raise_error('on purpose')) AS patv"), "broken")
+    assert set(Path(store.path).rglob("*")) == files
+
+
+def test_the_preview_tells_what_maintenance_then_removes_and_who_holds_the_rest(spark, data_dir, tmp_path):
+    config = ServiceConfig(**{f"{name}_dir": f"{tmp_path}/{name}" for name in WRITE_LOGS})
+    for store in operation.start_stores(Workspace(spark), data_dir, config).values():
+        store.hold("fast", seconds(1_420))
+        store.hold("slow", seconds(1_400))
+    preview, place = operation.preview_maintenance(spark, data_dir, config=config), ["store", "store_date"]
+    what_if = operation.preview_maintenance(spark, data_dir, hold_at=at(1_400))
+    assert_same(what_if.fillna({"held_by": "slow"}), preview.toArrow())
+    under_hold, released = (rows_of(preview, *place, left) for left in ("versions - removable", "current_rows"))
+    assert under_hold != released
+    for release, expected in [((), under_hold), (("slow", "fast", "unknown"), released)]:
+        maintained = operation.maintain_stores(spark, data_dir, release=release, config=config)
+        assert rows_of(maintained, *place, "rows_after") == expected
+
+
+def test_a_range_is_answered_as_of_any_time_from_the_horizon_on(spark, store, made_up_dir):
+    def answer(minute: int, **folders):
+        return answers.query_forecast_range(spark, made_up_dir, as_of=at(minute), config=ServiceConfig(**folders))
+
+    expected = run_sql(
+        made_up_dir,
+        f"""SELECT turb_id, ts, arg_max(patv, seq) AS patv FROM forecast_log WHERE isfinite(patv)
+            AND issued_at <= '{at(1_420)}' AND ts >= '{at(1_420)}' AND ts < '{at(1_540)}' GROUP BY ALL""",
+    )
+    store.hold("audit", seconds(1_420))
+    store.compact()
+    assert expected.num_rows > 0
+    assert_same(answer(1_420).drop("time_text"), expected)
+    assert_same(answer(1_420, forecast_dir=store.path).drop("time_text"), expected)
+    with pytest.raises(HorizonError):
+        answer(1_419, forecast_dir=store.path)
+
+
+def test_the_record_of_finished_cycles_stays_small_and_none_is_repeated_or_skipped(spark, tmp_path):
+    workspace, upkeep, due, run = Workspace(spark, tmp_path), replace(AT_ONCE, compact_every=3), [], []
+    for minute in [*range(10, 110, 10), 0]:
+        due.append(seconds(minute))
+        run_unfinished(workspace, due, run.extend, upkeep)
+        assert run == due and len(list(tmp_path.rglob("*.parquet"))) <= upkeep.compact_every
 
 
 def test_retired_folders_outlast_the_grace_period_and_are_never_read(spark, store):
