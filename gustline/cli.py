@@ -1,7 +1,8 @@
 """The command line: ``python -m gustline JOB DATA_DIR [--out-dir DIR] [--SETTING VALUE ...]``.
 
 A job's options are its keyword arguments. Those that are dataclasses are opened up into their fields, so
-``Training.epochs`` is ``--epochs`` and ``RecordType.measures`` is ``--measures``.
+``Training.epochs`` is ``--epochs`` and ``RecordType.measures`` is ``--measures``. A job's stage tables are removed once its
+result has been saved or shown.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from gustline.plans import (
     series,
     training,
 )
+from gustline.sources.workspace import scratch
 from gustline.streaming import cycles, forecasts, live, model_updates, readings
 
 _SERVING = (ingest, raw_store, series, graph, forecasting, answers, accuracy, operation)
@@ -86,8 +88,9 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gustline").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"gustline {args.job}").config("spark.ui.enabled", False).getOrCreate()
-    result = job(spark, args.data_dir, **settings)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=40)
+    with scratch(spark):
+        result = job(spark, args.data_dir, **settings)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(truncate=40)

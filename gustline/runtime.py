@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import Any
 
@@ -83,9 +84,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, *, salt_by: str, s
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent actions at once, so that small ones use the cores a large one leaves idle."""
+    """Submit independent actions at once, so that small ones use the cores a large one leaves idle.
+
+    They keep the caller's job group and scratch folder.
+    """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

@@ -5,7 +5,10 @@ from urllib.parse import urlparse
 
 import pytest
 
+from gustline import cli
+from gustline.runtime import run_together
 from gustline.sources.workspace import Workspace, materialize, scratch
+from gustline.streaming.runner import CATCH_UP
 
 
 def _is_stored(table) -> bool:
@@ -24,6 +27,30 @@ def test_scratch_removes_only_its_own_tables_also_after_a_failure(spark):
     assert not _is_stored(outer) and (before.count(), after.count()) == (1, 4)
 
 
+def test_a_stream_removes_the_tables_of_a_micro_batch_and_of_its_threads(spark, made_up_dir):
+    tables = []
+
+    def handle(batch, batch_no):
+        tables.extend([materialize(batch), *run_together(spark, lambda: materialize(spark.range(2)))])
+        assert all(table.inputFiles() and _is_stored(table) for table in tables)
+
+    CATCH_UP.run(CATCH_UP.read(spark, made_up_dir, "cycle_ticks"), Workspace(spark), handle)
+    assert [_is_stored(table) for table in tables] == [False, False]
+
+
+def test_the_command_line_keeps_the_result_and_removes_the_stage_tables(spark, tmp_path, monkeypatch):
+    tables = []
+
+    def job(spark, data_dir):
+        """Stage a table."""
+        tables.append(materialize(spark.range(3)))
+        return tables[0]
+
+    monkeypatch.setitem(cli.JOBS, "job", job)
+    cli.main(["job", "in", "--save", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 3 and not _is_stored(tables[0])
+
+
 def test_a_finished_attempt_is_reused_and_a_broken_one_is_not(spark, tmp_path):
     def break_off(path):
         Path(path).mkdir(parents=True)
