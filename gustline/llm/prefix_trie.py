@@ -256,6 +256,23 @@ class PrefixTrie:
         """The conversations that have ``ended`` at each node, in lists of bounded length that ascend by ``shard``."""
         return self._parts.where("size(ended) > 0").select("conv_id", "depth", "shard", "ended")
 
+    def reuse(self) -> DataFrame:
+        """What each conversation finds in a cache if they are run in the order of their ids.
+
+        Of its ``n_turns``, the first ``reused_turns`` also begin an earlier conversation, and ``donor_conv_id`` is the
+        earliest such one, or null if nothing is reused. A conversation names the nodes below the point at which it
+        leaves all earlier ones, so the parent of its topmost node is what it reuses.
+        """
+        ended = self.endings().selectExpr("conv_id AS least", "depth AS n_turns", "explode(ended) AS member")
+        branches = self.nodes().where("conv_id != parent_conv_id")
+        branches = branches.selectExpr("conv_id AS member", "parent_conv_id", "depth - 1 AS shared_turns")
+        return ended.join(branches, "member", "left").selectExpr(
+            "member AS conv_id",
+            "n_turns",
+            "if(least < member, n_turns, coalesce(shared_turns, 0)) AS reused_turns",
+            "if(reused_turns > 0, coalesce(parent_conv_id, least), NULL) AS donor_conv_id",
+        )
+
 
 def _digest_lists(batches: Batches) -> Batches:
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))

@@ -15,13 +15,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.arrays import as_lists, as_matrix
 from gustline.llm.eigen import leading_eigenpairs
 from gustline.llm.frames import map_batches, vector_sum
-from gustline.runtime import aggregate, quoted
+from gustline.runtime import aggregate, quoted, small_frame
 
 #: Wider vectors are refused. It bounds the covariance, and with it the projection, at 128 MiB.
 MAX_DIMENSIONS = 4_096
@@ -30,6 +30,7 @@ MAX_DIMENSIONS = 4_096
 MIN_EXPLAINED = 1e-12
 
 _USABLE = "forall(vector, x -> abs(double(x)) < double('inf'))"
+_SAVED = "component int, count bigint, variance double, vector array<double>"
 
 
 class Moments(NamedTuple):
@@ -91,6 +92,28 @@ def fit_whitening(vectors: DataFrame, components: int, max_dimensions: int = MAX
     return Whitening(count, mean, directions[real], variances[real], float(total))
 
 
+def save_whitening(spark: SparkSession, whitening: Whitening, path: str) -> None:
+    """Write a fit as a new table, so that vectors that come later land in the same space.
+
+    It has a row per ``component`` from 1. Row 0 holds the mean and the total variance.
+    """
+    parts = zip([whitening.total_variance, *whitening.variances], [whitening.mean, *whitening.components])
+    rows = [
+        {"component": number, "count": whitening.count, "variance": variance, "vector": vector.tolist()}
+        for number, (variance, vector) in enumerate(parts)
+    ]
+    small_frame(spark, rows, _SAVED).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The fit that ``save_whitening`` wrote, bit for bit. A table with missing or repeated rows is refused."""
+    rows = spark.read.schema(_SAVED).parquet(path).toArrow().sort_by("component").to_pydict()
+    if rows["component"] != list(range(max(len(rows["component"]), 1))):
+        raise ValueError(f"{path} does not hold one whole whitening")
+    vectors, (total, *variances) = np.array(rows["vector"]), rows["variance"]
+    return Whitening(rows["count"][0], vectors[0], vectors[1:], np.array(variances), total)
+
+
 def _project(shared: Broadcast, batch: pa.RecordBatch) -> dict:
     mean, projection = shared.value
     whitened = (as_matrix(batch["vector"], len(mean)) - mean) @ projection

@@ -84,6 +84,18 @@ def test_nodes_do_not_depend_on_bands_or_shards(spark, band_turns, shard_steps):
     assert rows_of(trie.endings(), "explode(ended)") == [(conv_id,) for conv_id in sorted(conversations)]
 
 
+@pytest.mark.parametrize("band_turns, shard_steps", [(1_000, 1 << 16), (4, 25)])
+def test_reuse_is_what_a_cache_of_all_earlier_beginnings_gives(spark, band_turns, shard_steps):
+    conversations, cache, expected = _crowded_conversations(), {(): None}, []
+    for conv_id, turns in sorted(conversations.items()):
+        prefixes = [tuple(turns[:depth]) for depth in range(len(turns) + 1)]
+        found = max((prefix for prefix in prefixes if prefix in cache), key=len)
+        expected.append((conv_id, len(turns), len(found), cache[found]))
+        cache |= dict.fromkeys(prefixes[len(found) + 1 :], conv_id)
+    trie = PrefixTrie(turn_steps(_turns(spark, _rows(conversations))), band_turns, shard_steps)
+    assert rows_of(trie.reuse()) == expected
+
+
 def test_odd_rows(spark):
     long = "word " * 100_000
     rows = [(1, 5, "user", "b"), (1, None, None, None), (1, 5, "user", "a"), (1, 5, "assistant", "z")]
