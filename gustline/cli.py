@@ -1,8 +1,8 @@
 """The command line: ``python -m gustline JOB DATA_DIR [--out-dir DIR] [--SETTING VALUE ...]``.
 
 A job's options are its keyword arguments. Those that are dataclasses are opened up into their fields, so
-``Training.epochs`` is ``--epochs`` and ``RecordType.measures`` is ``--measures``. A job's stage tables are removed once its
-result has been saved or shown.
+``Training.epochs`` is ``--epochs`` and ``RecordType.measures`` is ``--measures``. A job's stage tables are removed once
+its result has been saved or shown.
 """
 
 from __future__ import annotations
