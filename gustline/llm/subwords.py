@@ -1,7 +1,7 @@
 """Subword ids from a byte-level BPE vocabulary in the format of the ``tokenizers`` library.
 
 Such a tokenizer never joins the end of a word to the white space, comma or full stop after it. Texts are therefore
-cut at those places, and the library is asked about each distinct chunk only once. The ids are those of the whole
+cut at those places, and the library is asked only about chunks that are not remembered. The ids are those of the whole
 text.
 """
 
@@ -17,11 +17,12 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 from gustline.llm.arrays import as_binaries, bounds_of, from_binaries
+from gustline.llm.memo import Memo
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-#: A task remembers the ids of the first chunks that it meets, up to this many bytes of them.
-REMEMBERED_BYTES = 6 << 20
+#: A Python worker remembers the ids of up to this many short chunks, which takes about 60 MB.
+REMEMBERED_CHUNKS = 1 << 20
 _CHUNKS_PER_TEXT = 256
 
 
@@ -57,7 +58,9 @@ class Subwords:
         self.byte_lengths = np.array([len(t.encode() if t in self.special_ids else t) for t in tokens], np.int16)
         self.opens_word = np.array([token.startswith("Ġ") for token in tokens])
         self.dtype = np.dtype("<u2" if len(tokens) <= 1 << 16 else "<u4")
-        self._known_chunks = self._known_ids = pa.array([], pa.large_binary())
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_memo")}
 
     @property
     def size(self) -> int:
@@ -70,6 +73,10 @@ class Subwords:
         tokenizer.encode_special_tokens = not self.match_special
         return tokenizer
 
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo(REMEMBERED_CHUNKS)
+
     def _tokenize(self, chunks: pa.Array) -> pa.Array:
         """The packed ids of each chunk. Neighbours go to the library as one text wherever it cannot join them."""
         data, bounds = from_binaries(chunks)
@@ -80,20 +87,11 @@ class Subwords:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.dtype)
         return as_binaries(ids, np.searchsorted(bounds_of(self.byte_lengths[ids]), bounds))
 
-    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-empty binary ``chunks``, each tokenized on its own, and the bounds between the chunks."""
-        known = len(self._known_chunks)
-        coded = pa.concat_arrays([self._known_chunks, chunks]).dictionary_encode()
-        ids = pa.concat_arrays([self._known_ids, self._tokenize(coded.dictionary[known:])])
-        kept = np.searchsorted(from_binaries(coded.dictionary)[1][1:], REMEMBERED_BYTES)
-        self._known_chunks, self._known_ids = coded.dictionary[:kept], ids[:kept]
-        return from_binaries(ids.take(coded.indices[known:]), self.dtype)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` and the bounds between the texts. A null text has none."""
         data, text_bounds = from_binaries(texts.fill_null(""))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = is_cut[_safe_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
-        ids, bounds = self._encode_chunks(as_binaries(data, cuts))
+        ids, bounds = from_binaries(self._memo.answers(as_binaries(data, cuts), self._tokenize), self.dtype)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
