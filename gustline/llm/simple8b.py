@@ -35,17 +35,25 @@ class Coded(NamedTuple):
     escape_offsets: np.ndarray
 
 
+def _window_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """The sum of every run of ``width`` values. Doubling the runs is several times faster than a running sum."""
+    if width == 1:
+        return values
+    half = _window_sums(values, width // 2)
+    even = half[: -(width // 2)] + half[width // 2 :]
+    return even[:-1] + values[width - 1 :] if width % 2 else even
+
+
 def _cheapest_selectors(ids: np.ndarray, block_ids: int) -> np.ndarray:
     """For a word that would start at each id, the selector that takes the fewest bits per id, escapes included."""
     places = np.arange(len(ids), dtype=np.int32)
     room = np.minimum(np.minimum(block_ids - places % block_ids, len(ids) - places), 255).astype(np.uint8)
     # An offer is a price in sixteenths of a bit, with the selector in its lowest four bits.
     best = np.full(len(ids), 0xFFFF, np.uint16)
-    # Running counts may wrap around, as no word has 256 fields.
-    misfits = np.zeros(len(ids) + COUNTS[0], np.uint8)
+    misfits = np.zeros(len(ids) + COUNTS[0], bool)
     for selector, (count, mask) in enumerate(zip(COUNTS.tolist(), _MASKS.tolist())):
-        np.cumsum((ids >= max(mask, 1)).view(np.uint8), dtype=np.uint8, out=misfits[1 : len(ids) + 1])
-        escapes = misfits[count : count + len(ids)] - misfits[: len(ids)]
+        misfits[: len(ids)] = ids >= max(mask, 1)
+        escapes = _window_sums(misfits.view(np.uint8), count)[: len(ids)]
         barred = (escapes > (MAX_ESCAPES_PER_WORD if mask else 0)) | (room < count)
         per_word, per_escape = (np.uint16(round(16 * bits / count) << 4) for bits in (64, 8 * ids.itemsize))
         np.minimum(best, escapes * per_escape + (per_word + selector) | barred * np.uint16(0xFFFF), out=best)
