@@ -140,6 +140,7 @@ def write_tokens(
         raise ValueError("the end id must fit the vocabulary's type, and files and blocks need at least one id")
     if Folder(docs.sparkSession, folder).has("index"):
         raise FileExistsError(f"{folder} already holds token files")
+    subwords = subwords.per_worker(docs.sparkSession)
 
     def write(batches: Batches) -> Batches:
         system, path = open_location(f"{folder}/tokens")

@@ -8,12 +8,16 @@ text.
 from __future__ import annotations
 
 import os
+from copy import copy
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from gustline.llm.arrays import as_binaries, bounds_of, from_binaries
@@ -37,6 +41,11 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return places[np.where(here > 0x20, (last >= ord("a")) & (last <= ord("z")), after_word)]
 
 
+class _Tools(NamedTuple):
+    tokenizer: Tokenizer
+    memo: Memo
+
+
 class Subwords:
     """The tokenizer in the file ``path``, by default ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``.
 
@@ -58,24 +67,33 @@ class Subwords:
         self.byte_lengths = np.array([len(t.encode() if t in self.special_ids else t) for t in tokens], np.int16)
         self.opens_word = np.array([token.startswith("Ġ") for token in tokens])
         self.dtype = np.dtype("<u2" if len(tokens) <= 1 << 16 else "<u4")
+        self._worker_tools: Broadcast | None = None
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_memo")}
+        return {name: value for name, value in vars(self).items() if name != "_tools"}
 
     @property
     def size(self) -> int:
         return len(self.byte_lengths)
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = not self.match_special
-        return tokenizer
+    def per_worker(self, spark: SparkSession) -> Subwords:
+        """A copy for the tasks of a stage, each of which goes on with what its Python worker already remembers.
+
+        A worker keeps a broadcast value from task to task, so every worker fills its own copy of an empty list.
+        """
+        shared = copy(self)
+        shared._worker_tools = spark.sparkContext.broadcast([])
+        return shared
 
     @cached_property
-    def _memo(self) -> Memo:
-        return Memo(REMEMBERED_CHUNKS)
+    def _tools(self) -> _Tools:
+        kept = self._worker_tools.value if self._worker_tools else []
+        if not kept:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            tokenizer = Tokenizer.from_str(self.definition)
+            tokenizer.encode_special_tokens = not self.match_special
+            kept.append(_Tools(tokenizer, Memo(REMEMBERED_CHUNKS)))
+        return kept[0]
 
     def _tokenize(self, chunks: pa.Array) -> pa.Array:
         """The packed ids of each chunk. Neighbours go to the library as one text wherever it cannot join them."""
@@ -83,7 +101,7 @@ class Subwords:
         apart = ~np.isin(bounds, _safe_cuts(data))
         apart[::_CHUNKS_PER_TEXT] = True
         texts = as_binaries(data, bounds[apart]).cast(pa.large_string()).to_pylist()
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        encodings = (self._tools.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.dtype)
         return as_binaries(ids, np.searchsorted(bounds_of(self.byte_lengths[ids]), bounds))
 
@@ -93,5 +111,5 @@ class Subwords:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = is_cut[_safe_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
-        ids, bounds = from_binaries(self._memo.answers(as_binaries(data, cuts), self._tokenize), self.dtype)
+        ids, bounds = from_binaries(self._tools.memo.answers(as_binaries(data, cuts), self._tokenize), self.dtype)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
