@@ -52,7 +52,8 @@ def cut_pieces(
     """
     schema = "piece int, start bigint, length bigint, ids binary"
     rows = docs.selectExpr("doc_id", *carry, "string(text) AS text")
-    return map_batches(rows, partial(_cut, subwords, capacity, end_id), schema, carry=["doc_id", *carry])
+    cut = partial(_cut, subwords.per_worker(docs.sparkSession), capacity, end_id)
+    return map_batches(rows, cut, schema, carry=["doc_id", *carry])
 
 
 class _Shelf:
