@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 from gustline.config import UPKEEP, Upkeep
 from gustline.functions.time import END, Time, epoch_seconds, utc_date
 from gustline.operators.origins import latest_origin
+from gustline.operators.quality import require_none
 from gustline.plans.answers import query_forecast_range
 from gustline.plans.forecasting import predict_from_store
 from gustline.plans.ingest import upsert_raw_store
 from gustline.plans.series import upsert_series_store
 from gustline.plans.service import DEFAULT_SERVICE, WRITE_LOGS, ServiceConfig
-from gustline.runtime import aggregate, empty_frame, run_together, small_frame, union_all
+from gustline.runtime import aggregate, empty_frame, run_together, small_frame, union_all, with_retries
 from gustline.sources.files import Folder
+from gustline.sources.store_audit import FOLDER_REPORT, folder_report
 from gustline.sources.stores import Store
 from gustline.sources.tables import read_table, typed
 from gustline.sources.workspace import Workspace
 
-__all__ = ["chain_jobs_over_stores", "preview_maintenance", "maintain_stores"]
+__all__ = ["chain_jobs_over_stores", "preview_maintenance", "maintain_stores", "audit_stores"]
 
 
 def start_stores(workspace: Workspace, data_dir: str, config: ServiceConfig) -> dict[str, Store]:
@@ -137,7 +139,8 @@ def maintain_stores(
     for store in stores.values():
         store.release(release)
     upkeeps = [upkeep if name in in_use else replace(upkeep, grace_seconds=0) for name in stores]
-    retired = run_together(spark, *[partial(store.tidy, rules) for store, rules in zip(stores.values(), upkeeps)])
+    chores = [partial(store.tidy, rules) for store, rules in zip(stores.values(), upkeeps)]
+    retired = run_together(spark, *[partial(with_retries, "maintenance", chore) for chore in chores])
     if folders := [{"store": name, "folder": folder} for name, some in zip(stores, retired) for folder in some]:
         workspace.append("retired_folders", small_frame(spark, folders, "store string, folder string"))
 
@@ -155,3 +158,25 @@ def maintain_stores(
         return before.join(after, ["store", "store_date"], "full").fillna(0)
 
     return union_all(map(figures, stores, [("val",), config.record.measures, config.record.targets]))
+
+
+def audit_stores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    strict: bool = False,
+    upkeep: Upkeep = UPKEEP,
+    config: ServiceConfig = DEFAULT_SERVICE,
+) -> DataFrame:
+    """List every folder of the shared stores with its size, whether it is still needed, and whether it can go.
+
+    ``removable`` folders are those that earlier programs left: expired ones, and writes that never counted. For the
+    states see ``folder_report``. ``strict`` fails if a live folder has lost its files. Nothing is written or removed,
+    and a store without a folder has no rows.
+    """
+    stores = {name: store for name in WRITE_LOGS if (store := config.shared(spark, name))}
+    reports = [folder_report(stores[name], upkeep.lease_seconds).withColumn("store", F.lit(name)) for name in stores]
+    report = union_all([empty_frame(spark, f"store string, {FOLDER_REPORT}"), *reports])
+    if strict:
+        require_none(report.where("state = 'missing'").select("folder"), "live folders have lost their files")
+    return report
