@@ -35,7 +35,7 @@ class Architecture:
     context: int = 16
     stride: int = 12
     width: int = 12
-    classes: int = 48
+    classes: int = 96
     embeddings: int = 4_096
 
     def __post_init__(self) -> None:
