@@ -115,7 +115,7 @@ def attention_scores(
         f"xxhash64(key, {schedule.seed}) AS draw",
         f"if(trains, pmod(hash(draw), {schedule.rounds}), -1) AS round_no",
     )
-    carried = ["key", "doc_id", "draw", "round_no"]
-    texts = stage(map_batches(rows, partial(_tokenize, subwords), "ids binary", carry=carried), "round_no")
+    tokenize = partial(_tokenize, subwords.per_worker(docs.sparkSession))
+    texts = stage(map_batches(rows, tokenize, "ids binary", carry=["key", "doc_id", "draw", "round_no"]), "round_no")
     work = partial(_score, _train(texts.where("round_no >= 0"), subwords, architecture, schedule), subwords.dtype)
     return map_batches(texts.drop("draw", "round_no"), work, "n_subwords bigint, score double", carry=["key", "doc_id"])
