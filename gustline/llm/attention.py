@@ -4,16 +4,18 @@ For the embedded window X, and its last ``stride`` rows Z, whose successors are
 
     A = softmax(Z Wq X' + mask)        the mask hides later places and fades distant ones (Press et al., 2022)
     H = Z + A X Wv
-    P(class of the next subword) = softmax(H Wo + b)
+    P(group of the next subword) = softmax(H Wo + b)
+    P(its class | its group g) = softmax(H Wo[g] + b[g])
 
-With a single head the key matrix folds into Wq. The softmax over the vocabulary is factored by classes
-(Goodman, 2001): within its class a subword has its share of the class's count.
+With a single head the key matrix folds into Wq. The softmax over the vocabulary is factored along a tree (Morin
+and Bengio, 2005), so 2k outputs tell k^2 classes apart. Within its class a subword has its share of the class's count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,12 +32,15 @@ _PSEUDO_COUNT = 0.01
 
 @dataclass(frozen=True)
 class Architecture:
-    """Windows of ``context`` subwords advance by ``stride``. The rarest subwords share the ``embeddings``."""
+    """Windows of ``context`` subwords advance by ``stride``. The rarest subwords share the ``embeddings``.
+
+    The vocabulary falls into ``branches`` groups of as many classes each.
+    """
 
     context: int = 16
     stride: int = 12
     width: int = 12
-    classes: int = 96
+    branches: int = 16
     embeddings: int = 4_096
 
     def __post_init__(self) -> None:
@@ -44,11 +49,11 @@ class Architecture:
 
     @property
     def shapes(self) -> list[tuple[int, ...]]:
-        square = (self.width, self.width)
-        return [(self.embeddings, self.width), square, square, (self.width, self.classes), (self.classes,)]
+        square, nodes = (self.width, self.width), (1 + self.branches, self.width + 1, self.branches)
+        return [(self.embeddings, self.width), square, square, nodes]
 
     def tensors(self, vector: np.ndarray) -> list[np.ndarray]:
-        """The embeddings, Wq, Wv, Wo and b as views of one vector."""
+        """Views of one vector: the embeddings, Wq, Wv, and Wo above b for the tree's root and for each group."""
         parts = np.split(vector, np.cumsum([np.prod(shape) for shape in self.shapes[:-1]]))
         return [part.reshape(shape) for part, shape in zip(parts, self.shapes)]
 
@@ -70,10 +75,42 @@ class Windows(NamedTuple):
         return Windows(*(array[which] for array in self))
 
 
+class _ReadOut(NamedTuple):
+    """Predictions sorted into one of ``runs`` per group; ``places`` says where each went.
+
+    ``hidden`` has a last column of ones for the bias. ``odds`` has two rows per prediction, for the groups and for the
+    classes of the right group, and ``chosen`` are the flat places of the right answers.
+    """
+
+    places: np.ndarray
+    runs: list[slice]
+    hidden: np.ndarray
+    odds: np.ndarray
+    chosen: np.ndarray
+
+
 def _exp(values: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(values, -_MAX_EXPONENT, _MAX_EXPONENT, out=values), out=values)
 
 
+def _by_group(nodes: np.ndarray) -> np.ndarray:
+    """For each group, the root's weights beside its own."""
+    return np.concatenate(np.broadcast_arrays(nodes[:1], nodes[1:]), axis=2)
+
+
+def _read_out(hidden: np.ndarray, classes: np.ndarray, by_group: np.ndarray) -> _ReadOut:
+    branches, order, places = len(by_group), np.argsort(classes, kind="stable"), np.empty(len(classes), np.intp)
+    places[order] = np.arange(len(order))
+    groups, within = np.divmod(classes.take(order), branches)
+    runs = [slice(*run) for run in pairwise(np.searchsorted(groups, np.arange(branches + 1)).tolist())]
+    hidden = np.column_stack([hidden.take(order, axis=0), np.ones(len(order), hidden.dtype)])
+    odds = np.empty((len(order), 2 * branches), hidden.dtype)
+    for weights, run in zip(by_group, runs):
+        np.matmul(hidden[run], weights, out=odds[run])
+    chosen = np.arange(0, odds.size, branches) + np.column_stack([groups, within]).ravel()
+    return _ReadOut(places, runs, hidden, _exp(odds).reshape(-1, branches), chosen)
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums along the last axis, which stays. For short rows a product is much faster than ``sum``."""
     *others, length = values.shape
@@ -101,17 +138,19 @@ class AttentionModel:
 
         Classes have about equal counts, and keep the subwords that open a word apart from the others.
         """
-        smoothed = counts + _PSEUDO_COUNT
+        smoothed, branches = counts + _PSEUDO_COUNT, architecture.branches
         order = np.lexsort((-counts, opens_word))
-        class_of, rank = np.empty(len(counts), np.intp), np.empty(len(counts), np.intp)
-        class_of[order] = (np.cumsum(smoothed[order]) - smoothed[order] / 2) / smoothed.sum() * architecture.classes
+        class_of, rank = np.empty(len(counts), np.min_scalar_type(branches**2 - 1)), np.empty(len(counts), np.intp)
+        class_of[order] = (np.cumsum(smoothed[order]) - smoothed[order] / 2) / smoothed.sum() * branches**2
         rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-        class_counts = np.bincount(class_of, smoothed, architecture.classes)
+        class_counts = np.bincount(class_of, smoothed, branches**2)
+        in_groups = class_counts.reshape(branches, branches)
         weights = np.zeros(sum(np.prod(shape) for shape in architecture.shapes), np.float32)
-        *drawn, _, bias = architecture.tensors(weights)
+        *drawn, nodes = architecture.tensors(weights)
         for tensor in drawn:
             tensor[:] = rng.normal(0, architecture.width**-0.5, tensor.shape)
-        bias[:] = np.log(np.maximum(class_counts / smoothed.sum(), np.exp(-_MAX_EXPONENT)))
+        shares = np.vstack([in_groups.sum(axis=1), in_groups]) / smoothed.sum()
+        nodes[:, -1] = np.log(np.maximum(shares, np.exp(-_MAX_EXPONENT)))
         embedding_of = np.minimum(rank, architecture.embeddings - 1)
         return cls(architecture, embedding_of, class_of, np.log(smoothed / class_counts[class_of]), weights)
 
@@ -130,8 +169,8 @@ class AttentionModel:
     def _passes(self, windows: Windows) -> Iterator[tuple]:
         """For one batch of windows after another: the batch, and its activations from first to last."""
         stride, width, mask = self.architecture.stride, self.architecture.width, self.architecture.mask()
-        embeddings, w_query, w_value, w_out, bias = self.architecture.tensors(self.weights)
-        per_batch = max(1, PREDICTIONS_PER_BATCH // stride)
+        embeddings, w_query, w_value, nodes = self.architecture.tensors(self.weights)
+        per_batch, by_group = max(1, PREDICTIONS_PER_BATCH // stride), _by_group(nodes)
         for low in range(0, len(windows.inputs), per_batch):
             batch = windows.pick(slice(low, low + per_batch))
             rows = self.embedding_of.take(batch.inputs)
@@ -144,31 +183,33 @@ class AttentionModel:
             gathered = (attention @ x).reshape(-1, width)
             hidden = gathered @ w_value
             hidden += z
-            odds = hidden @ w_out
-            odds += bias
-            chosen = np.arange(0, odds.size, len(bias)) + self.class_of.take(batch.targets).ravel()
-            yield batch, rows, x, z, queries, attention, gathered, hidden, _exp(odds), chosen
+            out = _read_out(hidden, self.class_of.take(batch.targets).ravel(), by_group)
+            yield batch, rows, x, z, queries, attention, gathered, out
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural log of the probability of every predicted subword, and 0 for padding."""
-        chances = [odds.take(chosen) / _row_sums(odds).ravel() for *_, odds, chosen in self._passes(windows)]
-        of_class = np.log(np.concatenate(chances)).reshape(windows.real.shape)
+        parts = []
+        for *_, out in self._passes(windows):
+            logs = np.log(out.odds.take(out.chosen) / _row_sums(out.odds).ravel())
+            parts.append((logs[::2] + logs[1::2]).take(out.places))
+        of_class = np.concatenate(parts).reshape(windows.real.shape)
         return (of_class + self.log_share.take(windows.targets)) * windows.real
 
     def loss_gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of minus the sum of ``log_probabilities`` with respect to ``weights``."""
         stride, width = self.architecture.stride, self.architecture.width
-        _, w_query, w_value, w_out, _ = self.architecture.tensors(self.weights)
+        _, w_query, w_value, nodes = self.architecture.tensors(self.weights)
         gradient = np.zeros(len(self.weights))
-        g_embeddings, g_query, g_value, g_out, g_bias = self.architecture.tensors(gradient)
+        g_embeddings, g_query, g_value, g_nodes = self.architecture.tensors(gradient)
+        backwards, g_by_group = np.ascontiguousarray(_by_group(nodes)[:, :-1].mT), _by_group(g_nodes)
         by_dimension = np.zeros(g_embeddings.T.shape, self.weights.dtype)
-        for batch, rows, x, z, queries, attention, gathered, hidden, d_odds, chosen in self._passes(windows):
-            d_odds /= _row_sums(d_odds)
-            d_odds.ravel()[chosen] -= 1
-            d_odds[~batch.real.ravel()] = 0
-            g_out += hidden.T @ d_odds
-            g_bias += np.ones(len(d_odds), d_odds.dtype) @ d_odds
-            d_hidden = d_odds @ w_out.T
+        for batch, rows, x, z, queries, attention, gathered, out in self._passes(windows):
+            d_odds = np.divide(out.odds, _row_sums(out.odds), out=out.odds).reshape(len(z), -1)
+            d_odds.ravel()[out.chosen] -= 1
+            d_odds[out.places[~batch.real.ravel()]] = 0
+            g_by_group += [out.hidden[run].T @ d_odds[run] for run in out.runs]
+            d_hidden = np.concatenate([d_odds[run] @ weights for weights, run in zip(backwards, out.runs)])
+            d_hidden = d_hidden.take(out.places, axis=0)
             g_value += gathered.T @ d_hidden
             d_gathered = (d_hidden @ w_value.T).reshape(-1, stride, width)
             d_scores = d_gathered @ x.transpose(0, 2, 1)
@@ -183,4 +224,6 @@ class AttentionModel:
             for totals, parts in zip(by_dimension, d_x.reshape(-1, width).T):
                 np.add.at(totals, rows.ravel(), parts)
         g_embeddings += by_dimension.T
+        g_roots, g_nodes[1:] = np.split(g_by_group, 2, axis=2)
+        g_nodes[0] = g_roots.sum(axis=0)
         return gradient

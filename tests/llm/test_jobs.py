@@ -70,7 +70,7 @@ def test_junk_is_less_likely_than_prose(run):
     assert set(rows.train_tokens) == {rows.n_tokens[~rows.held_out].sum()}
     junk, prose = (rows.score / rows.n_tokens).groupby(rows.quality).mean()
     assert junk < prose < 0
-    assert rows.score[rows.held_out].sum() / rows.n_tokens[rows.held_out].sum() > -5.05
+    assert rows.score[rows.held_out].sum() / rows.n_tokens[rows.held_out].sum() > -4.85
 
 
 def test_quality_of_held_out_documents(run):

@@ -15,7 +15,7 @@ from gustline.llm.unigrams import unigram_scores
 from tests.compare import assert_same, rows_of
 from tests.llm.corpus import frame, in_order, numbered, odd_rows, prose, words_of
 
-SMALL = Architecture(context=6, stride=4, width=3, classes=4, embeddings=6)
+SMALL = Architecture(context=6, stride=4, width=3, branches=2, embeddings=6)
 
 
 @pytest.fixture
@@ -32,13 +32,16 @@ def _scores(model, *texts):
 
 def test_windows_predict_each_subword_once_from_only_what_precedes_it(model):
     text, end = [3, 1, 4, 1, 5, 2, 6, 5, 3, 5, 7], 8
-    embeddings, w_query, w_value, w_out, bias = SMALL.tensors(model.weights)
+    embeddings, w_query, w_value, nodes = SMALL.tensors(model.weights)
     padded, expected = [end] * 3 + text + [end], []
     for place, target in enumerate(padded[3:]):
         x = embeddings[model.embedding_of[padded[place - place % 4 : place + 3]]]
         attention = np.exp(x @ (x[-1] @ w_query) - 0.5 * np.arange(len(x))[::-1])
-        odds = np.exp((x[-1] + attention / attention.sum() @ x @ w_value) @ w_out + bias)
-        expected.append(math.log(odds[model.class_of[target]] / odds.sum()) + model.log_share[target])
+        hidden = np.append(x[-1] + attention / attention.sum() @ x @ w_value, 1)
+        group, within = divmod(model.class_of[target], SMALL.branches)
+        of_groups, of_classes = np.exp(hidden @ nodes[0]), np.exp(hidden @ nodes[1 + group])
+        chance = of_groups[group] / of_groups.sum() * of_classes[within] / of_classes.sum()
+        expected.append(math.log(chance) + model.log_share[target])
     np.testing.assert_allclose(_scores(model, [2, 2], [], text)[4:], expected, rtol=1e-6)
 
 
