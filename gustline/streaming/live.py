@@ -50,13 +50,17 @@ class LiveService:
             store.hold(self.name, origin)
         self.finished = origin
 
-    def _serve(self, origins: Sequence[int]) -> None:
-        """Run the cycles of a few origins in one pass, each on what it may see, and store the answer after each."""
+    def _serve(self, origins: Sequence[int], *, final: bool = False) -> None:
+        """Run the cycles of a few origins in one pass, each on what it may see, and store the answer after each.
+
+        ``final`` cycles finish together, so only another reader's hold keeps their versions of the series apart.
+        """
         service = ForecastService.open(self.workspace.spark, self.data_dir, self.workspace.folder, self.config)
         points = service.raw.between(*self.config.look_back_span(origins), known_at=origins[0])
         # Points that did not come as messages were there before the stream, whatever their time of writing.
         points = points.withColumn("written_at", F.expr("if(message_id IS NULL, ts, written_at)")).drop("message_id")
-        if served := service.run_cycles(points, origins, as_known=True):
+        merged = final and not service.series.held_by_others(self.name, origins[-1])
+        if served := service.run_cycles(points, origins, as_known=True, merged=merged):
             answers = service.answers_as_of(served).drop("seq").withColumn("origin", F.col("asked_at"))
             self.answers.write_runs(answers, {origin: str(origin) for origin in served})
 
@@ -69,7 +73,7 @@ class LiveService:
         )
         before, passed = self.finished, self.clock.passed()
         for origins in batched([end for end in self.clock.slot_ends(before) if end <= passed], ORIGINS_PER_SCAN):
-            self._serve(origins)
+            self._serve(origins, final=True)
             self._finish(origins[-1])
         if self.finished // self.maintain_every > before // self.maintain_every:
             self.maintain()

@@ -97,3 +97,22 @@ def test_answers_come_from_the_store_and_starting_points_always_count(spark, tmp
     feed.deliver(1)
     answers = feed.run(spark, live.stream_live_service, config=config).where("turb_id = '2'")
     assert rows_of(answers, "asked_at", "ts", "patv") == [(at(t), at(u), 40) for t, u in [(30, 30), (30, 40), (40, 40)]]
+
+
+def test_cycles_that_finish_together_write_each_label_once_unless_another_reader_holds_them(spark, tmp_path):
+    senders = [("1", 15), ("unlisted", 25), ("01", 35), ("1", 55), ("1", 65)]
+    messages = [
+        (n, at(minute), message(turb_id=f'"{name}"', timestamp=str(seconds(minute - 12)), patv=str(n)))
+        for n, (name, minute) in enumerate(senders)
+    ]
+    tables = {"turbine_sites": fleet.SITES, "model_checkpoints": [fleet.checkpoint(1, at(0))]}
+    folder = fleet.write_tables(tmp_path / "tables", reading_messages=messages, **tables)
+    free, held = (live.LiveService(Workspace(spark), folder, ServiceConfig(), AT_ONCE, 1) for _ in range(2))
+    held.stores["series"].hold("another reader")
+    for service in (free, held):
+        service.maintain = lambda: None
+        service.take(spark.read.parquet(f"{folder}/reading_messages.parquet"), 0)
+    merged, apart = free.stores["series"], held.stores["series"]
+    assert merged.log().count() == merged.current().count() < apart.log().count() / 3
+    assert_same(merged.current(), apart.current().toArrow())
+    assert_same(free.answers.log(), held.answers.log().toArrow())
