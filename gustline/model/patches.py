@@ -31,7 +31,7 @@ from gustline.operators.graph import TILE_SIZE, FarmGraph
 from gustline.operators.samples import sample_runs
 from gustline.operators.sites import turbine_groups
 from gustline.operators.strips import pack_strips
-from gustline.runtime import aggregate, arrow_schema
+from gustline.runtime import aggregate, arrow_schema, in_small_batches
 
 #: Bounds on a patch's turbines times samples. Small patches share out better; large ones overlap less.
 MIN_PATCH_WORK, MAX_PATCH_WORK = 2_048, 16_384
@@ -267,7 +267,7 @@ class Patches:
         described = self.rows.selectExpr(
             "*", "size(array_distinct(pieces.turb_id)) AS senders", "xxhash64(sort_array(pieces)) AS digest"
         )
-        rows = described.withColumn("pieces", F.arrow_udf(_seal, "binary")("pieces")).persist()
+        rows = in_small_batches(described).withColumn("pieces", F.arrow_udf(_seal, "binary")("pieces")).persist()
         try:
             yield replace(self, rows=rows)
         finally:
@@ -283,7 +283,8 @@ class Patches:
         each_visit = f"explode(if(tile = other_tile, array(0), sequence(1, {visits}))) AS visit"
         parts = self.rows.selectExpr("*", each_visit).sortWithinPartitions(*self.key, "visit", "other_tile")
         open_patch = partial(Patch, record=self.record, windows=self.windows)
-        return parts.mapInArrow(partial(_run, work, open_patch, self.key, arrow_schema(schema)), schema, barrier)
+        run = partial(_run, work, open_patch, self.key, arrow_schema(schema))
+        return in_small_batches(parts).mapInArrow(run, schema, barrier)
 
     def sum(
         self, work: Callable[[Iterator[Patch]], Iterable[tuple[int, np.ndarray]]], visits: int = 1

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gustline.config import TURBINE, RecordType
 from gustline.operators.history import DATASET, valid_lines, with_numbers
 from gustline.operators.sites import MIN_TURBINES, for_each_turbine, turbine_groups, ungrouped
-from gustline.runtime import aggregate, quoted, run_together
+from gustline.runtime import aggregate, in_small_batches, quoted, run_together
 from gustline.sources.tables import typed
 from gustline.sources.workspace import materialize
 
@@ -189,9 +189,8 @@ def build_datasets(
         unfilled = unfilled.join(_anchors(unfilled.where("size(slots) < positions"), measures), _STRIP, "left")
     else:
         unfilled = unfilled.selectExpr("*", "NULL AS anchors")
-    strips = unfilled.select(*SERIES, "turbines", "positions", "first_pos", "slots", "lines", "anchors").mapInArrow(
-        partial(_fill_strips, measures), strip_schema(record)
-    )
+    unfilled = unfilled.select(*SERIES, "turbines", "positions", "first_pos", "slots", "lines", "anchors")
+    strips = in_small_batches(unfilled).mapInArrow(partial(_fill_strips, measures), strip_schema(record))
     summary = blocks.where("first_pos = 0").select(*DATASET, "turbines", "positions", "refusal")
     return Datasets(strips, summary, sited, record, {file.file_no: file.lines for file in files})
 
