@@ -39,7 +39,7 @@ from gustline.functions.time import (
     utc_date,
 )
 from gustline.functions.versions import newest
-from gustline.runtime import aggregate, empty_frame, union_all
+from gustline.runtime import aggregate, empty_frame, set_default, union_all
 from gustline.sources.files import Folder
 from gustline.sources.manifest import LEVELS, WHOLE_DAY, Contents, Segment, commit, drop_old_versions, read_contents
 from gustline.sources.tables import SCHEMAS, typed
@@ -58,6 +58,9 @@ _START, _APPENDED, _COMPACTED, _HELD = "start", "appended", "compacted", "held"
 _RUN_TIME = "timestamp_seconds(origin)"
 _LASTING = {"compression": "zstd"}
 
+#: A task writes this many folders side by side before it sorts its rows by folder. Each buffers one row group.
+_OPEN_FILES, _ROW_GROUP_BYTES = 8, 32 << 20
+
 #: By store and attempt, the folders that this run of the program wrote and has not removed. No others are ever removed.
 _written: dict[tuple[str, str], set[str]] = {}
 
@@ -191,10 +194,13 @@ class Store:
         if limit == BEGINNING or not (old := {segment for segment in ripe if unit(segment) in changed}):
             return
         versions, held = self._read(old), self._held_beyond(limit)
-        free = versions.where(f"NOT {held}")
-        parts = {_COMPACTED: self.current(free) if self.precedence or self.rules else free, _HELD: versions.where(held)}
+        free = self.by_key(versions.where(f"NOT {held}"))
+        parts = {_COMPACTED: self.current(free) if self.precedence or self.rules else free}
+        if limit != END:
+            parts[_HELD] = self.by_key(versions.where(held))
         rows = union_all(part.withColumn("batch", F.lit(name)) for name, part in parts.items())
-        new = self._attempt(rows, "batch", {_HELD: limit + 1}, hourly=hourly, order=[self.time, *self.keys])
+        layout = {"hourly": hourly, "gather": False, "order": [self.time, *self.keys]}
+        new = self._attempt(rows, "batch", {_HELD: limit + 1}, **layout)
         self._swap(
             new,
             old.__contains__,
@@ -345,6 +351,8 @@ class Store:
         )
         dealt = laid_out.hint("rebalance", *levels) if gather else laid_out
         writer = dealt.sortWithinPartitions(*levels, *order).write.options(**_LASTING) if order else dealt.write
+        writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+        set_default(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
         try:
             writer.parquet(f"{self.path}/{attempt}", partitionBy=list(levels))
         except Exception:

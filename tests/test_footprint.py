@@ -1,10 +1,13 @@
 """What jobs hold in memory, shuffle and write does not grow faster than it has to."""
 
+from contextlib import contextmanager
+
 import pytest
 
 from gustline.config import TURBINE
 from gustline.model.patches import sample_patches
 from gustline.operators import datasets
+from gustline.sources import stores
 from tests.fleet import MEASURES
 
 SMALL_BATCH = 4 << 20
@@ -43,3 +46,36 @@ def test_strips_are_filled_in_small_batches(session, monkeypatch):
 
     monkeypatch.setattr(datasets, "_fill_strips", watching)
     assert _long_history(session).rows().count() == 150_000 and not oversized.value
+
+
+@contextmanager
+def _shuffled_rows(spark):
+    """A list that receives the rows that each stage within the block has shuffled."""
+    context, rows = spark.sparkContext._jsc.sc(), []
+
+    def newer_than(number: int):
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext() and (stage := newest_first.next()).stageId() > number:
+            yield stage
+
+    context.listenerBus().waitUntilEmpty()
+    first = next((stage.stageId() for stage in newer_than(-1)), -1)
+    yield rows
+    context.listenerBus().waitUntilEmpty()
+    rows += [stage.shuffleWriteRecords() for stage in newer_than(first)]
+
+
+def _points(spark, count: int = 1_000):
+    """One point a second, each of another reading."""
+    times = [f"timestamp_seconds(id) AS {name}" for name in ("ts", "written_at")]
+    fields = ["'turb_ts' AS measurement", "string(id % 5) AS turb_id", "'patv' AS field_name", "double(id) AS val"]
+    return spark.range(count).selectExpr("id AS seq", *times, *fields)
+
+
+def test_compaction_moves_each_version_once(spark, tmp_path):
+    store = stores.raw_store(spark, str(tmp_path))
+    with _shuffled_rows(spark) as moved:
+        store.take_over(_points(spark))
+        store.compact()
+    assert store.log().count() == 1_000 <= sum(moved) < 1_100
