@@ -299,7 +299,8 @@ class Store:
         """The winning row of every key, among ``versions`` or in the whole store, and for each value of ``by``."""
         values = [name for name in self._types if name not in self.keys]
         winners = [f"{self.rules.get(name) or newest(name, self.precedence)} AS {name}" for name in values]
-        return aggregate((self.log() if versions is None else versions).where(self.usable), [*by, *self.keys], *winners)
+        versions = self.by_key(self.log()) if versions is None else versions
+        return aggregate(versions.where(self.usable), [*by, *self.keys], *winners)
 
     @cached_property
     def _folder(self) -> Folder:

@@ -79,3 +79,11 @@ def test_compaction_moves_each_version_once(spark, tmp_path):
         store.take_over(_points(spark))
         store.compact()
     assert store.log().count() == 1_000 <= sum(moved) < 1_100
+
+
+def test_a_larger_store_is_resolved_by_more_tasks_and_not_by_larger_ones(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_TASK_VERSIONS", 100, raising=False)
+    store = stores.raw_store(session, str(tmp_path))
+    store.take_over(_points(session))
+    shares = store.current().selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(share["count"] for share in shares) == 1_000 and max(share["count"] for share in shares) < 200
