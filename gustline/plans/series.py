@@ -59,7 +59,7 @@ def _store_look_backs(
     turbines = roster(read_table(spark, data_dir, "turbine_sites"))
     series = regularize(points, turbines, origins, record, slots, end_labels=end_labels)
     store, batches = config.store(workspace, "series"), look_back_batches(origins, slots, record.slot_seconds)
-    store.write_runs(series, batches, overrule=overrule)
+    store.write_runs(series, batches, overrule=overrule, gather=False)
     return store.batches(batches.values()).select(*READING_KEY, *record.measures)
 
 

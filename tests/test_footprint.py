@@ -7,8 +7,10 @@ import pytest
 from gustline.config import TURBINE
 from gustline.model.patches import sample_patches
 from gustline.operators import datasets
+from gustline.plans import series
 from gustline.sources import stores
-from tests.fleet import MEASURES
+from tests import fleet
+from tests.fleet import MEASURES, at
 
 SMALL_BATCH = 4 << 20
 
@@ -87,3 +89,22 @@ def test_a_larger_store_is_resolved_by_more_tasks_and_not_by_larger_ones(session
     store.take_over(_points(session))
     shares = store.current().selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert sum(share["count"] for share in shares) == 1_000 and max(share["count"] for share in shares) < 200
+
+
+def _few_readings(folder, others: int = 0) -> str:
+    """Three cycles over three readings of one of two turbines, one of them late, and ``others`` of a weather mast."""
+    stamps = [(5, 5), (15, 15), (95, 25)]
+    points = [(n, at(arrival), "turb_ts", "1", at(minute), "patv", n) for n, (arrival, minute) in enumerate(stamps)]
+    return fleet.write_tables(
+        folder,
+        raw_points=points + [(3 + n, at(5), "mast_ts", str(n), at(5), "wspd", 1.0) for n in range(others)],
+        turbine_sites=[("1", 1, 0.0, 0.0), ("2", 1, 1.0, 0.0)],
+        cycle_ticks=list(enumerate([at(50), at(60), at(70)])),
+        model_checkpoints=[fleet.checkpoint(1, at(0))],
+    )
+
+
+def test_a_look_back_is_stored_by_the_tasks_that_fill_it(spark, tmp_path):
+    with _shuffled_rows(spark) as moved:
+        stored = series.preprocess_window(spark, _few_readings(tmp_path))
+    assert sum(moved) < 144 and stored.count() == 2 * 144
