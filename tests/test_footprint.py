@@ -9,6 +9,7 @@ from gustline.model.patches import sample_patches
 from gustline.operators import datasets
 from gustline.plans import series
 from gustline.sources import stores
+from gustline.streaming import cycles
 from tests import fleet
 from tests.fleet import MEASURES, at
 
@@ -108,3 +109,9 @@ def test_a_look_back_is_stored_by_the_tasks_that_fill_it(spark, tmp_path):
     with _shuffled_rows(spark) as moved:
         stored = series.preprocess_window(spark, _few_readings(tmp_path))
     assert sum(moved) < 144 and stored.count() == 2 * 144
+
+
+def test_streamed_forecasts_shuffle_neither_the_arriving_points_nor_whole_look_backs(spark, tmp_path):
+    with _shuffled_rows(spark) as moved:
+        issued = cycles.stream_forecast_cycles(spark, _few_readings(tmp_path, others=1_000))
+    assert max(moved) < 144 and issued.count() == 3 * 2 * 12
