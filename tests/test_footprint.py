@@ -115,3 +115,9 @@ def test_streamed_forecasts_shuffle_neither_the_arriving_points_nor_whole_look_b
     with _shuffled_rows(spark) as moved:
         issued = cycles.stream_forecast_cycles(spark, _few_readings(tmp_path, others=1_000))
     assert max(moved) < 144 and issued.count() == 3 * 2 * 12
+
+
+def test_repairs_that_fall_due_together_write_each_label_once_and_count_every_origin(spark, tmp_path):
+    repaired = cycles.stream_series_repair(spark, _few_readings(tmp_path / "tables"), tmp_path / "out")
+    assert stores.series_store(spark, f"{tmp_path}/out/series").log().count() == repaired.count() == 2 * 146
+    assert repaired.selectExpr("sum(writes)").first()[0] == 3 * 2 * 144
