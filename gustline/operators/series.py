@@ -94,16 +94,24 @@ def look_back_sums(
 
 
 def _map_turbines(
-    sums: DataFrame, roster: DataFrame | None, record: RecordType, work: Callable[..., Iterator[tuple]], schema: str
+    sums: DataFrame,
+    roster: DataFrame | None,
+    record: RecordType,
+    work: Callable[..., Iterator[tuple]],
+    schema: str,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Give ``work`` the ``Buckets`` of a few turbines at a time, and which of these are in the roster.
 
     It yields columns: boundaries, numbers of turbines, slots, and those of ``schema``. The first three become
-    ``origin``, ``turb_id`` and ``ts``.
+    ``origin``, ``turb_id`` and ``ts``. Given ``among``, only the turbines that it names take part.
     """
     listed = [] if roster is None else [roster.select("turb_id")]
     rows = union_all([sums, *listed]).repartition("turb_id")
     turbines = aggregate(rows, ["turb_id"], gathered_sums(record), "bool_or(bucket IS NULL) AS listed")
+    if among is not None:
+        # Spark would move a semi-join down to the points, and shuffle all of them by turbine.
+        turbines = turbines.join(among.distinct(), "turb_id")
     schema = f"origin bigint, turb_id string, ts bigint, {schema}"
     layout, seconds = arrow_schema(schema), record.slot_seconds
 
@@ -189,6 +197,44 @@ def late_look_backs(
     return missed.where(F.col("origin").isin(list(origins))).distinct()
 
 
+def late_changes(
+    points: DataFrame,
+    roster: DataFrame,
+    origins: Sequence[int],
+    tolerance: float,
+    record: RecordType = TURBINE,
+    slots: int = WINDOWS.inputs,
+) -> DataFrame:
+    """The values of ``regularize`` that points written after their origin move by more than ``tolerance``.
+
+    ``val_then`` is the value as known at the ``origin``, or null if the turbine had no series yet, and ``val_now`` the
+    value from all points. Both series are filled and compared in the same task, so neither is shuffled.
+    """
+    schema = "measure string, val_then double, val_now double"
+
+    def one_scan(some: Sequence[int]) -> DataFrame:
+        boundaries = [origin // record.slot_seconds for origin in some]
+
+        def work(buckets: Buckets, listed: np.ndarray) -> Iterator[tuple]:
+            both = (view.look_backs(boundaries, slots) for view in (buckets, buckets.with_hindsight()))
+            for boundary, (had_reported, then), (reported, now) in zip(boundaries, *both):
+                is_new = reported & ~(listed | had_reported)
+                cells = turbine, measure, label = np.nonzero(is_new[:, None, None] | (np.abs(now - then) > tolerance))
+                values = pa.array(then[cells], mask=is_new[turbine]), now[cells]
+                place = np.full(len(turbine), boundary), turbine, boundary - slots + label
+                yield *place, pa.array(record.measures).take(measure), *values
+
+        # A point without a time of writing was known to no origin.
+        arrival = F.expr(f"coalesce(written_at, timestamp_seconds({max(some) + 1}))")
+        covered = _covered(points, some, record, slots).withColumn("written_at", arrival)
+        sums = bucket_sums(reading_versions(covered, record, slots), record)
+        disturbed = late_look_backs(points, some, record, slots).select("turb_id")
+        return _map_turbines(sums, roster, record, work, schema, among=disturbed)
+
+    nothing = empty_frame(points.sparkSession, f"origin bigint, turb_id string, ts timestamp, {schema}")
+    return union_all([nothing, *map(one_scan, batched(sorted(set(origins)), ORIGINS_PER_SCAN))])
+
+
 def fill_counts(
     points: DataFrame, roster: DataFrame, origin: int | None, record: RecordType = TURBINE, slots: int = WINDOWS.inputs
 ) -> DataFrame:

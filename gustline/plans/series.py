@@ -13,7 +13,7 @@ from gustline.operators.points import READING_KEY, record_points
 from gustline.operators.series import (
     current_series,
     fill_counts,
-    late_look_backs,
+    late_changes,
     means_of,
     newest_rows,
     regularize,
@@ -26,7 +26,7 @@ from gustline.plans.service import DEFAULT_SERVICE, ServiceConfig
 from gustline.runtime import aggregate
 from gustline.sources.stores import look_back_batches, series_store
 from gustline.sources.tables import read_table
-from gustline.sources.workspace import Workspace, materialize
+from gustline.sources.workspace import Workspace
 
 __all__ = [
     "preprocess_window",
@@ -139,21 +139,8 @@ def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of each cycle's series that were changed by points which arrived after the cycle."""
     points, turbines = _points_and_roster(spark, data_dir)
     origins = due_origins(read_table(spark, data_dir, "cycle_ticks"))
-    # Spark moves this semi-join below the filling, so look-backs that nothing arrived late for are never filled.
-    disturbed = materialize(late_look_backs(points, origins))
-    then, now = (
-        regularize(points, turbines, origins, as_known=as_known).join(disturbed, disturbed.columns, "left_semi")
-        for as_known in (True, False)
-    )
-    key = ["origin", *READING_KEY]
-    both = now.join(then.selectExpr(*key, *[f"{m} AS {m}_then" for m in TURBINE.measures]), key, "left")
-    pairs = ", ".join(f"'{m}', {m}_then, {m}" for m in TURBINE.measures)
-    values = both.selectExpr(
-        "timestamp_seconds(origin) AS issued_at",
-        *READING_KEY,
-        f"stack({len(TURBINE.measures)}, {pairs}) AS (measure, val_then, val_now)",
-    )
-    return values.where(f"val_then IS NULL OR abs(val_now - val_then) > {REPAIR_TOLERANCE}")
+    changes = late_changes(points, turbines, origins, REPAIR_TOLERANCE)
+    return changes.selectExpr("timestamp_seconds(origin) AS issued_at", "* EXCEPT (origin)")
 
 
 def scan_series_window(spark: SparkSession, data_dir: str, *, config: ServiceConfig = DEFAULT_SERVICE) -> DataFrame:

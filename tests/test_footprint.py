@@ -121,3 +121,10 @@ def test_repairs_that_fall_due_together_write_each_label_once_and_count_every_or
     repaired = cycles.stream_series_repair(spark, _few_readings(tmp_path / "tables"), tmp_path / "out")
     assert stores.series_store(spark, f"{tmp_path}/out/series").log().count() == repaired.count() == 2 * 146
     assert repaired.selectExpr("sum(writes)").first()[0] == 3 * 2 * 144
+
+
+def test_late_changes_are_found_without_shuffling_either_series(spark, tmp_path):
+    with _shuffled_rows(spark) as moved:
+        changes = series.late_data_repair(spark, _few_readings(tmp_path)).collect()
+    assert sum(moved) < 144 and len(changes) == 2 + 3 + 4
+    assert {(row.turb_id, row.measure, row.val_then, row.val_now) for row in changes} == {("1", "patv", 1, 2)}
