@@ -311,3 +311,15 @@ def test_a_model_that_is_worse_on_held_out_history_is_not_published(spark, made_
     served = training.retrain_and_publish(spark, made_up_dir, tmp_path, settings=wild)
     assert set(rows_of(served, "model_id", "test_mse > previous_test_mse")) == {(3, True)}
     assert not (tmp_path / training.NEW_CHECKPOINTS).exists()
+
+
+def test_both_models_are_compared_in_one_pass_over_the_held_out_files(spark, made_up_dir, monkeypatch):
+    sample_errors, passes = training.sample_errors, []
+
+    def noting(some, variants):
+        passes.append((rows_of(some.rows.select("file_no").distinct(), "file_no"), len(variants)))
+        return sample_errors(some, variants)
+
+    monkeypatch.setattr(training, "sample_errors", noting)
+    training.retrain_and_publish(spark, made_up_dir, settings=Training(epochs=1, restarts=0))
+    assert passes == [([(2,)], 2)]
