@@ -68,6 +68,15 @@ def test_a_large_fleets_samples_are_not_multiplied_one_by_one(monkeypatch):
     _assert_literal_batch(patch, run, sum(sums for _, sums in measure([run], [patch])))
 
 
+def test_candidates_of_any_size_and_threshold_slide_over_the_same_stretches(monkeypatch):
+    monkeypatch.setattr("gustline.model.network.SparseLanes", None)
+    patch, runs = _farm(1_001), [_run(10**7), _run(10**7, hidden_dim=64, hidden_win=72, threshold=0.5)]
+    assert _batches(runs[0], 1_001, 3) == _batches(runs[1], 1_001, 3)
+    shares = list(measure(runs, [patch]))
+    for index, run in enumerate(runs):
+        _assert_literal_batch(patch, run, sum(sums for owner, sums in shares if owner == index))
+
+
 def test_stretches_are_dealt_anew_in_every_epoch():
     assert _batches(_run(10**7), 2_000, 3) != _batches(replace(_run(10**7), log=[{}]), 2_000, 3)
 
